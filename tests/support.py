@@ -1,10 +1,7 @@
 """Helpers that the tests share."""
 
-import importlib
-import inspect
 import math
 import os
-from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -14,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import ledgerlight
 from ledgerlight.schema import AMOUNT, MAPPED_SOURCES
 
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -25,18 +21,6 @@ def data_folder(name: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
-def library_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of a ``queries`` module that returns a DataFrame."""
-    found = {}
-    for path in sorted(Path(ledgerlight.__file__).parent.glob("*/queries.py")):
-        module = importlib.import_module(f"ledgerlight.{path.parent.name}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and inspect.signature(function).return_annotation is DataFrame:
-                found[name] = function
-    return found
-
-
 def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
     """A DataFrame of tuples, built through Arrow so that no Python worker is needed to read it."""
     schema = StructType.fromDDL(columns)
