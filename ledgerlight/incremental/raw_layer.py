@@ -48,7 +48,7 @@ def land_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
         "state": F.when(state.rlike(r"\A[A-Z]{2}\z"), state),
     }
     messages = keep_first(pending, ["revision_seq"], ["delivery_id"])
-    layer.append(messages.join(layer.read(), "revision_seq", "left_anti").withColumns(folders))
+    layer.append(messages.join(layer.read(), "revision_seq", "left_anti").withColumns(folders).to(layer.schema))
     audit.append(_audit_rows(pending))
 
 

@@ -17,6 +17,7 @@ def payment_traits(staging: DataFrame) -> DataFrame:
     return payments(
         staging,
         F.floor(F.log2(amount + 1)).alias("amount_band"),
+        F.floor(3 * F.log2(amount + 1)).alias("fine_amount_band"),
         (amount % 25 == 0).alias("even_amount"),
         F.col("covered_recipient_type").alias("recipient_type"),
         specialty_field("covered_recipient_specialty_1").alias("field"),

@@ -8,6 +8,7 @@ training never saw need no special care.
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.text import is_word
-from ledgerlight.storage.scratch import materialize
+from ledgerlight.storage.scratch import materialize, scratch_folder
 
 # A term is one trait, or several whose combination gets a coefficient of its own.
 Terms = Sequence[tuple[str, ...]]
@@ -26,6 +27,7 @@ NATURE_TERMS: Terms = (
     ("recipient_type",),
     ("product_type",),
     ("amount_band",),
+    ("fine_amount_band", "form_of_payment"),
     ("even_amount", "form_of_payment"),
     ("amount_band", "form_of_payment", "recipient_type"),
 )
@@ -57,7 +59,7 @@ def predict_natures(traits: DataFrame, cutoff: date) -> DataFrame:
         return rows.select("record_id", "nature_of_payment", F.lit("").alias("predicted_nature")).limit(0)
     labels = StringIndexer(inputCol="nature_of_payment", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
     learner = LogisticRegression(family="multinomial", **_ridge(size, prior_weight=1))
-    model = learner.fit(_hashed(labels.transform(examples), NATURE_TERMS, bits=11))
+    model = _fit(learner, _hashed(labels.transform(examples), NATURE_TERMS, bits=11))
     predicted = model.transform(_hashed(rows.where("NOT trains"), NATURE_TERMS, bits=11))
     named = IndexToString(inputCol="prediction", outputCol="predicted_nature", labels=labels.labels).transform(predicted)
     return named.select("record_id", "nature_of_payment", "predicted_nature")
@@ -73,7 +75,7 @@ def expected_amounts(traits: DataFrame, cutoff: date) -> DataFrame:
     later = rows.where(F.col("payment_date") >= cutoff)
     if size:
         learner = LinearRegression(solver="l-bfgs", **_ridge(size, prior_weight=5))
-        predicted = learner.fit(_hashed(examples, AMOUNT_TERMS)).transform(_hashed(later, AMOUNT_TERMS))
+        predicted = _fit(learner, _hashed(examples, AMOUNT_TERMS)).transform(_hashed(later, AMOUNT_TERMS))
     else:
         predicted = later.withColumn("prediction", F.lit(0.0)).limit(0)
     return predicted.select(
@@ -96,7 +98,7 @@ def dispute_risks(traits: DataFrame, cutoff: date) -> DataFrame:
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return later.select("record_id", "disputed", F.lit(lowest or 0.0).alias("risk"))
-    model = LogisticRegression(**_ridge(size, prior_weight=4)).fit(_hashed(examples, DISPUTE_TERMS))
+    model = _fit(LogisticRegression(**_ridge(size, prior_weight=4)), _hashed(examples, DISPUTE_TERMS))
     scored = model.transform(_hashed(later, DISPUTE_TERMS))
     return scored.select("record_id", "disputed", vector_to_array(F.col("probability"))[1].alias("risk"))
 
@@ -117,6 +119,14 @@ def _hashed(rows: DataFrame, terms: Terms, bits: int = 15) -> DataFrame:
     return hasher.transform(rows.withColumn("tokens", tokens))
 
 
+def _fit(learner: Estimator, examples: DataFrame) -> Model:
+    """The model as loaded from storage. A fresh one drags its session into every task, which Spark may refuse."""
+    model = learner.fit(examples)
+    path = f"{scratch_folder(examples.sparkSession, 'model')}/fitted"
+    model.write().session(examples.sparkSession).save(path)
+    return type(model).read().session(examples.sparkSession).load(path)
+
+
 def _ridge(payments: int, prior_weight: float) -> dict:
     """A penalty that is fixed in total, so it holds back rarely seen values and fades for common ones."""
     return {"weightCol": "count", "regParam": prior_weight / payments, "standardization": False, "maxIter": _ITERATIONS}

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.storage.scratch import materialize
@@ -33,10 +33,20 @@ def segment_recipients(payments: DataFrame, segments: int = 6, seed: int = 1) ->
     scaled = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)]
 
     grid = materialize(profiles.groupBy(F.array(*(F.round(value, 1) for value in scaled)).alias("cell")).count())
+    centres = sorted(_centres(grid, segments, seed), key=lambda centre: centre[MEASURES.index("total_amount")])
+    distances = F.array(*(_squared_distance(F.col("point"), centre) for centre in centres))
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int")
+    placed = profiles.withColumn("point", F.array(*scaled)).withColumn("distances", distances)
+    return placed.select(*profiles.columns, nearest.alias("segment"))
+
+
+def _centres(grid: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    if len(cells := grid.take(segments + 1)) <= segments:
+        return [row["cell"] for row in cells]
     learner = KMeans(k=segments, weightCol="count", seed=seed, maxIter=60, tol=5e-3)
     model = learner.fit(grid.withColumn("features", array_to_vector(F.col("cell"))))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
 
-    totals = [centre[MEASURES.index("total_amount")] for centre in model.clusterCenters()]
-    by_total = F.lit(sorted(range(len(totals)), key=totals.__getitem__))
-    assigned = model.transform(profiles.withColumn("features", array_to_vector(F.array(*scaled))))
-    return assigned.select(*profiles.columns, F.array_position(by_total, F.col("prediction")).cast("int").alias("segment"))
+def _squared_distance(point: Column, centre: list[float]) -> Column:
+    return sum(F.pow(point[axis] - coordinate, 2) for axis, coordinate in enumerate(centre))

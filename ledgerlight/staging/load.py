@@ -31,7 +31,8 @@ def refresh_staging(warehouse: Warehouse, feed: DataFrame) -> None:
     counts = Observation()
     observed = feed.observe(counts, F.count(F.lit(1)).alias("rows_read"), F.count(usable_id(feed)).alias("staged"))
     warehouse.staging.replace(stamped(stage(observed)))
-    rows_read, staged = (counts.get.get(name, 0) for name in ("rows_read", "staged"))
+    # Spark prunes a plan that turns out to be empty, and its observation with it.
+    rows_read, staged = (feed.count(), 0) if warehouse.staging.read().isEmpty() else counts.get.values()
     log.info("Staged %d rows, repeats included, and skipped %d without an id or amount", staged, rows_read - staged)
 
 

@@ -1,17 +1,26 @@
 """Helpers that the tests share."""
 
+import csv
+import gzip
+import io
 import math
 import os
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerlight.plain_sql import plain_sql
 from ledgerlight.schema import AMOUNT, MAPPED_SOURCES
+from ledgerlight.storage.tables import KeyedTable, Table
 
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 _SHORT_NAMES = {"id": "record_id", "amount": AMOUNT, "profile": "covered_recipient_profile_id"}
@@ -43,11 +52,49 @@ def feed(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, columns, [[row.get(name) for name in names] for row in published])
 
 
+def revision(number: int, record_id: str | None, amount: str | None, day: int | None = 1, **values) -> dict:
+    """A row for ``feed``: a change to a record, published on a day of August 2026."""
+    return {
+        "feed_seq": number,
+        "revision_seq": number,
+        "received_at": datetime(2026, 7, 1, tzinfo=UTC),
+        "id": record_id,
+        "amount": amount,
+        "change_type": "CHANGE",
+        "payment_publication_date": day and f"8/{day}/2026",
+        **values,
+    }
+
+
+def stopping_at(write: str, table_name: str) -> AbstractContextManager:
+    """Simulate a job that dies just before its ``append`` or ``upsert`` to the named table."""
+    owner = KeyedTable if write == "upsert" else Table
+    original = getattr(owner, write)
+
+    def stop_or_write(table: Table, *arguments, **options) -> None:
+        if Path(table.path).name == table_name:
+            raise InterruptedError
+        original(table, *arguments, **options)
+
+    return patch.object(owner, write, stop_or_write)
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls last."""
     return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_order)
 
 
+def landed_records(data_dir: str) -> dict[int, list[list[str]]]:
+    """The header and records of each landed file by its id, as Python's csv module reads them."""
+    found = {}
+    for file in sorted(pq.read_table(f"{data_dir}/feed_files.parquet").to_pylist(), key=lambda file: file["file_id"]):
+        content = gzip.decompress(file["content"]) if file["file_name"].endswith(".gz") else file["content"]
+        text = io.StringIO(content.decode("utf-8", "replace"), newline="")
+        header, *records = [record for record in csv.reader(text) if record] or [[]]
+        found[file["file_id"]] = [[heading.lower() for heading in header], *records]
+    return found
+
+
 def query_duckdb(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
@@ -55,6 +102,11 @@ def query_duckdb(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def plain_result(data_dir: str, name: str, columns: str = "*") -> pd.DataFrame:
+    """Some columns of a plain SQL statement's result."""
+    return query_duckdb(data_dir, f"SELECT {columns} FROM ({plain_sql(name)})").df()
+
+
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     """The same columns, types and rows, in any order and up to floating-point noise."""
     expected = query_duckdb(data_dir, sql)
