@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.catalog import all_queries
-from ledgerlight.plans.full_run import run
+from ledgerlight.plans.full_run import landed_source, run
 from ledgerlight.quality.checks import QualityGateError
 from ledgerlight.reports.export import REPORT_SCHEMAS, read_report
 from ledgerlight.session import build_session
 from ledgerlight.sources.csv_feed import read_csv_feed
-from ledgerlight.sources.landed_files import read_landing_folder, scan_files
+from ledgerlight.sources.landed_files import read_landing_folder
 from ledgerlight.staging.slicing import DEFAULT_SLICE, WHOLE_FEED, StateSlice
 from ledgerlight.storage.warehouse import Warehouse
 
@@ -47,18 +47,18 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     return parser.parse_args(arguments)
 
 
-def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+def _source(spark: SparkSession, options: argparse.Namespace, state_slice: StateSlice) -> DataFrame | None:
     if options.source:
         return read_csv_feed(spark, options.source, multiline=not options.single_line)
     if options.landing_folder:
-        return scan_files(read_landing_folder(spark, options.landing_folder))
+        return landed_source(read_landing_folder(spark, options.landing_folder), state_slice)
     return None
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     state_slice = WHOLE_FEED if options.whole_feed else StateSlice(tuple(options.states), options.max_records)
-    warehouse = Warehouse(spark, options.warehouse)
-    run(_source(spark, options), warehouse, options.output, state_slice, options.reuse_staging, options.quarantine)
+    source, warehouse = _source(spark, options, state_slice), Warehouse(spark, options.warehouse)
+    run(source, warehouse, options.output, state_slice, options.reuse_staging, options.quarantine)
     for name in REPORT_SCHEMAS:
         print(name)
         read_report(spark, options.output, name).orderBy("position").drop("position").show(truncate=False)

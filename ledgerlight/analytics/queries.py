@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlight.analytics import manufacturers, products, recipients, relationships, rollups
+from ledgerlight.analytics import compliance, manufacturers, products, recipients, relationships, rollups
 from ledgerlight.functions.money import money_as_double
 from ledgerlight.functions.products import distinct_slot_values, product_list
 from ledgerlight.incremental.years import payments_of_all, read_all_years
@@ -96,3 +96,20 @@ def double_reported_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def engagement_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fees, trips and meals that lie close in time, bundled into engagements to show their full cost."""
     return money_as_double(relationships.episodes(feed_payments(spark, data_dir)))
+
+
+def group_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosted meals and other gatherings, put together again from the payments to their guests."""
+    return money_as_double(compliance.group_events(feed_payments(spark, data_dir, "recipient_zip_code")))
+
+
+def owner_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What manufacturers pay clinicians who own a stake in them, beside what they pay everyone else."""
+    staging = staged_feed(spark, data_dir, also=[compliance.OWNERSHIP_COLUMN])
+    return money_as_double(compliance.owner_payments(payments(staging, compliance.OWNERSHIP_COLUMN)))
+
+
+def third_party_payees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies and charities that receive money on behalf of recipients."""
+    staging = staged_feed(spark, data_dir, also=compliance.THIRD_PARTY_COLUMNS)
+    return money_as_double(compliance.third_party_payees(payments(staging, *compliance.THIRD_PARTY_COLUMNS)))

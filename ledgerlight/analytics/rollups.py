@@ -1,14 +1,13 @@
 """Spending with subtotals: a cube for dashboards, and the specialty hierarchy."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import ratio
-from ledgerlight.operators.joins import lookup
 from ledgerlight.storage.scratch import materialize
 
 
-def spend(payments: DataFrame, *keys) -> DataFrame:
+def spend(payments: DataFrame, *keys: Column | str) -> DataFrame:
     """The ``payment_count`` and ``total_amount`` of each group of payments."""
     return payments.groupBy(*keys).agg(
         F.count("*").alias("payment_count"), F.sum("payment_amount").alias("total_amount")
@@ -21,7 +20,8 @@ def spend_cube(payments: DataFrame, recipients: DataFrame) -> DataFrame:
     ``rolled_up`` tells a summed-over axis from a null value: 4 for state, plus 2 for nature, plus 1 for quarter.
     Payments are summed per recipient first, so the join and the eightfold expansion see far fewer rows.
     """
-    cells = spend(payments, "recipient_id", "nature_of_payment", F.trunc("payment_date", "quarter").alias("quarter_start"))
+    quarter = F.trunc("payment_date", "quarter").alias("quarter_start")
+    cells = spend(payments, "recipient_id", "nature_of_payment", quarter)
     axes = ["recipient_state", "nature_of_payment", "quarter_start"]
     return (
         cells.join(recipients.select("recipient_id", "recipient_state"), "recipient_id", "left")

@@ -5,7 +5,8 @@ WITH months AS (
 ), totals AS (
     SELECT m.manufacturer_id, month_start, count(record_id) AS payment_count, coalesce(sum(payment_amount), 0) AS total
     FROM months m
-    LEFT JOIN $feed_payments p ON p.manufacturer_id = m.manufacturer_id AND date_trunc('month', payment_date) = month_start
+    LEFT JOIN $feed_payments p
+        ON p.manufacturer_id = m.manufacturer_id AND date_trunc('month', payment_date) = month_start
     GROUP BY ALL
 )
 SELECT manufacturer_id, month_start, payment_count, total::DOUBLE AS total_amount,

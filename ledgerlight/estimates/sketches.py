@@ -1,7 +1,6 @@
 """Quantiles, concentration, reach and heavy hitters from Spark's built-in sketches."""
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,7 +97,10 @@ def frequent_relationships(payments: DataFrame, one_in: int = 5_000) -> DataFram
     branches = pairs.groupBy("branch").agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("sketch")
     )
-    merged = branches.agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    # Grouping by a constant gives no row for empty input, where Spark would fail to combine no sketches.
+    merged = branches.groupBy(F.lit("all")).agg(
+        F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    )
     frequent = merged.select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
     prefix = F.substring_index("item", ":", 1)
     start, length = F.length(prefix) + 2, prefix.cast("int")

@@ -7,6 +7,7 @@ from ledgerlight.functions.parsing import parse_integer
 from ledgerlight.functions.rules import FIRST_PROGRAM_YEAR, LAST_PROGRAM_YEAR
 from ledgerlight.functions.text import ascii_upper, clean
 from ledgerlight.operators.dedup import keep_first
+from ledgerlight.operators.joins import lookup, without_keys
 from ledgerlight.operators.ranking import running_totals
 from ledgerlight.schema import KNOWN_SOURCES
 from ledgerlight.staging.records import usable_id
@@ -39,7 +40,7 @@ def land_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     Messages that are already in the layer are left out, which heals a load that stopped between the two writes.
     """
     layer, audit = raw_layer(warehouse), _audit(warehouse)
-    pending = deliveries.join(audit.read(), "delivery_id", "left_anti")
+    pending = lookup(deliveries, audit.read(), ["delivery_id"], "left_anti")
     if pending.isEmpty():
         return
     year, state = parse_integer(F.col("program_year")), ascii_upper(clean("recipient_state"))
@@ -48,7 +49,7 @@ def land_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
         "state": F.when(state.rlike(r"\A[A-Z]{2}\z"), state),
     }
     messages = keep_first(pending, ["revision_seq"], ["delivery_id"])
-    layer.append(messages.join(layer.read(), "revision_seq", "left_anti").withColumns(folders).to(layer.schema))
+    layer.append(without_keys(messages, layer.read(), "revision_seq").withColumns(folders).to(layer.schema))
     audit.append(_audit_rows(pending))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.rules import is_rejected
 from ledgerlight.incremental.revisions import precedence, winning_revisions
+from ledgerlight.operators.joins import lookup
 from ledgerlight.schema import AMOUNT, STAGED_VALUES
 from ledgerlight.staging.records import stage, usable_id
 from ledgerlight.storage.scratch import materialize
@@ -16,7 +17,8 @@ COMPARED_COLUMNS = [name for name in STAGED_VALUES if name not in ("change_type"
 def changed_fields(feed: DataFrame, revisions: DataFrame) -> DataFrame:
     """One row per staged record and column in which its winning revision differs, with both values as text."""
     revised_ids = materialize(revisions.select(usable_id(revisions).alias("_revised")).distinct())
-    originals = stage(feed.join(revised_ids, usable_id(feed) == F.col("_revised"), "left_semi"))
+    revised_rows = lookup(feed.withColumn("_revised", usable_id(feed)), revised_ids, ["_revised"], "left_semi")
+    originals = stage(revised_rows.drop("_revised"))
     texts = F.expr(f"array({', '.join(f'CAST({name} AS STRING)' for name in COMPARED_COLUMNS)})")
     versions = originals.select("record_id", texts.alias("old_value")).join(
         winning_revisions(revisions).select("record_id", texts.alias("new_value")), "record_id"

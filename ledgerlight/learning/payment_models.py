@@ -61,8 +61,8 @@ def predict_natures(traits: DataFrame, cutoff: date) -> DataFrame:
     learner = LogisticRegression(family="multinomial", **_ridge(size, prior_weight=1))
     model = _fit(learner, _hashed(labels.transform(examples), NATURE_TERMS, bits=11))
     predicted = model.transform(_hashed(rows.where("NOT trains"), NATURE_TERMS, bits=11))
-    named = IndexToString(inputCol="prediction", outputCol="predicted_nature", labels=labels.labels).transform(predicted)
-    return named.select("record_id", "nature_of_payment", "predicted_nature")
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_nature", labels=labels.labels)
+    return naming.transform(predicted).select("record_id", "nature_of_payment", "predicted_nature")
 
 
 def expected_amounts(traits: DataFrame, cutoff: date) -> DataFrame:

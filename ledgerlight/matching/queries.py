@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlight.functions.money import money_as_double
 from ledgerlight.matching import clusters, repair
 from ledgerlight.model.dimensions import manufacturers, recipients
-from ledgerlight.model.facts import payments
+from ledgerlight.model.facts import payment_products, payments
 from ledgerlight.staging.records import staged_feed
 
 
@@ -29,3 +29,8 @@ def recipient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame
 def manufacturer_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manufacturer ids grouped into corporate families, with what each family paid."""
     return money_as_double(clusters.manufacturer_families(staged_feed(spark, data_dir, also=[clusters.SUBMITTER])))
+
+
+def product_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nameless and differently spelt products, with the name that their drug or device code usually has."""
+    return repair.suggest_product_names(payment_products(staged_feed(spark, data_dir)))

@@ -1,4 +1,4 @@
-"""Finding the party behind records that lack its id."""
+"""Finding the party behind records that lack its id, and the product behind a bare code."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,8 @@ def match_fallback_manufacturers(manufacturers: DataFrame) -> DataFrame:
 
     Case, spaces and punctuation are ignored. The nearest name wins, then the lowest id.
     """
-    names = materialize(
-        manufacturers.select("manufacturer_id", "manufacturer_name", letters_and_digits("manufacturer_name").alias("text"))
-    )
+    text = letters_and_digits("manufacturer_name").alias("text")
+    names = materialize(manufacturers.select("manufacturer_id", "manufacturer_name", text))
     is_fallback = F.col("manufacturer_id").startswith(FALLBACK_PREFIX)
     sought = names.where(is_fallback & (F.col("manufacturer_id") != UNKNOWN_MANUFACTURER))
     sought = sought.select("manufacturer_id", F.col("text").alias("query"))
@@ -58,3 +57,26 @@ def match_unkeyed_records(staging: DataFrame, recipients: DataFrame) -> DataFram
             F.when(F.col("best.candidates") == 1, F.col("best.recipient_id")).alias("recipient_id"),
         )
     )
+
+
+def suggest_product_names(products: DataFrame) -> DataFrame:
+    """The product rows whose name is missing, or is not the one that most rows with their code have.
+
+    The code is the drug code, else the device code. ``support`` is the share of the code's named rows that have the
+    suggested name; of equally common names the lowest is suggested.
+    """
+    code = ["code_kind", "code"]
+    kind = F.when(F.col("ndc").isNotNull(), "ndc").otherwise("pdi").alias("code_kind")
+    coded = products.select("record_id", "product_number", kind, F.coalesce("ndc", "pdi").alias("code"), "product_name")
+    coded = materialize(coded.dropna(subset=["code"]))
+    usual = (
+        coded.dropna(subset=["product_name"])
+        .groupBy(*code, "product_name")
+        .count()
+        .groupBy(*code)
+        .agg(
+            F.min_by("product_name", F.struct(-F.col("count"), "product_name")).alias("suggested_name"),
+            (F.max("count") / F.sum("count")).alias("support"),
+        )
+    )
+    return lookup(coded, usual, code, "inner").where(~F.col("product_name").eqNullSafe(F.col("suggested_name")))

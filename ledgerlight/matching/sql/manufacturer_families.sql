@@ -11,5 +11,6 @@ WITH RECURSIVE held AS (
 SELECT manufacturer_id, family_id, count(*) OVER kin AS family_size,
     coalesce(sum(amount) OVER kin, 0)::DOUBLE AS family_amount
 FROM (SELECT manufacturer_id, min(other) AS family_id FROM reached GROUP BY ALL)
-LEFT JOIN (SELECT manufacturer_id, sum(payment_amount) AS amount FROM $feed_payments GROUP BY ALL) USING (manufacturer_id)
+LEFT JOIN (SELECT manufacturer_id, sum(payment_amount) AS amount FROM $feed_payments GROUP BY ALL)
+    USING (manufacturer_id)
 WINDOW kin AS (PARTITION BY family_id)

@@ -88,7 +88,8 @@ def _mergers(maker_ties: DataFrame, makers: DataFrame, total: int) -> DataFrame:
         (bulk(other, "target") > bulk(own, "community")).alias("is_larger"),
         "target",
     )
-    sized = lookup(lookup(flows, sizes.toDF("community", "own"), ["community"]), sizes.toDF("target", "other"), ["target"])
+    sized = lookup(flows, sizes.toDF("community", "own"), ["community"])
+    sized = lookup(sized, sizes.toDF("target", "other"), ["target"])
     wishes = materialize(
         sized.where("community != target")
         .groupBy("community")

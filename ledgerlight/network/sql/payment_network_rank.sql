@@ -1,5 +1,6 @@
 WITH RECURSIVE paid AS (
-    SELECT ['manufacturer', manufacturer_id] AS payer, ['recipient', recipient_id] AS payee, sum(payment_amount) AS weight
+    SELECT ['manufacturer', manufacturer_id] AS payer, ['recipient', recipient_id] AS payee,
+        sum(payment_amount) AS weight
     FROM $feed_payments
     WHERE recipient_id IS NOT NULL
     GROUP BY ALL

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.text import quoted
-
 
 def top_rows(rows: DataFrame, limit: int, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``position`` from 1.
@@ -19,12 +17,10 @@ def top_rows(rows: DataFrame, limit: int, order: Sequence[Column | str], by: Seq
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key, whole, nulls included.
+    """The first row of each key, whole, nulls included, with the key columns in front.
 
     The other columns travel as one struct, which each step copies as a block rather than field by field. Those
     that no later step reads are still pruned from the scan.
     """
-    others = {name: quoted(name) for name in rows.columns if name not in key}
-    packed = rows.withColumn("_others", F.expr(f"struct({', '.join(others.values())})"))
-    unpacked = [f"_others.{others[name]}" if name in others else name for name in rows.columns]
-    return top_rows(packed, 1, order, key).selectExpr(*unpacked)
+    packed = rows.selectExpr("*", f"struct(* EXCEPT ({', '.join(key)})) AS _others")
+    return top_rows(packed, 1, order, key).select(*key, "_others.*")

@@ -17,3 +17,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     aliases = {name: f"_lookup_{name}" for name in on}
     matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def without_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not among those of ``known``, for rows that were just reduced to one per key.
+
+    This is an outer join because Spark would move an anti join in front of that reduction, where all rows of a hot
+    key would meet in one task.
+    """
+    marked = known.select(key, F.lit(True).alias("_known"))
+    return rows.join(marked, key, "left").where(F.col("_known").isNull()).drop("_known")

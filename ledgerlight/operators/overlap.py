@@ -73,5 +73,6 @@ def _block_products(memberships: DataFrame, tiles: int, shards: int) -> DataFram
             }
         )
     )
-    products = blocks.groupBy("shard", "low_tile", "high_tile").applyInPandas(multiply, "a string, b string, shared long")
+    tasks = blocks.groupBy("shard", "low_tile", "high_tile")
+    products = tasks.applyInPandas(multiply, "a string, b string, shared long")
     return products.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared")

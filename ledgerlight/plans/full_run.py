@@ -11,8 +11,10 @@ from ledgerlight.quality.checks import QualityGateError, enforce, log_results
 from ledgerlight.quality.suites import check_model, check_outputs, check_staging
 from ledgerlight.reports.export import export_reports
 from ledgerlight.reports.standard import StandardReports
+from ledgerlight.sources.landed_files import scan_files
 from ledgerlight.staging.load import refresh_staging
 from ledgerlight.staging.slicing import DEFAULT_SLICE, StateSlice, take_slice
+from ledgerlight.storage.scratch import materialize
 from ledgerlight.storage.tables import Table
 from ledgerlight.storage.warehouse import Warehouse
 
@@ -26,6 +28,11 @@ def check_log(warehouse: Warehouse) -> Table:
     )
 
 
+def landed_source(files: DataFrame, state_slice: StateSlice = DEFAULT_SLICE) -> DataFrame:
+    """A source for ``run`` from landed files. A run reads its source more than once, so they are parsed up front."""
+    return materialize(take_slice(scan_files(files), StateSlice(state_slice.states)))
+
+
 def run(
     source: DataFrame | None,
     warehouse: Warehouse,

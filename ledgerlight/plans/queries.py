@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlight.functions.money import money_as_double
-from ledgerlight.plans.full_run import check_log, run
+from ledgerlight.plans.full_run import check_log, landed_source, run
 from ledgerlight.plans.quarantine import outcomes_by_state
 from ledgerlight.quality.checks import QualityGateError
 from ledgerlight.reports.export import REPORT_ROWS, read_reports
 from ledgerlight.session import run_together
 from ledgerlight.sources.dataset import read_table
-from ledgerlight.sources.landed_files import scan_files
 from ledgerlight.staging.load import refresh_staging
 from ledgerlight.staging.queries import NAMED_SLICES
 from ledgerlight.staging.slicing import DEFAULT_SLICE, WHOLE_FEED, StateSlice, take_slice
@@ -23,7 +22,7 @@ from ledgerlight.storage.warehouse import Warehouse
 
 def csv_to_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default job, from landed CSV files to report files. Returns the reports, or the check that stopped it."""
-    return _reports_or_failure(scan_files(read_table(spark, data_dir, "feed_files")), Warehouse.temporary(spark))
+    return _reports_or_failure(landed_source(read_table(spark, data_dir, "feed_files")), Warehouse.temporary(spark))
 
 
 def reuse_staging_run(spark: SparkSession, data_dir: str) -> DataFrame:

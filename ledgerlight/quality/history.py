@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import ratio
+from ledgerlight.operators.joins import lookup
 from ledgerlight.quality import suites
 from ledgerlight.staging.records import stage, usable_id
 from ledgerlight.storage.tables import Table
@@ -28,7 +29,7 @@ def _history(warehouse: Warehouse) -> Table:
 def record_delivery_checks(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Stage and check each delivery on its own, all in one job, and store the results of those not seen before."""
     history = _history(warehouse)
-    pending = deliveries.join(history.read(), "delivery_id", "left_anti")
+    pending = lookup(deliveries, history.read(), ["delivery_id"], "left_anti")
     results = suites.check_staging(stage(pending, by=["delivery_id"]), by=["delivery_id"])
     # Starting from the deliveries keeps those in which no row is usable.
     expected = (

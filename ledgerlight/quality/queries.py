@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.model.star import StarModel, rebuild_model
 from ledgerlight.quality import history, suites
+from ledgerlight.quality.drift import value_drift
+from ledgerlight.quality.scorecard import filing_scorecard
 from ledgerlight.reports.export import export_reports
 from ledgerlight.reports.standard import StandardReports
 from ledgerlight.sources.dataset import read_revisions, read_table
@@ -47,3 +49,13 @@ def check_history(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         history.record_delivery_checks(warehouse, revisions)
     return history.check_trend(warehouse)
+
+
+def manufacturer_filing_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sound each manufacturer's filings are, to know whom to ask for better data."""
+    return filing_scorecard(staged_feed(spark, data_dir), read_revisions(spark, data_dir))
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the values of the reported columns have shifted from the prior feed to the current one."""
+    return value_drift(read_table(spark, data_dir, "prior_feed"), read_table(spark, data_dir, "payment_feed"))

@@ -49,9 +49,8 @@ def check_staging(staging: DataFrame, states: Sequence[str] | None = None, by: S
     if states is not None:
         state = F.col("recipient_state")
         faults[STATE_SELECTED] = state.isNull() | ~state.isin([selected.upper() for selected in states])
-    per_id = staging.groupBy(*by, "record_id").agg(
-        F.count("*").alias("rows"), *(F.count_if(fault).alias(f"rows_{check.number}") for check, fault in faults.items())
-    )
+    counts = (F.count_if(fault).alias(f"rows_{check.number}") for check, fault in faults.items())
+    per_id = staging.groupBy(*by, "record_id").agg(F.count("*").alias("rows"), *counts)
     totals = {check: F.coalesce(F.sum(f"rows_{check.number}"), F.lit(0)) for check in faults}
     totals[ID_UNIQUE] = F.count_if(F.col("rows") > 1)
     return measure(per_id, {check: totals[check] for check in sorted(totals, key=lambda check: check.number)}, by)

@@ -76,4 +76,4 @@ def recipient_statement_export(spark: SparkSession, data_dir: str) -> DataFrame:
     with_products = payments(staging, product_list().alias("products"))
     documents = statements.build_statements(with_products, manufacturers(staging), recipients(staging))
     statements.export_statements(documents, output_dir)
-    return money_as_double(statements.control_totals(statements.read_statements(spark, output_dir)))
+    return money_as_double(statements.control_totals(spark, output_dir))

@@ -1,4 +1,3 @@
-SELECT coalesce(max(payment_count), 0) AS payments_in_top_1pct, max(amount) AS top_1pct_amount,
-    max(percent_of_total) AS percent_of_total_amount
+SELECT payment_count AS payments_in_top_1pct, amount AS top_1pct_amount, percent_of_total AS percent_of_total_amount
 FROM $report_export
 WHERE report = 'payment_concentration'

@@ -30,5 +30,6 @@ SELECT state, report,
         THEN (2 * cents + payment_count) // (2 * payment_count) / 100 END AS avg_amount,
     CASE WHEN report = 'payment_concentration'
         THEN (20000 * cents + all_cents) // nullif(2 * all_cents, 0) / 100 END AS percent_of_total
-FROM totals JOIN (SELECT state, (sum(payment_amount) * 100)::HUGEINT AS all_cents FROM scoped GROUP BY ALL) USING (state)
+FROM totals
+JOIN (SELECT state, (sum(payment_amount) * 100)::HUGEINT AS all_cents FROM scoped GROUP BY ALL) USING (state)
 QUALIFY position <= if(report = 'payment_by_nature', 15, 10)

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.joins import without_keys
 from ledgerlight.sources.landed_files import scan_files
 from ledgerlight.staging.records import stage, usable_id
 from ledgerlight.storage.scratch import materialize
@@ -40,7 +41,7 @@ def append_staging(warehouse: Warehouse, feed: DataFrame) -> None:
     """Stage the feed's records whose ids are not stored yet. Stored rows stay as they are, so a rerun is harmless."""
     staged = stage(feed).withColumn("load_number", F.lit(next_load_number(warehouse)))
     stored = warehouse.staging.rows_of(feed.select(usable_id(feed).alias("record_id")).distinct())
-    warehouse.staging.append(stamped(staged.join(stored, "record_id", "left_anti")))
+    warehouse.staging.append(stamped(without_keys(staged, stored, "record_id")))
 
 
 def count_load(feed: DataFrame) -> DataFrame:

@@ -13,10 +13,14 @@ def profile_columns(feed: DataFrame) -> DataFrame:
     """Completeness, padding, exact variety and the commonest value of every text column, from one scan."""
     names = text_columns(feed)
     cells = feed.select(F.posexplode(F.array(*map(quoted, names))).alias("place", "raw")).dropna()
+    # Counting the raw values first leaves far fewer to clean.
+    padded = F.when(F.col("value") != F.col("raw"), F.col("count"))
     values = (
-        cells.withColumn("value", clean("raw"))
+        cells.groupBy("place", "raw")
+        .count()
+        .withColumn("value", clean("raw"))
         .groupBy("place", "value")
-        .agg(F.count("value").alias("rows"), F.count_if(F.col("value") != F.col("raw")).alias("padded"))
+        .agg(F.sum(F.when(F.col("value").isNotNull(), F.col("count"))).alias("rows"), F.sum(padded).alias("padded"))
         .where(F.col("rows") > 0)
     )
     columns = values.groupBy("place").agg(

@@ -1,4 +1,7 @@
-"""Turning feed rows into staged records."""
+"""Turning feed rows into staged records.
+
+The column expressions are cached, because building them takes longer than a small query takes to run.
+"""
 
 from collections.abc import Sequence
 from functools import cache
@@ -30,8 +33,9 @@ def text_columns(feed: DataFrame) -> list[str]:
 
 def with_arrival(feed: DataFrame) -> DataFrame:
     """Complete the arrival columns: a feed that does not say otherwise is one file in the first load."""
-    defaults = {"load_number": F.lit(1), "file_id": F.lit(0).cast("long")}
-    return feed.withColumns({name: value for name, value in defaults.items() if name not in feed.columns})
+    defaults = {"load_number": "1", "file_id": "0L"}
+    missing = [f"{value} AS {name}" for name, value in defaults.items() if name not in feed.columns]
+    return feed.selectExpr("*", *missing) if missing else feed
 
 
 def parse_feed(feed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -41,33 +45,7 @@ def parse_feed(feed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     in ``also`` are cleaned and kept. A flagged row has its original values as JSON in ``raw_payload``.
     """
     feed = with_arrival(feed)
-    published = text_columns(feed) + [name for name in feed.columns if name == UNKNOWN_FIELDS]
-    passed_on = [name for name in feed.columns if name not in published]
-    return feed.select(*passed_on, *_staging_columns(tuple(published), tuple(also)))
-
-
-@cache
-def _staging_columns(published: tuple[str, ...], also: tuple[str, ...]) -> list[Column]:
-    """All staging columns as one projection: each further one would copy every field of every row again."""
-    sources = MAPPED_SOURCES | dict(zip(also, also))
-    absent = F.lit(None).cast("string")
-    raw = {name: F.col(source) if source in published else absent for name, source in sources.items()}
-    values = {name: clean(source) if source in published else absent for name, source in sources.items()}
-    values |= {name: parse(raw[name]) for name, parse in _PARSERS.items()}
-    flags = quality_flags(raw)
-    fields = (name if name == UNKNOWN_FIELDS else "coalesce({0}, '') AS {0}".format(quoted(name)) for name in published)
-    payload = F.when(flags.isNotNull(), F.to_json(F.expr(f"struct({', '.join(fields)})")))
-    return [column.alias(name) for name, column in {**values, "dq_flags": flags, "raw_payload": payload}.items()]
-
-
-def usable_id(feed: DataFrame) -> Column:
-    """A raw row's cleaned record id if it also has an amount that parses, else null."""
-    return _usable_id() if {"record_id", AMOUNT} <= set(feed.columns) else F.lit(None).cast("string")
-
-
-@cache
-def _usable_id() -> Column:
-    return F.when(parse_amount(F.col(AMOUNT)).isNotNull(), clean("record_id"))
+    return feed.select(*_projection(feed, also).values())
 
 
 def stage(feed: DataFrame, also: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
@@ -77,10 +55,63 @@ def stage(feed: DataFrame, also: Sequence[str] = (), by: Sequence[str] = ()) ->
     consumer uses. All but the id and the amount are cleaned after the shuffle, so the work is spread over the
     cluster even if the input is a single file that cannot be split.
     """
-    usable = with_arrival(feed).withColumn("_record", usable_id(feed)).where(F.col("_record").isNotNull())
-    return parse_feed(keep_first(usable, [*by, "_record"], ARRIVAL).drop("_record"), also)
+    feed = with_arrival(feed)
+    record_id, amount = _id_and_amount(_can_be_staged(feed))
+    keyed = feed.select("*", record_id.alias("_record"), amount.alias("_amount"))
+    # Unusable rows share the null key and are dropped afterwards. A filter up front would parse every row twice.
+    first = keep_first(keyed, [*by, "_record"], ARRIVAL).where("_amount IS NOT NULL")
+    known = {"record_id": F.col("_record").alias("record_id"), AMOUNT: F.col("_amount").alias(AMOUNT)}
+    return first.select(*(_projection(feed, also) | known).values())
 
 
 def staged_feed(spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> DataFrame:
     """The staged records of a data folder's current feed."""
     return stage(read_table(spark, data_dir, "payment_feed"), also)
+
+
+def usable_id(feed: DataFrame) -> Column:
+    """A raw row's cleaned record id if it also has an amount that parses, else null."""
+    return _id_and_amount(_can_be_staged(feed))[0]
+
+
+def _can_be_staged(feed: DataFrame) -> bool:
+    return {"record_id", AMOUNT} <= set(feed.columns)
+
+
+@cache
+def _id_and_amount(published: bool) -> tuple[Column, Column]:
+    """Both are null unless the row has both."""
+    if not published:
+        return _absent(), parse_amount(_absent())
+    record_id, amount = clean("record_id"), parse_amount(F.col(AMOUNT))
+    return F.when(amount.isNotNull(), record_id), F.when(record_id.isNotNull(), amount)
+
+
+def _projection(feed: DataFrame, also: Sequence[str]) -> dict[str, Column | str]:
+    """All parsed columns as one projection: each further one would copy every field of every row again."""
+    published = text_columns(feed) + [name for name in feed.columns if name == UNKNOWN_FIELDS]
+    passed_on = {name: name for name in feed.columns if name not in published}
+    return passed_on | _staging_columns(tuple(published), tuple(also))
+
+
+@cache
+def _staging_columns(published: tuple[str, ...], also: tuple[str, ...]) -> dict[str, Column]:
+    sources = MAPPED_SOURCES | dict(zip(also, also))
+    raw = {name: F.col(source) if source in published else _absent() for name, source in sources.items()}
+    values = {name: _value(name, source if source in published else None) for name, source in sources.items()}
+    flags = quality_flags(raw)
+    fields = (name if name == UNKNOWN_FIELDS else "coalesce({0}, '') AS {0}".format(quoted(name)) for name in published)
+    payload = F.when(flags.isNotNull(), F.to_json(F.expr(f"struct({', '.join(fields)})")))
+    return values | {"dq_flags": flags.alias("dq_flags"), "raw_payload": payload.alias("raw_payload")}
+
+
+@cache
+def _value(name: str, source: str | None) -> Column:
+    if name in _PARSERS:
+        return _PARSERS[name](F.col(source) if source else _absent()).alias(name)
+    return (clean(source) if source else _absent()).alias(name)
+
+
+@cache
+def _absent() -> Column:
+    return F.lit(None).cast("string")

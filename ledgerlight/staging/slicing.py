@@ -29,12 +29,15 @@ class StateSlice:
         """The states in upper case, each once."""
         return None if self.states is None else sorted({state.upper() for state in self.states})
 
+    @property
+    def state_count(self) -> int:
+        """The number of shares into which the budget is split. All states together count as one."""
+        return len(self.wanted) if self.wanted else 1
+
     @property
     def quota(self) -> int | None:
         """The rows allowed per state, at least 1. What one state does not use goes to no other."""
-        if self.max_records is None:
-            return None
-        return max(1, self.max_records // (len(self.wanted) if self.wanted else 1))
+        return None if self.max_records is None else max(1, self.max_records // self.state_count)
 
 
 WHOLE_FEED = StateSlice()
@@ -50,7 +53,8 @@ def slice_condition(feed: DataFrame, state_slice: StateSlice) -> Column:
     """A filter on the state and arrival columns that holds for exactly the feed's rows in the slice.
 
     Only those few columns are sorted, and only for states that exceed their quota. The place of each such state's
-    last row then goes into the filter, so the wide rows are never shuffled.
+    last row then goes into the filter, so the wide rows are never shuffled. If every quota is full, the filter also
+    lets a Parquet scan skip all that comes after.
     """
     state = _slice_state(feed, state_slice.wanted)
     inside = state.isNotNull()
@@ -59,14 +63,25 @@ def slice_condition(feed: DataFrame, state_slice: StateSlice) -> Column:
     places = with_arrival(feed).where(inside).select(state.alias("state"), *ARRIVAL)
     sizes = places.groupBy("state").count()
     too_large = [row["state"] for row in sizes.where(F.col("count") > state_slice.quota).collect()]
-    if too_large:
-        numbered = number_rows(places.where(F.col("state").isin(too_large)), ARRIVAL, ["state"])
-        for last in numbered.where(F.col("position") == state_slice.quota).collect():
-            end = F.struct(*(F.lit(last[name]).alias(name) for name in ARRIVAL))
-            inside &= (state != last["state"]) | (F.struct(*ARRIVAL) <= end)
+    if not too_large:
+        return inside
+    numbered = number_rows(places.where(F.col("state").isin(too_large)), ARRIVAL, ["state"])
+    last_rows = numbered.where(F.col("position") == state_slice.quota).select("state", *ARRIVAL).collect()
+    for last in last_rows:
+        inside &= (state != last["state"]) | _no_later_than(last[1:])
+    if len(last_rows) == state_slice.state_count:
+        inside &= _no_later_than(max(last[1:] for last in last_rows))
     return inside
 
 
+def _no_later_than(place: tuple[int, ...]) -> Column:
+    """Spelled out column by column, because a comparison of structs cannot be pushed into a scan."""
+    condition = F.lit(True)
+    for name, value in reversed(list(zip(ARRIVAL, place))):
+        condition = (F.col(name) < value) | ((F.col(name) == value) & condition)
+    return condition
+
+
 def slice_positions(feed: DataFrame, slices: dict[str, StateSlice]) -> DataFrame:
     """The rows that each named slice keeps, with ``run``, ``state`` and ``position``. One sort serves all slices."""
     if not all(state_slice.wanted for state_slice in slices.values()):

@@ -24,12 +24,13 @@ UNTIDY_ROWS = [
     (1, "007", 'Comma, "quote"\nand break', "1"),
     (2, "2", "ends in backslash\\", "2"),
     (3, "3", None, None),
-    (4, "4", " bad � byte ", None),
+    (4, "4", " bad \ufffd byte ", None),
 ]
 
 
 def landed(spark, *files):
-    return frame(spark, "file_id long, file_name string, content binary", [(n, *file) for n, file in enumerate(files, 1)])
+    numbered = [(file_id, *file) for file_id, file in enumerate(files, 1)]
+    return frame(spark, "file_id long, file_name string, content binary", numbered)
 
 
 @pytest.mark.parametrize(
@@ -55,7 +56,8 @@ def test_landed_files_plain_and_gzip(spark, block_size):
 
 
 def test_each_file_is_read_by_its_own_header(spark):
-    files = landed(spark, ("a.csv", b"RECIPIENT_STATE,Extra,record_id,Record_Id\nTX,e,lost,1"), ("b.csv", b"record_id\n2"))
+    repeated_heading = b"RECIPIENT_STATE,Extra,record_id,Record_Id\nTX,e,lost,1"
+    files = landed(spark, ("a.csv", repeated_heading), ("b.csv", b"record_id\n2"))
     records = scan_files(files).select("record_id", "recipient_state", "unknown_fields").orderBy("file_id")
     assert [tuple(row) for row in records.collect()] == [("1", "TX", {"extra": "e"}), ("2", None, None)]
 

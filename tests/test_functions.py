@@ -22,16 +22,17 @@ def either_cast_mode(configure, request):
 
 def test_cleaning_agrees_with_python_strip(spark):
     dice = random.Random(1)
-    alphabet = " \t\n\r\x0b\x1c\x1f\x85\xa0  　​﻿\x00\x7f~!aZ0é…à😀"
+    alphabet = " \t\n\r\x0b\x1c\x1f\x85\xa0\u2003\u2028\u3000\u200b\ufeff\x00\x7f~!aZ0é…à😀"
     texts = {"".join(dice.choices(alphabet, k=dice.randrange(6))) for _ in range(3000)}
-    assert evaluate(spark, clean("text"), [*texts, None]) == {None: None} | {text: text.strip() or None for text in texts}
-    assert evaluate(spark, is_blank("text"), [*texts, None]) == {None: True} | {text: not text.strip() for text in texts}
+    expected = {None: None} | {text: text.strip() or None for text in texts}
+    assert evaluate(spark, clean("text"), expected) == expected
+    assert evaluate(spark, is_blank("text"), expected) == {text: value is None for text, value in expected.items()}
 
 
 def test_amounts(spark, either_cast_mode):
     parsed = {
         "119.00": "119",
-        " .5　": "0.5",
+        " .5\u3000": "0.5",
         "5.": "5",
         "1e3": "1000",
         "1250e-2": "12.5",
@@ -99,6 +100,7 @@ def test_folder_names_are_safe_and_distinct(spark):
 
 def test_quotients_are_rounded_once(spark):
     cases = [("100", 20_001, "0.00"), ("0.01", 2, "0.01"), ("2.01", 2, "1.01"), ("5000000000000", 10**15 + 1, "0.00")]
-    rows = frame(spark, "total decimal(38,2), n long", [(Decimal(total), n) for total, n, _ in cases] + [(Decimal(1), 0)])
+    operands = [(Decimal(total), n) for total, n, _ in cases] + [(Decimal(1), 0)]
+    rows = frame(spark, "total decimal(38,2), n long", operands)
     means = [row[0] for row in rows.select(rounded_quotient(F.col("total"), F.col("n"))).collect()]
     assert means == [Decimal(mean) for _, _, mean in cases] + [None]

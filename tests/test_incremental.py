@@ -13,8 +13,10 @@ from tests.support import feed, frame, revision, rows_of, stopping_at
 
 def test_a_late_old_revision_never_overwrites_a_newer_one(spark, warehouse):
     refresh_staging(warehouse, feed(spark, {"id": "a", "payment_publication_date": "1/1/2099"}, {"id": "b"}))
-    first = [revision(5, "a", "50", day=9), revision(6, "c", "60", day=None), revision(7, "b", "70", change_type="other")]
-    second = [revision(8, "a", "80", day=2), revision(9, "a", "90", day=None), revision(2, "c", "20", change_type=" add")]
+    first = [revision(5, "a", "50", day=9), revision(6, "c", "60", day=None)]
+    first.append(revision(7, "b", "70", change_type="other"))
+    second = [revision(8, "a", "80", day=2), revision(9, "a", "90", day=None)]
+    second.append(revision(2, "c", "20", change_type=" add"))
     for batch in (first, second, first):
         revisions.merge_revisions(warehouse, feed(spark, *batch))
     merged = warehouse.staging.read().select("record_id", revisions.merge_action(), "revision_seq", AMOUNT)

@@ -98,7 +98,8 @@ def test_models_with_a_single_training_row(spark):
 def test_fields_are_imputed_better_than_by_the_commonest(spark, folder, current):
     result = queries.specialty_imputation(spark, folder).toPandas()
     known = result.dropna(subset="known_field")
-    assert sorted(result["recipient_id"]) == sorted(key for key in set(current["recipient_id"].dropna()) if "CR-" in key)
+    clinicians = {key for key in current["recipient_id"].dropna() if key.startswith("CR-")}
+    assert sorted(result["recipient_id"]) == sorted(clinicians)
     assert result["predicted_field"].isin(known["known_field"]).all()
     naive_errors = len(known) - known["known_field"].value_counts().max()
     assert (known["known_field"] != known["predicted_field"]).sum() <= 0.25 * naive_errors
@@ -139,7 +140,8 @@ def test_equal_recipients_share_a_segment(spark):
 def test_forecasts_beat_overall_popularity(spark, folder, exact):
     used = exact[exact["recipient_id"].notna() & ~exact["manufacturer_id"].str.startswith("MISSING-")]
     before, after = (used[used["source"] == source] for source in ("prior", "current"))
-    payers, later_payers = (rows.groupby("recipient_id")["manufacturer_id"].agg(set).to_dict() for rows in (before, after))
+    payers = before.groupby("recipient_id")["manufacturer_id"].agg(set).to_dict()
+    later_payers = after.groupby("recipient_id")["manufacturer_id"].agg(set).to_dict()
     popular = list(before.groupby("manufacturer_id")["recipient_id"].nunique().sort_values(ascending=False).index)
     naive_hits = sum(
         len(set([payer for payer in popular if payer not in known][:10]) & later_payers.get(recipient, set()))

@@ -12,7 +12,8 @@ from tests.support import data_folder, feed, query_duckdb, rows_of
 
 
 def test_manufacturer_keys_fall_back_on_the_name(spark):
-    rows = [{"manufacturer_name": "Acme é co"}, {}, {"manufacturer_id": "9"}, {"manufacturer_id": "9", "manufacturer_name": "N"}]
+    rows = [{"manufacturer_name": "Acme é co"}, {}, {"manufacturer_id": "9"}]
+    rows.append({"manufacturer_id": "9", "manufacturer_name": "N"})
     staging = stage(feed(spark, *rows))
     assert rows_of(manufacturers(staging), "manufacturer_id", "manufacturer_name") == [
         ("9", "9"),
@@ -57,7 +58,7 @@ def test_payments_and_rejects_cover_staging_once(spark):
 
 
 def test_product_slots_keep_their_numbers(spark):
-    rows = feed(spark, {"covered_indicator_1": "Covered", "ndc_3": "01"}, {"amount": "-1", "product_name_1": "Rejected"})
+    rows = feed(spark, {"covered_indicator_1": "Covered", "ndc_3": "01"}, {"amount": "-1", "product_name_1": "Gone"})
     products = facts.payment_products(stage(rows))
     assert rows_of(products, "record_id", "product_number", "product_name", "ndc") == [("1", 3, None, "01")]
 
@@ -71,7 +72,8 @@ def test_product_rows_match_sql_and_have_unique_ids(spark):
 
 def test_a_rebuild_leaves_no_row_of_the_previous_build(spark, warehouse):
     for name in ("old", "new"):
-        refresh_staging(warehouse, feed(spark, dict.fromkeys(["id", "profile", "manufacturer_id", "product_name_1"], name)))
+        row = dict.fromkeys(["id", "profile", "manufacturer_id", "product_name_1"], name)
+        refresh_staging(warehouse, feed(spark, row))
         model = rebuild_model(warehouse)
     keys = [[row[0] for row in table.collect()] for table in vars(model).values()]
     assert keys == [["new"], ["CR-new"], ["new"], ["new"]]

@@ -53,8 +53,9 @@ def test_communities_of_the_feed_have_high_modularity(spark):
 
 
 def test_similar_recipients_against_an_exhaustive_search(spark):
-    mentions = plain_result(data_folder("sf0.1"), "feed_payments", "recipient_id, unnest(product_names) AS name").dropna()
-    sets = {owner: names for owner, names in mentions.groupby("recipient_id")["name"].agg(set).items() if len(names) >= 5}
+    mentions = plain_result(data_folder("sf0.1"), "feed_payments", "recipient_id, unnest(product_names) AS name")
+    every_set = mentions.dropna().groupby("recipient_id")["name"].agg(set)
+    sets = {owner: names for owner, names in every_set.items() if len(names) >= 5}
     holders = defaultdict(list)
     for owner, names in sets.items():
         for name in names:

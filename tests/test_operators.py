@@ -127,7 +127,8 @@ def test_shared_members_are_exact_across_hub_tiles(spark):
     owners = [f"o{n}" for n in range(40)]
     holders = {f"m{n}": dice.sample(owners, dice.choice([1, 2, 3, 4, 5, 12, 40])) for n in range(90)}
     expected = Counter(pair for group in holders.values() for pair in combinations(sorted(group), 2))
-    rows = frame(spark, "owner string, member string", [(o, member) for member, group in holders.items() for o in group])
+    memberships = [(owner, member) for member, group in holders.items() for owner in group]
+    rows = frame(spark, "owner string, member string", memberships)
     counts = shared_member_counts(rows, hub_degree=4, owners_per_tile=15, hubs_per_shard=20)
     assert {(a, b): shared for a, b, shared in counts.collect()} == expected
 

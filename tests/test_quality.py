@@ -28,11 +28,13 @@ def test_every_staging_check_can_fail(spark):
 
 def test_every_model_check_can_fail(spark):
     # Deliberately corrupted: a build never stores such rows.
-    payments = [*[("a", "m", "r", ONE)] * 3, ("b", "gone", None, None), ("c", "gone", "lost", -ONE), ("d", None, "r", ONE)]
+    payment_columns = "record_id string, manufacturer_id string, recipient_id string, payment_amount decimal(9,2)"
+    payments = [("a", "m", "r", ONE)] * 3
+    payments += [("b", "gone", None, None), ("c", "gone", "lost", -ONE), ("d", None, "r", ONE)]
     model = StarModel(
         frame(spark, "manufacturer_id string", [["m"], ["m"]]),
         frame(spark, "recipient_id string", [["r"]]),
-        frame(spark, "record_id string, manufacturer_id string, recipient_id string, payment_amount decimal(9,2)", payments),
+        frame(spark, payment_columns, payments),
         frame(spark, "record_id string, product_number int", [("a", 1), ("a", 1), ("a", 6), ("x", 0)]),
     )
     results = suites.check_model(model, staging=spark.range(10))

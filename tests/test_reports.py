@@ -25,7 +25,8 @@ def csv_rows(folder) -> list[list[str]]:
 
 
 def test_reports_group_by_what_the_dimensions_hold(spark):
-    parties = [("1", "Acme", "a", None), ("1", "Renamed", "a", "Heart"), ("2", "Acme", "b", "Skin"), ("2", None, "b", None)]
+    parties = [("1", "Acme", "a", None), ("1", "Renamed", "a", "Heart")]
+    parties += [("2", "Acme", "b", "Skin"), ("2", None, "b", None)]
     names = ("manufacturer_id", "manufacturer_name", "profile", "covered_recipient_specialty_1")
     staging = stage(feed(spark, *(dict(zip(names, row)) for row in parties)))
     assert rows_of(rankings.top_manufacturers(payments(staging), manufacturers(staging))) == [("Acme", 4, 4, 1)]
@@ -101,10 +102,11 @@ def test_each_state_gets_a_folder_and_old_ones_go(spark, output_dir):
     assert {row[0] for row in csv_rows(f"{output_dir}/states/state_code=TX")} == {"state", "TX"}
 
 
-@pytest.mark.parametrize(("page_size", "pages"), [(10, [["b", "d", "e", "a", "c"]]), (2, [["b", "d"], ["e", "a"], ["c"]])])
+@pytest.mark.parametrize(("page_size", "pages"), [(10, ["bdeac"]), (2, ["bd", "ea", "c"])])
 def test_statements_list_every_payment_in_order(spark, output_dir, page_size, pages):
     days = {"a": None, "b": "1/1/2025", "c": None, "d": "1/1/2025", "e": "2/1/2025"}
-    rows = [{"id": id_, "profile": "1", "date_of_payment": day, "ndc_2": "x", "pdi_5": "y"} for id_, day in days.items()]
+    common = {"profile": "1", "ndc_2": "x", "pdi_5": "y"}
+    rows = [{"id": id_, "date_of_payment": day, **common} for id_, day in days.items()]
     staging = stage(feed(spark, *rows, {"id": "f", "profile": "2"}, {"id": "unkeyed"}))
     listed = payments(staging, product_list().alias("products"))
     built = statements.build_statements(listed, manufacturers(staging), recipients(staging), page_size)
@@ -112,7 +114,7 @@ def test_statements_list_every_payment_in_order(spark, output_dir, page_size, pa
 
     lines = [json.loads(line) for path in Path(output_dir).rglob("*.json") for line in path.read_text().splitlines()]
     own = sorted((line for line in lines if line["recipient_id"] == "CR-1"), key=lambda line: line["page"])
-    assert [[payment["record_id"] for payment in line["payments"]] for line in own] == pages
+    assert ["".join(payment["record_id"] for payment in line["payments"]) for line in own] == pages
     assert [product["product_number"] for product in own[0]["payments"][0]["products"]] == [2, 5]
-    totals = statements.control_totals(statements.read_statements(spark, output_dir))
+    totals = statements.control_totals(spark, output_dir)
     assert rows_of(totals) == [("CR-1", 5, 10, 5, "b", "c"), ("CR-2", 1, 0, 1, "f", "f")]

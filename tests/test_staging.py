@@ -39,12 +39,14 @@ def test_the_first_usable_row_wins_however_the_feed_is_split(spark):
         {"id": "A", "amount": "-1"},
     )
     staged = stage(rows.repartition(4))
-    assert rows_of(staged, "record_id", "feed_seq", AMOUNT, "recipient_city") == [("A", 6, -1, None), ("a", 2, 10, None)]
+    kept = rows_of(staged, "record_id", "feed_seq", AMOUNT, "recipient_city")
+    assert kept == [("A", 6, -1, None), ("a", 2, 10, None)]
 
 
 def test_flags_come_in_rule_order_and_keep_the_original_row(spark):
-    row = {"amount": " -5", "date_of_payment": "soon", "related_product_indicator": " YES", "covered_indicator_1": "Covered"}
-    source = feed(spark, {**row, "Odd.column": 'say "é"\n', "ndc_2": "　", "pdi_5": None})
+    row = {"amount": " -5", "date_of_payment": "soon"}
+    row |= {"related_product_indicator": " YES", "covered_indicator_1": "Covered"}
+    source = feed(spark, {**row, "Odd.column": 'say "é"\n', "ndc_2": "\u3000", "pdi_5": None})
     (staged,) = stage(source).collect()
     assert staged["dq_flags"].split(",") == [
         "missing_manufacturer_id",
@@ -58,7 +60,8 @@ def test_flags_come_in_rule_order_and_keep_the_original_row(spark):
 
 
 def test_harmless_gaps_trip_no_flag(spark):
-    rows = [{"date_of_payment": " "}, {"payment_publication_date": "x"}, {"related_product_indicator": "Yes", "pdi_5": "1"}]
+    rows = [{"date_of_payment": " "}, {"payment_publication_date": "x"}]
+    rows.append({"related_product_indicator": "Yes", "pdi_5": "1"})
     assert rows_of(stage(feed(spark, *(SOUND | row for row in rows))), "dq_flags") == [(None,)] * 3
 
 
