@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.analytics.rollups import spend
 from ledgerlight.functions.money import ratio, rounded_quotient
 from ledgerlight.functions.text import is_word
+from ledgerlight.model.facts import spend
 
 OWNERSHIP_COLUMN = "physician_ownership_indicator"
 THIRD_PARTY_COLUMNS = ("name_of_third_party_entity", "charity_indicator")

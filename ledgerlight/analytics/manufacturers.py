@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.analytics.rollups import spend
 from ledgerlight.functions.money import ratio
+from ledgerlight.functions.rules import accepted_amount
+from ledgerlight.model.dimensions import manufacturer_accounts
+from ledgerlight.model.facts import spend
 from ledgerlight.operators.ranking import tally, ties_in_top_percent, with_rank
 from ledgerlight.storage.scratch import materialize
 
@@ -69,18 +71,15 @@ def recipient_concentration(payments: DataFrame) -> DataFrame:
     )
 
 
-def slice_bias(payments: DataFrame, manufacturers: DataFrame) -> DataFrame:
-    """Each manufacturer name's amount, share and rank in all payments and in those marked ``in_slice``."""
-    amounts = {
-        "national": F.col("payment_amount"),
-        "slice": F.when(F.col("in_slice"), F.col("payment_amount")).otherwise(0),
-    }
+def slice_bias(staging: DataFrame) -> DataFrame:
+    """Each manufacturer name's amount, share and rank in all payments and in those staged rows marked ``in_slice``."""
+    sliced = F.coalesce(F.sum(F.when(F.col("in_slice"), accepted_amount())), F.lit(0)).alias("sliced_amount")
+    amounts = {"national": "total_amount", "slice": "sliced_amount"}
     totals = materialize(
-        payments.groupBy("manufacturer_id")
-        .agg(*(F.sum(amount).alias(scope) for scope, amount in amounts.items()))
-        .join(manufacturers, "manufacturer_id")
+        manufacturer_accounts(staging, sliced)
+        .where(F.col("payment_count") > 0)
         .groupBy("manufacturer_name")
-        .agg(*(F.sum(scope).alias(scope) for scope in amounts))
+        .agg(*(F.sum(amount).alias(scope) for scope, amount in amounts.items()))
     )
     ranked = with_rank(with_rank(totals, "national", "national_rank"), "slice", "slice_rank")
     return ranked.select(

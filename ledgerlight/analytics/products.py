@@ -5,8 +5,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.analytics.rollups import spend
 from ledgerlight.functions.money import CENT, divide_down, ratio
+from ledgerlight.model.facts import spend
 from ledgerlight.operators.joins import lookup
 from ledgerlight.schema import PRODUCT_SLOTS
 from ledgerlight.storage.scratch import materialize

@@ -24,7 +24,7 @@ def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def specialty_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending rolled up the specialty hierarchy, from subspecialty to provider group."""
     staging = staged_feed(spark, data_dir)
-    return money_as_double(rollups.specialty_rollup(payments(staging), dimensions.recipients(staging)))
+    return money_as_double(rollups.specialty_rollup(dimensions.recipient_accounts(staging)))
 
 
 def manufacturer_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def slice_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the default state slice distorts manufacturer shares and ranks, compared with the whole feed."""
     feed = with_arrival(read_table(spark, data_dir, "payment_feed"))
     staging = stage(feed.withColumn("in_slice", slice_condition(feed, DEFAULT_SLICE)))
-    return money_as_double(manufacturers.slice_bias(payments(staging, "in_slice"), dimensions.manufacturers(staging)))
+    return money_as_double(manufacturers.slice_bias(staging))
 
 
 def recipient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def recipient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def specialty_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recipients who receive far more than others of their specialty."""
     staging = staged_feed(spark, data_dir)
-    return money_as_double(recipients.peer_outliers(payments(staging), dimensions.recipients(staging)))
+    return money_as_double(recipients.peer_outliers(dimensions.recipient_accounts(staging)))
 
 
 def rolling_peak_spend(spark: SparkSession, data_dir: str) -> DataFrame:

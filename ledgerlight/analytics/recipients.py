@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.analytics.rollups import spend
 from ledgerlight.functions.money import divide_up, ratio
+from ledgerlight.model.facts import spend
 from ledgerlight.operators.joins import lookup
 from ledgerlight.operators.ranking import tally, with_rank
 from ledgerlight.storage.scratch import materialize
@@ -35,13 +35,12 @@ def recipient_profiles(payments: DataFrame, recipients: DataFrame) -> DataFrame:
     return with_rank(materialize(named), "total_amount", "state_rank", by=["recipient_state"])
 
 
-def peer_outliers(payments: DataFrame, recipients: DataFrame, spreads: int = 3) -> DataFrame:
+def peer_outliers(accounts: DataFrame, spreads: int = 3) -> DataFrame:
     """Recipients whose total lies more than ``spreads`` interquartile ranges above their specialty's upper quartile.
 
     The quartiles are exact, and are totals that occur: nothing is interpolated.
     """
-    specialists = recipients.select("recipient_id", "primary_specialty").dropna()
-    totals = materialize(specialists.join(spend(payments, "recipient_id").drop("payment_count"), "recipient_id"))
+    totals = materialize(accounts.select("recipient_id", "primary_specialty", "total_amount").dropna())
 
     def quartile(which: int) -> Column:
         reached = F.col("below") + F.col("ties") >= divide_up(F.col("group_size") * which, 4)

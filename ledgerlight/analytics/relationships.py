@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.analytics.rollups import spend
 from ledgerlight.functions.money import ratio
+from ledgerlight.model.facts import spend
 
 PAIR = ("manufacturer_id", "recipient_id")
 

@@ -1,19 +1,13 @@
 """Spending with subtotals: a cube for dashboards, and the specialty hierarchy."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import ratio
+from ledgerlight.model.facts import spend
 from ledgerlight.storage.scratch import materialize
 
 
-def spend(payments: DataFrame, *keys: Column | str) -> DataFrame:
-    """The ``payment_count`` and ``total_amount`` of each group of payments."""
-    return payments.groupBy(*keys).agg(
-        F.count("*").alias("payment_count"), F.sum("payment_amount").alias("total_amount")
-    )
-
-
 def spend_cube(payments: DataFrame, recipients: DataFrame) -> DataFrame:
     """Spending by recipient state, nature and quarter, with all subtotals.
 
@@ -36,16 +30,14 @@ def spend_cube(payments: DataFrame, recipients: DataFrame) -> DataFrame:
     )
 
 
-def specialty_rollup(payments: DataFrame, recipients: DataFrame) -> DataFrame:
-    """Spending at every level of the specialty paths (``group|field|branch``), with its share of the level above."""
-    specialists = recipients.select("recipient_id", "primary_specialty").dropna()
+def specialty_rollup(accounts: DataFrame) -> DataFrame:
+    """Recipient accounts summed at every level of the specialty paths, each with its share of the level above."""
     figures = ["payment_count", "recipient_count", "total_amount"]
     sums = [F.sum(name).alias(name) for name in figures]
     levels = F.regexp_count("primary_specialty", F.lit(r"\|")) + 1
     # Depth 0 is the root of the hierarchy, which gives the top level its divisor.
     nodes = materialize(
-        spend(payments, "recipient_id")
-        .join(specialists, "recipient_id")
+        accounts.dropna(subset=["primary_specialty", "total_amount"])
         .withColumn("recipient_count", F.lit(1))
         .groupBy("primary_specialty")
         .agg(*sums)

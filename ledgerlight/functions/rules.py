@@ -1,7 +1,7 @@
 """Row-level rules: what can be staged, what is flagged for inspection, and what the payment table accepts."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -57,6 +57,12 @@ def broken_constraints() -> dict[str, Column]:
     }
 
 
+@cache
 def is_rejected() -> Column:
     """Whether a staged row is kept out of the payment table. Never null."""
     return reduce(or_, broken_constraints().values())
+
+
+def accepted_amount() -> Column:
+    """A staged row's amount if the payment table accepts the row, else null."""
+    return F.when(~is_rejected(), F.col(AMOUNT))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.rules import is_rejected
+from ledgerlight.functions.rules import accepted_amount
 from ledgerlight.incremental.revisions import precedence, winning_revisions
 from ledgerlight.operators.joins import lookup
-from ledgerlight.schema import AMOUNT, STAGED_VALUES
+from ledgerlight.schema import STAGED_VALUES
 from ledgerlight.staging.records import stage, usable_id
 from ledgerlight.storage.scratch import materialize
 
@@ -60,7 +60,7 @@ def totals_after_each_delivery(staging: DataFrame, revisions: DataFrame) -> Data
 
 def _net_changes(staging: DataFrame, revisions: DataFrame) -> DataFrame:
     """The original feed appears as a delivery without an id. A record has at most one version per delivery."""
-    version = ["record_id", "nature_of_payment", F.when(~is_rejected(), F.col(AMOUNT)).alias("amount")]
+    version = ["record_id", "nature_of_payment", accepted_amount().alias("amount")]
     revised = winning_revisions(revisions, "delivery_id").select(*version, "delivery_id", precedence().alias("rank"))
     in_turn = Window.partitionBy("record_id").orderBy(F.asc_nulls_first("delivery_id"))
     reigns = (

@@ -23,10 +23,12 @@ def impute_fields(payments: DataFrame, recipients: DataFrame) -> DataFrame:
         "recipient_id", specialty_field("primary_specialty").alias("known_field")
     )
     # Everyone holds the first clue, so a clinician with only unique ones gets the commonest field.
-    general = F.array(F.lit("anyone"), F.concat(F.lit("payer "), "manufacturer_id"))
-    clues = F.concat(general, F.transform("categories", lambda category: F.concat(F.lit("category "), category)))
+    general = F.array(F.xxhash64(F.lit("anyone")), F.xxhash64(F.lit("payer"), "manufacturer_id"))
+    clues = F.concat(general, F.transform("categories", lambda category: F.xxhash64(F.lit("category"), category)))
     held = materialize(
-        payments.select("recipient_id", "manufacturer_id", F.explode(clues).alias("clue"))
+        payments.select("recipient_id", "manufacturer_id", "categories")
+        .distinct()
+        .withColumn("clue", F.explode(clues))
         .groupBy("recipient_id", "clue")
         .agg(F.count_distinct("manufacturer_id").alias("payers"))
         .join(clinicians, "recipient_id")

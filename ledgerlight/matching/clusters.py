@@ -4,22 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.keys import UNKNOWN_MANUFACTURER, manufacturer_key
-from ledgerlight.functions.rules import is_rejected
+from ledgerlight.functions.rules import accepted_amount
 from ledgerlight.functions.text import letters_and_digits
 from ledgerlight.matching.identifiers import recipient_identifiers
 from ledgerlight.operators.components import components_of_shared_tokens
 from ledgerlight.operators.joins import lookup
-from ledgerlight.schema import AMOUNT
 from ledgerlight.storage.scratch import materialize
 
 SUBMITTER = "submitting_manufacturer_or_gpo_name"
 
 
-def recipient_clusters(recipients: DataFrame, payments: DataFrame) -> DataFrame:
+def recipient_clusters(accounts: DataFrame) -> DataFrame:
     """Each recipient's cluster of profiles that share a provider number, a facility number, or a name and ZIP code."""
-    holdings = recipients.select(F.col("recipient_id").alias("node"), recipient_identifiers().alias("tokens"))
-    amounts = payments.groupBy(F.col("recipient_id").alias("node")).agg(F.sum("payment_amount").alias("amount"))
-    members = materialize(holdings.join(amounts, "node", "left"))
+    members = accounts.select("recipient_id", "total_amount", recipient_identifiers())
+    members = materialize(members.toDF("node", "amount", "tokens"))
     clusters = _clusters(members, members.select("node", F.explode("tokens").alias("token")))
     return clusters.toDF("recipient_id", "cluster_id", "cluster_size", "cluster_amount")
 
@@ -28,7 +26,7 @@ def manufacturer_families(staging: DataFrame) -> DataFrame:
     """Each manufacturer key's family of keys that share a name or a submitter. ``staging`` needs ``SUBMITTER``."""
     sightings = materialize(
         staging.groupBy(manufacturer_key().alias("node"), "manufacturer_name", SUBMITTER).agg(
-            F.sum(F.when(~is_rejected(), F.col(AMOUNT))).alias("amount")
+            F.sum(accepted_amount()).alias("amount")
         )
     )
     names = F.array_compact(F.array(letters_and_digits("manufacturer_name"), letters_and_digits(SUBMITTER)))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.functions.money import money_as_double
 from ledgerlight.matching import clusters, repair
-from ledgerlight.model.dimensions import manufacturers, recipients
-from ledgerlight.model.facts import payment_products, payments
+from ledgerlight.model.dimensions import manufacturers, recipient_accounts, recipients
+from ledgerlight.model.facts import payment_products
 from ledgerlight.staging.records import staged_feed
 
 
@@ -22,8 +22,7 @@ def unkeyed_recipient_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recipient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recipient profiles merged into persons and hospitals, with what each of those received."""
-    staging = staged_feed(spark, data_dir)
-    return money_as_double(clusters.recipient_clusters(recipients(staging), payments(staging)))
+    return money_as_double(clusters.recipient_clusters(recipient_accounts(staged_feed(spark, data_dir))))
 
 
 def manufacturer_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,33 +1,82 @@
 """The manufacturer and recipient dimensions. They use all staged rows, also those that the fact rejects."""
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions import keys
+from ledgerlight.functions.rules import accepted_amount
+from ledgerlight.model.facts import spend
 from ledgerlight.operators.dedup import keep_first
 from ledgerlight.schema import ARRIVAL, MANUFACTURER, RECIPIENT
 
 
+@dataclass(frozen=True)
+class _Dimension:
+    """A dimension's columns, key first, and how those that are not staged under the same name are derived."""
+
+    columns: list[str]
+    derived: dict[str, Callable[[], Column]]
+
+    def sightings(self, staging: DataFrame) -> DataFrame:
+        described = staging.withColumns({name: derive() for name, derive in self.derived.items()})
+        return described.dropna(subset=self.columns[:1])
+
+    def rows(self, staging: DataFrame, latest: bool) -> DataFrame:
+        order = [F.desc(name) if latest else F.asc(name) for name in ARRIVAL]
+        sightings = self.sightings(staging).select(*self.columns, *ARRIVAL)
+        return keep_first(sightings, self.columns[:1], order).drop(*ARRIVAL)
+
+    def accounts(self, staging: DataFrame, measures: Sequence[Column]) -> DataFrame:
+        key, *attributes = self.columns
+        amount, arrival = accepted_amount(), F.struct(*ARRIVAL)
+        figures = [F.count(amount).alias("payment_count"), F.sum(amount).alias("total_amount"), *measures]
+        first_seen = (F.min_by(name, arrival).alias(name) for name in attributes)
+        return self.sightings(staging).groupBy(key).agg(*first_seen, *figures)
+
+
+_MANUFACTURER = _Dimension(
+    MANUFACTURER.names, {"manufacturer_id": keys.manufacturer_key, "manufacturer_name": keys.manufacturer_label}
+)
+_RECIPIENT = _Dimension(
+    RECIPIENT.names,
+    {
+        "recipient_id": keys.recipient_key,
+        "recipient_type": keys.recipient_type,
+        "recipient_npi": lambda: F.col("covered_recipient_npi"),
+        "recipient_name": keys.recipient_label,
+        "primary_specialty": lambda: F.col("covered_recipient_specialty_1"),
+    },
+)
+
+
 def manufacturers(staging: DataFrame, latest: bool = False) -> DataFrame:
     """One row per manufacturer key, with the attributes of its first staged row, or of its ``latest``."""
-    derived = {"manufacturer_id": keys.manufacturer_key(), "manufacturer_name": keys.manufacturer_label()}
-    return _dimension(staging, MANUFACTURER.names, derived, latest)
+    return _MANUFACTURER.rows(staging, latest)
 
 
 def recipients(staging: DataFrame, latest: bool = False) -> DataFrame:
     """One row per clinician or hospital, with the attributes of its first staged row, or of its ``latest``."""
-    derived = {
-        "recipient_id": keys.recipient_key(),
-        "recipient_type": keys.recipient_type(),
-        "recipient_npi": F.col("covered_recipient_npi"),
-        "recipient_name": keys.recipient_label(),
-        "primary_specialty": F.col("covered_recipient_specialty_1"),
-    }
-    return _dimension(staging, RECIPIENT.names, derived, latest)
-
-
-def _dimension(staging: DataFrame, columns: list[str], derived: dict[str, Column], latest: bool) -> DataFrame:
-    key = columns[0]
-    sightings = staging.withColumns(derived).select(*columns, *ARRIVAL).where(F.col(key).isNotNull())
-    order = [F.desc(name) if latest else F.asc(name) for name in ARRIVAL]
-    return keep_first(sightings, [key], order).select(*columns)
+    return _RECIPIENT.rows(staging, latest)
+
+
+def accounts(dimension: DataFrame, payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each row of a built dimension with its ``payment_count`` and ``total_amount``, once per group of ``by``.
+
+    A key without payments has count 0 and a null total. Payments are summed before the join, so a dominant payer
+    or recipient is a single row in it.
+    """
+    key = dimension.columns[0]
+    return dimension.join(spend(payments, key, *by), key, "left").fillna(0, ["payment_count"])
+
+
+def manufacturer_accounts(staging: DataFrame, *measures: Column) -> DataFrame:
+    """The manufacturers' ``accounts``, and any further aggregates, in one pass over staging and with no join."""
+    return _MANUFACTURER.accounts(staging, measures)
+
+
+def recipient_accounts(staging: DataFrame, *measures: Column) -> DataFrame:
+    """The recipients' ``accounts``, and any further aggregates, in one pass over staging and with no join."""
+    return _RECIPIENT.accounts(staging, measures)

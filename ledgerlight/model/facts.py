@@ -45,3 +45,8 @@ def payment_products(staging: DataFrame) -> DataFrame:
     """One row per filled product slot of a payment. The id is unique within one build and means nothing else."""
     slots = staging.where(~is_rejected()).select("record_id", F.inline(product_list()))
     return slots.withColumn("payment_product_id", F.monotonically_increasing_id()).select(*PAYMENT_PRODUCT.names)
+
+
+def spend(paid: DataFrame, *keys: Column | str) -> DataFrame:
+    """The ``payment_count`` and ``total_amount`` of each group of payments."""
+    return paid.groupBy(*keys).agg(F.count("*").alias("payment_count"), F.sum("payment_amount").alias("total_amount"))

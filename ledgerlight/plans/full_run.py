@@ -74,5 +74,5 @@ def run(
         write_quarantine(warehouse, feed)
         verify_accounting(warehouse, feed)
 
-    export_reports(StandardReports.from_model(model), output_dir)
+    export_reports(StandardReports.from_model(model, warehouse.staging.read()), output_dir)
     gate("reports", check_outputs(model.payment, output_dir))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.functions.money import money_as_double
 from ledgerlight.functions.products import named_products, product_list
-from ledgerlight.model.dimensions import manufacturers, recipients
-from ledgerlight.model.facts import payments
+from ledgerlight.model.dimensions import manufacturer_accounts, manufacturers, recipient_accounts
+from ledgerlight.model.facts import feed_payments, payments
 from ledgerlight.reports import distribution, export, rankings, statements
 from ledgerlight.reports.standard import StandardReports
 from ledgerlight.staging.records import staged_feed
@@ -14,45 +14,43 @@ from ledgerlight.storage.scratch import scratch_folder
 
 def top_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten manufacturers that pay the most."""
-    staging = staged_feed(spark, data_dir)
-    return money_as_double(rankings.top_manufacturers(payments(staging), manufacturers(staging)))
+    return money_as_double(rankings.top_manufacturers(manufacturer_accounts(staged_feed(spark, data_dir))))
 
 
 def payment_by_nature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending by nature of payment, which sets many small transfers against few large ones."""
-    return money_as_double(rankings.payment_by_nature(payments(staged_feed(spark, data_dir))))
+    return money_as_double(rankings.payment_by_nature(feed_payments(spark, data_dir)))
 
 
 def payment_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all money that lies in the largest 1% of payments."""
-    return money_as_double(distribution.payment_concentration(payments(staged_feed(spark, data_dir))))
+    return money_as_double(distribution.payment_concentration(feed_payments(spark, data_dir)))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten drugs and devices associated with the most payment value."""
-    return money_as_double(rankings.top_products(payments(staged_feed(spark, data_dir), named_products())))
+    return money_as_double(rankings.top_products(feed_payments(spark, data_dir, named_products())))
 
 
 def top_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten specialties that receive the most."""
-    staging = staged_feed(spark, data_dir)
-    return money_as_double(rankings.top_specialties(payments(staging), recipients(staging)))
+    return money_as_double(rankings.top_specialties(recipient_accounts(staged_feed(spark, data_dir))))
 
 
 def specialty_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data of the top-specialties bar chart."""
-    staging = staged_feed(spark, data_dir)
-    return money_as_double(rankings.specialty_series(rankings.top_specialties(payments(staging), recipients(staging))))
+    report = rankings.top_specialties(recipient_accounts(staged_feed(spark, data_dir)))
+    return money_as_double(rankings.specialty_series(report))
 
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive payments counted in 49 log-spaced bins, which shows the long tail of amounts."""
-    return distribution.amount_histogram(payments(staged_feed(spark, data_dir)))
+    return distribution.amount_histogram(feed_payments(spark, data_dir))
 
 
 def amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment placed in one of 100 equal-count buckets by amount."""
-    return money_as_double(distribution.amount_percentiles(payments(staged_feed(spark, data_dir))))
+    return money_as_double(distribution.amount_percentiles(feed_payments(spark, data_dir)))
 
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +72,6 @@ def recipient_statement_export(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = staged_feed(spark, data_dir)
     output_dir = scratch_folder(spark, "statements")
     with_products = payments(staging, product_list().alias("products"))
-    documents = statements.build_statements(with_products, manufacturers(staging), recipients(staging))
+    documents = statements.build_statements(with_products, manufacturers(staging), recipient_accounts(staging))
     statements.export_statements(documents, output_dir)
     return money_as_double(statements.control_totals(spark, output_dir))

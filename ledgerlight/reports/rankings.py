@@ -1,7 +1,7 @@
 """The ranked reports: who pays, for what, for which products, and who receives.
 
 Each takes ``by``, a list of payment columns. With it the report is made once per group and gains a ``position``.
-Payments are summed per key before a dimension is joined, so a dominant payer or recipient is one row in the join.
+The reports on parties take the ``accounts`` of ``model.dimensions``, made with the same ``by``.
 """
 
 from collections.abc import Sequence
@@ -10,27 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import rounded_quotient
+from ledgerlight.model.facts import spend
 from ledgerlight.operators.dedup import top_rows
 
 TOTAL = "total_payment_amount"
 
 
-def payment_totals(payments: DataFrame, *keys: str) -> DataFrame:
-    """The ``payment_count`` and ``total_payment_amount`` of each group."""
-    return payments.groupBy(*keys).agg(F.count("*").alias("payment_count"), F.sum("payment_amount").alias(TOTAL))
-
-
-def top_manufacturers(
-    payments: DataFrame, manufacturers: DataFrame, limit: int = 10, by: Sequence[str] = ()
-) -> DataFrame:
+def top_manufacturers(accounts: DataFrame, limit: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """The manufacturers that pay the most, by the dimension's name: ids that share a name count as one."""
-    totals = _totals_by_attribute(payments, manufacturers, "manufacturer_id", "manufacturer_name", by)
+    totals = _merged(accounts, *by, "manufacturer_name")
     return _with_mean(_largest(totals, TOTAL, ["manufacturer_name"], limit, by))
 
 
 def payment_by_nature(payments: DataFrame, limit: int = 15, by: Sequence[str] = ()) -> DataFrame:
     """The natures of payment that take the most money. Payments without a nature are a group of their own."""
-    totals = payment_totals(payments, *by, "nature_of_payment")
+    totals = spend(payments, *by, "nature_of_payment").withColumnRenamed("total_amount", TOTAL)
     return _with_mean(_largest(totals, TOTAL, ["nature_of_payment"], limit, by))
 
 
@@ -48,10 +42,9 @@ def top_products(payments: DataFrame, limit: int = 10, by: Sequence[str] = ()) -
     return _largest(totals, "total_associated_amount", ["product_name", "product_type"], limit, by)
 
 
-def top_specialties(payments: DataFrame, recipients: DataFrame, limit: int = 10, by: Sequence[str] = ()) -> DataFrame:
+def top_specialties(accounts: DataFrame, limit: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """The specialties that receive the most, by the dimension's primary specialty."""
-    specialists = recipients.where(F.col("primary_specialty").isNotNull())
-    totals = _totals_by_attribute(payments, specialists, "recipient_id", "primary_specialty", by)
+    totals = _merged(accounts.dropna(subset=["primary_specialty"]), *by, "primary_specialty")
     return _largest(totals, TOTAL, ["primary_specialty"], limit, by)
 
 
@@ -66,11 +59,9 @@ def specialty_series(report: DataFrame, label_length: int = 45) -> DataFrame:
     )
 
 
-def _totals_by_attribute(
-    payments: DataFrame, dimension: DataFrame, key: str, attribute: str, by: Sequence[str]
-) -> DataFrame:
-    labelled = payment_totals(payments, *by, key).join(dimension.select(key, attribute), key)
-    return labelled.groupBy(*by, attribute).agg(*(F.sum(name).alias(name) for name in ("payment_count", TOTAL)))
+def _merged(accounts: DataFrame, *keys: str) -> DataFrame:
+    paid = accounts.where(F.col("payment_count") > 0)
+    return paid.groupBy(*keys).agg(F.sum("payment_count").alias("payment_count"), F.sum("total_amount").alias(TOTAL))
 
 
 def _with_mean(totals: DataFrame) -> DataFrame:

@@ -41,14 +41,19 @@ class StandardReports:
     recipients: DataFrame
 
     @classmethod
-    def from_model(cls, model: StarModel) -> "StandardReports":
-        """Report on built model tables. A payment has at most five product rows to gather."""
-        products = (
-            model.payment_product.where(F.col("product_name").isNotNull())
-            .groupBy("record_id")
-            .agg(F.collect_list(F.struct("product_name", "product_type")).alias("products"))
-        )
-        return cls(model.payment, model.payment.join(products, "record_id"), model.manufacturer, model.recipient)
+    def from_model(cls, model: StarModel, staging: DataFrame | None = None) -> "StandardReports":
+        """Report on built model tables.
+
+        If the ``staging`` they were built from is at hand, it supplies each payment's products, which saves joining
+        the two largest tables.
+        """
+        if staging is not None:
+            baskets = facts.payments(staging, named_products())
+        else:
+            named = model.payment_product.dropna(subset=["product_name"])
+            products = F.collect_list(F.struct("product_name", "product_type")).alias("products")
+            baskets = model.payment.join(named.groupBy("record_id").agg(products), "record_id")
+        return cls(model.payment, baskets, model.manufacturer, model.recipient)
 
     @classmethod
     def from_staging(cls, staging: DataFrame) -> "StandardReports":
@@ -62,10 +67,12 @@ class StandardReports:
 
     def reports(self, by: Sequence[str] = ()) -> dict[str, DataFrame]:
         """The five reports by name, once per group of ``by`` if that is given."""
+        payers = dimensions.accounts(self.manufacturers, self.payments, by)
+        payees = dimensions.accounts(self.recipients, self.payments, by)
         return {
-            "top_manufacturers": rankings.top_manufacturers(self.payments, self.manufacturers, by=by),
+            "top_manufacturers": rankings.top_manufacturers(payers, by=by),
             "payment_by_nature": rankings.payment_by_nature(self.payments, by=by),
             "payment_concentration": distribution.payment_concentration(self.payments, by=by),
             "top_products": rankings.top_products(self.baskets, by=by),
-            "top_specialties": rankings.top_specialties(self.payments, self.recipients, by=by),
+            "top_specialties": rankings.top_specialties(payees, by=by),
         }

@@ -23,8 +23,8 @@ def stamped(staged: DataFrame) -> DataFrame:
 
 
 def next_load_number(warehouse: Warehouse) -> int:
-    """The number that places a new load after everything that is staged."""
-    return (warehouse.staging.read().agg(F.max("load_number")).first()[0] or 0) + 1
+    """The number that places a new load after everything that is staged. Load 1 is always the full refresh."""
+    return (warehouse.staging.read().agg(F.max("load_number")).first()[0] or 1) + 1
 
 
 def refresh_staging(warehouse: Warehouse, feed: DataFrame) -> None:

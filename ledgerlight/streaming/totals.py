@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.keys import manufacturer_key
-from ledgerlight.functions.rules import is_rejected
+from ledgerlight.functions.rules import accepted_amount
 from ledgerlight.incremental.revisions import PRECEDENCE, newer_than_stored, winning_revisions
-from ledgerlight.schema import AMOUNT, table_schema
+from ledgerlight.schema import table_schema
 from ledgerlight.staging.load import stamped
 from ledgerlight.storage.tables import KeyedTable
 from ledgerlight.storage.warehouse import Warehouse
@@ -70,7 +70,7 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def _contribution(staged: DataFrame) -> DataFrame:
-    amount = F.when(~is_rejected(), F.col(AMOUNT)).alias("payment_amount")
+    amount = accepted_amount().alias("payment_amount")
     return staged.select("record_id", manufacturer_key().alias("manufacturer_id"), amount, *PRECEDENCE)
 
 

@@ -71,7 +71,7 @@ def test_an_earlier_year_does_not_stand_in_for_the_year_before(spark):
 def test_empty_specialty_levels_count(spark):
     paths = ["a||b", "a", "|c"]
     staging = stage(feed(spark, *({"profile": path, "covered_recipient_specialty_1": path} for path in paths)))
-    levels = rollups.specialty_rollup(payments(staging), dimensions.recipients(staging))
+    levels = rollups.specialty_rollup(dimensions.recipient_accounts(staging))
     assert rows_of(levels, "specialty_path", "depth", "share_of_parent") == [
         ("", 1, 1 / 3),
         ("a", 1, 2 / 3),

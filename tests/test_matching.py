@@ -1,8 +1,8 @@
 """Record linkage on hand-made rows. All names and provider numbers are made up for the tests."""
 
 from ledgerlight.matching import clusters, repair
-from ledgerlight.model.dimensions import manufacturers, recipients
-from ledgerlight.model.facts import payment_products, payments
+from ledgerlight.model.dimensions import manufacturers, recipient_accounts, recipients
+from ledgerlight.model.facts import payment_products
 from ledgerlight.staging.records import stage
 from tests.support import feed, rows_of
 
@@ -36,7 +36,7 @@ def test_clusters_chain_different_identifiers_but_do_not_mix_them(spark):
     number = {"covered_recipient_npi": "0000000001"}
     rows = [{"profile": "3", **ANN}, {"profile": "2", **ANN, **number}, {"profile": "1", **number, "amount": "-1"}]
     staging = stage(feed(spark, *rows, {"profile": "4", "teaching_hospital_ccn": "0000000001", "amount": "-1"}))
-    assert rows_of(clusters.recipient_clusters(recipients(staging), payments(staging))) == [
+    assert rows_of(clusters.recipient_clusters(recipient_accounts(staging))) == [
         *((f"CR-{n}", "CR-1", 3, 2) for n in (1, 2, 3)),
         ("CR-4", "CR-4", 1, 0),
     ]

@@ -32,15 +32,15 @@ def steps(plan: str) -> list[str]:
         ("payment_concentration", 5),
         ("payment_by_nature", 6),
         ("top_manufacturers", 7),
-        ("top_specialties", 7),
+        ("top_specialties", 8),
         ("recipient_concentration", 9),
         ("top_products", 15),
         ("staging_checks", 34),
     ],
 )
-def test_reports_read_only_their_columns_and_stay_in_the_jvm(spark, plan_of, name, columns):
+def test_reports_read_one_narrow_set_of_columns_and_stay_in_the_jvm(spark, plan_of, name, columns):
     plan = plan_of(all_queries()[name](spark, data_folder("sf0.001")))
-    assert max(schema.count(":") for schema in re.findall("ReadSchema: (.*)", plan)) == columns
+    assert [schema.count(":") for schema in set(re.findall("ReadSchema: (.*)", plan))] == [columns]
     assert not [step for step in steps(plan) if re.search("Python|Arrow|Cartesian|NestedLoop", step)]
 
 

@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from ledgerlight.functions.products import named_products, product_list
-from ledgerlight.model.dimensions import manufacturers, recipients
+from ledgerlight.functions.products import product_list
+from ledgerlight.model.dimensions import accounts, manufacturer_accounts, manufacturers, recipient_accounts, recipients
 from ledgerlight.model.facts import payments
+from ledgerlight.model.star import StarModel
 from ledgerlight.reports import distribution, export, rankings, statements
 from ledgerlight.reports.standard import StandardReports
 from ledgerlight.staging.records import stage
@@ -28,14 +29,20 @@ def test_reports_group_by_what_the_dimensions_hold(spark):
     parties = [("1", "Acme", "a", None), ("1", "Renamed", "a", "Heart")]
     parties += [("2", "Acme", "b", "Skin"), ("2", None, "b", None)]
     names = ("manufacturer_id", "manufacturer_name", "profile", "covered_recipient_specialty_1")
-    staging = stage(feed(spark, *(dict(zip(names, row)) for row in parties)))
-    assert rows_of(rankings.top_manufacturers(payments(staging), manufacturers(staging))) == [("Acme", 4, 4, 1)]
-    assert rows_of(rankings.top_specialties(payments(staging), recipients(staging))) == [("Skin", 2, 2)]
+    rejected = {**dict.fromkeys(names, "Rejected"), "amount": "-1"}
+    staging = stage(feed(spark, rejected, *(dict(zip(names, row)) for row in parties)))
+    for payers in (manufacturer_accounts(staging), accounts(manufacturers(staging), payments(staging))):
+        assert rows_of(rankings.top_manufacturers(payers)) == [("Acme", 4, 4, 1)]
+    for payees in (recipient_accounts(staging), accounts(recipients(staging), payments(staging))):
+        assert rows_of(rankings.top_specialties(payees)) == [("Skin", 2, 2)]
 
 
 def test_a_product_in_two_slots_adds_the_amount_twice_but_counts_once(spark):
     row = {"amount": "100", "product_name_1": "P", "product_name_4": "P", "product_type_2": "Drug"}
-    assert rows_of(rankings.top_products(payments(stage(feed(spark, row)), named_products()))) == [("P", None, 1, 200)]
+    staging = stage(feed(spark, row))
+    for source_of_products in (staging, None):
+        standard = StandardReports.from_model(StarModel.from_staging(staging), source_of_products)
+        assert rows_of(standard.reports()["top_products"]) == [("P", None, 1, 200)]
 
 
 def test_ties_go_by_name_with_null_last(spark):
@@ -109,7 +116,7 @@ def test_statements_list_every_payment_in_order(spark, output_dir, page_size, pa
     rows = [{"id": id_, "date_of_payment": day, **common} for id_, day in days.items()]
     staging = stage(feed(spark, *rows, {"id": "f", "profile": "2"}, {"id": "unkeyed"}))
     listed = payments(staging, product_list().alias("products"))
-    built = statements.build_statements(listed, manufacturers(staging), recipients(staging), page_size)
+    built = statements.build_statements(listed, manufacturers(staging), recipient_accounts(staging), page_size)
     statements.export_statements(built, output_dir)
 
     lines = [json.loads(line) for path in Path(output_dir).rglob("*.json") for line in path.read_text().splitlines()]
