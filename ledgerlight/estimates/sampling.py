@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import divide_up, ratio
+from ledgerlight.operators.joins import lookup
 from ledgerlight.operators.ranking import number_rows
+from ledgerlight.storage.scratch import materialize
 
 
 def stratified_sample(payments: DataFrame, by: str, one_in: int = 100, seed: int = 0) -> DataFrame:
     """Exactly one in ``one_in`` payments of each group, rounded up, with the ``weight`` that scales it back.
 
     The payments with the lowest hashed ids are drawn, so the sample depends on neither row order nor partitioning.
+    Only those with a low enough hash are sorted (Meng, ICML 2013). The chance that they are too few is below e^-50.
     """
-    lots = payments.withColumn("lot", F.xxhash64(F.lit(seed), "record_id"))
-    drawn = divide_up(F.col("group_size"), one_in)
-    sample = number_rows(lots, ["lot", "record_id"], [by]).where(F.col("position") <= drawn)
-    return sample.select(*payments.columns, ratio("group_size", drawn).alias("weight"))
+    lots = materialize(payments).withColumn("lot", F.xxhash64(F.lit(seed), "record_id") / 2.0**64 + 0.5)
+    sizes = lots.groupBy(by).count().withColumn("drawn", divide_up(F.col("count"), one_in))
+    enough = F.col("drawn") + 10 * F.sqrt("drawn") + 100
+    shortlist = lookup(lots, sizes, [by]).where(F.col("lot") * F.col("count") <= enough)
+    sample = number_rows(shortlist, ["lot", "record_id"], [by]).where(F.col("position") <= F.col("drawn"))
+    return sample.select(*payments.columns, ratio("count", "drawn").alias("weight"))

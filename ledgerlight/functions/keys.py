@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.caching import built_once
 from ledgerlight.functions.text import ascii_upper
 
 # The prefixes and placeholders that appear in stored keys and labels.
@@ -13,6 +14,7 @@ HOSPITAL_PREFIX = "TH-"
 UNKNOWN_RECIPIENT_TYPE = "Unknown"
 
 
+@built_once
 def manufacturer_key() -> Column:
     """The reported id, else a fallback key made from the name, else a catch-all. Never null."""
     name = ascii_upper(F.replace("manufacturer_name", F.lit(" "), F.lit("_")))
@@ -24,6 +26,7 @@ def manufacturer_label() -> Column:
     return F.coalesce("manufacturer_name", "manufacturer_id", F.lit(UNKNOWN_MANUFACTURER))
 
 
+@built_once
 def recipient_key() -> Column:
     """One key space for clinicians and hospitals. The profile wins if a row names both; null if it names neither."""
     return F.coalesce(

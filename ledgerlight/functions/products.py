@@ -1,10 +1,9 @@
 """The product slots of a staged row."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.caching import built_once
 from ledgerlight.schema import PRODUCT_SLOTS, PRODUCT_SOURCES
 
 # Filers often leave a covered indicator in unused slots, so it does not make a product on its own.
@@ -26,7 +25,7 @@ def product_count() -> Column:
     return sum(has_product(slot).cast("int") for slot in PRODUCT_SLOTS)
 
 
-@cache
+@built_once
 def product_list() -> Column:
     """The row's products in slot order: structs of ``product_number`` and the six product fields."""
 
@@ -37,7 +36,7 @@ def product_list() -> Column:
     return F.array_compact(F.array(*map(product, PRODUCT_SLOTS)))
 
 
-@cache
+@built_once
 def named_products() -> Column:
     """The ``product_name`` and ``product_type`` of each slot that has a name, as column ``products``."""
 

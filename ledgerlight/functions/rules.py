@@ -1,12 +1,13 @@
 """Row-level rules: what can be staged, what is flagged for inspection, and what the payment table accepts."""
 
 from collections.abc import Mapping
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.caching import built_once
 from ledgerlight.functions.parsing import parse_amount, parse_date
 from ledgerlight.functions.products import identifying_columns
 from ledgerlight.functions.text import is_blank, is_word, strip
@@ -57,7 +58,7 @@ def broken_constraints() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def is_rejected() -> Column:
     """Whether a staged row is kept out of the payment table. Never null."""
     return reduce(or_, broken_constraints().values())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.storage.scratch import materialize
+from ledgerlight.storage.scratch import materialize, persisted
 
 _OTHER_SIDE = {"manufacturer": "recipient", "recipient": "manufacturer"}
 
@@ -20,8 +20,8 @@ def page_rank(payments: DataFrame, iterations: int = 20, damping: float = 0.85)
         .groupBy(*(F.col(f"{side}_id").alias(side) for side in _OTHER_SIDE))
         .agg(F.sum("payment_amount").cast("double").alias("weight"))
     )
-    edges = materialize(paid.where("weight > 0")).repartition("recipient").sortWithinPartitions("recipient").persist()
-    try:
+    by_recipient = materialize(paid.where("weight > 0")).repartition("recipient").sortWithinPartitions("recipient")
+    with persisted(by_recipient) as edges:
         start = 1 / max(1, sum(edges.select(side).distinct().count() for side in _OTHER_SIDE))
 
         def hand_over(scores: DataFrame, side: str) -> DataFrame:
@@ -40,8 +40,6 @@ def page_rank(payments: DataFrame, iterations: int = 20, damping: float = 0.85)
             side, scores = _OTHER_SIDE[side], hand_over(scores, side)
         opposite = _nodes(hand_over(scores, side), _OTHER_SIDE[side], "previous")
         return materialize(_nodes(scores, side, "score").union(opposite))
-    finally:
-        edges.unpersist()
 
 
 def _nodes(scores: DataFrame, side: str, column: str) -> DataFrame:

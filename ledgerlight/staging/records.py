@@ -1,14 +1,11 @@
-"""Turning feed rows into staged records.
-
-The column expressions are cached, because building them takes longer than a small query takes to run.
-"""
+"""Turning feed rows into staged records."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.caching import built_once
 from ledgerlight.functions.parsing import parse_amount, parse_date, parse_integer
 from ledgerlight.functions.rules import quality_flags
 from ledgerlight.functions.text import clean, quoted
@@ -78,7 +75,7 @@ def _can_be_staged(feed: DataFrame) -> bool:
     return {"record_id", AMOUNT} <= set(feed.columns)
 
 
-@cache
+@built_once
 def _id_and_amount(published: bool) -> tuple[Column, Column]:
     """Both are null unless the row has both."""
     if not published:
@@ -94,7 +91,7 @@ def _projection(feed: DataFrame, also: Sequence[str]) -> dict[str, Column | str]
     return passed_on | _staging_columns(tuple(published), tuple(also))
 
 
-@cache
+@built_once
 def _staging_columns(published: tuple[str, ...], also: tuple[str, ...]) -> dict[str, Column]:
     sources = MAPPED_SOURCES | dict(zip(also, also))
     raw = {name: F.col(source) if source in published else _absent() for name, source in sources.items()}
@@ -105,13 +102,13 @@ def _staging_columns(published: tuple[str, ...], also: tuple[str, ...]) -> dict[
     return values | {"dq_flags": flags.alias("dq_flags"), "raw_payload": payload.alias("raw_payload")}
 
 
-@cache
+@built_once
 def _value(name: str, source: str | None) -> Column:
     if name in _PARSERS:
         return _PARSERS[name](F.col(source) if source else _absent()).alias(name)
     return (clean(source) if source else _absent()).alias(name)
 
 
-@cache
+@built_once
 def _absent() -> Column:
     return F.lit(None).cast("string")

@@ -1,6 +1,8 @@
 """Scratch space in the cluster's shared checkpoint folder, where the loss of an executor loses nothing."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,3 +38,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "step")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Their lineage stays, so lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

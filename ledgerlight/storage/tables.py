@@ -92,11 +92,9 @@ class KeyedTable(Table):
         return self.read().join(keys.select(self.key), self.key, "left_semi")
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are not stored yet."""
-        if self.version():
-            self.upsert(rows)
-        else:
-            super().append(rows)
+        """Add rows with keys that the table has never held. They replace nothing, so they are no change to log."""
+        base, _ = self._layers()
+        Table(self.spark, base, self.schema).append(rows)
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """In one step, drop all stored rows of the keys in ``rows`` or in ``remove``, and add ``rows``."""

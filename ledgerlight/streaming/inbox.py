@@ -12,6 +12,9 @@ from ledgerlight.storage.filesystem import find_files
 from ledgerlight.storage.scratch import scratch_folder
 from ledgerlight.storage.warehouse import Warehouse
 
+# Stateful steps bring all copies of a message to one task, so a long backlog must come in batches of bounded size.
+MAX_FILES_PER_BATCH = 200
+
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a fixed schema."""
@@ -49,4 +52,5 @@ def replay(rows: DataFrame, order: str, job: Callable[[DataFrame], None], batche
         delivery.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(inbox)
         new_files = len(find_files(spark, inbox, "*.parquet")) - files_seen
         files_seen += new_files
-        job(read_inbox(spark, inbox, rows.schema, max(1, ceil(new_files / batches_per_sitting))))
+        files_per_batch = min(MAX_FILES_PER_BATCH, ceil(new_files / batches_per_sitting))
+        job(read_inbox(spark, inbox, rows.schema, max(1, files_per_batch)))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.joins import without_keys
 from ledgerlight.schema import ARRIVAL
 from ledgerlight.staging.load import stamped
-from ledgerlight.staging.records import stage, usable_id
+from ledgerlight.staging.records import stage, usable_id, with_arrival
+from ledgerlight.storage.scratch import persisted
 from ledgerlight.storage.warehouse import Warehouse
 from ledgerlight.streaming.inbox import drain
 
@@ -16,11 +18,16 @@ def ingest_feed(warehouse: Warehouse, feed: DataFrame) -> None:
 
 
 def stage_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Store the batch's records that are new, or that stand earlier in the feed than the stored row of their id.
+    """Append the batch's new records, and replace stored ones of which the batch has an earlier row.
 
-    A row does not stand before itself, so replaying a batch changes nothing.
+    A row is not earlier than itself, so replaying a batch, whole or after half of it was written, changes nothing
+    that is already right.
     """
-    ids = batch.select(usable_id(batch).alias("record_id")).distinct()
-    stored = warehouse.staging.rows_of(ids).select("record_id", F.struct(*ARRIVAL).alias("stored_place"))
-    earlier = F.col("stored_place").isNull() | (F.struct(*ARRIVAL) < F.col("stored_place"))
-    warehouse.staging.upsert(stamped(stage(batch).join(stored, "record_id", "left").where(earlier)))
+    place = F.struct(*ARRIVAL)
+    arriving = with_arrival(batch).groupBy(usable_id(batch).alias("record_id")).agg(F.min(place).alias("new_place"))
+    repeats = warehouse.staging.read().join(arriving, "record_id")
+    with persisted(repeats.select("record_id", (F.col("new_place") < place).alias("displaced"))) as known:
+        staged = stamped(stage(batch))
+        if known.where("displaced").count():
+            warehouse.staging.upsert(staged.join(known.where("displaced"), "record_id"))
+        warehouse.staging.append(without_keys(staged, known, "record_id"))

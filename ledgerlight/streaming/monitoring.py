@@ -7,6 +7,7 @@ from ledgerlight.functions.keys import recipient_key
 from ledgerlight.functions.rules import is_usable
 from ledgerlight.functions.text import is_word
 from ledgerlight.incremental.revisions import applying_revisions
+from ledgerlight.operators.joins import lookup, without_keys
 from ledgerlight.schema import AMOUNT
 from ledgerlight.staging.records import parse_feed
 from ledgerlight.storage.tables import KeyedTable, Table
@@ -56,15 +57,26 @@ def revision_alerts(warehouse: Warehouse) -> Table:
     )
 
 
-def raise_alerts(warehouse: Warehouse, revisions: DataFrame, max_delay: str | None = None) -> None:
-    """Compare each revision with the warehouse's payment table, and append to ``revision_alerts`` exactly once."""
+def raise_alerts(warehouse: Warehouse, revisions: DataFrame) -> None:
+    """Compare each revision with the warehouse's payment table, and append to ``revision_alerts`` exactly once.
+
+    The table itself tells which alerts were raised, which covers redelivered messages and replayed batches alike.
+    """
+    table = revision_alerts(warehouse)
+
+    def append_new(batch: DataFrame, _: int) -> None:
+        table.append(without_keys(_alerts(batch, warehouse.payment.read()), table.read(), "revision_seq"))
+
+    drain(revisions.writeStream.foreachBatch(append_new), warehouse, "revision_alerts")
+
+
+def _alerts(revisions: DataFrame, payments: DataFrame) -> DataFrame:
     disputed = is_word("dispute_status", "yes")
-    published = warehouse.payment.read().select(
+    published = payments.select(
         "record_id", "recipient_id", F.col("payment_amount").alias("old_amount"), disputed.alias("was_disputed")
     )
     arriving = applying_revisions(revisions).select(
         "revision_seq",
-        "received_at",
         "record_id",
         recipient_key().alias("new_recipient_id"),
         F.col(AMOUNT).alias("new_amount"),
@@ -75,8 +87,5 @@ def raise_alerts(warehouse: Warehouse, revisions: DataFrame, max_delay: str | No
         "recipient_changed": ~F.col("recipient_id").eqNullSafe(F.col("new_recipient_id")),
         "newly_disputed": F.col("is_disputed") & ~F.col("was_disputed"),
     }
-    # Repeats are dropped last, so that only alerts take up state.
-    changed = arriving.join(published, "record_id").withColumns(reasons).where(" OR ".join(reasons))
-    table = revision_alerts(warehouse)
-    alerts = each_message_once(changed, max_delay).select(*table.schema.names)
-    drain(alerts.writeStream.format("parquet").option("path", table.path), warehouse, "revision_alerts")
+    compared = lookup(arriving, published, ["record_id"], "inner").withColumns(reasons)
+    return compared.where(" OR ".join(reasons)).dropDuplicates(["revision_seq"])

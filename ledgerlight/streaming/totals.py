@@ -8,6 +8,7 @@ from ledgerlight.functions.rules import accepted_amount
 from ledgerlight.incremental.revisions import PRECEDENCE, newer_than_stored, winning_revisions
 from ledgerlight.schema import table_schema
 from ledgerlight.staging.load import stamped
+from ledgerlight.storage.scratch import persisted
 from ledgerlight.storage.tables import KeyedTable
 from ledgerlight.storage.warehouse import Warehouse
 from ledgerlight.streaming.inbox import drain
@@ -57,16 +58,13 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     """
     contributions, totals = _contributions(warehouse), _totals(warehouse)
     version = contributions.version() + 1
-    changes = newer_than_stored(_contribution(winning_revisions(batch)), contributions).persist()
-    try:
+    with persisted(newer_than_stored(_contribution(winning_revisions(batch)), contributions)) as changes:
         if totals.read().where(F.col("as_of") == version).isEmpty():
             effects = changes.select(F.inline(F.array(_effect(F.struct("*"), 1), _effect(F.col("stored"), -1))))
             net = _summed(effects)
             moved = _summed(net.unionByName(totals.rows_of(net).drop("as_of")))
             totals.upsert(moved.withColumn("as_of", F.lit(version)))
         contributions.upsert(changes)
-    finally:
-        changes.unpersist()
 
 
 def _contribution(staged: DataFrame) -> DataFrame:

@@ -41,10 +41,11 @@ def test_upserts_removals_and_snapshots(spark, tmp_path):
     table.upsert(frame(spark, COLUMNS, [("a", 3), ("d", 1), ("d", 2)]), remove=frame(spark, "id string", [["b"]]))
     table.upsert(frame(spark, COLUMNS, [("a", None)]))
     assert rows_of(table.read()) == [("a", None), ("c", 1), ("d", 1), ("d", 2)]
-    table.append(frame(spark, COLUMNS, [("b", 9)]))
+    table.upsert(frame(spark, COLUMNS, [("b", 9)]))
+    table.append(frame(spark, COLUMNS, [("e", 1)]))
     assert all("snapshot" in path for path in table.read().inputFiles())
     table.upsert(frame(spark, COLUMNS, [("d", 5)]))
-    assert (table.version(), rows_of(table.read())) == (4, [("a", None), ("b", 9), ("c", 1), ("d", 5)])
+    assert (table.version(), rows_of(table.read())) == (4, [("a", None), ("b", 9), ("c", 1), ("d", 5), ("e", 1)])
     table.replace(frame(spark, COLUMNS, [("z", 1)]))
     assert (table.version(), rows_of(table.read())) == (0, [("z", 1)])
 
