@@ -1,4 +1,4 @@
-"""The command line: ``run`` takes CSV files to report files, and ``query`` runs one ready-made query."""
+"""Take payment disclosures from CSV files to a warehouse and reports, keep those current, and query them."""
 
 import argparse
 import logging
@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.catalog import all_queries
-from ledgerlight.plans.full_run import landed_source, run
+from ledgerlight.plans.full_run import landed_source, revise, run
 from ledgerlight.quality.checks import QualityGateError
 from ledgerlight.reports.export import REPORT_SCHEMAS, read_report
 from ledgerlight.session import build_session
 from ledgerlight.sources.csv_feed import read_csv_feed
+from ledgerlight.sources.dataset import as_revision_feed
 from ledgerlight.sources.landed_files import read_landing_folder
 from ledgerlight.staging.slicing import DEFAULT_SLICE, WHOLE_FEED, StateSlice
 from ledgerlight.storage.warehouse import Warehouse
@@ -24,26 +25,38 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     """The options of one command."""
     parser = argparse.ArgumentParser(prog="ledgerlight", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    reported = argparse.ArgumentParser(add_help=False, parents=[stored])
+    reported.add_argument("--output", required=True, help="folder of the report files")
 
-    job = commands.add_parser("run", help="load, check, model and report")
+    job = commands.add_parser("run", parents=[reported], help="load, check, model and report")
     job.set_defaults(command=_run_job)
     start = job.add_mutually_exclusive_group(required=True)
     start.add_argument("--source", help="CSV file, folder or glob with one layout")
     start.add_argument("--landing-folder", help="folder of CSV files whose headers may differ")
     start.add_argument("--reuse-staging", action="store_true", help="start from the warehouse's staging table")
-    job.add_argument("--warehouse", required=True, help="folder of the stored tables")
-    job.add_argument("--output", required=True, help="folder of the report files")
     job.add_argument("--states", nargs="+", default=DEFAULT_SLICE.states, help="default: %(default)s")
     job.add_argument("--max-records", type=int, default=DEFAULT_SLICE.max_records, help="default: %(default)s")
     job.add_argument("--whole-feed", action="store_true", help="load every row, whatever --states and --max-records")
     job.add_argument("--quarantine", action="store_true", help="set bad rows aside instead of stopping")
     job.add_argument("--single-line", action="store_true", help="no record of --source spans lines, so split its files")
 
+    update = commands.add_parser("revise", parents=[reported], help="merge revisions, then model and report again")
+    update.set_defaults(command=_run_revision)
+    update.add_argument("revisions", help="Parquet file or folder of revised records, numbered by revision_seq")
+    update.add_argument("--keep-going", action="store_true", help="record failed checks instead of stopping")
+
+    sql = commands.add_parser("sql", parents=[stored], help="run Spark SQL on staging and the model tables")
+    sql.set_defaults(command=_run_sql)
+    sql.add_argument("statement")
+
     query = commands.add_parser("query", help="run one query on a folder of Parquet tables")
     query.set_defaults(command=_run_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+    for command in (sql, query):
+        command.add_argument("--output", help="new folder for the result as Parquet; else the first rows are shown")
     return parser.parse_args(arguments)
 
 
@@ -59,17 +72,35 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     state_slice = WHOLE_FEED if options.whole_feed else StateSlice(tuple(options.states), options.max_records)
     source, warehouse = _source(spark, options, state_slice), Warehouse(spark, options.warehouse)
     run(source, warehouse, options.output, state_slice, options.reuse_staging, options.quarantine)
+    _show_reports(spark, options.output)
+
+
+def _run_revision(spark: SparkSession, options: argparse.Namespace) -> None:
+    revisions = as_revision_feed(spark.read.parquet(options.revisions))
+    revise(revisions, Warehouse(spark, options.warehouse), options.output, enforce_gates=not options.keep_going)
+    _show_reports(spark, options.output)
+
+
+def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    Warehouse(spark, options.warehouse).create_views()
+    _hand_out(spark.sql(options.statement), options.output)
+
+
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    _hand_out(all_queries()[options.name](spark, options.data_dir), options.output)
+
+
+def _show_reports(spark: SparkSession, output_dir: str) -> None:
     for name in REPORT_SCHEMAS:
         print(name)
-        read_report(spark, options.output, name).orderBy("position").drop("position").show(truncate=False)
+        read_report(spark, output_dir, name).orderBy("position").drop("position").show(truncate=False)
 
 
-def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
+def _hand_out(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
-        result.show()
+        result.show(truncate=60)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

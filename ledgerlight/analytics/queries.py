@@ -17,8 +17,7 @@ CURRENT_YEAR = 2025
 
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending by recipient state, nature and quarter with all subtotals."""
-    staging = staged_feed(spark, data_dir)
-    return money_as_double(rollups.spend_cube(payments(staging), dimensions.recipients(staging)))
+    return money_as_double(rollups.spend_cube(staged_feed(spark, data_dir)))
 
 
 def specialty_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +50,7 @@ def slice_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recipient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each recipient received, who pays them most and how they rank in their state."""
-    staging = staged_feed(spark, data_dir)
-    return money_as_double(recipients.recipient_profiles(payments(staging), dimensions.recipients(staging)))
+    return money_as_double(recipients.recipient_profiles(staged_feed(spark, data_dir)))
 
 
 def specialty_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

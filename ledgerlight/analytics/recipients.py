@@ -3,36 +3,31 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.keys import manufacturer_key
 from ledgerlight.functions.money import divide_up, ratio
+from ledgerlight.functions.rules import is_rejected
+from ledgerlight.model.dimensions import recipient_spend
 from ledgerlight.model.facts import spend
 from ledgerlight.operators.joins import lookup
 from ledgerlight.operators.ranking import tally, with_rank
 from ledgerlight.storage.scratch import materialize
 
 
-def recipient_profiles(payments: DataFrame, recipients: DataFrame) -> DataFrame:
+def recipient_profiles(staging: DataFrame) -> DataFrame:
     """Each paid recipient's totals and dates, its largest payer, and its rank by total within its state."""
-    per_payer = (
-        payments.dropna(subset=["recipient_id"])
-        .groupBy("recipient_id", "manufacturer_id")
-        .agg(
-            F.count("*").alias("payments"),
-            F.sum("payment_amount").alias("amount"),
-            F.min("payment_date").alias("first_date"),
-            F.max("payment_date").alias("last_date"),
-        )
-    )
-    totals = per_payer.groupBy("recipient_id").agg(
-        F.sum("payments").alias("payment_count"),
+    paid_on, amount = F.when(~is_rejected(), F.col("date_of_payment")), F.col("total_amount")
+    dates = F.min(paid_on).alias("first_date"), F.max(paid_on).alias("last_date")
+    per_payer = recipient_spend(staging, [manufacturer_key().alias("payer")], *dates).dropna(subset=["recipient_id"])
+    totals = per_payer.groupBy("recipient_id", "recipient_name", "recipient_state").agg(
+        F.sum("payment_count").alias("payment_count"),
         F.count("*").alias("manufacturer_count"),
-        F.sum("amount").alias("total_amount"),
+        F.sum(amount).alias("total_amount"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
-        F.min_by("manufacturer_id", F.struct(-F.col("amount"), "manufacturer_id")).alias("top_manufacturer_id"),
-        ratio(F.max("amount"), F.sum("amount")).alias("top_share"),
+        F.min_by("payer", F.struct(-amount, "payer")).alias("top_manufacturer_id"),
+        ratio(F.max(amount), F.sum(amount)).alias("top_share"),
     )
-    named = recipients.select("recipient_id", "recipient_name", "recipient_state").join(totals, "recipient_id")
-    return with_rank(materialize(named), "total_amount", "state_rank", by=["recipient_state"])
+    return with_rank(materialize(totals), "total_amount", "state_rank", by=["recipient_state"])
 
 
 def peer_outliers(accounts: DataFrame, spreads: int = 3) -> DataFrame:

@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import ratio
-from ledgerlight.model.facts import spend
+from ledgerlight.model.dimensions import recipient_spend
 from ledgerlight.storage.scratch import materialize
 
 
-def spend_cube(payments: DataFrame, recipients: DataFrame) -> DataFrame:
+def spend_cube(staging: DataFrame) -> DataFrame:
     """Spending by recipient state, nature and quarter, with all subtotals.
 
     ``rolled_up`` tells a summed-over axis from a null value: 4 for state, plus 2 for nature, plus 1 for quarter.
-    Payments are summed per recipient first, so the join and the eightfold expansion see far fewer rows.
+    Payments are summed per recipient first, so the eightfold expansion sees far fewer rows.
     """
-    quarter = F.trunc("payment_date", "quarter").alias("quarter_start")
-    cells = spend(payments, "recipient_id", "nature_of_payment", quarter)
+    quarter = F.trunc("date_of_payment", "quarter").alias("quarter_start")
     axes = ["recipient_state", "nature_of_payment", "quarter_start"]
     return (
-        cells.join(recipients.select("recipient_id", "recipient_state"), "recipient_id", "left")
+        recipient_spend(staging, ["nature_of_payment", quarter])
         .cube(*axes)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),

@@ -12,6 +12,7 @@ from ledgerlight.schema import MONEY
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _PLAIN_DECIMAL = r"\A[0-9]++\.?[0-9]*+\z"
 _PLAIN_INTEGER = r"\A[0-9]++\z"
+_PLAIN_DATE = r"\A[0-9][0-9]/[0-9][0-9]/[1-9][0-9][0-9][0-9]\z"
 _PADDING = f"[{WHITE_SPACE}]*+"
 _MONTH_DAY_YEAR = r"\A" + _PADDING + "([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})" + _PADDING + r"\z"
 
@@ -29,7 +30,9 @@ def parse_integer(raw: Column) -> Column:
 
 def parse_date(raw: Column) -> Column:
     """A calendar date written month/day/year, with a four-digit year."""
-    return F.when(raw.rlike(_MONTH_DAY_YEAR), F.regexp_replace(raw, _MONTH_DAY_YEAR, "$3-$1-$2").try_cast("date"))
+    plain = F.concat_ws("-", raw.substr(7, 4), raw.substr(1, 2), raw.substr(4, 2))
+    unusual = F.regexp_replace(raw, _MONTH_DAY_YEAR, "$3-$1-$2")
+    return F.when(raw.rlike(_PLAIN_DATE), plain).when(raw.rlike(_MONTH_DAY_YEAR), unusual).try_cast("date")
 
 
 def _parse_number(raw: Column, convert: Callable[[Column], Column]) -> Column:

@@ -28,8 +28,8 @@ def lacks_recipient() -> Column:
     return F.col("covered_recipient_profile_id").isNull() & F.col("teaching_hospital_id").isNull()
 
 
-def quality_flags(raw: Mapping[str, Column]) -> Column:
-    """The comma-separated names of the rules that a row trips; null for a sound row.
+def tripped_rules(raw: Mapping[str, Column]) -> Column:
+    """The comma-separated names of the rules that a row trips; empty for a sound row.
 
     ``raw`` holds the uncleaned text by staging name. The rules must not be built from the cleaned columns: Spark's
     optimiser derives a constraint for every subset of the output columns that occur inside another one.
@@ -46,7 +46,7 @@ def quality_flags(raw: Mapping[str, Column]) -> Column:
         "negative_amount": parse_amount(raw[AMOUNT]) < 0,
         "product_indicator_without_product": lacks(*identifying_columns(*PRODUCT_SLOTS)) & claims_product,
     }
-    return F.nullif(F.concat_ws(",", *(F.when(trips, name) for name, trips in rules.items())), F.lit(""))
+    return F.concat_ws(",", *(F.when(trips, name) for name, trips in rules.items()))
 
 
 def broken_constraints() -> dict[str, Column]:

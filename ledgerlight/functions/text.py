@@ -22,7 +22,8 @@ def strip(text: Column | str) -> Column:
 
 def is_blank(*texts: Column | str) -> Column:
     """Whether all of the texts are null, empty or white space. Never null."""
-    return ~F.concat_ws("", *texts).rlike(f"[^{WHITE_SPACE}]")
+    starts_visibly = F.coalesce(*texts, F.lit("")).between("!", "~")
+    return ~(starts_visibly | F.concat_ws("", *texts).rlike(f"[^{WHITE_SPACE}]"))
 
 
 def clean(name: str) -> Column:

@@ -5,11 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.functions.money import money_as_double
-from ledgerlight.functions.products import distinct_slot_values
 from ledgerlight.learning import anomalies, forecast, payment_models, segments, specialties
 from ledgerlight.learning.features import payment_traits
-from ledgerlight.model.dimensions import recipients
-from ledgerlight.model.facts import feed_payments, payments
+from ledgerlight.model.facts import feed_payments
 from ledgerlight.sources.dataset import read_table
 from ledgerlight.staging.records import stage, staged_feed
 
@@ -35,9 +33,7 @@ def dispute_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def specialty_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clinician's field as their payers and products suggest it, so that those without one can be reported."""
-    staging = staged_feed(spark, data_dir)
-    categories = distinct_slot_values("product_category").alias("categories")
-    return specialties.impute_fields(payments(staging, categories), recipients(staging))
+    return specialties.impute_fields(staged_feed(spark, data_dir))
 
 
 def recipient_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.keys import CLINICIAN_PREFIX
+from ledgerlight.functions.keys import CLINICIAN_PREFIX, manufacturer_key
+from ledgerlight.functions.products import distinct_slot_values
 from ledgerlight.learning.features import specialty_field
+from ledgerlight.model.dimensions import recipient_spend
 from ledgerlight.operators.joins import lookup
 from ledgerlight.storage.scratch import materialize
 
@@ -12,26 +14,24 @@ from ledgerlight.storage.scratch import materialize
 _SMOOTHING = 2
 
 
-def impute_fields(payments: DataFrame, recipients: DataFrame) -> DataFrame:
-    """Each paid clinician's ``known_field`` and ``predicted_field``. ``payments`` needs a list of ``categories``.
+def impute_fields(staging: DataFrame) -> DataFrame:
+    """Each paid clinician's ``known_field`` and ``predicted_field``.
 
     Each payer and product category of a clinician is a clue, and votes for fields in the proportions found among
     its other holders. A clinician's own field is subtracted from those counts, so every prediction is an exact
     leave-one-out prediction, without training once per fold.
     """
-    clinicians = recipients.where(F.col("recipient_id").startswith(CLINICIAN_PREFIX)).select(
-        "recipient_id", specialty_field("primary_specialty").alias("known_field")
-    )
+    categories = F.sort_array(distinct_slot_values("product_category")).alias("categories")
+    dealings = recipient_spend(staging, [manufacturer_key().alias("manufacturer_id"), categories])
     # Everyone holds the first clue, so a clinician with only unique ones gets the commonest field.
     general = F.array(F.xxhash64(F.lit("anyone")), F.xxhash64(F.lit("payer"), "manufacturer_id"))
     clues = F.concat(general, F.transform("categories", lambda category: F.xxhash64(F.lit("category"), category)))
     held = materialize(
-        payments.select("recipient_id", "manufacturer_id", "categories")
-        .distinct()
+        dealings.where(F.col("recipient_id").startswith(CLINICIAN_PREFIX))
+        .withColumn("known_field", specialty_field("primary_specialty"))
         .withColumn("clue", F.explode(clues))
-        .groupBy("recipient_id", "clue")
+        .groupBy("recipient_id", "known_field", "clue")
         .agg(F.count_distinct("manufacturer_id").alias("payers"))
-        .join(clinicians, "recipient_id")
     )
     counts = held.dropna().groupBy("clue", F.col("known_field").alias("field")).agg(F.count("*").alias("in_field"))
     evidence = materialize(counts.join(counts.groupBy("clue").agg(F.sum("in_field").alias("holders")), "clue"))

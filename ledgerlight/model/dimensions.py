@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions import keys
@@ -21,20 +21,21 @@ class _Dimension:
     derived: dict[str, Callable[[], Column]]
 
     def sightings(self, staging: DataFrame) -> DataFrame:
-        described = staging.withColumns({name: derive() for name, derive in self.derived.items()})
-        return described.dropna(subset=self.columns[:1])
+        return staging.withColumns({name: derive() for name, derive in self.derived.items()})
 
     def rows(self, staging: DataFrame, latest: bool) -> DataFrame:
+        key = self.columns[:1]
         order = [F.desc(name) if latest else F.asc(name) for name in ARRIVAL]
-        sightings = self.sightings(staging).select(*self.columns, *ARRIVAL)
-        return keep_first(sightings, self.columns[:1], order).drop(*ARRIVAL)
+        sightings = self.sightings(staging).dropna(subset=key).select(*self.columns, *ARRIVAL)
+        return keep_first(sightings, key, order).drop(*ARRIVAL)
 
-    def accounts(self, staging: DataFrame, measures: Sequence[Column]) -> DataFrame:
+    def accounts(self, staging: DataFrame, measures: Sequence[Column], by: Sequence[Column | str] = ()) -> DataFrame:
+        """The figures and the first attributes of each key, null included, within each group of ``by``."""
         key, *attributes = self.columns
         amount, arrival = accepted_amount(), F.struct(*ARRIVAL)
         figures = [F.count(amount).alias("payment_count"), F.sum(amount).alias("total_amount"), *measures]
         first_seen = (F.min_by(name, arrival).alias(name) for name in attributes)
-        return self.sightings(staging).groupBy(key).agg(*first_seen, *figures)
+        return self.sightings(staging).groupBy(key, *by).agg(*first_seen, *figures)
 
 
 _MANUFACTURER = _Dimension(
@@ -79,4 +80,17 @@ def manufacturer_accounts(staging: DataFrame, *measures: Column) -> DataFrame:
 
 def recipient_accounts(staging: DataFrame, *measures: Column) -> DataFrame:
     """The recipients' ``accounts``, and any further aggregates, in one pass over staging and with no join."""
-    return _RECIPIENT.accounts(staging, measures)
+    return _RECIPIENT.accounts(staging, measures).dropna(subset=["recipient_id"])
+
+
+def recipient_spend(staging: DataFrame, by: Sequence[Column | str], *measures: Column) -> DataFrame:
+    """The payments summed per recipient and group of ``by``, each sum with the recipient dimension's attributes.
+
+    This equals joining the fact to the dimension, in one pass over staging. The window sees a recipient's sums and
+    not its payments. Payments without a recipient are summed under a null key, with null attributes.
+    """
+    key, *attributes = RECIPIENT.names
+    sums = _RECIPIENT.accounts(staging, [*measures, F.min(F.struct(*ARRIVAL)).alias("since")], by)
+    earliest_first = Window.partitionBy(key).orderBy("since")
+    first_seen = {name: F.when(F.col(key).isNotNull(), F.first(name).over(earliest_first)) for name in attributes}
+    return sums.withColumns(first_seen).drop("since").where(F.col("payment_count") > 0)

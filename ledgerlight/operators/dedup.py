@@ -17,10 +17,5 @@ def top_rows(rows: DataFrame, limit: int, order: Sequence[Column | str], by: Seq
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key, whole, nulls included, with the key columns in front.
-
-    The other columns travel as one struct, which each step copies as a block rather than field by field. Those
-    that no later step reads are still pruned from the scan.
-    """
-    packed = rows.selectExpr("*", f"struct(* EXCEPT ({', '.join(key)})) AS _others")
-    return top_rows(packed, 1, order, key).select(*key, "_others.*")
+    """The first row of each key, whole, nulls included."""
+    return top_rows(rows, 1, order, key).drop("position")

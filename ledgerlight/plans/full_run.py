@@ -1,16 +1,20 @@
 """The whole job: feed to staging to model to report files, with a check suite after each layer."""
 
+from dataclasses import dataclass, field
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.model.star import rebuild_model
+from ledgerlight.incremental.revisions import merge_revisions
+from ledgerlight.model.star import StarModel, rebuild_model
 from ledgerlight.plans.quarantine import verify_accounting, write_quarantine
 from ledgerlight.quality.checks import QualityGateError, enforce, log_results
 from ledgerlight.quality.suites import check_model, check_outputs, check_staging
 from ledgerlight.reports.export import export_reports
 from ledgerlight.reports.standard import StandardReports
+from ledgerlight.session import run_together
 from ledgerlight.sources.landed_files import scan_files
 from ledgerlight.staging.load import refresh_staging
 from ledgerlight.staging.slicing import DEFAULT_SLICE, StateSlice, take_slice
@@ -28,6 +32,24 @@ def check_log(warehouse: Warehouse) -> Table:
     )
 
 
+@dataclass(frozen=True)
+class _Gates:
+    """The quality gates of one run. Unless they are ``enforced``, they only record what they find."""
+
+    warehouse: Warehouse
+    enforced: bool
+    run_id: str = field(default_factory=lambda: uuid4().hex)
+
+    def check(self, layer: str, suite: DataFrame) -> None:
+        labels = {"run_id": F.lit(self.run_id), "layer": F.lit(layer), "checked_at": F.current_timestamp()}
+        log = check_log(self.warehouse)
+        log.append(suite.withColumns(labels))
+        results = log.read().where((F.col("run_id") == self.run_id) & (F.col("layer") == layer)).collect()
+        log_results(sorted(results, key=lambda result: result["check_number"]))
+        if self.enforced:
+            enforce(results)
+
+
 def landed_source(files: DataFrame, state_slice: StateSlice = DEFAULT_SLICE) -> DataFrame:
     """A source for ``run`` from landed files. A run reads its source more than once, so they are parsed up front."""
     return materialize(take_slice(scan_files(files), StateSlice(state_slice.states)))
@@ -49,30 +71,46 @@ def run(
     With ``reuse_staging`` the run starts from stored staging, and needs neither a source nor a slice. With
     ``quarantine`` rows that cannot be loaded are set aside, and checks are recorded without stopping the run.
     """
-    run_id = uuid4().hex
-
-    def gate(layer: str, suite: DataFrame) -> None:
-        labels = {"run_id": F.lit(run_id), "layer": F.lit(layer), "checked_at": F.current_timestamp()}
-        log = check_log(warehouse)
-        log.append(suite.withColumns(labels))
-        results = log.read().where((F.col("run_id") == run_id) & (F.col("layer") == layer)).collect()
-        log_results(sorted(results, key=lambda result: result["check_number"]))
-        if not quarantine:
-            enforce(results)
-
+    gates = _Gates(warehouse, enforced=not quarantine)
     if reuse_staging:
-        if warehouse.staging.read().isEmpty():
-            raise QualityGateError(0, "staging is empty", observed=0)
+        _require_staging(warehouse)
     else:
         feed = take_slice(source, state_slice)
         refresh_staging(warehouse, feed)
-        gate("staging", check_staging(warehouse.staging.read(), state_slice.states))
+        gates.check("staging", check_staging(warehouse.staging.read(), state_slice.states))
 
-    model = rebuild_model(warehouse)
-    gate("model", check_model(model, warehouse.staging.read()))
     if quarantine and not reuse_staging:
-        write_quarantine(warehouse, feed)
+        steps = [partial(_build_model, warehouse, gates), partial(write_quarantine, warehouse, feed)]
+        run_together(warehouse.spark, steps)
         verify_accounting(warehouse, feed)
+    else:
+        _build_model(warehouse, gates)
+    _write_reports(warehouse, gates, output_dir)
+
+
+def revise(revisions: DataFrame, warehouse: Warehouse, output_dir: str, enforce_gates: bool = True) -> None:
+    """Merge revisions into a warehouse that holds a whole feed, and bring its model and reports up to date.
+
+    The gates are those of ``run``. Merging is idempotent, so a run that stopped can simply be started again.
+    """
+    gates = _Gates(warehouse, enforce_gates)
+    _require_staging(warehouse)
+    merge_revisions(warehouse, revisions)
+    gates.check("staging", check_staging(warehouse.staging.read()))
+    _build_model(warehouse, gates)
+    _write_reports(warehouse, gates, output_dir)
+
+
+def _require_staging(warehouse: Warehouse) -> None:
+    if warehouse.staging.read().isEmpty():
+        raise QualityGateError(0, "staging is empty", observed=0)
+
+
+def _build_model(warehouse: Warehouse, gates: _Gates) -> None:
+    gates.check("model", check_model(rebuild_model(warehouse), warehouse.staging.read()))
+
 
+def _write_reports(warehouse: Warehouse, gates: _Gates, output_dir: str) -> None:
+    model = StarModel.read(warehouse)
     export_reports(StandardReports.from_model(model, warehouse.staging.read()), output_dir)
-    gate("reports", check_outputs(model.payment, output_dir))
+    gates.check("reports", check_outputs(model.payment, output_dir))

@@ -50,11 +50,10 @@ def verify_accounting(warehouse: Warehouse, feed: DataFrame) -> None:
 
 def outcomes_by_state(warehouse: Warehouse) -> DataFrame:
     """From the written tables, the number of feed rows and their money per state and outcome."""
-    states = warehouse.staging.read().select("record_id", "recipient_state")
-    loaded = warehouse.payment.read().join(states, "record_id").withColumn("outcome", F.lit("loaded"))
+    loaded = warehouse.staging.read().where(~is_rejected()).withColumn("outcome", F.lit("loaded"))
     set_aside = parse_feed(quarantine_table(warehouse).read(), also=["outcome"])
-    columns = ["recipient_state", "outcome", "payment_amount"]
-    rows = loaded.select(*columns).union(set_aside.withColumnRenamed(AMOUNT, "payment_amount").select(*columns))
+    columns = ["recipient_state", "outcome", AMOUNT]
+    rows = loaded.select(*columns).union(set_aside.select(*columns))
     return rows.groupBy("recipient_state", "outcome").agg(
-        F.count("*").alias("row_count"), F.sum("payment_amount").alias("total_amount")
+        F.count("*").alias("row_count"), F.sum(AMOUNT).alias("total_amount")
     )

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlight.functions.money import money_as_double
-from ledgerlight.plans.full_run import check_log, landed_source, run
+from ledgerlight.plans.full_run import check_log, landed_source, revise, run
 from ledgerlight.plans.quarantine import outcomes_by_state
 from ledgerlight.quality.checks import QualityGateError
 from ledgerlight.reports.export import REPORT_ROWS, read_reports
 from ledgerlight.session import run_together
-from ledgerlight.sources.dataset import read_table
+from ledgerlight.sources.dataset import read_revisions, read_table
 from ledgerlight.staging.load import refresh_staging
-from ledgerlight.staging.queries import NAMED_SLICES
+from ledgerlight.staging.queries import NAMED_SLICES, staged_warehouse
 from ledgerlight.staging.slicing import DEFAULT_SLICE, WHOLE_FEED, StateSlice, take_slice
 from ledgerlight.storage.scratch import scratch_folder
 from ledgerlight.storage.warehouse import Warehouse
@@ -59,6 +59,13 @@ def national_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(outcomes_by_state(warehouse))
 
 
+def revised_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the revisions into the staged feed, rebuild the model, and return the reports as they then stand."""
+    output_dir = scratch_folder(spark, "reports")
+    revise(read_revisions(spark, data_dir), staged_warehouse(spark, data_dir), output_dir, enforce_gates=False)
+    return read_reports(spark, output_dir)
+
+
 def _reports_or_failure(source: DataFrame | None, warehouse: Warehouse, reuse_staging: bool = False) -> DataFrame:
     spark = warehouse.spark
     output_dir = scratch_folder(spark, "reports")

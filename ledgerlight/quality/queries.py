@@ -18,7 +18,7 @@ from ledgerlight.storage.warehouse import Warehouse
 
 def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging suite on the whole feed, with the default states as the selected ones."""
-    return suites.check_staging(staged_feed(spark, data_dir), DEFAULT_SLICE.states)
+    return suites.check_staging(staged_feed(spark, data_dir, parse_first=True), DEFAULT_SLICE.states)
 
 
 def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def check_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manufacturer_filing_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sound each manufacturer's filings are, to know whom to ask for better data."""
-    return filing_scorecard(staged_feed(spark, data_dir), read_revisions(spark, data_dir))
+    return filing_scorecard(staged_feed(spark, data_dir, parse_first=True), read_revisions(spark, data_dir))
 
 
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:

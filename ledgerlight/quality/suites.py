@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import ratio
 from ledgerlight.functions.rules import lacks_recipient
 from ledgerlight.functions.text import is_blank
 from ledgerlight.model.star import StarModel
-from ledgerlight.quality.checks import INFO, WARNING, Check, expect_no_rows, measure
+from ledgerlight.operators.joins import without_keys
+from ledgerlight.quality.checks import INFO, WARNING, Check, measure
 from ledgerlight.reports.distribution import top_percent
 from ledgerlight.reports.export import missing_outputs
 from ledgerlight.schema import AMOUNT, PRODUCT_SLOTS
@@ -33,6 +34,18 @@ OUTPUTS_PRESENT = Check(15, "analysis.outputs present")
 TOTAL_POSITIVE = Check(16, "analysis.total positive", passes=lambda total: total > 0)
 CONCENTRATION_IN_RANGE = Check(17, "analysis.concentration in range", passes=lambda percent: percent.between(0, 100))
 
+MODEL_CHECKS = (
+    ALL_STAGED_MODELLED,
+    PAYMENT_UNIQUE,
+    PAYMENT_AMOUNT_VALID,
+    MANUFACTURER_KNOWN,
+    RECIPIENT_KNOWN,
+    SLOT_IN_RANGE,
+    SLOT_UNIQUE,
+)
+_UNIQUE_KEYS = (PAYMENT_UNIQUE, SLOT_UNIQUE)
+_FOREIGN_KEYS = {MANUFACTURER_KNOWN: "manufacturer_id", RECIPIENT_KNOWN: "recipient_id"}
+
 # Not part of a run's gates, since a build cannot break it. Audits of stored tables include it.
 PAYMENT_KNOWN = Check(18, "final.no orphan payment fk")
 
@@ -56,49 +69,74 @@ def check_staging(staging: DataFrame, states: Sequence[str] | None = None, by: S
     return measure(per_id, {check: totals[check] for check in sorted(totals, key=lambda check: check.number)}, by)
 
 
-def _offending_keys(model: StarModel) -> dict[Check, DataFrame]:
-    """For each constraint of the model, the keys that break it, with their number of rows.
+def _mention(check: Check, key: str | None = None, slot: str | None = None, rows: int = 1) -> Column:
+    """What one table row adds to the tally of a check and key. A dimension's row adds 0, and makes the key known."""
+    return F.expr(
+        f"struct({check.number} AS check_number, CAST({key or 'NULL'} AS STRING) AS key_value, "
+        f"CAST({slot or 'NULL'} AS INT) AS product_number, {rows} AS row_count)"
+    )
 
-    Foreign keys are counted before they are looked up, so a dominant key is one row in the anti join.
-    """
 
-    def counted(rows: DataFrame, key: str, *more: str) -> DataFrame:
-        return rows.groupBy(F.col(key).alias("key_value"), *more).agg(F.count("*").alias("row_count"))
-
-    def orphans(rows: DataFrame, parent: DataFrame, key: str, *more: str) -> DataFrame:
-        known = parent.select(F.col(key).alias("key_value")).distinct()
-        return counted(rows.where(F.col(key).isNotNull()), key, *more).join(known, "key_value", "left_anti")
-
-    payment, product, slot = model.payment, model.payment_product, ("record_id", "product_number")
-    return {
-        PAYMENT_UNIQUE: counted(payment, "record_id").where("row_count > 1"),
-        PAYMENT_AMOUNT_VALID: counted(payment.where("payment_amount IS NULL OR payment_amount < 0"), "record_id"),
-        MANUFACTURER_KNOWN: orphans(payment, model.manufacturer, "manufacturer_id"),
-        RECIPIENT_KNOWN: orphans(payment, model.recipient, "recipient_id"),
-        SLOT_IN_RANGE: counted(product.where(~F.col("product_number").isin(*PRODUCT_SLOTS)), *slot),
-        SLOT_UNIQUE: counted(product, *slot).where("row_count > 1"),
-        PAYMENT_KNOWN: orphans(product, payment, *slot),
-    }
+def _mentions(table: DataFrame, *mentions: Column) -> DataFrame:
+    return table.select(F.inline(F.array(*mentions))).dropna(subset=["check_number"])
+
+
+def _offending_keys(model: StarModel, *further: DataFrame) -> DataFrame:
+    """The keys that break checks 9 to 14, with their ``check_number`` and ``row_count``.
+
+    Every constraint is a statement about how often a key occurs, so one scan of each table and one grouping settle
+    them all. There is no join, and a dominant foreign key is summed before it is shuffled.
+    """
+    slot = ("record_id", "product_number")
+    mentions = [
+        _mentions(
+            model.payment,
+            _mention(PAYMENT_UNIQUE, "record_id"),
+            F.when(F.expr("payment_amount IS NULL OR payment_amount < 0"), _mention(PAYMENT_AMOUNT_VALID, "record_id")),
+            *(F.when(F.col(key).isNotNull(), _mention(check, key)) for check, key in _FOREIGN_KEYS.items()),
+        ),
+        _mentions(
+            model.payment_product,
+            _mention(SLOT_UNIQUE, *slot),
+            F.when(~F.col("product_number").isin(*PRODUCT_SLOTS), _mention(SLOT_IN_RANGE, *slot)),
+        ),
+        _mentions(model.manufacturer, _mention(MANUFACTURER_KNOWN, "manufacturer_id", rows=0)),
+        _mentions(model.recipient, _mention(RECIPIENT_KNOWN, "recipient_id", rows=0)),
+    ]
+    rows_allowed = F.when(F.col("check_number").isin([check.number for check in _UNIQUE_KEYS]), 1).otherwise(0)
+    return (
+        reduce(DataFrame.union, [*mentions, *further])
+        .groupBy("key_value", "product_number", "check_number")
+        .agg(F.bool_or(F.col("row_count") == 0).alias("known"), F.sum("row_count").alias("row_count"))
+        .where(~F.col("known") & (F.col("row_count") != rows_allowed))
+        .drop("known")
+    )
 
 
 def check_model(model: StarModel, staging: DataFrame) -> DataFrame:
     """Checks 8 to 14. The two uniqueness checks observe repeated keys; the others observe rows."""
-    offending = _offending_keys(model)
-    surplus = staging.groupBy().count().union(model.payment.agg(-F.count("*")))
-    results = [measure(surplus, {ALL_STAGED_MODELLED: F.sum("count")})]
-    results += [expect_no_rows(check, offending[check]) for check in (PAYMENT_UNIQUE, SLOT_UNIQUE)]
-    results += [
-        measure(offending[check], {check: F.coalesce(F.sum("row_count"), F.lit(0))})
-        for check in (PAYMENT_AMOUNT_VALID, MANUFACTURER_KNOWN, RECIPIENT_KNOWN, SLOT_IN_RANGE)
-    ]
-    return reduce(DataFrame.unionByName, results)
+    offending = _offending_keys(
+        model,
+        _mentions(staging, _mention(ALL_STAGED_MODELLED)),
+        _mentions(model.payment, _mention(ALL_STAGED_MODELLED, rows=-1)),
+    )
+
+    def observed(check: Check) -> Column:
+        rows = F.when(F.col("check_number") == check.number, F.col("row_count"))
+        return F.count(rows) if check in _UNIQUE_KEYS else F.coalesce(F.sum(rows), F.lit(0))
+
+    return measure(offending, {check: observed(check) for check in MODEL_CHECKS})
 
 
 def model_violations(model: StarModel) -> DataFrame:
     """Every key of a stored model that breaks a constraint. Parquet enforces none, so this is how to find out."""
-    named = (keys.withColumn("check_name", F.lit(check.name)) for check, keys in _offending_keys(model).items())
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
-    return stacked.select("check_name", "key_value", "product_number", "row_count")
+    slots = model.payment_product.dropna(subset=["record_id"]).groupBy("record_id", "product_number").count()
+    orphans = without_keys(slots, model.payment.select("record_id").distinct(), "record_id")
+    orphan_products = orphans.select("record_id", "product_number", F.lit(PAYMENT_KNOWN.number), "count")
+    checks = (*MODEL_CHECKS, PAYMENT_KNOWN)
+    names = F.create_map(*(F.lit(part) for check in checks for part in (check.number, check.name)))
+    offending = _offending_keys(model).union(orphan_products).withColumn("check_name", names[F.col("check_number")])
+    return offending.select("check_name", "key_value", "product_number", "row_count")
 
 
 def check_outputs(payments: DataFrame, output_dir: str) -> DataFrame:

@@ -46,16 +46,14 @@ def amount_histogram(payments: DataFrame, bins: int = 49) -> DataFrame:
     edges = F.lit([] if low is None else log_spaced_edges(low, high, bins)).cast("array<double>")
     lower_edges = F.slice(edges, 1, bins)
     edges_reached = F.size(F.filter(lower_edges, lambda edge: edge <= F.col("amount")))
-    counts = (
-        amounts.withColumn("amount", F.col("payment_amount").cast("double"))
-        .withColumn("bin", F.lit(1) if low == high else edges_reached)
-        .groupBy("bin")
-        .agg(F.sum("count").alias("payment_count"))
+    binned = amounts.withColumn("amount", F.col("payment_amount").cast("double")).select(
+        (F.lit(1) if low == high else edges_reached).alias("bin"), "count"
     )
-    every_bin = payments.sparkSession.tvf.posexplode(lower_edges).select(
-        (F.col("pos") + 1).alias("bin"), F.col("col").alias("lower_edge"), edges[F.col("pos") + 1].alias("upper_edge")
-    )
-    return every_bin.join(counts, "bin", "left").fillna(0).orderBy("bin")
+    every_bin = payments.sparkSession.tvf.posexplode(lower_edges).select(F.col("pos") + 1, F.lit(0))
+    counts = binned.union(every_bin).groupBy("bin").agg(F.sum("count").alias("payment_count"))
+    bounds = F.get(edges, F.col("bin") - 1).alias("lower_edge"), F.get(edges, "bin").alias("upper_edge")
+    # The limit cuts nothing. It tells Spark that the rows are few, which spares the sort its sampling pass.
+    return counts.select("bin", *bounds, "payment_count").orderBy("bin").limit(bins)
 
 
 def log_spaced_edges(low: Decimal, high: Decimal, bins: int) -> list[float]:

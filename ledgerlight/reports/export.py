@@ -58,25 +58,30 @@ _DIALECT = {
 
 
 def export_reports(standard: StandardReports, output_dir: str) -> None:
-    """Write the five reports and the two chart tables, replacing earlier ones."""
+    """Write the five reports and the two chart tables, replacing earlier ones.
+
+    Each ends in a top-k or a grand total, so it is a single, ordered partition already and gives one file.
+    """
     spark = standard.payments.sparkSession
 
     def write(name: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").options(**_DIALECT).csv(f"{output_dir}/{name}")
 
-    # The reports end in a top-k or a grand total, so each is a single, ordered partition already.
-    histogram = amount_histogram(standard.payments).repartition(1).sortWithinPartitions("bin")
-    outputs = standard.reports() | {"amount_histogram": histogram}
-    run_together(spark, (partial(write, name, rows) for name, rows in outputs.items()))
-    write("specialty_series", specialty_series(read_report(spark, output_dir, "top_specialties")))
+    def write_report(name: str, rows: DataFrame) -> None:
+        write(name, rows)
+        if name == "top_specialties":
+            write("specialty_series", specialty_series(read_report(spark, output_dir, name)))
+
+    def write_histogram() -> None:
+        write("amount_histogram", amount_histogram(standard.payments))
+
+    run_together(spark, [write_histogram, *(partial(write_report, *report) for report in standard.reports().items())])
 
 
 def read_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """One written report, with each row's ``position`` in its file."""
+    """One written report, with each row's ``position`` in its file. One task reads that file, from top to bottom."""
     rows = spark.read.schema(REPORT_SCHEMAS[name]).options(**_DIALECT).csv(f"{output_dir}/{name}")
-    placed = rows.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.monotonically_increasing_id()})
-    position = F.row_number().over(Window.partitionBy("_file").orderBy("_row"))
-    return placed.withColumn("position", position).drop("_file", "_row")
+    return rows.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def read_reports(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -9,6 +9,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def as_revision_feed(revisions: DataFrame) -> DataFrame:
+    """Revisions as a feed, in which the message number gives the order of arrival."""
+    return revisions.withColumn("feed_seq", F.col("revision_seq"))
+
+
 def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revisions as a feed, in which the message number gives the order of arrival."""
-    return read_table(spark, data_dir, "payment_revisions").withColumn("feed_seq", F.col("revision_seq"))
+    """The revisions of a data folder, as a feed."""
+    return as_revision_feed(read_table(spark, data_dir, "payment_revisions"))

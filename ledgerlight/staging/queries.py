@@ -88,12 +88,12 @@ def typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged records that trip a row-level quality rule, with the rules they trip."""
-    return staged_feed(spark, data_dir).where(F.col("dq_flags").isNotNull()).select("record_id", "feed_seq", "dq_flags")
+    return _flagged(spark, data_dir).select("record_id", "feed_seq", "dq_flags")
 
 
 def flagged_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original row of each flagged record as JSON, with the values most often inspected read back from it."""
-    flagged = staged_feed(spark, data_dir).where(F.col("dq_flags").isNotNull())
+    flagged = _flagged(spark, data_dir)
     original = F.col("original")
     return flagged.withColumn("original", F.from_json("raw_payload", "map<string, string>")).select(
         "record_id",
@@ -125,3 +125,7 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated record ids and the columns in which their rows disagree."""
     return money_as_double(profiling.repeated_records(read_table(spark, data_dir, "payment_feed")))
+
+
+def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staged_feed(spark, data_dir, parse_first=True).where(F.col("dq_flags").isNotNull())

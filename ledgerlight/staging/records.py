@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.caching import built_once
 from ledgerlight.functions.parsing import parse_amount, parse_date, parse_integer
-from ledgerlight.functions.rules import quality_flags
+from ledgerlight.functions.rules import tripped_rules
 from ledgerlight.functions.text import clean, quoted
 from ledgerlight.operators.dedup import keep_first
 from ledgerlight.schema import AMOUNT, ARRIVAL, MAPPED_SOURCES, UNKNOWN_FIELDS
@@ -42,64 +42,67 @@ def parse_feed(feed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     in ``also`` are cleaned and kept. A flagged row has its original values as JSON in ``raw_payload``.
     """
     feed = with_arrival(feed)
-    return feed.select(*_projection(feed, also).values())
+    published = _published_columns(feed)
+    return feed.select(*_passed_on(feed), *_values(published, tuple(also)).values(), *_findings(published))
 
 
-def stage(feed: DataFrame, also: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
+def stage(feed: DataFrame, also: Sequence[str] = (), by: Sequence[str] = (), parse_first: bool = False) -> DataFrame:
     """The earliest usable row of each record (within each group of ``by``), parsed as in ``parse_feed``.
 
     An unusable row does not block a later one. The plan is lazy, and reads and cleans only the columns that its
     consumer uses. All but the id and the amount are cleaned after the shuffle, so the work is spread over the
     cluster even if the input is a single file that cannot be split.
+
+    ``parse_first`` gives the same rows, parsed before the shuffle. Choose it to get the flags and little else: they
+    are made from some thirty columns, which then stay behind.
     """
     feed = with_arrival(feed)
-    record_id, amount = _id_and_amount(_can_be_staged(feed))
-    keyed = feed.select("*", record_id.alias("_record"), amount.alias("_amount"))
+    published = _published_columns(feed)
     # Unusable rows share the null key and are dropped afterwards. A filter up front would parse every row twice.
-    first = keep_first(keyed, [*by, "_record"], ARRIVAL).where("_amount IS NOT NULL")
+    record_id, amount = _id_and_amount(published)
+    keyed = feed.select("*", record_id.alias("_record"), amount.alias("_amount"))
     known = {"record_id": F.col("_record").alias("record_id"), AMOUNT: F.col("_amount").alias(AMOUNT)}
-    return first.select(*(_projection(feed, also) | known).values())
+    parsed = [*_passed_on(feed), *(_values(published, tuple(also)) | known).values(), *_findings(published)]
+    if parse_first:
+        return keep_first(keyed.select(*parsed), [*by, "record_id"], ARRIVAL).where(F.col(AMOUNT).isNotNull())
+    # As one struct the raw row is copied in a block, not field by field. Unused fields are still pruned from the scan.
+    packed = keyed.selectExpr("_record", *by, *ARRIVAL, "struct(* EXCEPT (_record)) AS _row")
+    first = keep_first(packed, [*by, "_record"], ARRIVAL).select("_record", "_row.*")
+    return first.where("_amount IS NOT NULL").select(*parsed)
 
 
-def staged_feed(spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> DataFrame:
+def staged_feed(spark: SparkSession, data_dir: str, also: Sequence[str] = (), parse_first: bool = False) -> DataFrame:
     """The staged records of a data folder's current feed."""
-    return stage(read_table(spark, data_dir, "payment_feed"), also)
+    return stage(read_table(spark, data_dir, "payment_feed"), also, parse_first=parse_first)
 
 
 def usable_id(feed: DataFrame) -> Column:
     """A raw row's cleaned record id if it also has an amount that parses, else null."""
-    return _id_and_amount(_can_be_staged(feed))[0]
+    return _id_and_amount(_published_columns(feed))[0]
 
 
-def _can_be_staged(feed: DataFrame) -> bool:
-    return {"record_id", AMOUNT} <= set(feed.columns)
+def _published_columns(feed: DataFrame) -> tuple[str, ...]:
+    return (*text_columns(feed), *(name for name in feed.columns if name == UNKNOWN_FIELDS))
+
+
+def _passed_on(feed: DataFrame) -> list[str]:
+    published = _published_columns(feed)
+    return [name for name in feed.columns if name not in published]
 
 
 @built_once
-def _id_and_amount(published: bool) -> tuple[Column, Column]:
+def _id_and_amount(published: tuple[str, ...]) -> tuple[Column, Column]:
     """Both are null unless the row has both."""
-    if not published:
-        return _absent(), parse_amount(_absent())
-    record_id, amount = clean("record_id"), parse_amount(F.col(AMOUNT))
+    values = _values(published, ())
+    record_id, amount = values["record_id"], values[AMOUNT]
     return F.when(amount.isNotNull(), record_id), F.when(record_id.isNotNull(), amount)
 
 
-def _projection(feed: DataFrame, also: Sequence[str]) -> dict[str, Column | str]:
-    """All parsed columns as one projection: each further one would copy every field of every row again."""
-    published = text_columns(feed) + [name for name in feed.columns if name == UNKNOWN_FIELDS]
-    passed_on = {name: name for name in feed.columns if name not in published}
-    return passed_on | _staging_columns(tuple(published), tuple(also))
-
-
 @built_once
-def _staging_columns(published: tuple[str, ...], also: tuple[str, ...]) -> dict[str, Column]:
+def _values(published: tuple[str, ...], also: tuple[str, ...]) -> dict[str, Column]:
+    """The cleaned and typed columns by staging name."""
     sources = MAPPED_SOURCES | dict(zip(also, also))
-    raw = {name: F.col(source) if source in published else _absent() for name, source in sources.items()}
-    values = {name: _value(name, source if source in published else None) for name, source in sources.items()}
-    flags = quality_flags(raw)
-    fields = (name if name == UNKNOWN_FIELDS else "coalesce({0}, '') AS {0}".format(quoted(name)) for name in published)
-    payload = F.when(flags.isNotNull(), F.to_json(F.expr(f"struct({', '.join(fields)})")))
-    return values | {"dq_flags": flags.alias("dq_flags"), "raw_payload": payload.alias("raw_payload")}
+    return {name: _value(name, source if source in published else None) for name, source in sources.items()}
 
 
 @built_once
@@ -109,6 +112,16 @@ def _value(name: str, source: str | None) -> Column:
     return (clean(source) if source else _absent()).alias(name)
 
 
+@built_once
+def _findings(published: tuple[str, ...]) -> tuple[Column, Column]:
+    """The columns ``dq_flags`` and ``raw_payload``. Both are null for a sound row."""
+    raw = {name: F.col(source) if source in published else _absent() for name, source in MAPPED_SOURCES.items()}
+    tripped = tripped_rules(raw)
+    fields = (name if name == UNKNOWN_FIELDS else "coalesce({0}, '') AS {0}".format(quoted(name)) for name in published)
+    original = F.to_json(F.expr(f"struct({', '.join(fields)})"))
+    return F.when(tripped != "", tripped).alias("dq_flags"), F.when(tripped != "", original).alias("raw_payload")
+
+
 @built_once
 def _absent() -> Column:
     return F.lit(None).cast("string")

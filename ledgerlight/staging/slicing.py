@@ -1,6 +1,7 @@
 """State slices of a feed: the first rows of each wanted state, up to an even share of a record budget."""
 
 from dataclasses import dataclass
+from math import ulp
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,11 @@ from ledgerlight.operators.ranking import number_rows
 from ledgerlight.schema import ARRIVAL
 from ledgerlight.staging.records import with_arrival
 
+# A sketched quantile is off by at most one part in this many, in rank.
+_SKETCH_ACCURACY = 10_000
+# If a quota takes more than this share of a state, sorting all its rows is cheaper than narrowing them down first.
+_MAX_OPENING_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class StateSlice:
@@ -52,20 +58,20 @@ def take_slice(feed: DataFrame, state_slice: StateSlice) -> DataFrame:
 def slice_condition(feed: DataFrame, state_slice: StateSlice) -> Column:
     """A filter on the state and arrival columns that holds for exactly the feed's rows in the slice.
 
-    Only those few columns are sorted, and only for states that exceed their quota. The place of each such state's
-    last row then goes into the filter, so the wide rows are never shuffled. If every quota is full, the filter also
-    lets a Parquet scan skip all that comes after.
+    Only those few columns are sorted, and only near the start of states that exceed their quota. The place of each
+    such state's last row then goes into the filter, so the wide rows are never shuffled. If every quota is full,
+    the filter also lets a Parquet scan skip all that comes after.
     """
     state = _slice_state(feed, state_slice.wanted)
     inside = state.isNotNull()
     if state_slice.quota is None:
         return inside
     places = with_arrival(feed).where(inside).select(state.alias("state"), *ARRIVAL)
-    sizes = places.groupBy("state").count()
-    too_large = [row["state"] for row in sizes.where(F.col("count") > state_slice.quota).collect()]
+    too_large = {name: size for name, size in _state_sizes(places).items() if size > state_slice.quota}
     if not too_large:
         return inside
-    numbered = number_rows(places.where(F.col("state").isin(too_large)), ARRIVAL, ["state"])
+    contenders = _opening_rows(places.where(F.col("state").isin(*too_large)), too_large, state_slice.quota)
+    numbered = number_rows(contenders, ARRIVAL, ["state"])
     last_rows = numbered.where(F.col("position") == state_slice.quota).select("state", *ARRIVAL).collect()
     for last in last_rows:
         inside &= (state != last["state"]) | _no_later_than(last[1:])
@@ -74,6 +80,28 @@ def slice_condition(feed: DataFrame, state_slice: StateSlice) -> Column:
     return inside
 
 
+def _state_sizes(rows: DataFrame) -> dict[str, int]:
+    """The number of rows of each wanted state. The slice's own list of states bounds the result."""
+    return dict(rows.groupBy("state").count().collect())
+
+
+def _opening_rows(rows: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame:
+    """The start of the feed, long enough to hold the first ``quota`` rows of every state, found without a sort.
+
+    A quantile sketch of the first arrival column that varies gives the bound. Its rank error is guaranteed and is
+    allowed for, so no row of a quota is ever cut off.
+    """
+    share = quota / min(sizes.values(), default=1) + 2 / _SKETCH_ACCURACY
+    if share > _MAX_OPENING_SHARE:
+        return rows
+    spans = rows.agg(*(F.array(F.min(name), F.max(name)) for name in ARRIVAL)).first()
+    name, last = next((name, high) for name, (low, high) in zip(ARRIVAL, spans) if low != high)
+    reaches = rows.groupBy("state").agg(F.percentile_approx(name, share, _SKETCH_ACCURACY).alias("reach"))
+    bound = reaches.agg(F.max("reach")).first()[0]
+    # The sketch works in floating point, which rounds numbers beyond 2^53.
+    return rows.where(F.col(name) <= min(last, bound + int(ulp(bound))))
+
+
 def _no_later_than(place: tuple[int, ...]) -> Column:
     """Spelled out column by column, because a comparison of structs cannot be pushed into a scan."""
     condition = F.lit(True)
@@ -88,6 +116,9 @@ def slice_positions(feed: DataFrame, slices: dict[str, StateSlice]) -> DataFrame
         raise ValueError("every slice must name its states")
     states = sorted({state for state_slice in slices.values() for state in state_slice.wanted})
     matching = with_arrival(feed).withColumn("state", _slice_state(feed, states)).where(F.col("state").isNotNull())
+    quotas = [state_slice.quota for state_slice in slices.values()]
+    if None not in quotas:
+        matching = _opening_rows(matching, _state_sizes(matching), max(quotas))
 
     def keeps(state_slice: StateSlice) -> Column:
         last = F.col("group_size") if state_slice.quota is None else F.lit(state_slice.quota)

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.storage.filesystem import make_temporary_folder
+from ledgerlight.storage.parquet import parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
+    parquet_writer(rows).mode("append").save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

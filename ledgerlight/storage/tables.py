@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlight.storage.filesystem import exists, find_files
+from ledgerlight.storage.parquet import parquet_writer
 
 _SNAPSHOT = ".snapshot"
 
@@ -33,24 +34,24 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Store these rows and nothing else, whatever overwrite mode the session prefers."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(rows).mode("append").save(self.path)
 
     def replace_partition(self, value: int, rows: DataFrame) -> None:
         """Replace one subfolder with the rows that belong in it. Unlike a dynamic overwrite, this can empty it."""
         (column,) = self.partition_by
         inside = rows.where(F.col(column) == value).to(self.schema).drop(column)
-        inside.write.mode("overwrite").parquet(f"{self.path}/{column}={value:d}")
+        parquet_writer(inside).mode("overwrite").save(f"{self.path}/{column}={value:d}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
         if self.partition_by:
             # Rebalancing gathers a small subfolder into one file and splits a large one over many tasks.
-            return rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        return rows.write
+            return parquet_writer(rows.hint("rebalance", *self.partition_by)).partitionBy(*self.partition_by)
+        return parquet_writer(rows)
 
 
 @dataclass(frozen=True)
@@ -107,8 +108,8 @@ class KeyedTable(Table):
             self._commit(self.read(), f"{self.version():09d}{_SNAPSHOT}")
 
     def _commit(self, rows: DataFrame, name: str) -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/_changes/{name}")
+        writer = parquet_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("overwrite").save(f"{self.path}/_changes/{name}")
 
     def _completed(self) -> list[str]:
         markers = find_files(self.spark, self.path, "_changes/*/_SUCCESS")

@@ -25,6 +25,11 @@ class Warehouse:
         """An empty warehouse in shared scratch space."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def create_views(self) -> None:
+        """Make staging and the model tables, as they now stand, available to Spark SQL under their own names."""
+        for name in ("staging", "manufacturer", "recipient", "payment", "payment_product"):
+            getattr(self, name).read().createOrReplaceTempView(name)
+
     def table(self, name: str, columns: StructType | str, partition_by: tuple[str, ...] = ()) -> Table:
         """The table of this name. ``columns`` is a schema or its DDL."""
         return Table(self.spark, f"{self.path}/{name}", _as_schema(columns), partition_by)

@@ -1,11 +1,13 @@
 import gzip
+import random
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from ledgerlight.schema import AMOUNT, KNOWN_SOURCES, MAPPED_SOURCES
 from ledgerlight.sources.csv_feed import read_csv_feed
-from ledgerlight.sources.csv_records import read_records, split_fields
+from ledgerlight.sources.csv_records import read_records, split_fields, split_records
 from ledgerlight.sources.landed_files import check_headers, read_landing_folder, scan_files
 from ledgerlight.sources.queries import csv_scan, header_contract_check
 from tests.support import data_folder, frame, landed_records, rows_of
@@ -48,6 +50,14 @@ def test_records_and_fields(content, expected):
     assert [split_fields(record) for record in read_records(content, compressed=False)] == expected
 
 
+def test_splitting_many_records_equals_splitting_each():
+    # Made up for the test: random text, much of it with broken quoting.
+    dice = random.Random(8)
+    records = ["".join(dice.choices('"",,,a é😀\\\r\n', k=dice.randint(1, 12))) for _ in range(20_000)]
+    assert split_records(pa.array(records)[1:]).to_pylist() == [split_fields(record) for record in records[1:]]
+    assert split_records(pa.array([], pa.string())).to_pylist() == []
+
+
 @pytest.mark.parametrize("block_size", [1, 1 << 20])
 def test_landed_files_plain_and_gzip(spark, block_size):
     files = landed(spark, ("a.csv", UNTIDY), ("b.csv.gz", gzip.compress(UNTIDY)), ("c.csv.gz", b""), ("d.csv", b"id\n"))

@@ -6,10 +6,8 @@ from datetime import date
 import numpy as np
 import pytest
 
-from ledgerlight.functions.products import distinct_slot_values
 from ledgerlight.learning import anomalies, forecast, payment_models, queries, segments, specialties
 from ledgerlight.learning.features import payment_traits
-from ledgerlight.model.dimensions import recipients
 from ledgerlight.model.facts import payments
 from ledgerlight.staging.records import stage
 from tests.support import data_folder, feed, plain_result, rows_of
@@ -112,8 +110,7 @@ def test_a_clinicians_own_field_does_not_vote(spark):
         for n, (specialty, payer) in enumerate(people)
     ]
     staging = stage(feed(spark, *rows, {"teaching_hospital_id": "1"}))
-    paid = payments(staging, distinct_slot_values("product_category").alias("categories"))
-    fields = [row[1:] for row in rows_of(specialties.impute_fields(paid, recipients(staging)))]
+    fields = [row[1:] for row in rows_of(specialties.impute_fields(staging))]
     assert fields == [("Eye", "Skin"), ("Skin", "Eye"), (None, "Skin"), ("Skin", "Skin"), (None, "Skin")]
 
 

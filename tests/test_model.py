@@ -2,7 +2,7 @@ from collections import Counter
 from datetime import date
 
 from ledgerlight.model import facts, history
-from ledgerlight.model.dimensions import manufacturers, recipients
+from ledgerlight.model.dimensions import manufacturers, recipient_spend, recipients
 from ledgerlight.model.queries import product_unpivot
 from ledgerlight.model.star import rebuild_model
 from ledgerlight.plain_sql import plain_sql
@@ -43,6 +43,18 @@ def test_recipient_keys_and_names(spark):
     assert rows_of(facts.payments(staging), "recipient_id") == [("CR-1",), ("CR-2",), ("CR-3",), (None,)]
 
 
+def test_sums_carry_the_attributes_of_the_first_row_even_if_that_is_rejected(spark):
+    names = ("profile", "recipient_state", "nature_of_payment", "amount")
+    paid = [("1", "TX", "Refund", "-1"), ("1", "NY", "Meal", "2"), ("2", None, "Fee", "3"), ("2", "CA", None, "4")]
+    staging = stage(feed(spark, *(dict(zip(names, row)) for row in [*paid, (None, "FL", "Meal", "5")])))
+    assert rows_of(recipient_spend(staging, names[2:3]), "recipient_id", *names[1:3], "total_amount") == [
+        ("CR-1", "TX", "Meal", 2),
+        ("CR-2", None, "Fee", 3),
+        ("CR-2", None, None, 4),
+        (None, None, "Meal", 5),
+    ]
+
+
 def test_payments_and_rejects_cover_staging_once(spark):
     rows = [{"id": str(year), "program_year": year} for year in ("2012", "2013", "2030", "2031", None)]
     rows += [{"id": "count", "number_of_payments": "-1"}, {"id": "zero", "amount": "0", "number_of_payments": "-0.5"}]

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from ledgerlight.catalog import all_queries
+from ledgerlight.incremental.revisions import winning_revisions
+from ledgerlight.model.dimensions import recipients
 from ledgerlight.operators.joins import without_keys
-from ledgerlight.sources.dataset import read_table
+from ledgerlight.sources.dataset import read_revisions, read_table
 from ledgerlight.staging.records import staged_feed
 from ledgerlight.staging.slicing import StateSlice, take_slice
 from tests.support import data_folder
@@ -34,6 +36,7 @@ def steps(plan: str) -> list[str]:
         ("top_manufacturers", 7),
         ("top_specialties", 8),
         ("recipient_concentration", 9),
+        ("spend_cube", 10),
         ("top_products", 15),
         ("staging_checks", 34),
     ],
@@ -44,6 +47,19 @@ def test_reports_read_one_narrow_set_of_columns_and_stay_in_the_jvm(spark, plan_
     assert not [step for step in steps(plan) if re.search("Python|Arrow|Cartesian|NestedLoop", step)]
 
 
+def test_choosing_one_row_per_key_reads_only_the_columns_in_use(spark, plan_of):
+    folder = data_folder("sf0.001")
+    states = recipients(staged_feed(spark, folder)).select("recipient_state")
+    natures = winning_revisions(read_revisions(spark, folder)).select("nature_of_payment")
+    for rows in (states, natures):
+        assert re.search("ReadSchema: (.*)", plan_of(rows))[1].count(":") == 6
+
+
+def test_flags_are_shuffled_without_the_columns_they_are_made_from(spark, plan_of):
+    plan = plan_of(all_queries()["row_flags"](spark, data_folder("sf0.001")))
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plan) == ["4"]
+
+
 @pytest.mark.parametrize(("name", "shuffles"), [("fact_payment", 1), ("product_unpivot", 1), ("staging_checks", 2)])
 def test_deduplication_is_the_only_shuffle_of_the_rows(spark, plan_of, name, shuffles):
     assert steps(plan_of(all_queries()[name](spark, data_folder("sf0.001")))).count("Exchange") == shuffles

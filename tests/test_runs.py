@@ -11,16 +11,16 @@ from ledgerlight.plans.full_run import check_log, run
 from ledgerlight.plans.quarantine import UnaccountedRowsError, quarantine_table, verify_accounting
 from ledgerlight.schema import AMOUNT
 from ledgerlight.staging.slicing import WHOLE_FEED
-from tests.support import assert_matches_sql, data_folder, feed, landed_records, rows_of
+from tests.support import assert_matches_sql, data_folder, feed, landed_records, plain_result, revision, rows_of
 
 
-def folder_with_feed(path: Path, rows: list[dict], states: set[str]) -> str:
-    """A data folder whose feed is the given rows of some states, for the SQL of a sliced run."""
+def folder_with_feed(path: Path, rows: list[dict], states: set[str] | None = None) -> str:
+    """A data folder whose feed is the given rows, or those of some states, for the SQL of a run."""
     path.mkdir()
+    kept = [row for row in rows if states is None or (row.get("recipient_state") or "").upper() in states]
     for table in ("payment_feed", "prior_feed", "payment_revisions"):
         schema = pq.read_schema(f"{data_folder('sf0.01')}/{table}.parquet")
-        kept = [row for row in rows if table == "payment_feed" and (row.get("recipient_state") or "").upper() in states]
-        pq.write_table(pa.Table.from_pylist(kept, schema), path / f"{table}.parquet")
+        pq.write_table(pa.Table.from_pylist(kept if table == "payment_feed" else [], schema), path / f"{table}.parquet")
     return str(path)
 
 
@@ -42,6 +42,19 @@ def test_a_run_from_stored_staging_reports_on_that_staging(spark, tmp_path, publ
     assert_matches_sql(queries.reuse_staging_run(spark, data_folder("sf0.01")), sliced, plain_sql("report_export"))
 
 
+def test_revised_reports_equal_those_of_a_feed_with_the_revisions_in_place(spark, tmp_path, published):
+    folder = data_folder("sf0.01")
+    originals = {row["feed_seq"]: row for row in published}
+    messages = {row["revision_seq"]: row for row in pq.read_table(f"{folder}/payment_revisions.parquet").to_pylist()}
+    places = dict(plain_result(folder, "staging_load", "record_id, feed_seq").to_numpy())
+    rows = {record_id: originals[place] for record_id, place in places.items()}
+    end = max(originals)
+    for record_id, number in plain_result(folder, "revision_merge", "record_id, revision_seq").dropna().to_numpy():
+        rows[record_id] = {**messages[number], "feed_seq": places.get(record_id, end + 1 + int(number))}
+    revised = folder_with_feed(tmp_path / "revised", list(rows.values()))
+    assert_matches_sql(queries.revised_reports_run(spark, folder), revised, plain_sql("report_export"))
+
+
 def test_empty_staging_is_reported_as_a_failure(spark, tmp_path, published):
     result = queries.reuse_staging_run(spark, folder_with_feed(tmp_path / "slice", published, {"WY"}))
     assert rows_of(result) == [("failed", 0, "staging is empty", None, None, None, None, None)]
@@ -93,5 +106,10 @@ def test_the_command_line(spark, tmp_path, capsys):
     assert main(["run", "--reuse-staging", *folders]) == 1
     assert main(["run", "--source", str(source), "--states", "tx", "--max-records", "2", *folders]) == 0
     assert "21.50" in capsys.readouterr().out
+    feed(spark, revision(1, "3", "-7")).drop("feed_seq").write.parquet(str(tmp_path / "revisions"))
+    assert main(["revise", str(tmp_path / "revisions"), *folders]) == 1
+    totals = f"SELECT concat((SELECT sum({AMOUNT}) FROM staging), ' and ', sum(payment_amount)) AS both FROM payment"
+    assert main(["sql", totals, *folders[:2]]) == 0
+    assert "4.00 and 43.00" in capsys.readouterr().out
     assert main(["query", "load_counts", data_folder("sf0.001"), "--output", str(tmp_path / "counts")]) == 0
     assert pq.read_table(tmp_path / "counts").num_rows == 1

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlight.schema import AMOUNT
 from ledgerlight.staging import load
@@ -28,7 +29,8 @@ def test_values_are_renamed_cleaned_and_typed(spark):
     ]
 
 
-def test_the_first_usable_row_wins_however_the_feed_is_split(spark):
+@pytest.mark.parametrize("parse_first", [False, True])
+def test_the_first_usable_row_wins_however_the_feed_is_split(spark, parse_first):
     rows = feed(
         spark,
         {"id": "a", "amount": "n/a"},
@@ -38,7 +40,7 @@ def test_the_first_usable_row_wins_however_the_feed_is_split(spark):
         {"id": "b", "amount": ""},
         {"id": "A", "amount": "-1"},
     )
-    staged = stage(rows.repartition(4))
+    staged = stage(rows.repartition(4), parse_first=parse_first)
     kept = rows_of(staged, "record_id", "feed_seq", AMOUNT, "recipient_city")
     assert kept == [("A", 6, -1, None), ("a", 2, 10, None)]
 
@@ -96,6 +98,24 @@ def test_slices(spark, state_slice, kept):
         assert rows_of(slice_positions(rows, {"only": state_slice}), "feed_seq") == list(zip(kept))
 
 
+@pytest.mark.parametrize(
+    "arrival",
+    [
+        {"feed_seq": "id"},
+        {"feed_seq": "id + 9223372036854700000"},
+        {"file_id": "id DIV 7", "feed_seq": "id % 7"},
+    ],
+    ids=["one file", "numbers beyond floating point", "many files"],
+)
+def test_a_small_quota_of_large_states_is_exact(spark, arrival):
+    state = F.expr("IF(id % 5 = 0 AND id >= 9000, 'NY', 'TX')")
+    rows = spark.range(30_000).withColumns({"recipient_state": state, **{n: F.expr(e) for n, e in arrival.items()}})
+    state_slice = StateSlice(("TX", "NY"), 100)
+    expected = list(zip([*range(50), *range(9000, 9250, 5)]))
+    assert rows_of(take_slice(rows.repartition(3), state_slice), "id") == expected
+    assert rows_of(slice_positions(rows, {"only": state_slice}), "id") == expected
+
+
 @pytest.mark.parametrize("states", [(), "TX"])
 def test_a_slice_needs_a_list_of_states(states):
     with pytest.raises(ValueError, match="states"):

@@ -2,6 +2,7 @@ from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlight.storage.scratch import materialize, shared_folder
@@ -60,6 +61,16 @@ def test_an_unfinished_upsert_is_invisible_and_is_written_over(spark, warehouse)
     assert rows_of(table.read()) == [("a", 1), ("b", 3)]
 
 
+def test_only_ids_and_numbers_get_statistics_and_filters_work_either_way(spark, warehouse):
+    columns = "record_id string, name string, year bigint"
+    table = warehouse.table("t", columns)
+    table.replace(frame(spark, columns, [("a", "x", 2021), ("b", None, 2022)]).coalesce(1))
+    (path,) = Path(table.path).glob("*.parquet")
+    assert [pq.read_metadata(path).row_group(0).column(n).is_stats_set for n in range(3)] == [True, False, True]
+    for condition, found in {"name = 'x'": "a", "name IS NOT NULL": "a", "name IS NULL": "b"}.items():
+        assert rows_of(table.read().where(condition), "record_id") == [(found,)]
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     rows = materialize(spark.range(5))
     assert rows.count() == 5
