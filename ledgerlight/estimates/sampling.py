@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import divide_up, ratio
-from ledgerlight.operators.joins import lookup
+from ledgerlight.operators.joins import lookup_summary
 from ledgerlight.operators.ranking import number_rows
 from ledgerlight.storage.scratch import materialize
 
@@ -18,6 +18,6 @@ def stratified_sample(payments: DataFrame, by: str, one_in: int = 100, seed: int
     lots = materialize(payments).withColumn("lot", F.xxhash64(F.lit(seed), "record_id") / 2.0**64 + 0.5)
     sizes = lots.groupBy(by).count().withColumn("drawn", divide_up(F.col("count"), one_in))
     enough = F.col("drawn") + 10 * F.sqrt("drawn") + 100
-    shortlist = lookup(lots, sizes, [by]).where(F.col("lot") * F.col("count") <= enough)
+    shortlist = lookup_summary(lots, sizes, [by]).where(F.col("lot") * F.col("count") <= enough)
     sample = number_rows(shortlist, ["lot", "record_id"], [by]).where(F.col("position") <= F.col("drawn"))
     return sample.select(*payments.columns, ratio("count", "drawn").alias("weight"))

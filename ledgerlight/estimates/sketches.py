@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import divide_up, ratio
-from ledgerlight.operators.joins import lookup
+from ledgerlight.operators.joins import lookup_summary
 from ledgerlight.storage.scratch import materialize
 from ledgerlight.storage.tables import Table
 from ledgerlight.storage.warehouse import Warehouse
@@ -45,7 +45,7 @@ def concentration(payments: DataFrame, by: str) -> DataFrame:
     taken_at_cut = F.greatest(F.lit(0), F.least(places_left, F.count_if(amount == cut)))
     top = F.sum(F.when(amount > cut, F.col("payment_amount")).otherwise(0)) + taken_at_cut * F.max(cut)
     return (
-        lookup(amounts, cuts, [by])
+        lookup_summary(amounts, cuts, [by])
         .groupBy(by)
         .agg(
             F.count("*").alias("payment_count"),

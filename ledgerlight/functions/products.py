@@ -1,9 +1,12 @@
 """The product slots of a staged row."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.caching import built_once
+from ledgerlight.functions.text import is_blank
 from ledgerlight.schema import PRODUCT_SLOTS, PRODUCT_SOURCES
 
 # Filers often leave a covered indicator in unused slots, so it does not make a product on its own.
@@ -20,9 +23,9 @@ def has_product(slot: int) -> Column:
     return F.coalesce(*identifying_columns(slot)).isNotNull()
 
 
-def product_count() -> Column:
-    """The number of slots that hold a product."""
-    return sum(has_product(slot).cast("int") for slot in PRODUCT_SLOTS)
+def product_count(raw: Mapping[str, Column]) -> Column:
+    """The number of slots that hold a product, from a feed row's uncleaned text by staging name."""
+    return sum((~is_blank(*map(raw.get, identifying_columns(slot)))).cast("int") for slot in PRODUCT_SLOTS)
 
 
 @built_once

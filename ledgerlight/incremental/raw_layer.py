@@ -49,7 +49,9 @@ def land_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
         "state": F.when(state.rlike(r"\A[A-Z]{2}\z"), state),
     }
     messages = keep_first(pending, ["revision_seq"], ["delivery_id"])
-    layer.append(without_keys(messages, layer.read(), "revision_seq").withColumns(folders).to(layer.schema))
+    new_rows = without_keys(messages, layer.read(), "revision_seq").withColumns(folders).to(layer.schema)
+    # The folders are many. Rebalancing gathers a small one into one file and splits a large one over many tasks.
+    layer.append(new_rows.hint("rebalance", *folders))
     audit.append(_audit_rows(pending))
 
 

@@ -10,7 +10,7 @@ from ledgerlight.functions.products import product_count
 from ledgerlight.model.facts import payments
 from ledgerlight.schema import PAYMENT, table_schema
 from ledgerlight.sources.dataset import read_table
-from ledgerlight.staging.records import stage
+from ledgerlight.staging.records import raw_values, stage
 from ledgerlight.storage.tables import Table
 from ledgerlight.storage.warehouse import Warehouse
 
@@ -44,7 +44,9 @@ def multi_year_table(warehouse: Warehouse) -> Table:
 
 def load_years(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> None:
     """Replace ``multi_year_table`` with the payments of these feeds."""
-    rows = payments_of_all(feeds, "recipient_state", "covered_recipient_npi", product_count().alias("product_count"))
+    # Counting the products first keeps their 25 columns out of the shuffle.
+    counted = {name: feed.withColumn("product_count", product_count(raw_values(feed))) for name, feed in feeds.items()}
+    rows = payments_of_all(counted, "recipient_state", "covered_recipient_npi", "product_count")
     multi_year_table(warehouse).replace(rows)
 
 

@@ -9,7 +9,7 @@ from ledgerlight.functions.text import letters_and_digits
 from ledgerlight.matching.identifiers import identifiers, recipient_identifiers
 from ledgerlight.operators.dedup import keep_first
 from ledgerlight.operators.edit_distance import near_texts
-from ledgerlight.operators.joins import lookup
+from ledgerlight.operators.joins import lookup, lookup_summary
 from ledgerlight.storage.scratch import materialize
 
 
@@ -79,4 +79,4 @@ def suggest_product_names(products: DataFrame) -> DataFrame:
             (F.max("count") / F.sum("count")).alias("support"),
         )
     )
-    return lookup(coded, usual, code, "inner").where(~F.col("product_name").eqNullSafe(F.col("suggested_name")))
+    return lookup_summary(coded, usual, code, "inner").where(~F.col("product_name").eqNullSafe(F.col("suggested_name")))

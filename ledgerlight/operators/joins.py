@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.storage.scratch import materialize
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``table`` with few rows per key. Null matches null.
@@ -19,6 +21,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def lookup_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` in a summary that is computed from large data but is likely to be small.
+
+    Spark takes an aggregate to be about as large as its input, and would shuffle ``rows`` before it knew better. So
+    the summary is written first: its true size then decides between a broadcast and a shuffle.
+    """
+    return lookup(rows, materialize(summary), on, how)
+
+
 def without_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not among those of ``known``, for rows that were just reduced to one per key.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import divide_down, divide_up
-from ledgerlight.operators.joins import lookup
+from ledgerlight.operators.joins import lookup, lookup_summary
 from ledgerlight.storage.scratch import materialize
 
 # The ends of a band of values differ by about 1.6%, which gives fewer than 3,000 bands up to 2^63.
@@ -40,7 +40,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str
             F.sum("size").over(group).alias("group_size"),
         )
     )
-    numbered = lookup(placed, offsets, [*by, "_stretch"], "inner")
+    numbered = lookup_summary(placed, offsets, [*by, "_stretch"], "inner")
     return numbered.withColumn("position", F.col("_row") + F.col("_offset")).drop("_stretch", "_row", "_offset")
 
 

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by Jaccard similarity, after the LSH forest (Bawa, Condie and Ganesan, WWW 2005).
 
 Sorting sets by their smallest hashed items puts similar sets next to each other. That is done under several hash
-functions, and each set is compared only with the few that follow it. The work is linear in the number of sets,
-however many of them resemble each other, and the sort is a range sort, which has no buckets that could be hot.
+functions, and each set is compared only with the few that follow it. The work does not depend on how many sets
+resemble each other, and the sort is a range sort, which has no buckets that could be hot.
 """
 
 from collections.abc import Iterator
@@ -18,9 +18,12 @@ from ledgerlight.storage.scratch import materialize
 _SORTED_ITEMS = 8
 # Sets that do not even agree on this many of their smallest items are not worth comparing.
 _AGREEING_ITEMS = 2
+# The more sets there are, the likelier others are to lie between two similar ones, so more orderings are tried.
+_MIN_ORDERINGS = 20
+_ORDERINGS_PER_DOUBLING = 1.6
 
 
-def nearest_sets(sets: DataFrame, threshold: float, orderings: int = 20, reach: int = 2) -> DataFrame:
+def nearest_sets(sets: DataFrame, threshold: float, reach: int = 2) -> DataFrame:
     """For rows of ``id`` and sorted distinct ``items``, a close ``neighbor`` with its exact ``similarity``.
 
     Rows for which none at or above ``threshold`` is found are left out. Equal sets are always found, and are
@@ -28,6 +31,7 @@ def nearest_sets(sets: DataFrame, threshold: float, orderings: int = 20, reach:
     """
     distinct = materialize(sets.groupBy("items").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")))
     searched = distinct.select(F.col("lowest").alias("id"), "items")
+    orderings = max(_MIN_ORDERINGS, round(_ORDERINGS_PER_DOUBLING * distinct.count().bit_length()))
     common = F.size(F.array_intersect("items_a", "items_b"))
     close = (
         _adjacent_pairs(searched, orderings, reach)

@@ -30,7 +30,7 @@ def record_delivery_checks(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Stage and check each delivery on its own, all in one job, and store the results of those not seen before."""
     history = _history(warehouse)
     pending = lookup(deliveries, history.read(), ["delivery_id"], "left_anti")
-    results = suites.check_staging(stage(pending, by=["delivery_id"]), by=["delivery_id"])
+    results = suites.check_staging(stage(pending, by=["delivery_id"], parse_first=True), by=["delivery_id"])
     # Starting from the deliveries keeps those in which no row is usable.
     expected = (
         pending.groupBy("delivery_id")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlight.model.star import StarModel, rebuild_model
 from ledgerlight.quality import history, suites
 from ledgerlight.quality.drift import value_drift
+from ledgerlight.quality.repair import repair_model, repair_summary
 from ledgerlight.quality.scorecard import filing_scorecard
 from ledgerlight.reports.export import export_reports
 from ledgerlight.reports.standard import StandardReports
@@ -37,9 +38,13 @@ def analysis_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_model_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key in the archived model tables that breaks a constraint."""
-    tables = ("archive_manufacturer", "archive_recipient", "archive_payment", "archive_product")
-    archive = StarModel(*(read_table(spark, data_dir, table) for table in tables))
-    return suites.model_violations(archive)
+    return suites.model_violations(_archive(spark, data_dir))
+
+
+def stored_model_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the archived model that passes all model checks, and tell what changed in each table."""
+    archive = _archive(spark, data_dir)
+    return repair_summary(archive, repair_model(archive, Warehouse.temporary(spark)))
 
 
 def check_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +64,8 @@ def manufacturer_filing_scorecard(spark: SparkSession, data_dir: str) -> DataFra
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the values of the reported columns have shifted from the prior feed to the current one."""
     return value_drift(read_table(spark, data_dir, "prior_feed"), read_table(spark, data_dir, "payment_feed"))
+
+
+def _archive(spark: SparkSession, data_dir: str) -> StarModel:
+    tables = ("archive_manufacturer", "archive_recipient", "archive_payment", "archive_product")
+    return StarModel(*(read_table(spark, data_dir, table) for table in tables))

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,7 @@ from ledgerlight.reports.distribution import amount_histogram
 from ledgerlight.reports.rankings import specialty_series
 from ledgerlight.reports.standard import StandardReports
 from ledgerlight.session import run_together
-from ledgerlight.storage.filesystem import find_files
+from ledgerlight.storage.filesystem import find_files, replace_output
 
 _TOTALS = "payment_count bigint, total_payment_amount decimal(38,2)"
 REPORT_SCHEMAS = {
@@ -65,7 +65,7 @@ def export_reports(standard: StandardReports, output_dir: str) -> None:
     spark = standard.payments.sparkSession
 
     def write(name: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").options(**_DIALECT).csv(f"{output_dir}/{name}")
+        replace_output(spark, _csv_writer(rows), f"{output_dir}/{name}")
 
     def write_report(name: str, rows: DataFrame) -> None:
         write(name, rows)
@@ -98,17 +98,14 @@ def export_state_reports(standard: StandardReports, output_dir: str) -> None:
     """Write the five reports of every state as one file in that state's folder, replacing all earlier states."""
     reports = standard.reports(by=["state"])
     reports["payment_concentration"] = reports["payment_concentration"].withColumn("position", F.lit(1))
-    (
+    rows = (
         _stack(reports, by=["state"])
         .dropna(subset=["state"])
         .withColumn("state_code", folder_name("state"))
         .repartition("state_code")
         .sortWithinPartitions("state_code", "report", "position")
-        .write.partitionBy("state_code")
-        .mode("overwrite")
-        .options(partitionOverwriteMode="static", **_DIALECT)
-        .csv(f"{output_dir}/states")
     )
+    replace_output(rows.sparkSession, _csv_writer(rows).partitionBy("state_code"), f"{output_dir}/states")
 
 
 def read_state_reports(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -117,6 +114,10 @@ def read_state_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     return reader.csv(f"{output_dir}/states")
 
 
+def _csv_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("csv").options(**_DIALECT)
+
+
 def _stack(reports: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
     schema = StructType.fromDDL("".join(f"{name} string, " for name in by) + REPORT_ROWS)
     shaped = (

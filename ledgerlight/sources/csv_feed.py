@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.text import quoted
-from ledgerlight.operators.joins import lookup
+from ledgerlight.operators.joins import lookup_summary
 from ledgerlight.operators.ranking import number_rows
 from ledgerlight.schema import source_name
 from ledgerlight.storage.scratch import materialize
@@ -33,5 +33,5 @@ def read_csv_feed(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     places = splits.join(number_rows(splits.select("_file").distinct(), ["_file"]), "_file").select(
         "_file", "_split", F.col("position").alias("file_id"), (records_so_far - F.col("last_row")).alias("_offset")
     )
-    numbered = lookup(rows, places, ["_file", "_split"]).withColumn("feed_seq", F.col("_row") + F.col("_offset"))
-    return numbered.drop("_file", "_split", "_row", "_offset")
+    placed = lookup_summary(rows, places, ["_file", "_split"])
+    return placed.withColumn("feed_seq", F.col("_row") + F.col("_offset")).drop("_file", "_split", "_row", "_offset")

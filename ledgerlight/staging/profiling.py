@@ -1,11 +1,11 @@
-"""Looking at a raw feed before it is loaded: what its columns hold, and what deduplication will throw away."""
+"""Looking at a raw feed before it is loaded: what its columns hold, and what parsing and deduplication will lose."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.text import clean, quoted
 from ledgerlight.schema import AMOUNT, STAGED_VALUES
-from ledgerlight.staging.records import parse_feed, text_columns, usable_id
+from ledgerlight.staging.records import PARSERS, parse_feed, raw_values, text_columns, usable_id
 from ledgerlight.storage.scratch import materialize
 
 
@@ -42,6 +42,30 @@ def profile_columns(feed: DataFrame) -> DataFrame:
     )
 
 
+def unparsed_shapes(feed: DataFrame) -> DataFrame:
+    """The ways in which amounts, counts, years and dates are written when they are given but do not parse.
+
+    A ``shape`` has a 9 for each run of digits and an A for each run of letters, so '$1,005.00' is '$9,9.9'. A shape
+    with many rows is a format worth teaching the parsers, or worth raising with the publisher.
+    """
+    raw = raw_values(feed)
+    lost = F.array(*(F.when(parse(raw[name]).isNull(), raw[name]) for name, parse in PARSERS.items()))
+    shape = F.regexp_replace(F.regexp_replace("value", "[A-Za-z]+", "A"), "[0-9]+", "9")
+    return (
+        feed.select(F.explode(F.map_from_arrays(F.lit(list(PARSERS)), lost)).alias("column_name", "raw"))
+        .select("column_name", clean("raw").alias("value"))
+        .dropna()
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("rows"))
+        .groupBy("column_name", shape.alias("shape"))
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count("*").alias("distinct_values"),
+            F.min_by("value", F.struct(-F.col("rows"), "value")).alias("commonest_value"),
+        )
+    )
+
+
 def repeated_records(feed: DataFrame) -> DataFrame:
     """For each id with several usable rows, how many versions they hold and in which columns those differ.
 

@@ -122,6 +122,11 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_columns(read_table(spark, data_dir, "payment_feed"))
 
 
+def unparsed_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats of the amounts, counts, years and dates that a load loses because they do not parse."""
+    return profiling.unparsed_shapes(read_table(spark, data_dir, "payment_feed"))
+
+
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated record ids and the columns in which their rows disagree."""
     return money_as_double(profiling.repeated_records(read_table(spark, data_dir, "payment_feed")))

@@ -13,14 +13,14 @@ from ledgerlight.operators.dedup import keep_first
 from ledgerlight.schema import AMOUNT, ARRIVAL, MAPPED_SOURCES, UNKNOWN_FIELDS
 from ledgerlight.sources.dataset import read_table
 
-_PARSERS = {
+PARSERS = {
     AMOUNT: parse_amount,
     "number_of_payments": parse_integer,
     "program_year": parse_integer,
     "date_of_payment": parse_date,
     "payment_publication_date": parse_date,
 }
-PARSED_COLUMNS = tuple(_PARSERS)
+PARSED_COLUMNS = tuple(PARSERS)
 
 
 def text_columns(feed: DataFrame) -> list[str]:
@@ -81,6 +81,11 @@ def usable_id(feed: DataFrame) -> Column:
     return _id_and_amount(_published_columns(feed))[0]
 
 
+def raw_values(feed: DataFrame) -> dict[str, Column]:
+    """A raw row's uncleaned text by staging name; null where the feed lacks the column."""
+    return _raw_values(_published_columns(feed))
+
+
 def _published_columns(feed: DataFrame) -> tuple[str, ...]:
     return (*text_columns(feed), *(name for name in feed.columns if name == UNKNOWN_FIELDS))
 
@@ -90,6 +95,11 @@ def _passed_on(feed: DataFrame) -> list[str]:
     return [name for name in feed.columns if name not in published]
 
 
+@built_once
+def _raw_values(published: tuple[str, ...]) -> dict[str, Column]:
+    return {name: F.col(source) if source in published else _absent() for name, source in MAPPED_SOURCES.items()}
+
+
 @built_once
 def _id_and_amount(published: tuple[str, ...]) -> tuple[Column, Column]:
     """Both are null unless the row has both."""
@@ -107,16 +117,15 @@ def _values(published: tuple[str, ...], also: tuple[str, ...]) -> dict[str, Colu
 
 @built_once
 def _value(name: str, source: str | None) -> Column:
-    if name in _PARSERS:
-        return _PARSERS[name](F.col(source) if source else _absent()).alias(name)
+    if name in PARSERS:
+        return PARSERS[name](F.col(source) if source else _absent()).alias(name)
     return (clean(source) if source else _absent()).alias(name)
 
 
 @built_once
 def _findings(published: tuple[str, ...]) -> tuple[Column, Column]:
     """The columns ``dq_flags`` and ``raw_payload``. Both are null for a sound row."""
-    raw = {name: F.col(source) if source in published else _absent() for name, source in MAPPED_SOURCES.items()}
-    tripped = tripped_rules(raw)
+    tripped = tripped_rules(_raw_values(published))
     fields = (name if name == UNKNOWN_FIELDS else "coalesce({0}, '') AS {0}".format(quoted(name)) for name in published)
     original = F.to_json(F.expr(f"struct({', '.join(fields)})"))
     return F.when(tripped != "", tripped).alias("dq_flags"), F.when(tripped != "", original).alias("raw_payload")

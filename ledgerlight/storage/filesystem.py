@@ -2,7 +2,10 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+
+# What Spark leaves in an output folder: markers, part files and partition folders.
+_SPARK_OUTPUT = "{_*,part-*,*=*}"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -16,11 +19,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def find_files(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
-    """The path and size in bytes of whatever matches a glob pattern under a folder."""
+def _glob(spark: SparkSession, folder: str, pattern: str):
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     filesystem, location = _resolve(spark, f"{literal_folder}/{pattern}")
-    return {status.getPath().toString(): status.getLen() for status in filesystem.globStatus(location) or ()}
+    return filesystem.globStatus(location) or ()
+
+
+def find_files(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The path and size in bytes of whatever matches a glob pattern under a folder."""
+    return {status.getPath().toString(): status.getLen() for status in _glob(spark, folder, pattern)}
+
+
+def replace_output(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
+    """Save to a folder in place of an earlier output, whatever overwrite mode the session prefers.
+
+    A folder that holds anything but Spark's output is refused, so that a mistyped path costs nobody their files.
+    """
+    if len(_glob(spark, folder, "[^.]*")) > len(_glob(spark, folder, _SPARK_OUTPUT)):
+        raise FileExistsError(f"{folder} holds files that no job wrote, so it is not replaced")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").save(folder)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlight.storage.filesystem import exists, find_files
+from ledgerlight.storage.filesystem import exists, find_files, replace_output
 from ledgerlight.storage.parquet import parquet_writer
 
 _SNAPSHOT = ".snapshot"
@@ -33,8 +33,8 @@ class Table:
         return self.spark.read.schema(self.schema).parquet().limit(0)
 
     def replace(self, rows: DataFrame) -> None:
-        """Store these rows and nothing else, whatever overwrite mode the session prefers."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        """Store these rows and nothing else."""
+        replace_output(self.spark, self._writer(rows), self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
@@ -44,14 +44,11 @@ class Table:
         """Replace one subfolder with the rows that belong in it. Unlike a dynamic overwrite, this can empty it."""
         (column,) = self.partition_by
         inside = rows.where(F.col(column) == value).to(self.schema).drop(column)
-        parquet_writer(inside).mode("overwrite").save(f"{self.path}/{column}={value:d}")
+        replace_output(self.spark, parquet_writer(inside), f"{self.path}/{column}={value:d}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        if self.partition_by:
-            # Rebalancing gathers a small subfolder into one file and splits a large one over many tasks.
-            return parquet_writer(rows.hint("rebalance", *self.partition_by)).partitionBy(*self.partition_by)
-        return parquet_writer(rows)
+        writer = parquet_writer(rows.selectExpr(*self.schema.names).to(self.schema))
+        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
 
 @dataclass(frozen=True)
@@ -109,7 +106,7 @@ class KeyedTable(Table):
 
     def _commit(self, rows: DataFrame, name: str) -> None:
         writer = parquet_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").save(f"{self.path}/_changes/{name}")
+        replace_output(self.spark, writer, f"{self.path}/_changes/{name}")
 
     def _completed(self) -> list[str]:
         markers = find_files(self.spark, self.path, "_changes/*/_SUCCESS")

@@ -1,18 +1,21 @@
 """Running streams over a folder into which files land."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ledgerlight.storage.filesystem import find_files
+from ledgerlight.storage.parquet import parquet_writer
 from ledgerlight.storage.scratch import scratch_folder
 from ledgerlight.storage.warehouse import Warehouse
 
-# Stateful steps bring all copies of a message to one task, so a long backlog must come in batches of bounded size.
+# A long backlog comes in batches of bounded size, so that a failure loses little work.
 MAX_FILES_PER_BATCH = 200
 
 
@@ -27,9 +30,16 @@ def each_message_once(revisions: DataFrame, max_delay: str | None = None) -> Dat
     By default every message number stays in the state store, so that no row is ever too late. If the publisher
     guarantees a ``max_delay`` (such as "90 days"), older numbers are forgotten and the state stops growing.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["revision_seq"], return_index=True)[1])
+
+    # A stream's deduplication has no step before its shuffle, and would send every copy of a message to one task.
+    thinned = revisions.mapInArrow(thin_out, revisions.schema)
     if max_delay is None:
-        return revisions.dropDuplicates(["revision_seq"])
-    return revisions.withWatermark("received_at", max_delay).dropDuplicatesWithinWatermark(["revision_seq"])
+        return thinned.dropDuplicates(["revision_seq"])
+    return thinned.withWatermark("received_at", max_delay).dropDuplicatesWithinWatermark(["revision_seq"])
 
 
 def drain(writer: DataStreamWriter, warehouse: Warehouse, job: str) -> None:
@@ -49,7 +59,7 @@ def replay(rows: DataFrame, order: str, job: Callable[[DataFrame], None], batche
     rows_per_file = ceil(count / (2 * batches_per_sitting))
     files_seen = 0
     for delivery in (rows.where(F.col(order) <= halfway), rows.where(F.col(order) > halfway)):
-        delivery.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+        parquet_writer(delivery).mode("append").option("maxRecordsPerFile", rows_per_file).save(inbox)
         new_files = len(find_files(spark, inbox, "*.parquet")) - files_seen
         files_seen += new_files
         files_per_batch = min(MAX_FILES_PER_BATCH, ceil(new_files / batches_per_sitting))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.joins import without_keys
 from ledgerlight.schema import ARRIVAL
 from ledgerlight.staging.load import stamped
 from ledgerlight.staging.records import stage, usable_id, with_arrival
@@ -20,14 +19,11 @@ def ingest_feed(warehouse: Warehouse, feed: DataFrame) -> None:
 def stage_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     """Append the batch's new records, and replace stored ones of which the batch has an earlier row.
 
-    A row is not earlier than itself, so replaying a batch, whole or after half of it was written, changes nothing
-    that is already right.
+    A row is not earlier than itself, so replaying a batch changes nothing that is already right.
     """
     place = F.struct(*ARRIVAL)
     arriving = with_arrival(batch).groupBy(usable_id(batch).alias("record_id")).agg(F.min(place).alias("new_place"))
     repeats = warehouse.staging.read().join(arriving, "record_id")
     with persisted(repeats.select("record_id", (F.col("new_place") < place).alias("displaced"))) as known:
-        staged = stamped(stage(batch))
-        if known.where("displaced").count():
-            warehouse.staging.upsert(staged.join(known.where("displaced"), "record_id"))
-        warehouse.staging.append(without_keys(staged, known, "record_id"))
+        write = warehouse.staging.upsert if known.where("displaced").count() else warehouse.staging.append
+        write(stamped(stage(batch)).join(known, "record_id", "left").where("displaced IS NOT FALSE"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from ledgerlight.model.star import StarModel
 from ledgerlight.quality import history, suites
 from ledgerlight.quality.checks import WARNING, Check, QualityGateError, enforce, expect_no_rows, measure
-from ledgerlight.schema import AMOUNT
+from ledgerlight.quality.repair import repair_model, repair_summary
+from ledgerlight.schema import AMOUNT, MANUFACTURER, PAYMENT, PAYMENT_PRODUCT, RECIPIENT
 from ledgerlight.staging.records import stage
 from tests.support import feed, frame, rows_of
 
@@ -46,6 +47,31 @@ def test_every_model_check_can_fail(spark):
     ]
 
 
+def test_a_repaired_model_breaks_no_constraint_and_keeps_every_valid_payment(spark, warehouse):
+    # Deliberately corrupted: a build never stores such rows.
+    payment_columns = "record_id string, manufacturer_id string, recipient_id string, payment_amount decimal(9,2)"
+    payments = [*[("a", "m", "CR-1", ONE)] * 3, ("b", "m", "CR-2", -ONE), ("c", None, "TH-07", ONE)]
+    slots = [("a", 1, 9, "again"), ("a", 1, 2, "first"), ("a", 6, 3, None), ("b", 1, 4, None), ("lost", 1, 5, None)]
+    slot_columns = "record_id string, product_number int, payment_product_id long, product_name string"
+    damaged = StarModel(
+        frame(spark, "manufacturer_id string", [["m"], ["m"]]).to(MANUFACTURER),
+        frame(spark, "recipient_id string", [["CR-1"]]).to(RECIPIENT),
+        frame(spark, payment_columns, payments).to(PAYMENT),
+        frame(spark, slot_columns, slots).to(PAYMENT_PRODUCT),
+    )
+    repaired = repair_model(damaged, warehouse)
+    assert suites.model_violations(repaired).collect() == []
+    assert rows_of(repaired.payment, "record_id", "manufacturer_id") == [("a", "m"), ("c", "MISSING-MANUFACTURER")]
+    assert rows_of(repaired.payment_product, "product_name") == [("first",)]
+    assert rows_of(repaired.recipient, "recipient_id", "teaching_hospital_id") == [("CR-1", None), ("TH-07", "07")]
+    assert rows_of(repair_summary(damaged, repaired)) == [
+        ("manufacturer", 2, 1, 0, 1, 2),
+        ("payment", 5, 2, 1, 0, 2),
+        ("payment_product", 5, 1, 3, 0, 1),
+        ("recipient", 1, 0, 0, 1, 2),
+    ]
+
+
 def test_every_output_check_can_fail(spark, output_dir):
     for name, content in {"top_products": "header\n", "top_specialties": ""}.items():
         Path(output_dir, name).mkdir(parents=True)

@@ -7,7 +7,7 @@ import pytest
 from ledgerlight.catalog import all_queries
 from ledgerlight.incremental.revisions import winning_revisions
 from ledgerlight.model.dimensions import recipients
-from ledgerlight.operators.joins import without_keys
+from ledgerlight.operators.joins import lookup_summary, without_keys
 from ledgerlight.sources.dataset import read_revisions, read_table
 from ledgerlight.staging.records import staged_feed
 from ledgerlight.staging.slicing import StateSlice, take_slice
@@ -72,6 +72,13 @@ def test_repeats_of_an_id_are_thinned_out_before_any_shuffle(spark, plan_of, con
     assert order.index("WindowGroupLimit") < order.index("Exchange") < order.index("SortMergeJoin")
 
 
+@pytest.mark.parametrize(("threshold", "join"), [("100k", "BroadcastHashJoin"), ("100b", "SortMergeJoin")])
+def test_a_summary_is_broadcast_only_if_its_true_size_allows(spark, plan_of, configure, threshold, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    rows = spark.range(1_000_000).selectExpr("id", "id % 10 AS key")
+    assert join in steps(plan_of(lookup_summary(rows, rows.groupBy("key").count(), ["key"])))
+
+
 def test_a_full_slice_tells_the_scan_where_to_stop(spark, plan_of):
     feed = read_table(spark, data_folder("sf0.001"), "payment_feed")
     plan = plan_of(take_slice(feed, StateSlice(("TX", "NY"), 10)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.schema import AMOUNT
 from ledgerlight.staging import load
-from ledgerlight.staging.profiling import profile_columns, repeated_records
+from ledgerlight.staging.profiling import profile_columns, repeated_records, unparsed_shapes
 from ledgerlight.staging.queries import csv_load_resume, flagged_payload
 from ledgerlight.staging.records import PARSED_COLUMNS, stage
 from ledgerlight.staging.slicing import StateSlice, slice_positions, take_slice
@@ -174,6 +174,15 @@ def test_profile_of_blank_padded_and_tied_columns(spark):
     assert rows_of(profile_columns(rows)) == [("a", 1, 2, 2, 2, "x😀", 2), ("b", 5, 0, 0, None, None, 0)]
 
 
+def test_unparsed_values_are_grouped_by_shape_and_blanks_are_not_among_them(spark):
+    rows = [{"amount": amount} for amount in ("$7.50", " $7.50", "$10.00", "n/a", " ", None, "3")]
+    assert rows_of(unparsed_shapes(feed(spark, *rows, {"date_of_payment": "2025-05-01"}))) == [
+        ("date_of_payment", "9-9-9", 1, 1, "2025-05-01"),
+        (AMOUNT, "$9.9", 3, 2, "$7.50"),
+        (AMOUNT, "A/A", 1, 1, "n/a"),
+    ]
+
+
 def test_repeats_differ_by_value_and_not_by_spelling(spark):
     same = [{"id": "a", "amount": "5"}, {"id": " a", "amount": "5.00"}]
     changed = [{"id": "b", "amount": "1", "recipient_city": "X"}, {"id": "b", "amount": "3"}, {"id": "c"}]

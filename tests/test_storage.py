@@ -25,6 +25,16 @@ def test_replace_drops_old_partitions_whatever_the_session_prefers(spark, wareho
     assert rows_of(table.read()) == [("c", None)]
 
 
+def test_a_folder_with_foreign_files_is_not_replaced(spark, warehouse):
+    table = warehouse.table("t", COLUMNS)
+    table.replace(frame(spark, COLUMNS, [("a", 2021)]))
+    notes = Path(table.path, "notes.txt")
+    notes.write_text("not written by a job")
+    with pytest.raises(FileExistsError, match="not replaced"):
+        table.replace(table.empty())
+    assert notes.exists()
+
+
 def test_replacing_a_partition_leaves_other_files_alone_and_can_empty_it(spark, warehouse):
     table = warehouse.table("t", COLUMNS, ("year",))
     table.replace(frame(spark, COLUMNS, [("a", 2021), ("b", 2022), ("c", None)]))
