@@ -1,10 +1,12 @@
-"""Reusing large column expressions, which take longer to build than a small query takes to run."""
+"""Reusing large column expressions, which take longer to build and compile than a small query takes to run."""
 
 from collections.abc import Callable
 from functools import cache, wraps
 from typing import TypeVar
 
 from pyspark import SparkContext
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -18,3 +20,12 @@ def built_once(build: Callable[..., T]) -> Callable[..., T]:
         return remembered(SparkContext.getOrCreate(), *arguments)
 
     return recall
+
+
+def per_run(value: Column | int) -> Column:
+    """A constant that changes from run to run, kept out of the code that Spark generates.
+
+    A plain literal becomes part of that code, so every load and every batch of a stream would compile and warm up
+    its wide projection anew. Behind a lambda the value is looked up instead, and the compiled code is reused.
+    """
+    return F.transform(F.array(F.lit(value)), lambda constant: constant)[0]

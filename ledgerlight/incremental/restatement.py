@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.rules import accepted_amount
-from ledgerlight.incremental.revisions import precedence, winning_revisions
+from ledgerlight.incremental.revisions import applying_revisions, precedence, winning_revisions
 from ledgerlight.operators.joins import lookup
 from ledgerlight.schema import STAGED_VALUES
 from ledgerlight.staging.records import stage, usable_id
@@ -59,15 +59,20 @@ def totals_after_each_delivery(staging: DataFrame, revisions: DataFrame) -> Data
 
 
 def _net_changes(staging: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The original feed appears as a delivery without an id. A record has at most one version per delivery."""
+    """The original feed appears as a delivery without an id. A record has at most one version per delivery.
+
+    Any revision replaces the original, so staging needs only a join on its own key and stays out of the window.
+    """
     version = ["record_id", "nature_of_payment", accepted_amount().alias("amount")]
     revised = winning_revisions(revisions, "delivery_id").select(*version, "delivery_id", precedence().alias("rank"))
-    in_turn = Window.partitionBy("record_id").orderBy(F.asc_nulls_first("delivery_id"))
+    first_revised = applying_revisions(revisions).groupBy("record_id").agg(F.min("delivery_id").alias("replaced_at"))
+    originals = staging.select(*version).join(first_revised, "record_id", "left")
+    in_turn = Window.partitionBy("record_id").orderBy("delivery_id")
     reigns = (
-        revised.unionByName(staging.select(*version), allowMissingColumns=True)
-        .withColumn("takes_over", F.col("rank").eqNullSafe(F.max("rank").over(in_turn)))
+        revised.withColumn("takes_over", F.col("rank") == F.max("rank").over(in_turn))
         .where("takes_over")
         .withColumn("replaced_at", F.lead("delivery_id").over(in_turn))
+        .unionByName(originals, allowMissingColumns=True)
         .where(F.col("amount").isNotNull())
     )
     events = F.stack(F.lit(2), "delivery_id", F.lit(1), "replaced_at", F.lit(-1)).alias("delivery_id", "sign")

@@ -7,7 +7,9 @@ Any revision beats the row of the original feed. Arrival order plays no part, so
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.rules import is_usable
+from ledgerlight.functions.caching import per_run
+from ledgerlight.functions.products import product_list
+from ledgerlight.functions.rules import is_rejected, is_usable
 from ledgerlight.functions.text import is_word
 from ledgerlight.model.facts import payment_products
 from ledgerlight.operators.dedup import keep_first
@@ -48,7 +50,7 @@ def newer_than_stored(winners: DataFrame, table: KeyedTable) -> DataFrame:
 
 def merge_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
     """Upsert the winning revisions into staging. An updated record keeps its place in the order of arrival."""
-    winners = winning_revisions(revisions).withColumn("load_number", F.lit(next_load_number(warehouse)))
+    winners = winning_revisions(revisions).withColumn("load_number", per_run(next_load_number(warehouse)))
     changes = newer_than_stored(winners, warehouse.staging)
     placed = changes.withColumns({name: F.coalesce(f"stored.{name}", name) for name in ARRIVAL})
     warehouse.staging.upsert(stamped(placed))
@@ -84,7 +86,10 @@ def merge_products(warehouse: Warehouse, revisions: DataFrame) -> None:
     The versions are recorded last, so a merge that stops halfway is simply done again.
     """
     versions = _product_versions(warehouse)
-    changes = materialize(newer_than_stored(winning_revisions(revisions), versions).drop("stored", "raw_payload"))
+    products = F.when(~is_rejected(), product_list()).alias("products")
+    winners = winning_revisions(revisions).select("record_id", *PRECEDENCE, products)
+    changes = materialize(newer_than_stored(winners, versions).drop("stored"))
     if not changes.isEmpty():
-        current_products(warehouse).upsert(payment_products(changes).withColumn("revised", F.lit(True)), remove=changes)
+        rows = changes.select("record_id", F.inline("products"), F.lit(True).alias("revised"))
+        current_products(warehouse).upsert(rows, remove=changes)
         versions.upsert(changes)

@@ -94,7 +94,8 @@ def revise(revisions: DataFrame, warehouse: Warehouse, output_dir: str, enforce_
     The gates are those of ``run``. Merging is idempotent, so a run that stopped can simply be started again.
     """
     gates = _Gates(warehouse, enforce_gates)
-    _require_staging(warehouse)
+    if enforce_gates:
+        _require_staging(warehouse)
     merge_revisions(warehouse, revisions)
     gates.check("staging", check_staging(warehouse.staging.read()))
     _build_model(warehouse, gates)

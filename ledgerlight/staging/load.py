@@ -1,11 +1,14 @@
 """Writing the staging table: full refresh, idempotent append and resumable loading of landed files."""
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.caching import per_run
 from ledgerlight.operators.joins import without_keys
+from ledgerlight.session import run_together
 from ledgerlight.sources.landed_files import scan_files
 from ledgerlight.staging.records import stage, usable_id
 from ledgerlight.storage.scratch import materialize
@@ -19,7 +22,7 @@ def stamped(staged: DataFrame) -> DataFrame:
     """Staged rows with the remaining columns of the staging table."""
     if "revision_seq" not in staged.columns:
         staged = staged.withColumn("revision_seq", F.lit(None).cast("long"))
-    return staged.withColumn("loaded_at", F.current_timestamp())
+    return staged.withColumn("loaded_at", per_run(F.current_timestamp()))
 
 
 def next_load_number(warehouse: Warehouse) -> int:
@@ -28,18 +31,19 @@ def next_load_number(warehouse: Warehouse) -> int:
 
 
 def refresh_staging(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Replace staging with the records of this feed. The logged counts are taken during the same pass."""
-    counts = Observation()
-    observed = feed.observe(counts, F.count(F.lit(1)).alias("rows_read"), F.count(usable_id(feed)).alias("staged"))
-    warehouse.staging.replace(stamped(stage(observed)))
-    # Spark prunes a plan that turns out to be empty, and its observation with it.
-    rows_read, staged = (feed.count(), 0) if warehouse.staging.read().isEmpty() else counts.get.values()
+    """Replace staging with the records of this feed, and log how many rows were usable.
+
+    The counts come from a scan of two columns beside the load, so they stay exact when tasks are run again.
+    """
+    counts = feed.agg(F.count("*"), F.count(usable_id(feed)))
+    write = partial(warehouse.staging.replace, stamped(stage(feed)))
+    _, (rows_read, staged) = run_together(warehouse.spark, [write, counts.first])
     log.info("Staged %d rows, repeats included, and skipped %d without an id or amount", staged, rows_read - staged)
 
 
 def append_staging(warehouse: Warehouse, feed: DataFrame) -> None:
     """Stage the feed's records whose ids are not stored yet. Stored rows stay as they are, so a rerun is harmless."""
-    staged = stage(feed).withColumn("load_number", F.lit(next_load_number(warehouse)))
+    staged = stage(feed).withColumn("load_number", per_run(next_load_number(warehouse)))
     stored = warehouse.staging.rows_of(feed.select(usable_id(feed).alias("record_id")).distinct())
     warehouse.staging.append(stamped(without_keys(staged, stored, "record_id")))
 

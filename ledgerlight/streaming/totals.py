@@ -9,7 +9,7 @@ from ledgerlight.incremental.revisions import PRECEDENCE, newer_than_stored, win
 from ledgerlight.schema import table_schema
 from ledgerlight.staging.load import stamped
 from ledgerlight.storage.scratch import persisted
-from ledgerlight.storage.tables import KeyedTable
+from ledgerlight.storage.tables import KeyedTable, Table
 from ledgerlight.storage.warehouse import Warehouse
 from ledgerlight.streaming.inbox import drain
 
@@ -22,18 +22,15 @@ def _contributions(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("total_contribution", columns, key="record_id")
 
 
-def _totals(warehouse: Warehouse) -> KeyedTable:
-    """``as_of`` is the version of the contributions that a row last took in."""
-    columns = (
-        "manufacturer_id string, payment_count bigint, total_payment_amount decimal(38,2), revised_count bigint, "
-        "as_of bigint"
-    )
-    return warehouse.keyed_table("manufacturer_total", columns, key="manufacturer_id")
+def _totals(warehouse: Warehouse, version: int) -> Table:
+    """The totals that go with a version of the contributions. Successive versions take turns in two folders."""
+    columns = "manufacturer_id string, payment_count bigint, total_payment_amount decimal(38,2), revised_count bigint"
+    return warehouse.table(f"manufacturer_total_{version % 2}", columns)
 
 
 def manufacturer_totals(warehouse: Warehouse) -> DataFrame:
     """The current totals of the manufacturers that have a payment left."""
-    return _totals(warehouse).read().where(F.col("payment_count") > 0).drop("as_of")
+    return _totals(warehouse, _contributions(warehouse).version()).read().where(F.col("payment_count") > 0)
 
 
 def reset_totals(warehouse: Warehouse, staging: DataFrame) -> None:
@@ -41,7 +38,7 @@ def reset_totals(warehouse: Warehouse, staging: DataFrame) -> None:
     contributions = _contributions(warehouse)
     contributions.replace(_contribution(stamped(staging)))
     effects = contributions.read().select(F.inline(F.array(_effect(F.struct("*"), 1))))
-    _totals(warehouse).replace(_summed(effects).withColumn("as_of", F.lit(0)))
+    _totals(warehouse, contributions.version()).replace(_summed(effects))
 
 
 def track_totals(warehouse: Warehouse, revisions: DataFrame) -> None:
@@ -53,17 +50,14 @@ def track_totals(warehouse: Warehouse, revisions: DataFrame) -> None:
 def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     """Move the totals by the net effect of one batch of revisions, exactly once.
 
-    The totals are written first, marked with the version that the contributions are about to get. If the job stops
-    between the two writes, the replay finds that mark and leaves the totals alone. After both, it finds no winners.
+    The new totals are written beside the current ones, and take their place at the moment when the contributions are
+    upserted. A replay after an earlier stop starts from the same old totals; after a later one it finds no winners.
     """
-    contributions, totals = _contributions(warehouse), _totals(warehouse)
-    version = contributions.version() + 1
+    contributions = _contributions(warehouse)
+    next_totals = _totals(warehouse, contributions.version() + 1)
     with persisted(newer_than_stored(_contribution(winning_revisions(batch)), contributions)) as changes:
-        if totals.read().where(F.col("as_of") == version).isEmpty():
-            effects = changes.select(F.inline(F.array(_effect(F.struct("*"), 1), _effect(F.col("stored"), -1))))
-            net = _summed(effects)
-            moved = _summed(net.unionByName(totals.rows_of(net).drop("as_of")))
-            totals.upsert(moved.withColumn("as_of", F.lit(version)))
+        effects = changes.select(F.inline(F.array(_effect(F.struct("*"), 1), _effect(F.col("stored"), -1))))
+        next_totals.replace(_summed(effects.unionByName(manufacturer_totals(warehouse))))
         contributions.upsert(changes)
 
 

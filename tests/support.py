@@ -67,7 +67,7 @@ def revision(number: int, record_id: str | None, amount: str | None, day: int |
 
 
 def stopping_at(write: str, table_name: str) -> AbstractContextManager:
-    """Simulate a job that dies just before its ``append`` or ``upsert`` to the named table."""
+    """Simulate a job that dies just before its ``append``, ``replace`` or ``upsert`` of the named table."""
     owner = KeyedTable if write == "upsert" else Table
     original = getattr(owner, write)
 

@@ -5,13 +5,14 @@ import re
 import pytest
 
 from ledgerlight.catalog import all_queries
+from ledgerlight.functions.caching import per_run
 from ledgerlight.incremental.revisions import winning_revisions
 from ledgerlight.model.dimensions import recipients
 from ledgerlight.operators.joins import lookup_summary, without_keys
 from ledgerlight.sources.dataset import read_revisions, read_table
 from ledgerlight.staging.records import staged_feed
 from ledgerlight.staging.slicing import StateSlice, take_slice
-from tests.support import data_folder
+from tests.support import data_folder, rows_of
 
 
 @pytest.fixture
@@ -79,6 +80,12 @@ def test_a_summary_is_broadcast_only_if_its_true_size_allows(spark, plan_of, con
     assert join in steps(plan_of(lookup_summary(rows, rows.groupBy("key").count(), ["key"])))
 
 
+def test_a_constant_of_one_run_stays_out_of_the_plan_as_a_plain_literal(spark, plan_of):
+    rows = spark.range(2).select(per_run(12345).alias("number"))
+    assert rows_of(rows) == [(12345,), (12345,)]
+    assert "12345 AS number" not in plan_of(rows)
+
+
 def test_a_full_slice_tells_the_scan_where_to_stop(spark, plan_of):
     feed = read_table(spark, data_folder("sf0.001"), "payment_feed")
     plan = plan_of(take_slice(feed, StateSlice(("TX", "NY"), 10)))

@@ -43,9 +43,10 @@ def test_versions_are_counted_once_across_restarts(warehouse, deliver):
 def test_totals_count_a_batch_once_wherever_the_job_stops(spark, warehouse):
     totals.reset_totals(warehouse, stage(feed(spark, *({"id": id_, "manufacturer_id": id_} for id_ in "abc"))))
     batch = feed(spark, revision(1, "a", "10", manufacturer_id="c"), revision(2, "b", "-1", manufacturer_id="b"))
-    for table in ("manufacturer_total", "total_contribution"):
-        with stopping_at("upsert", table), pytest.raises(InterruptedError):
+    for write, table in (("replace", "manufacturer_total_1"), ("upsert", "total_contribution")):
+        with stopping_at(write, table), pytest.raises(InterruptedError):
             totals.apply_batch(warehouse, batch)
+        assert rows_of(totals.manufacturer_totals(warehouse)) == [(id_, 1, 1, 0) for id_ in "abc"]
     for _ in range(2):
         totals.apply_batch(warehouse, batch)
         assert rows_of(totals.manufacturer_totals(warehouse)) == [("c", 2, 11, 1)]
