@@ -40,7 +40,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     job.add_argument("--max-records", type=int, default=DEFAULT_SLICE.max_records, help="default: %(default)s")
     job.add_argument("--whole-feed", action="store_true", help="load every row, whatever --states and --max-records")
     job.add_argument("--quarantine", action="store_true", help="set bad rows aside instead of stopping")
-    job.add_argument("--single-line", action="store_true", help="no record of --source spans lines, so split its files")
+    job.add_argument("--single-line", action="store_true", help="read faster: no record of --source spans lines")
 
     update = commands.add_parser("revise", parents=[reported], help="merge revisions, then model and report again")
     update.set_defaults(command=_run_revision)

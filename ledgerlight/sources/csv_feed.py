@@ -1,37 +1,93 @@
-"""Published CSV files of one layout and any size, read by Spark's own CSV reader."""
+"""Published CSV files of one layout and any size, parsed by Spark's own CSV parser."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.text import quoted
 from ledgerlight.operators.joins import lookup_summary
 from ledgerlight.operators.ranking import number_rows
 from ledgerlight.schema import source_name
 from ledgerlight.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+# The most bytes that one task should have to parse.
+LARGE_FILE = 256 << 20
+
+# A line whose last field starts with a quote that it does not close.
+_QUOTED_TEXT = r'"[^"]*+(?:""[^"]*+)*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+
 
-def read_csv_feed(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """The records of a file, folder or glob as a feed, with files in path order and records numbered from 1.
+def read_csv_feed(spark: SparkSession, path: str, multiline: bool = True, large_file: int = LARGE_FILE) -> DataFrame:
+    """The records of a file, folder or glob as a feed, with files in path order and ``feed_seq`` rising in each.
 
     Every value stays text, under its lower-cased heading. A file whose header differs from the others stops the
-    read; use ``landed_files`` for mixed layouts. Quoted line breaks keep Spark from splitting a file, so pass
-    ``multiline=False`` for large plain files that are known to have one record per line.
+    read; use ``landed_files`` for mixed layouts. The CSV is parsed once, into scratch space.
 
-    The CSV is parsed once, into scratch space. That also fixes the row numbers, which follow Spark's splits.
+    Spark cannot split a file that may hold quoted line breaks. If a file is above ``large_file``, the input is
+    therefore read as lines, which can be split, and put together again. Pass ``multiline=False`` to save that work
+    when every record is known to be one line.
     """
-    text = spark.read.options(header=True, enforceSchema=False, multiLine=multiline, escape='"').csv(path)
+    rows = spark.read.options(header=True, enforceSchema=False, multiLine=multiline, escape='"').csv(path)
+    rows = rows.withColumnsRenamed({heading: source_name(heading) for heading in rows.columns})
+    if not multiline or spark.read.format("binaryFile").load(path).where(F.col("length") > large_file).isEmpty():
+        return _numbered(rows)
+
+    lines = _numbered(spark.read.text(path, lineSep="\n"))
+    unpaired = _lines_with_unpaired_quote(lines)
+    if not (_quotes_pair_up(unpaired) and _headers_are_equal(lines)):
+        log.warning("%s has stray quotes or differing headers, so each of its files is read by one task", path)
+        return _numbered(rows)
+    records = _rejoined(lines, unpaired).where("feed_seq > 1 AND value != ''")
+    fields = F.from_csv("value", rows.schema.toDDL(), {"escape": '"'})
+    return materialize(records.withColumn("fields", fields).select("fields.*", "file_id", "feed_seq"))
+
+
+def _numbered(scan: DataFrame) -> DataFrame:
+    """A file scan's rows with ``file_id`` and ``feed_seq``, both from 1. Writing them fixes the scan's splits."""
     rows = materialize(
-        text.select(
+        scan.select(
+            "*",
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_row"),
-            *(F.col(quoted(heading)).alias(source_name(heading)) for heading in text.columns),
         )
     )
     splits = rows.groupBy("_file", "_split").agg(F.max("_row").alias("last_row"), F.count("*").alias("size"))
-    records_so_far = F.sum("size").over(Window.partitionBy("_file").orderBy("_split"))
+    rows_so_far = F.sum("size").over(Window.partitionBy("_file").orderBy("_split"))
     places = splits.join(number_rows(splits.select("_file").distinct(), ["_file"]), "_file").select(
-        "_file", "_split", F.col("position").alias("file_id"), (records_so_far - F.col("last_row")).alias("_offset")
+        "_file", "_split", F.col("position").alias("file_id"), (rows_so_far - F.col("last_row")).alias("_offset")
     )
     placed = lookup_summary(rows, places, ["_file", "_split"])
     return placed.withColumn("feed_seq", F.col("_row") + F.col("_offset")).drop("_file", "_split", "_row", "_offset")
+
+
+def _lines_with_unpaired_quote(lines: DataFrame) -> DataFrame:
+    """The lines with an odd number of quotes. In sound CSV they take turns to begin and end a record of many lines."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    opens = F.col("value").rlike(_ENDS_INSIDE_QUOTES).alias("opens")
+    odd = materialize(lines.where(quotes % 2 == 1).select("file_id", "feed_seq", opens))
+    return number_rows(odd, ["feed_seq"], ["file_id"])
+
+
+def _quotes_pair_up(unpaired: DataFrame) -> bool:
+    return unpaired.where("position % 2 = 1 AND (NOT opens OR position = group_size)").isEmpty()
+
+
+def _headers_are_equal(lines: DataFrame) -> bool:
+    return lines.where("feed_seq = 1").select(F.lower("value")).distinct().count() == 1
+
+
+def _rejoined(lines: DataFrame, unpaired: DataFrame) -> DataFrame:
+    """Whole records without their line ends, numbered by their first line. Only those of many lines are regrouped."""
+    spans = unpaired.groupBy("file_id", F.ceil(F.col("position") / 2)).agg(
+        F.min("feed_seq").alias("start"), F.max("feed_seq").alias("end")
+    )
+    spanned = spans.select("file_id", "start", F.explode(F.sequence("start", "end")).alias("feed_seq"))
+    marked = lookup_summary(lines, spanned, ["file_id", "feed_seq"])
+    in_order = F.sort_array(F.collect_list(F.struct("feed_seq", "value")))["value"]
+    long_records = marked.dropna(subset=["start"]).groupBy("file_id", "start").agg(F.array_join(in_order, "\n"))
+    records = marked.where(F.col("start").isNull()).select("file_id", "feed_seq", "value").union(long_records)
+    return records.withColumn("value", F.regexp_replace("value", r"\r\z", ""))

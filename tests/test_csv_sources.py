@@ -1,3 +1,4 @@
+import csv
 import gzip
 import random
 
@@ -124,8 +125,32 @@ def test_record_order_holds_across_the_splits_of_a_file(spark, tmp_path, configu
     assert rows_of(records, "feed_seq", "record_id") == [(n, str(n)) for n in range(1, 3001)]
 
 
-def test_the_single_layout_reader_refuses_mixed_headers(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_with_quoted_line_breaks_is_split_and_read_exactly(spark, tmp_path, configure, caplog, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    # Made up for the test: random text in which line breaks fall on every side of the splits.
+    dice = random.Random(9)
+    notes = ["".join(dice.choices(['"', ",", "\n", "\r\n", "\\", " ", "é"], k=dice.randrange(9))) for _ in range(4000)]
+    records = [(str(n), notes[n], notes[-n]) for n in range(2000)] + [("long", 'a "line"\n' * 2000, "")]
+    with (tmp_path / "large.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("Record_ID", "A.b", "c"), (), *records])
+    read = read_csv_feed(spark, str(tmp_path), large_file=0).orderBy("feed_seq").drop("file_id", "feed_seq")
+    assert read.columns == ["record_id", "a.b", "c"]
+    assert [tuple(value or "" for value in row) for row in read.collect()] == records
+    assert "one task" not in caplog.text
+
+
+@pytest.mark.parametrize("stray", [False, True])
+def test_untidy_large_files_give_the_same_records_as_small_ones(spark, tmp_path, caplog, stray):
+    (tmp_path / "a.csv").write_bytes(UNTIDY + b'\n5,2" tube\n6,x\n7,3" tube' * stray)
+    small, large = (read_csv_feed(spark, str(tmp_path), large_file=size) for size in (1000, 0))
+    assert [row[1:] for row in rows_of(large, *UNTIDY_COLUMNS)] == [row[1:] for row in rows_of(small, *UNTIDY_COLUMNS)]
+    assert ("one task" in caplog.text) == stray
+
+
+@pytest.mark.parametrize("large_file", [0, 1000])
+def test_the_single_layout_reader_refuses_mixed_headers(spark, tmp_path, large_file):
     (tmp_path / "a.csv").write_text("record_id,recipient_state\n1,TX\n")
     (tmp_path / "b.csv").write_text("recipient_state,record_id\nNY,2\n")
     with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_csv_feed(spark, str(tmp_path))
+        read_csv_feed(spark, str(tmp_path), large_file=large_file)
