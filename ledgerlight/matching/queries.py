@@ -16,7 +16,7 @@ def manufacturer_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unkeyed_recipient_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely recipient of records without a recipient id, from provider numbers or from name and ZIP code."""
-    staging = staged_feed(spark, data_dir)
+    staging = repair.rows_to_match(staged_feed(spark, data_dir))
     return repair.match_unkeyed_records(staging, recipients(staging))
 
 

@@ -3,15 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.keys import FALLBACK_PREFIX, UNKNOWN_MANUFACTURER
+from ledgerlight.functions.keys import FALLBACK_PREFIX, UNKNOWN_MANUFACTURER, recipient_key
 from ledgerlight.functions.rules import lacks_recipient
 from ledgerlight.functions.text import letters_and_digits
 from ledgerlight.matching.identifiers import identifiers, recipient_identifiers
 from ledgerlight.operators.dedup import keep_first
 from ledgerlight.operators.edit_distance import near_texts
 from ledgerlight.operators.joins import lookup, lookup_summary
+from ledgerlight.schema import ARRIVAL, STAGING
 from ledgerlight.storage.scratch import materialize
 
+# The staged columns by which a recipient is keyed or recognised.
+_IDENTIFYING_COLUMNS = (
+    "covered_recipient_profile_id",
+    "covered_recipient_npi",
+    "covered_recipient_first_name",
+    "covered_recipient_last_name",
+    "teaching_hospital_id",
+    "teaching_hospital_ccn",
+    "teaching_hospital_name",
+    "recipient_zip_code",
+)
+
 
 def match_fallback_manufacturers(manufacturers: DataFrame) -> DataFrame:
     """For each key that was made from a name, the manufacturer with a real id whose name is within two edits.
@@ -30,6 +43,16 @@ def match_fallback_manufacturers(manufacturers: DataFrame) -> DataFrame:
     return lookup(sought, nearest, ["query"]).select("manufacturer_id", "matched_id", "matched_name", "distance")
 
 
+def rows_to_match(staging: DataFrame) -> DataFrame:
+    """Both sides of a match from one pass: the records without a recipient id, and each recipient's first record.
+
+    Staged columns that do not identify anyone are left null.
+    """
+    party = F.struct(recipient_key(), F.when(lacks_recipient(), F.col("record_id"))).alias("party")
+    sightings = staging.select("record_id", *ARRIVAL, *_IDENTIFYING_COLUMNS, party)
+    return materialize(keep_first(sightings, ["party"], ARRIVAL).drop("party")).to(STAGING)
+
+
 def match_unkeyed_records(staging: DataFrame, recipients: DataFrame) -> DataFrame:
     """For each staged record without a recipient id, what the most reliable rule that finds anyone finds.
 

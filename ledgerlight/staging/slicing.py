@@ -86,20 +86,21 @@ def _state_sizes(rows: DataFrame) -> dict[str, int]:
 
 
 def _opening_rows(rows: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame:
-    """The start of the feed, long enough to hold the first ``quota`` rows of every state, found without a sort.
+    """The rows with each large state cut down, without a sort, to a start that still holds its first ``quota``.
 
     A quantile sketch of the first arrival column that varies gives the bound. Its rank error is guaranteed and is
     allowed for, so no row of a quota is ever cut off.
     """
-    share = quota / min(sizes.values(), default=1) + 2 / _SKETCH_ACCURACY
-    if share > _MAX_OPENING_SHARE:
+    shares = {state: quota / size for state, size in sizes.items() if quota / size <= _MAX_OPENING_SHARE}
+    if not shares:
         return rows
-    spans = rows.agg(*(F.array(F.min(name), F.max(name)) for name in ARRIVAL)).first()
+    is_large = F.col("state").isin(*shares)
+    spans = rows.where(is_large).agg(*(F.array(F.min(name), F.max(name)) for name in ARRIVAL)).first()
     name, last = next((name, high) for name, (low, high) in zip(ARRIVAL, spans) if low != high)
-    reaches = rows.groupBy("state").agg(F.percentile_approx(name, share, _SKETCH_ACCURACY).alias("reach"))
-    bound = reaches.agg(F.max("reach")).first()[0]
+    reach = F.percentile_approx(name, max(shares.values()) + 2 / _SKETCH_ACCURACY, _SKETCH_ACCURACY).alias("reach")
+    bound = rows.where(is_large).groupBy("state").agg(reach).agg(F.max("reach")).first()[0]
     # The sketch works in floating point, which rounds numbers beyond 2^53.
-    return rows.where(F.col(name) <= min(last, bound + int(ulp(bound))))
+    return rows.where(~is_large | (F.col(name) <= min(last, bound + int(ulp(bound)))))
 
 
 def _no_later_than(place: tuple[int, ...]) -> Column:

@@ -108,10 +108,10 @@ def test_slices(spark, state_slice, kept):
     ids=["one file", "numbers beyond floating point", "many files"],
 )
 def test_a_small_quota_of_large_states_is_exact(spark, arrival):
-    state = F.expr("IF(id % 5 = 0 AND id >= 9000, 'NY', 'TX')")
+    state = F.expr("CASE WHEN id >= 29900 THEN 'RI' WHEN id % 5 = 0 AND id >= 9000 THEN 'NY' ELSE 'TX' END")
     rows = spark.range(30_000).withColumns({"recipient_state": state, **{n: F.expr(e) for n, e in arrival.items()}})
-    state_slice = StateSlice(("TX", "NY"), 100)
-    expected = list(zip([*range(50), *range(9000, 9250, 5)]))
+    state_slice = StateSlice(("TX", "NY", "RI"), 150)
+    expected = list(zip([*range(50), *range(9000, 9250, 5), *range(29_900, 29_950)]))
     assert rows_of(take_slice(rows.repartition(3), state_slice), "id") == expected
     assert rows_of(slice_positions(rows, {"only": state_slice}), "id") == expected
 
