@@ -1,24 +1,37 @@
-"""The ready-made queries by name."""
+"""The ready-made queries on payment disclosures, by name."""
 
 import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import ledgerlight
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = (
+    "analytics",
+    "estimates",
+    "incremental",
+    "learning",
+    "matching",
+    "model",
+    "network",
+    "plans",
+    "quality",
+    "reports",
+    "sources",
+    "staging",
+    "streaming",
+)
+
 
 def all_queries() -> dict[str, Query]:
     """Every public function of a package's ``queries`` module that returns a DataFrame."""
     found = {}
-    for entry in pkgutil.walk_packages(ledgerlight.__path__, "ledgerlight."):
-        if entry.name.endswith(".queries"):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                is_own = function.__module__ == entry.name and not name.startswith("_")
-                if is_own and inspect.signature(function).return_annotation is DataFrame:
-                    found[name] = function
+    for package in _PACKAGES:
+        module = importlib.import_module(f"ledgerlight.{package}.queries")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and inspect.signature(function).return_annotation is DataFrame:
+                found[name] = function
     return found

@@ -1,36 +1,65 @@
 """Connected components, by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.joins import lookup
-from ledgerlight.storage.scratch import materialize
+from ledgerlight.storage.scratch import materialize, release
+from ledgerlight.tasks import map_batches
+
+TASK_EDGES = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """For each ``node`` at an end of an edge between ``a`` and ``b``, a ``component`` named by one of its members.
 
     In each step every node moves to the first of itself and its neighbours, in an order that is hashed anew, and
     the graph is contracted accordingly. It shrinks by a constant factor on average, so even one long chain takes a
-    logarithmic number of steps. Every step is written to shared storage.
+    logarithmic number of steps. Every step is written to shared storage. Once at most ``task_edges`` edges are
+    left, one task does all remaining steps.
     """
-    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
-    edges = materialize(both_ways.where("a != b").distinct())
+    edges = materialize(edges.select("a", "b").where("a != b"))
     steps: list[DataFrame] = []
-    while not edges.isEmpty():
+    while edges.count() > task_edges:
+        both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
         first = F.min(F.least(_ranked("a", len(steps)), _ranked("b", len(steps))))
-        moves = materialize(edges.groupBy(F.col("a").alias("node")).agg(first["node"].alias("target")))
+        moves = materialize(both_ways.groupBy(F.col("a").alias("node")).agg(first["node"].alias("target")))
         steps.append(moves)
         moved = edges.join(moves.toDF("a", "new_a"), "a").join(moves.toDF("b", "new_b"), "b")
-        edges = materialize(moved.selectExpr("new_a AS a", "new_b AS b").where("a != b").distinct())
+        contracted = moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        spent, edges = edges, materialize(contracted.where("a != b").distinct())
+        release(spent)
 
-    components = edges.toDF("node", "component")
+    kind = edges.schema["a"].dataType.simpleString()
+    components = materialize(map_batches(edges.coalesce(1), _contract_fully, f"node {kind}, component {kind}"))
+    release(edges)
     for moves in reversed(steps):
         followed = lookup(moves, components.toDF("target", "component"), ["target"])
-        components = followed.select("node", F.coalesce("component", "target").alias("component"))
+        named = materialize(followed.select("node", F.coalesce("component", "target").alias("component")))
+        release(moves, components)
+        components = named
     return components
 
 
+def _contract_fully(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook each tree under its smallest neighbouring tree and flatten the trees, until no edge joins two of them."""
+    if not (batches := list(batches)):
+        return
+    ends = pa.concat_arrays([batch[side] for side in ("a", "b") for batch in batches]).dictionary_encode()
+    a, b = ends.indices.to_numpy().reshape(2, -1)
+    root = np.arange(len(ends.dictionary))
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
+
+
 def _ranked(node: str, step: int) -> Column:
     return F.struct(F.xxhash64(F.lit(step), node).alias("rank"), F.col(node).alias("node"))
 

@@ -1,6 +1,8 @@
 """The few folder operations that jobs need, through Hadoop, so that they work on every URI that Spark can read."""
 
 import re
+from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -40,10 +42,21 @@ def replace_output(spark: SparkSession, writer: DataFrameWriter, folder: str) ->
     writer.mode("overwrite").option("partitionOverwriteMode", "static").save(folder)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that did not exist before and that goes away when the application ends."""
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file where there is none yet."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Make a folder that did not exist before and that goes away when the application ends.
+
+    Returns a function that removes it sooner.
+    """
     filesystem, location = _resolve(spark, path)
     if filesystem.exists(location):
         raise FileExistsError(path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    return lambda: filesystem.delete(location, True)

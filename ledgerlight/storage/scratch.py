@@ -1,9 +1,10 @@
 """Scratch space in the cluster's shared checkpoint folder, where the loss of an executor loses nothing."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ from ledgerlight.storage.filesystem import make_temporary_folder
 from ledgerlight.storage.parquet import parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,22 +27,48 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/ledgerlight-{purpose}-{uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    path = f"{shared_folder(spark)}/ledgerlight-{purpose}-{uuid4().hex}"
+    path = _unused_path(spark, purpose)
     make_temporary_folder(spark, path)
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute the rows now and return them from a scratch table, with their lineage cut.
 
     Unlike a checkpoint, a Parquet table lets later readers prune columns and gives the planner a true size.
+    ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    parquet_writer(rows).mode("append").save(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = _unused_path(spark, "step")
+    remove = make_temporary_folder(spark, path)
+    parquet_writer(rows).options(**options).mode("append").save(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _removers[stored] = remove
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a query's shuffle files go when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 @contextmanager

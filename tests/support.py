@@ -27,6 +27,8 @@ _SHORT_NAMES = {"id": "record_id", "amount": AMOUNT, "profile": "covered_recipie
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
