@@ -25,7 +25,7 @@ from ledgerlight.tasks import map_batches
 
 SHARD_BYTES = 8 << 20
 
-_ORIGIN = ("doc_id", "variant", "position")
+_PLACE = ("doc_id", "variant", "position", "part")
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -58,18 +58,18 @@ def _repeats(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     levels = plan_levels(texts, length, shard_bytes)
     packets = map_batches(texts, _pack, "shard long, places binary, text binary", levels=levels, length=length)
     by_shard = packets.repartition(levels[-1].shards.stop, "shard").sortWithinPartitions("shard")
-    schema = "doc_id long, variant long, position long, size long"
+    schema = "doc_id long, variant long, position long, part long, size long"
     with short_lived_shuffles(texts.sparkSession):
         return materialize(map_batches(by_shard, _search_shards, schema, length=length, shard_bytes=shard_bytes))
 
 
 def _places(pieces: pa.RecordBatch) -> np.ndarray:
-    """Four rows: the id, variant, position and size of each piece."""
-    return np.stack([*(pieces[name].to_numpy() for name in _ORIGIN), pc.binary_length(pieces["text"]).to_numpy()])
+    """Five rows: the id, variant, position, part and size of each piece."""
+    return np.stack([*(pieces[name].to_numpy() for name in _PLACE), pc.binary_length(pieces["text"]).to_numpy()])
 
 
 def _as_batch(places: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(list(places), names=[*_ORIGIN, "size"])
+    return pa.record_batch(list(places), names=[*_PLACE, "size"])
 
 
 def _pack(batches: Iterable[pa.RecordBatch], levels: Sequence[Level], length: int) -> Iterator[pa.RecordBatch]:
@@ -101,7 +101,7 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
     decompress = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for shard, packed, text in zip(*(column.to_pylist() for column in batch.columns)):
-            places = np.frombuffer(decompress(packed), np.uint8).reshape(8, -1).T.copy().view(np.int64).reshape(4, -1)
+            places = np.frombuffer(decompress(packed), np.uint8).reshape(8, -1).T.copy().view(np.int64).reshape(5, -1)
             places[0] = np.cumsum(places[0])
             yield shard, places, text and decompress(text)
 
@@ -123,17 +123,19 @@ def _search_shards(batches: Iterable[pa.RecordBatch], length: int, shard_bytes:
                 pieces = pieces.filter(~copies)
                 held, text = [_places(pieces)], bytearray(flat_bytes(pieces["text"])[0])
                 room = max(room, 2 * len(text))
-        yield _as_batch(_repeated_places(np.hstack(held), np.frombuffer(text, np.uint8), length))
+        pieces = _as_pieces(np.hstack(held), text)
+        for part in pieces["part"].unique():
+            yield _repeated_stretches(pieces.filter(pc.equal(pieces["part"], part)), length)
 
 
 def _as_pieces(places: np.ndarray, text: bytearray) -> pa.RecordBatch:
-    return _as_batch(places).append_column("text", binary_array(np.frombuffer(text, np.uint8), offsets_of(places[3])))
+    return _as_batch(places).append_column("text", binary_array(np.frombuffer(text, np.uint8), offsets_of(places[-1])))
 
 
-def _repeated_places(places: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
-    """The stretches of a shard's pieces whose suffixes share ``length`` bytes with one of a smaller id."""
-    ids, variants, positions, sizes = places
-    offsets = offsets_of(sizes)
+def _repeated_stretches(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The stretches of some pieces whose suffixes share ``length`` bytes with one of a smaller id."""
+    ids, variants, positions, parts, sizes = _places(pieces)
+    text, offsets = flat_bytes(pieces["text"])
     sorter = SuffixSorter(text)
     repeated = np.zeros(len(text), bool)
     for bucket in sorter.sorted_buckets(ranges(offsets[:-1], sizes - length + 1).astype(np.int32)):
@@ -145,9 +147,9 @@ def _repeated_places(places: np.ndarray, text: np.ndarray, length: int) -> np.nd
         earliest = np.minimum.reduceat(holders, np.flatnonzero(opens_run))[np.cumsum(opens_run) - 1]
         repeated[suffixes[holders > earliest]] = True
     starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    pieces = np.searchsorted(offsets, starts, "right") - 1
-    moved = positions[pieces] + starts - offsets[pieces]
-    return np.stack((ids[pieces], variants[pieces], moved, stops - starts + length - 1))
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    moved = positions[rows] + starts - offsets[rows]
+    return _as_batch(np.stack((ids[rows], variants[rows], moved, parts[rows], stops - starts + length - 1)))
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """Fast similarity sketches (Dahlgaard, Knudsen and Thorup, FOCS 2017) of the shingle sets of texts.
 
 Two sketches agree in a coordinate with the Jaccard similarity of their sets, as with MinHash, and the number of
-agreements obeys Chernoff bounds. But ``n`` shingles cost about ``n + t log t`` hashes for ``t`` coordinates, not ``nt``.
+agreements obeys Chernoff bounds. But ``t`` coordinates of ``n`` shingles take about ``n + t log t`` hashes, not ``nt``.
 """
 
 import math

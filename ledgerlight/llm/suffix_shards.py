@@ -20,6 +20,8 @@ from ledgerlight.tasks import map_batches
 SHORTEST_ANCHOR = 14
 # How many times its planned size a shard may reach before its suffixes are dealt anew by longer anchors.
 CROWDING = 2
+# A shard is large enough to compress well in transit. It is sorted in parts, which fit in a processor's cache.
+PARTS = 6
 
 _SAMPLE_FRACTION = 1 / 64
 _BATCH_BYTES = 4 << 20
@@ -88,8 +90,8 @@ def _shard_loads(batches: Iterable[pa.RecordBatch], levels: Sequence[Level], len
 def deal(batches: Iterable[pa.RecordBatch], levels: Sequence[Level], length: int) -> Iterator[pa.RecordBatch]:
     """Cut texts into pieces, a bounded stretch at a time however long a text is. Each batch is in order of shard.
 
-    A piece has a ``shard``, the ``doc_id`` and ``variant`` of its document, its ``position`` there, and as ``text``
-    the first ``length`` bytes of each of its suffixes.
+    A piece has a ``shard`` and a ``part`` of it, the ``doc_id`` and ``variant`` of its document, its ``position``
+    there, and as ``text`` the first ``length`` bytes of each of its suffixes.
     """
     for batch in batches:
         data, offsets = flat_bytes(batch["text"])
@@ -115,18 +117,19 @@ def _cut(
     level, *further = levels
     changes, minimisers = _minimiser_runs(data, level.anchor, length)
     cuts = np.sort(np.concatenate((changes, starts, stops)))
-    parts = -(-np.diff(cuts) // _PIECE_SUFFIXES)
-    cuts = np.append(np.repeat(cuts[:-1], parts) + ranges(0, parts) * _PIECE_SUFFIXES, cuts[-1])
+    needed = -(-np.diff(cuts) // _PIECE_SUFFIXES)
+    cuts = np.append(np.repeat(cuts[:-1], needed) + ranges(0, needed) * _PIECE_SUFFIXES, cuts[-1])
     sources = np.searchsorted(starts, cuts[:-1], "right") - 1
     real = np.flatnonzero((sources >= 0) & (cuts[:-1] < stops[sources]))
     hashes = mix(minimisers[np.searchsorted(changes, cuts[real], "right") - 1])
-    shards = level.shards.start + (hashes % len(level.shards)).astype(np.int64)
-    order = np.argsort(shards, kind="stable")
-    real, shards = real[order], shards[order]
+    slots = (hashes % (len(level.shards) * PARTS)).astype(np.int64)
+    order = np.argsort(slots << 24 | np.arange(len(slots)))
+    real, (shards, parts) = real[order], np.divmod(slots[order] + level.shards.start * PARTS, PARTS)
     sources = sources[real]
     pieces = pa.record_batch(
         {
             "shard": shards,
+            "part": parts,
             "doc_id": origins["doc_id"].take(sources),
             "variant": origins["variant"].take(sources),
             "position": (origins["position"].to_numpy() - starts)[sources] + cuts[real],
