@@ -185,7 +185,7 @@ def _grow(
 ) -> Iterator[Depth]:
     """The depths of the tree, from the counts and probabilities of single symbols. Each takes one pass."""
     alphabet, tokens = len(run_counts), int(run_counts.sum())
-    known, suffixes = [], np.zeros(alphabet, np.int64)
+    known, suffixes, shares = [], np.zeros(alphabet, np.int64), run_counts / max(tokens, 1)
     while len(known) < max_depth:
         shared = sequences.sparkSession.sparkContext.broadcast(known)
         counted = map_batches(sequences, _count_runs, "run long, count long", alphabet=alphabet, known=shared)
@@ -195,30 +195,44 @@ def _grow(
             return
         contexts, symbols = np.divmod(runs, alphabet)
         suffixes = known[-1].get_indexer(suffixes[contexts] * alphabet + symbols) if known else symbols
-        lift, rest_lift = _test_contexts(contexts, counts, probabilities[suffixes], run_counts, tokens)
+        outcomes = _Outcomes(contexts, counts, run_counts)
+        is_kept = outcomes.diverge_from(shares[suffixes], tokens)
+        lifts = np.where(is_kept, outcomes.smoothed_lifts(probabilities[suffixes]), 0)
+        lift, rest_lift = np.split(lifts, [len(runs)])
         known.append(pd.Index(runs))
         yield Depth(known[-1], lift, rest_lift)
+        shares = np.where(is_kept[: len(runs)], counts / run_counts[contexts], shares[suffixes])
         run_counts, probabilities = counts, probabilities[suffixes] * 10**lift
 
 
-def _test_contexts(
-    contexts: np.ndarray, counts: np.ndarray, predicted: np.ndarray, context_counts: np.ndarray, tokens: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The smoothed lifts of the runs and of each context's rest, given what the contexts' suffixes ``predicted``.
+class _Outcomes:
+    """What follows the contexts of one depth: first the frequent runs, then for each context all the rest."""
 
-    A context is kept if its count times the Kullback-Leibler divergence from that prediction pays for its parameters
-    by the Bayesian information criterion.
-    """
-    size = len(context_counts)
-    owner = np.append(contexts, np.arange(size))
-    observed = np.append(counts, context_counts - np.bincount(contexts, counts, size))
-    predicted = np.append(predicted, np.maximum(1 - np.bincount(contexts, predicted, size), np.finfo(float).eps))
-    trials = np.maximum(context_counts, 1)[owner]
-    divergence = np.bincount(owner, observed * np.log(np.maximum(observed, 1) / (trials * predicted)))
-    is_kept = divergence > np.bincount(contexts, minlength=size).clip(1) * math.log(tokens) / 2
-    smoothed = (observed + _PRIOR_WEIGHT * predicted) / (trials + _PRIOR_WEIGHT)
-    lifts = np.where(is_kept[owner], np.log10(smoothed / predicted), 0)
-    return lifts[: len(contexts)], lifts[len(contexts) :]
+    def __init__(self, contexts: np.ndarray, counts: np.ndarray, context_counts: np.ndarray):
+        self._contexts, self._size = contexts, len(context_counts)
+        self._owners = np.append(contexts, np.arange(self._size))
+        self._observed = np.append(counts, context_counts - np.bincount(contexts, counts, self._size))
+        self._trials = np.maximum(context_counts, 1)[self._owners]
+
+    def diverge_from(self, shares: np.ndarray, tokens: int) -> np.ndarray:
+        """For each outcome, whether its context departs from the runs' ``shares`` after its longest kept suffix.
+
+        It does if its count times the Kullback-Leibler divergence pays for its parameters by the Bayesian information
+        criterion. The shares are not smoothed, or a context would be kept for merely undoing the smoothing.
+        """
+        expected = self._trials * self._with_rest(shares)
+        divergence = np.bincount(self._owners, self._observed * np.log(np.maximum(self._observed, 1) / expected))
+        parameters = np.maximum(np.bincount(self._owners) - 1, 1)
+        return (divergence > parameters * math.log(tokens) / 2)[self._owners]
+
+    def smoothed_lifts(self, probabilities: np.ndarray) -> np.ndarray:
+        """Each outcome's lift, with the runs' ``probabilities`` after the suffix as a Dirichlet prior."""
+        prior = self._with_rest(probabilities)
+        return np.log10((self._observed / prior + _PRIOR_WEIGHT) / (self._trials + _PRIOR_WEIGHT))
+
+    def _with_rest(self, probabilities: np.ndarray) -> np.ndarray:
+        rest = 1 - np.bincount(self._contexts, probabilities, self._size)
+        return np.append(probabilities, np.maximum(rest, np.finfo(float).eps))
 
 
 def _score_texts(batches: Iterable[pa.RecordBatch], tree: Broadcast) -> Iterator[pa.RecordBatch]:
