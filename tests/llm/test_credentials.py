@@ -61,7 +61,8 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
 
 def test_convincing_parts_match_brute_force_on_hostile_and_odd_rows(spark):
     dice = random.Random(1)
-    bits = ["ToKen", "api_key", "paſſword", "secret", "=", ": ", '"', " ", "\n\n", "😀", "abc", "0" * 12, ACCESS, "user="]
+    bits = ["ToKen", "api_key", "paſſword", "secret", "=", ": ", '"', " ", "\n\n", "😀", "abc", "0" * 12]
+    bits += [ACCESS, "user="]
     rows = [(number, "".join(dice.choices(bits, k=60))) for number in range(200)]
     rows += [*ODD_ROWS, (None, ACCESS), (7, ACCESS), (7, ACCESS), (999, "token=made-up user=ann " * 5000)]
     found = [
