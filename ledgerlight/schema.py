@@ -134,12 +134,6 @@ _COLUMN_TYPES: dict[str, DataType] = {
 }
 
 
-def source_name(heading: str) -> str:
-    """The feed column that a heading in a CSV file stands for."""
-    lowered = heading.lower()
-    return LONG_SOURCE_NAMES.get(lowered, lowered)
-
-
 def table_schema(*columns: str) -> StructType:
     """A schema of the named staging or model columns."""
     return StructType([StructField(name, _COLUMN_TYPES.get(name, StringType())) for name in columns])

@@ -1,93 +1,151 @@
-"""Published CSV files of one layout and any size, parsed by Spark's own CSV parser."""
+"""CSV files of any size and layout, each read by many tasks although fields may hold line breaks.
 
-import logging
+Spark splits the files into lines. Where records end is then settled on a few bits per line: whether it ends inside
+quotes if it starts outside them, and if it starts inside. Those bits are chained along each stretch of lines, and
+then from stretch to stretch. Only the text of headers and of records with several lines is ever regrouped.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.joins import lookup_summary
+from ledgerlight.operators.joins import lookup, lookup_summary
 from ledgerlight.operators.ranking import number_rows
-from ledgerlight.schema import source_name
-from ledgerlight.storage.scratch import materialize
-
-log = logging.getLogger(__name__)
-
-# The most bytes that one task should have to parse.
-LARGE_FILE = 256 << 20
-
-# A line whose last field starts with a quote that it does not close.
-_QUOTED_TEXT = r'"[^"]*+(?:""[^"]*+)*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
-
-
-def read_csv_feed(spark: SparkSession, path: str, multiline: bool = True, large_file: int = LARGE_FILE) -> DataFrame:
-    """The records of a file, folder or glob as a feed, with files in path order and ``feed_seq`` rising in each.
-
-    Every value stays text, under its lower-cased heading. A file whose header differs from the others stops the
-    read; use ``landed_files`` for mixed layouts. The CSV is parsed once, into scratch space.
-
-    Spark cannot split a file that may hold quoted line breaks. If a file is above ``large_file``, the input is
-    therefore read as lines, which can be split, and put together again. Pass ``multiline=False`` to save that work
-    when every record is known to be one line.
+from ledgerlight.session import setting
+from ledgerlight.sources.csv_records import QUOTED_TEXT, as_feed, with_layout
+from ledgerlight.storage.scratch import materialize, release
+
+# A longer record comes from a quote that is never closed, and would swallow the rest of its file.
+MAX_RECORD_BYTES = 256 << 20
+
+_LEAVES_QUOTE_OPEN = rf'(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+_STATES = {
+    "from_outside": rf"\A{_LEAVES_QUOTE_OPEN}",
+    "from_inside": rf'\A{QUOTED_TEXT}(?:\z|"[^,]*+,{_LEAVES_QUOTE_OPEN})',
+}
+_STRETCH = ["file", "split", "stretch"]
+_STRETCH_BITS = 16
+_LEAST_PARTITIONS = "spark.sql.files.minPartitionNum"
+
+
+def read_csv_feed(
+    spark: SparkSession, path: str, keep: Column | None = None, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """The records of a file, folder or glob as a feed (see ``as_feed``), each file under its own header.
+
+    ``file_id`` numbers the files in path order and ``feed_seq`` the records of each, both from 1. Blank lines are no
+    records. Every file that is not hidden is read, whatever its name. The rows that meet ``keep`` are stored in
+    scratch space, so that the CSV is parsed once.
     """
-    rows = spark.read.options(header=True, enforceSchema=False, multiLine=multiline, escape='"').csv(path)
-    rows = rows.withColumnsRenamed({heading: source_name(heading) for heading in rows.columns})
-    if not multiline or spark.read.format("binaryFile").load(path).where(F.col("length") > large_file).isEmpty():
-        return _numbered(rows)
-
-    lines = _numbered(spark.read.text(path, lineSep="\n"))
-    unpaired = _lines_with_unpaired_quote(lines)
-    if not (_quotes_pair_up(unpaired) and _headers_are_equal(lines)):
-        log.warning("%s has stray quotes or differing headers, so each of its files is read by one task", path)
-        return _numbered(rows)
-    records = _rejoined(lines, unpaired).where("feed_seq > 1 AND value != ''")
-    fields = F.from_csv("value", rows.schema.toDDL(), {"escape": '"'})
-    return materialize(records.withColumn("fields", fields).select("fields.*", "file_id", "feed_seq"))
-
-
-def _numbered(scan: DataFrame) -> DataFrame:
-    """A file scan's rows with ``file_id`` and ``feed_seq``, both from 1. Writing them fixes the scan's splits."""
-    rows = materialize(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    # Lines keep their numbers from scan to scan only if the splits do not follow the number of live executors.
+    partitions = spark.conf.get(_LEAST_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
+    with setting(spark, _LEAST_PARTITIONS, partitions):
+        marks = _record_marks(lines)
+        placed = _placed(lines, marks)
+        regrouped = materialize(placed.where("spanning OR feed_seq = 0"))
+        whole = _rejoined(regrouped, max_record_bytes)
+        single = placed.where("starts AND NOT spanning").select("file_id", "feed_seq", _record(F.col("value")))
+        layouts = with_layout(whole.where("feed_seq = 0").selectExpr("file_id", "record AS header"))
+        feed = as_feed(lookup_summary(single.union(whole).where("feed_seq > 0"), layouts, ["file_id"]))
+        stored = materialize(feed if keep is None else feed.where(keep))
+    release(marks, regrouped)
+    return stored
+
+
+def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn what each step does to the two states into what all steps up to it do.
+
+    A step keeps the state, swaps it, or sets it whatever it was. So the state is the last one that was set, swapped
+    as often as it has been since.
+    """
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outside, inside, swapped = map(F.col, (*_STATES, "swapped"))
+    last_set = F.last(F.when(outside == inside, outside != swapped), ignorenulls=True).over(so_far)
+    after = {name: F.coalesce(last_set, F.lit(name == "from_inside")) != swapped for name in _STATES}
+    return steps.withColumn("swapped", F.count_if(outside & ~inside).over(so_far) % 2 == 1).withColumns(after)
+
+
+def _record_marks(lines: DataFrame) -> DataFrame:
+    """For each ``group`` of 64 lines: the records ``before`` it, and which lines start one or span a line break."""
+    in_stretch = Window.partitionBy(*_STRETCH).orderBy("line")
+    has_quote = F.col("value").contains('"')
+    steps = lines.select(
+        "file",
+        "split",
+        F.shiftright("line", _STRETCH_BITS).alias("stretch"),
+        "line",
+        F.col("value").isin("", "\r").alias("blank"),
+        (has_quote & F.col("value").rlike(_STATES["from_outside"])).alias("from_outside"),
+        (~has_quote | F.col("value").rlike(_STATES["from_inside"])).alias("from_inside"),
     )
-    splits = rows.groupBy("_file", "_split").agg(F.max("_row").alias("last_row"), F.count("*").alias("size"))
-    rows_so_far = F.sum("size").over(Window.partitionBy("_file").orderBy("_split"))
-    places = splits.join(number_rows(splits.select("_file").distinct(), ["_file"]), "_file").select(
-        "_file", "_split", F.col("position").alias("file_id"), (rows_so_far - F.col("last_row")).alias("_offset")
+    starts = {
+        f"starts_{name}": ~F.col("blank") & ~F.lag(name, 1, name == "from_inside").over(in_stretch) for name in _STATES
+    }
+    states = materialize(_chained(steps, in_stretch).withColumns(starts))
+
+    in_file = Window.partitionBy("file").orderBy("split", "stretch")
+    summaries = states.groupBy(*_STRETCH).agg(
+        *(F.max_by(name, "line").alias(name) for name in _STATES), *(F.count_if(name).alias(name) for name in starts)
     )
-    placed = lookup_summary(rows, places, ["_file", "_split"])
-    return placed.withColumn("feed_seq", F.col("_row") + F.col("_offset")).drop("_file", "_split", "_row", "_offset")
-
-
-def _lines_with_unpaired_quote(lines: DataFrame) -> DataFrame:
-    """The lines with an odd number of quotes. In sound CSV they take turns to begin and end a record of many lines."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    opens = F.col("value").rlike(_ENDS_INSIDE_QUOTES).alias("opens")
-    odd = materialize(lines.where(quotes % 2 == 1).select("file_id", "feed_seq", opens))
-    return number_rows(odd, ["feed_seq"], ["file_id"])
-
-
-def _quotes_pair_up(unpaired: DataFrame) -> bool:
-    return unpaired.where("position % 2 = 1 AND (NOT opens OR position = group_size)").isEmpty()
-
-
-def _headers_are_equal(lines: DataFrame) -> bool:
-    return lines.where("feed_seq = 1").select(F.lower("value")).distinct().count() == 1
+    stretches = materialize(
+        _chained(summaries, in_file)
+        .withColumn("is_open", F.lag("from_outside", 1, False).over(in_file))
+        .select(*_STRETCH, "is_open", (F.sum(_actual("starts_")).over(in_file) - _actual("starts_")).alias("before"))
+    )
+    files = number_rows(stretches.select("file").distinct(), ["file"]).selectExpr("file", "position AS file_id")
 
+    def bits(flag: Column) -> Column:
+        return F.bit_or(F.call_function("shiftleft", flag.cast("long"), (F.col("line") % 64).cast("int")))
 
-def _rejoined(lines: DataFrame, unpaired: DataFrame) -> DataFrame:
-    """Whole records without their line ends, numbered by their first line. Only those of many lines are regrouped."""
-    spans = unpaired.groupBy("file_id", F.ceil(F.col("position") / 2)).agg(
-        F.min("feed_seq").alias("start"), F.max("feed_seq").alias("end")
+    groups = (
+        states.join(stretches.join(files, "file"), _STRETCH)
+        .groupBy(*_STRETCH, "file_id", "before", F.shiftright("line", 6).alias("group"))
+        .agg(
+            bits(_actual("starts_")).alias("starts"),
+            bits(_actual("") | ~(_actual("starts_") | F.col("blank"))).alias("spanning"),
+        )
     )
-    spanned = spans.select("file_id", "start", F.explode(F.sequence("start", "end")).alias("feed_seq"))
-    marked = lookup_summary(lines, spanned, ["file_id", "feed_seq"])
-    in_order = F.sort_array(F.collect_list(F.struct("feed_seq", "value")))["value"]
-    long_records = marked.dropna(subset=["start"]).groupBy("file_id", "start").agg(F.array_join(in_order, "\n"))
-    records = marked.where(F.col("start").isNull()).select("file_id", "feed_seq", "value").union(long_records)
-    return records.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+    earlier = F.sum(F.bit_count("starts")).over(Window.partitionBy(*_STRETCH).orderBy("group")) - F.bit_count("starts")
+    marks = materialize(groups.withColumn("before", F.col("before") + earlier).drop("stretch"))
+    release(states, stretches)
+    return marks
+
+
+def _actual(prefix: str) -> Column:
+    """Of a column's two versions, the one for the state in which its stretch really starts."""
+    return F.when(F.col("is_open"), F.col(f"{prefix}from_inside")).otherwise(F.col(f"{prefix}from_outside"))
+
+
+def _placed(lines: DataFrame, marks: DataFrame) -> DataFrame:
+    """The lines of records, each with the ``feed_seq`` of its record. A file's header has 0."""
+    marked = lookup(lines.withColumn("group", F.shiftright("line", 6)), marks, ["file", "split", "group"], "inner")
+    # The shift makes the line's own bit the sign, and drops those of later lines.
+    starts, spanning = (F.expr(f"shiftleft({name}, CAST(63 - line % 64 AS INT))") for name in ("starts", "spanning"))
+    return marked.select(
+        "file_id",
+        (F.col("before") + F.bit_count(starts) - 1).alias("feed_seq"),
+        "split",
+        "line",
+        "value",
+        (starts < 0).alias("starts"),
+        (spanning < 0).alias("spanning"),
+    ).where("starts OR spanning")
+
+
+def _rejoined(lines: DataFrame, max_bytes: int) -> DataFrame:
+    """Whole records from their lines, after a check that each of them fits in memory."""
+    records = lines.groupBy("file_id", "feed_seq")
+    if large := records.agg(F.sum(F.octet_length("value") + 1).alias("size")).where(f"size > {max_bytes}").first():
+        place = f"Record {large['feed_seq']} of file {large['file_id']}"
+        raise ValueError(f"{place} has {large['size']} bytes, so one of its quotes is probably never closed")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
+    return records.agg(_record(F.array_join(in_order, "\n")))
+
+
+def _record(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.regexp_replace(text, r"\r\z", "")).otherwise(text).alias("record")

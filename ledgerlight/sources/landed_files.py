@@ -1,72 +1,101 @@
-"""Landed CSV files, plain or gzip, that each have a header of their own.
+"""Landed CSV files, plain or gzip, that are rows of ``file_id`` (load order), ``file_name`` and ``content``.
 
-The files are rows of ``file_id`` (load order), ``file_name`` and ``content``. A file's own task only decompresses it
-and finds the record ends. The blocks are then shuffled, so one large file is parsed by many tasks.
+Spark cannot unpack a cell of a table, so one Python step does that and finds the record ends, a block at a time.
+Fields are split in the JVM, and nothing is shuffled. For files too large to be a cell, see ``csv_feed``.
 """
 
-from collections.abc import Sequence
-from functools import partial
+import gzip
+import io
+import re
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.ranking import number_rows
-from ledgerlight.schema import AMOUNT, KNOWN_SOURCES, LONG_SOURCE_NAMES, MAPPED_SOURCES, UNKNOWN_FIELDS
-from ledgerlight.sources import csv_records
+from ledgerlight.schema import AMOUNT, KNOWN_SOURCES, MAPPED_SOURCES
+from ledgerlight.sources.csv_records import QUOTED_TEXT, as_feed, header_names, name_list, split_fields, with_layout
 from ledgerlight.storage.scratch import materialize
+from ledgerlight.tasks import map_batches
 
 BLOCK_SIZE = 1 << 20
 
 # Without these columns no record of a file can be sliced and staged.
 REQUIRED_SOURCES = ("record_id", "recipient_state", AMOUNT)
 
+# A record and its line end, which is missing only where the text stops.
+_RECORD = re.compile(rf'((?:[^"\r\n]++|(?<![^,\n])"{QUOTED_TEXT}"?+|"|\r(?!\n))++)(\r?\n|\Z)')
+_BLOCK = pa.schema(
+    {"file_id": pa.int64(), "header": pa.string(), "first_record": pa.int64(), "records": pa.list_(pa.string())}
+)
+
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files of a folder, each under 2 GB, numbered in the order of their paths."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{csv,csv.gz}").load(folder)
+    """Every file of a folder that is not hidden, numbered in the order of their paths. One of 2 GB fails the read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     numbers = materialize(number_rows(files.select("path"), ["path"]))
     return files.join(numbers, "path").selectExpr("position AS file_id", "path AS file_name", "content")
 
 
 def scan_files(files: DataFrame, columns: Sequence[str] = KNOWN_SOURCES, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The records of the files as a feed of uncleaned text, in which empty and absent values are null.
-
-    ``feed_seq`` numbers the records of a file from 1, and ``filled_fields`` counts a record's non-empty values.
-    Name only the ``columns`` that are needed: Spark cannot prune what Python produces.
-    """
-    schema = f"file_id bigint, feed_seq bigint, filled_fields int, {UNKNOWN_FIELDS} map<string, string>"
-    parse = partial(csv_records.parse_blocks, columns=tuple(columns), known=frozenset(KNOWN_SOURCES))
-    return _blocks(files, block_size).mapInArrow(parse, schema + "".join(f", {name} string" for name in columns))
+    """The records of the files as a feed (see ``as_feed``), with ``feed_seq`` from 1 in each file."""
+    blocks = with_layout(_blocks(files, block_size), columns)
+    records = blocks.select("file_id", "first_record", "layout", F.posexplode("records").alias("place", "record"))
+    return as_feed(records.withColumn("feed_seq", F.col("first_record") + F.col("place")), columns)
 
 
 def check_headers(files: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """One row per file: how its header departs from the published layout, and how many records are ragged."""
-    schema = "file_id bigint, header array<string>, short_records bigint, long_records bigint"
-    ragged = _blocks(files, block_size).mapInArrow(csv_records.count_ragged, schema)
-
-    def names(columns: Sequence[str]) -> Column:
-        return F.split(F.lit(",".join(columns)), ",")
 
     def listed(columns: Column) -> Column:
         return F.array_join(F.sort_array(columns), ",")
 
+    def records_with(surplus: int) -> Column:
+        return F.sum(F.size(F.filter("widths", lambda width: F.signum(width - F.size("names")) == surplus)))
+
+    widths = F.transform("records", lambda record: F.size(split_fields(record)))
     return (
-        ragged.groupBy("file_id", "header")
-        .agg(F.sum("short_records").alias("short_records"), F.sum("long_records").alias("long_records"))
+        _blocks(files, block_size)
+        .select("file_id", header_names().alias("names"), widths.alias("widths"))
+        .groupBy("file_id", "names")
+        .agg(records_with(-1).alias("short_records"), records_with(1).alias("long_records"))
         .select(
             "file_id",
-            F.size("header").alias("column_count"),
-            listed(F.array_except(names(list(MAPPED_SOURCES.values())), "header")).alias("missing_columns"),
-            listed(F.array_except("header", names(KNOWN_SOURCES))).alias("unknown_columns"),
+            F.size("names").alias("column_count"),
+            listed(F.array_except(name_list(list(MAPPED_SOURCES.values())), "names")).alias("missing_columns"),
+            listed(F.array_except("names", name_list(KNOWN_SOURCES))).alias("unknown_columns"),
             "short_records",
             "long_records",
-            (F.size(F.array_except(names(REQUIRED_SOURCES), "header")) == 0).alias("loadable"),
+            (F.size(F.array_except(name_list(REQUIRED_SOURCES), "names")) == 0).alias("loadable"),
         )
     )
 
 
+def read_records(content: bytes, compressed: bool, block_size: int = BLOCK_SIZE) -> Iterator[list[str]]:
+    """The records of a file without their line ends, in blocks of about ``block_size`` characters."""
+    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if compressed else io.BytesIO(content)
+    text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
+    pending = text.read(block_size)
+    while more := text.read(max(block_size, len(pending) // 2)):
+        found = _RECORD.findall(pending)
+        pending = (found.pop()[0] if found and not found[-1][1] else "") + more
+        yield [record for record, _ in found]
+    yield [record for record, _ in _RECORD.findall(pending)]
+
+
 def _blocks(files: DataFrame, block_size: int) -> DataFrame:
-    cut = partial(csv_records.cut_files, block_size=block_size, aliases=LONG_SOURCE_NAMES)
-    schema = "file_id bigint, header array<string>, first_record bigint, records array<string>"
-    blocks = files.select("file_id", "file_name", "content").mapInArrow(cut, schema)
-    return blocks.repartition("file_id", "first_record")
+    schema = "file_id bigint, header string, first_record bigint, records array<string>"
+    return map_batches(files.select("file_id", "file_name", "content"), _unpack, schema, block_size=block_size)
+
+
+def _unpack(batches: Iterable[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
+    """One row per block of records, with the header of its file. Even an empty file gives one."""
+    for file_id, name, content in (file for batch in batches for file in zip(*batch.columns)):
+        header, first_record = None, 1
+        for records in filter(None, read_records(content.as_py(), name.as_py().lower().endswith(".gz"), block_size)):
+            header = header or records.pop(0)
+            yield pa.record_batch([[file_id.as_py()], [header], [first_record], [records]], _BLOCK)
+            first_record += len(records)
+        if header is None:
+            yield pa.record_batch([[file_id.as_py()], [None], [first_record], [[]]], _BLOCK)

@@ -1,7 +1,6 @@
 """Queries on the landed CSV files of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlight.schema import AMOUNT
 from ledgerlight.sources.dataset import read_table
@@ -25,7 +24,8 @@ _SCANNED_COLUMNS = (
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the landed files with its place in its file and its main values, as uncleaned text."""
     records = scan_files(read_table(spark, data_dir, "feed_files"), _SCANNED_COLUMNS)
-    return records.select("file_id", F.col("feed_seq").alias("record_number"), *_SCANNED_COLUMNS, "filled_fields")
+    values = (f"nullif({name}, '') AS {name}" for name in _SCANNED_COLUMNS)
+    return records.selectExpr("file_id", "feed_seq AS record_number", *values, "filled_fields")
 
 
 def header_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ PARSERS = {
     "payment_publication_date": parse_date,
 }
 PARSED_COLUMNS = tuple(PARSERS)
+_FINDINGS = ("dq_flags", "raw_payload")
 
 
 def text_columns(feed: DataFrame) -> list[str]:
@@ -50,25 +51,28 @@ def stage(feed: DataFrame, also: Sequence[str] = (), by: Sequence[str] = (), par
     """The earliest usable row of each record (within each group of ``by``), parsed as in ``parse_feed``.
 
     An unusable row does not block a later one. The plan is lazy, and reads and cleans only the columns that its
-    consumer uses. All but the id and the amount are cleaned after the shuffle, so the work is spread over the
-    cluster even if the input is a single file that cannot be split.
+    consumer uses. Flags and payload are made before the shuffle, so the unmapped columns stay behind. The values but
+    for id and amount are cleaned after it, so that work is spread even if the input is a file that cannot be split.
 
-    ``parse_first`` gives the same rows, parsed before the shuffle. Choose it to get the flags and little else: they
-    are made from some thirty columns, which then stay behind.
+    ``parse_first`` gives the same rows, all parsed before the shuffle. Choose it to get the flags and little else.
     """
     feed = with_arrival(feed)
-    published = _published_columns(feed)
+    published, passed_on = _published_columns(feed), _passed_on(feed)
     # Unusable rows share the null key and are dropped afterwards. A filter up front would parse every row twice.
     record_id, amount = _id_and_amount(published)
     keyed = feed.select("*", record_id.alias("_record"), amount.alias("_amount"))
     known = {"record_id": F.col("_record").alias("record_id"), AMOUNT: F.col("_amount").alias(AMOUNT)}
-    parsed = [*_passed_on(feed), *(_values(published, tuple(also)) | known).values(), *_findings(published)]
+    parsed, findings = [*passed_on, *(_values(published, tuple(also)) | known).values()], _findings(published)
     if parse_first:
-        return keep_first(keyed.select(*parsed), [*by, "record_id"], ARRIVAL).where(F.col(AMOUNT).isNotNull())
+        return keep_first(keyed.select(*parsed, *findings), [*by, "record_id"], ARRIVAL).where(f"{AMOUNT} IS NOT NULL")
     # As one struct the raw row is copied in a block, not field by field. Unused fields are still pruned from the scan.
-    packed = keyed.selectExpr("_record", *by, *ARRIVAL, "struct(* EXCEPT (_record)) AS _row")
-    first = keep_first(packed, [*by, "_record"], ARRIVAL).select("_record", "_row.*")
-    return first.where("_amount IS NOT NULL").select(*parsed)
+    still_raw = {*MAPPED_SOURCES.values(), *also} - known.keys()
+    carried = [*passed_on, *(name for name in published if name in still_raw), "_amount"]
+    row = F.expr(f"struct({', '.join(map(quoted, carried))}) AS _row")
+    # The findings must follow the struct. Before it, each of its fields would double the constraints Spark derives.
+    packed = keyed.select("_record", *by, *ARRIVAL, row, *findings)
+    first = keep_first(packed, [*by, "_record"], ARRIVAL).select("_record", *_FINDINGS, "_row.*")
+    return first.where("_amount IS NOT NULL").select(*parsed, *_FINDINGS)
 
 
 def staged_feed(spark: SparkSession, data_dir: str, also: Sequence[str] = (), parse_first: bool = False) -> DataFrame:
@@ -126,9 +130,18 @@ def _value(name: str, source: str | None) -> Column:
 def _findings(published: tuple[str, ...]) -> tuple[Column, Column]:
     """The columns ``dq_flags`` and ``raw_payload``. Both are null for a sound row."""
     tripped = tripped_rules(_raw_values(published))
-    fields = (name if name == UNKNOWN_FIELDS else "coalesce({0}, '') AS {0}".format(quoted(name)) for name in published)
-    original = F.to_json(F.expr(f"struct({', '.join(fields)})"))
-    return F.when(tripped != "", tripped).alias("dq_flags"), F.when(tripped != "", original).alias("raw_payload")
+    flagged = tripped != ""
+    return F.when(flagged, tripped).alias("dq_flags"), F.when(flagged, _json(published)).alias("raw_payload")
+
+
+def _json(published: tuple[str, ...]) -> Column:
+    """A source row as JSON. One from a CSV file has the fields of its own record, and one from a table has all."""
+    names = [quoted(name) for name in published if name != UNKNOWN_FIELDS]
+    if UNKNOWN_FIELDS not in published:
+        return F.to_json(F.expr("struct(" + ", ".join(f"coalesce({name}, '') AS {name}" for name in names) + ")"))
+    known = F.to_json(F.expr(f"struct({', '.join(names)})"))
+    fields = F.map_concat(F.from_json(known, "map<string, string>"), F.coalesce(UNKNOWN_FIELDS, F.create_map()))
+    return F.to_json(F.map_filter(fields, lambda _, value: value.isNotNull()))
 
 
 @built_once

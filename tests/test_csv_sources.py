@@ -1,16 +1,19 @@
 import csv
 import gzip
+import io
+import json
 import random
+from itertools import zip_longest
 
-import pyarrow as pa
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from ledgerlight.schema import AMOUNT, KNOWN_SOURCES, MAPPED_SOURCES
 from ledgerlight.sources.csv_feed import read_csv_feed
-from ledgerlight.sources.csv_records import read_records, split_fields, split_records
-from ledgerlight.sources.landed_files import check_headers, read_landing_folder, scan_files
+from ledgerlight.sources.csv_records import split_fields
+from ledgerlight.sources.landed_files import check_headers, read_landing_folder, read_records, scan_files
 from ledgerlight.sources.queries import csv_scan, header_contract_check
+from ledgerlight.staging.records import stage
 from tests.support import data_folder, frame, landed_records, rows_of
 
 # Made up for the test, and deliberately untidy: ragged records, an empty line and a byte that is not UTF-8.
@@ -27,7 +30,7 @@ UNTIDY_ROWS = [
     (1, "007", 'Comma, "quote"\nand break', "1"),
     (2, "2", "ends in backslash\\", "2"),
     (3, "3", None, None),
-    (4, "4", " bad \ufffd byte ", None),
+    (4, "4", " bad \ufffd byte ", ""),
 ]
 
 
@@ -36,6 +39,21 @@ def landed(spark, *files):
     return frame(spark, "file_id long, file_name string, content binary", numbered)
 
 
+def fields_of(spark, content: bytes, block_size: int) -> list[list[str]]:
+    records = [record for block in read_records(content, False, block_size) for record in block]
+    numbered = frame(spark, "number long, record string", enumerate(records))
+    return [row[1] for row in sorted(numbered.select("number", split_fields(F.col("record"))).collect())]
+
+
+def broken_csv(seed: int, size: int) -> str:
+    """Made up for the test: random text, much of it with broken quoting."""
+    return "".join(random.Random(seed).choices([*'"",,,a é😀\\\n', "\r\n"], k=size))
+
+
+def by_csv_module(text: str) -> list[list[str]]:
+    return [record for record in csv.reader(io.StringIO(text, newline="")) if record]
+
+
 @pytest.mark.parametrize(
     ("content", "expected"),
     [
@@ -47,16 +65,14 @@ def landed(spark, *files):
     ],
     ids=["crlf", "quotes", "near-empty lines", "byte order mark and long field", "open quote"],
 )
-def test_records_and_fields(content, expected):
-    assert [split_fields(record) for record in read_records(content, compressed=False)] == expected
+def test_records_and_fields(spark, content, expected):
+    assert fields_of(spark, content, block_size=1) == expected
 
 
-def test_splitting_many_records_equals_splitting_each():
-    # Made up for the test: random text, much of it with broken quoting.
-    dice = random.Random(8)
-    records = ["".join(dice.choices('"",,,a é😀\\\r\n', k=dice.randint(1, 12))) for _ in range(20_000)]
-    assert split_records(pa.array(records)[1:]).to_pylist() == [split_fields(record) for record in records[1:]]
-    assert split_records(pa.array([], pa.string())).to_pylist() == []
+@pytest.mark.parametrize("block_size", [7, 1 << 20])
+def test_broken_quoting_is_read_as_the_csv_module_reads_it(spark, block_size):
+    text = broken_csv(8, 130_000)
+    assert fields_of(spark, text.encode(), block_size) == by_csv_module(text)
 
 
 @pytest.mark.parametrize("block_size", [1, 1 << 20])
@@ -73,6 +89,12 @@ def test_each_file_is_read_by_its_own_header(spark):
     assert [tuple(row) for row in records.collect()] == [("1", "TX", {"extra": "e"}), ("2", None, None)]
 
 
+def test_the_payload_of_a_flagged_record_is_its_own_fields(spark):
+    files = landed(spark, ("a.csv", f"Record_ID,Extra,{AMOUNT},Recipient_City,Recipient_State\n 1,e,-5,".encode()))
+    payload = stage(scan_files(files)).first()["raw_payload"]
+    assert json.loads(payload) == {"record_id": " 1", "extra": "e", AMOUNT: "-5", "recipient_city": ""}
+
+
 def test_header_check_on_odd_files(spark):
     loadable = f"zeta,record_id,Alpha,recipient_state,alpha,{AMOUNT}\n".encode()
     checked = check_headers(landed(spark, ("a.csv", UNTIDY), ("b.csv", b""), ("c.csv", loadable)), block_size=1)
@@ -112,45 +134,44 @@ def test_header_check_agrees_with_the_csv_module(spark):
 
 @pytest.mark.parametrize("read", [read_csv_feed, lambda spark, path: scan_files(read_landing_folder(spark, path))])
 def test_both_folder_readers_give_the_same_feed(spark, tmp_path, read):
-    (tmp_path / "a.csv").write_bytes(UNTIDY)
+    (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbf" + UNTIDY)
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(UNTIDY))
-    records = read(spark, str(tmp_path))
-    assert rows_of(records, "file_id", *UNTIDY_COLUMNS) == [(file, *row) for file in (1, 2) for row in UNTIDY_ROWS]
+    (tmp_path / "C.CSV").write_bytes(UNTIDY)
+    (tmp_path / "D.CSV.GZ").write_bytes(gzip.compress(UNTIDY))
+    expected = [(file, *row) for file in (1, 2, 3, 4) for row in UNTIDY_ROWS]
+    assert rows_of(read(spark, str(tmp_path)), "file_id", *UNTIDY_COLUMNS) == expected
+
+
+def test_files_cut_into_many_splits_are_read_as_the_csv_module_reads_them(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"})
+    names = ("record_id", "recipient_city", "recipient_state")
+    # Made up for the test: line breaks fall on every side of the splits, and one record is longer than several.
+    sound = [(str(n), broken_csv(n, n % 9), broken_csv(-n, n % 7)) for n in range(1000)] + [('a "line"\n' * 2000,)]
+    texts = [f'\n\r\n"A\nb",Record_ID,Recipient_City,RECORD_ID\n1,5" needle,"l1\nl2",6" tube\n{broken_csv(1, 30_000)}x']
+    for line_end in ("\n", "\r\n"):
+        csv.writer(text := io.StringIO(), lineterminator=line_end).writerows([names, (), *sound])
+        texts.append(text.getvalue())
+    texts.append("Record_ID\n" + "".join(f"{n}\n" for n in range(3000)))
 
-
-def test_record_order_holds_across_the_splits_of_a_file(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    (tmp_path / "large.csv").write_text("Record_ID\n" + "".join(f"{n}\n" for n in range(1, 3001)))
-    records = read_csv_feed(spark, str(tmp_path), multiline=False)
-    assert rows_of(records, "feed_seq", "record_id") == [(n, str(n)) for n in range(1, 3001)]
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_with_quoted_line_breaks_is_split_and_read_exactly(spark, tmp_path, configure, caplog, line_end):
-    configure({"spark.sql.files.maxPartitionBytes": "4000"})
-    # Made up for the test: random text in which line breaks fall on every side of the splits.
-    dice = random.Random(9)
-    notes = ["".join(dice.choices(['"', ",", "\n", "\r\n", "\\", " ", "é"], k=dice.randrange(9))) for _ in range(4000)]
-    records = [(str(n), notes[n], notes[-n]) for n in range(2000)] + [("long", 'a "line"\n' * 2000, "")]
-    with (tmp_path / "large.csv").open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator=line_end).writerows([("Record_ID", "A.b", "c"), (), *records])
-    read = read_csv_feed(spark, str(tmp_path), large_file=0).orderBy("feed_seq").drop("file_id", "feed_seq")
-    assert read.columns == ["record_id", "a.b", "c"]
-    assert [tuple(value or "" for value in row) for row in read.collect()] == records
-    assert "one task" not in caplog.text
-
-
-@pytest.mark.parametrize("stray", [False, True])
-def test_untidy_large_files_give_the_same_records_as_small_ones(spark, tmp_path, caplog, stray):
-    (tmp_path / "a.csv").write_bytes(UNTIDY + b'\n5,2" tube\n6,x\n7,3" tube' * stray)
-    small, large = (read_csv_feed(spark, str(tmp_path), large_file=size) for size in (1000, 0))
-    assert [row[1:] for row in rows_of(large, *UNTIDY_COLUMNS)] == [row[1:] for row in rows_of(small, *UNTIDY_COLUMNS)]
-    assert ("one task" in caplog.text) == stray
-
-
-@pytest.mark.parametrize("large_file", [0, 1000])
-def test_the_single_layout_reader_refuses_mixed_headers(spark, tmp_path, large_file):
-    (tmp_path / "a.csv").write_text("record_id,recipient_state\n1,TX\n")
-    (tmp_path / "b.csv").write_text("recipient_state,record_id\nNY,2\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_csv_feed(spark, str(tmp_path), large_file=large_file)
+    expected = []
+    for file_id, text in enumerate(texts, 1):
+        (tmp_path / f"{file_id}.csv").write_bytes(text.encode())
+        header, *records = by_csv_module(text)
+        values = (dict(zip_longest(map(str.lower, header), record)) for record in records)
+        expected += [(file_id, number, *map(row.get, names)) for number, row in enumerate(values, 1)]
+    assert expected[0] == (1, 1, '6" tube', "l1\nl2", None)
+    assert rows_of(read_csv_feed(spark, str(tmp_path)), "file_id", "feed_seq", *names) == expected
+
+
+def test_only_wanted_rows_are_stored_and_they_keep_their_numbers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("record_id,recipient_state\n1,NY\n2,TX\n")
+    (tmp_path / "b.csv").write_text("recipient_state,record_id\nTX,3\n")
+    wanted = read_csv_feed(spark, str(tmp_path), keep=F.col("recipient_state") == "TX")
+    stored = spark.read.parquet(*wanted.inputFiles())
+    assert rows_of(stored, "file_id", "feed_seq", "record_id") == [(1, 2, "2"), (2, 1, "3")]
+
+
+def test_a_quote_that_swallows_too_much_fails_the_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('record_id\n1\n"2\n' + "3\n" * 100)
+    with pytest.raises(ValueError, match="Record 2 of file 1"):
+        read_csv_feed(spark, str(tmp_path), max_record_bytes=100)
