@@ -37,6 +37,19 @@ class _Dimension:
         first_seen = (F.min_by(name, arrival).alias(name) for name in attributes)
         return self.sightings(staging).groupBy(key, *by).agg(*first_seen, *figures)
 
+    def totals_with(self, attribute: str, staging: DataFrame) -> DataFrame:
+        """Spark sorts whatever it aggregates text from. So the rows are first summed by their text, in a hash table."""
+        key, (*source, place), amount = self.columns[0], ARRIVAL, accepted_amount()
+        figures = {"payment_count": F.count(amount), "total_amount": F.sum(amount)}
+        return (
+            self.sightings(staging)
+            .groupBy(key, attribute, *source)
+            .agg(F.min(place).alias(place), *(figure.alias(name) for name, figure in figures.items()))
+            .groupBy(key)
+            .agg(F.min_by(attribute, F.struct(*ARRIVAL)).alias(attribute), *(F.sum(n).alias(n) for n in figures))
+            .dropna(subset=key)
+        )
+
 
 _MANUFACTURER = _Dimension(
     MANUFACTURER.names, {"manufacturer_id": keys.manufacturer_key, "manufacturer_name": keys.manufacturer_label}
@@ -83,6 +96,16 @@ def recipient_accounts(staging: DataFrame, *measures: Column) -> DataFrame:
     return _RECIPIENT.accounts(staging, measures).dropna(subset=["recipient_id"])
 
 
+def manufacturer_totals_with(attribute: str, staging: DataFrame) -> DataFrame:
+    """The manufacturers' ``accounts`` with just one attribute, for which no staged row has to be sorted."""
+    return _MANUFACTURER.totals_with(attribute, staging)
+
+
+def recipient_totals_with(attribute: str, staging: DataFrame) -> DataFrame:
+    """The recipients' ``accounts`` with just one attribute, for which no staged row has to be sorted."""
+    return _RECIPIENT.totals_with(attribute, staging)
+
+
 def recipient_spend(staging: DataFrame, by: Sequence[Column | str], *measures: Column) -> DataFrame:
     """The payments summed per recipient and group of ``by``, each sum with the recipient dimension's attributes.
 

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.functions.money import money_as_double
-from ledgerlight.functions.products import named_products, product_list
-from ledgerlight.model.dimensions import manufacturer_accounts, manufacturers, recipient_accounts
-from ledgerlight.model.facts import feed_payments, payments
+from ledgerlight.functions.products import named_products
+from ledgerlight.model.dimensions import manufacturer_totals_with, recipient_totals_with
+from ledgerlight.model.facts import feed_payments
 from ledgerlight.reports import distribution, export, rankings, statements
 from ledgerlight.reports.standard import StandardReports
 from ledgerlight.staging.records import staged_feed
-from ledgerlight.storage.scratch import scratch_folder
+from ledgerlight.storage.scratch import materialize, release, scratch_folder
 
 
 def top_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten manufacturers that pay the most."""
-    return money_as_double(rankings.top_manufacturers(manufacturer_accounts(staged_feed(spark, data_dir))))
+    totals = manufacturer_totals_with("manufacturer_name", staged_feed(spark, data_dir))
+    return money_as_double(rankings.top_manufacturers(totals))
 
 
 def payment_by_nature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +35,12 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten specialties that receive the most."""
-    return money_as_double(rankings.top_specialties(recipient_accounts(staged_feed(spark, data_dir))))
+    return money_as_double(_specialty_report(spark, data_dir))
 
 
 def specialty_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data of the top-specialties bar chart."""
-    report = rankings.top_specialties(recipient_accounts(staged_feed(spark, data_dir)))
-    return money_as_double(rankings.specialty_series(report))
+    return money_as_double(rankings.specialty_series(_specialty_report(spark, data_dir)))
 
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +69,12 @@ def state_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recipient_statement_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a nested JSON statement for each recipient, and return the control totals of the written documents."""
-    staging = staged_feed(spark, data_dir)
+    staging = materialize(staged_feed(spark, data_dir).drop("dq_flags", "raw_payload"))
     output_dir = scratch_folder(spark, "statements")
-    with_products = payments(staging, product_list().alias("products"))
-    documents = statements.build_statements(with_products, manufacturers(staging), recipient_accounts(staging))
-    statements.export_statements(documents, output_dir)
+    statements.export_statements(staging, output_dir)
+    release(staging)
     return money_as_double(statements.control_totals(spark, output_dir))
+
+
+def _specialty_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.top_specialties(recipient_totals_with("primary_specialty", staged_feed(spark, data_dir)))

@@ -4,13 +4,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from ledgerlight.functions.products import product_list
 from ledgerlight.model.dimensions import accounts, manufacturer_accounts, manufacturers, recipient_accounts, recipients
 from ledgerlight.model.facts import payments
 from ledgerlight.model.star import StarModel
 from ledgerlight.reports import distribution, export, rankings, statements
 from ledgerlight.reports.standard import StandardReports
+from ledgerlight.schema import AMOUNT
 from ledgerlight.staging.records import stage
 from tests.support import feed, frame, rows_of
 
@@ -109,19 +110,32 @@ def test_each_state_gets_a_folder_and_old_ones_go(spark, output_dir):
     assert {row[0] for row in csv_rows(f"{output_dir}/states/state_code=TX")} == {"state", "TX"}
 
 
-@pytest.mark.parametrize(("page_size", "pages"), [(10, ["bdeac"]), (2, ["bd", "ea", "c"])])
-def test_statements_list_every_payment_in_order(spark, output_dir, page_size, pages):
+def written_statements(output_dir) -> dict[str, list[dict]]:
+    lines = [line for path in Path(output_dir).rglob("part-*") for line in path.read_text().rstrip().splitlines()]
+    found = {document["recipient_id"]: document["payments"] for document in map(json.loads, lines)}
+    assert len(found) == len(lines)
+    return found
+
+
+def test_statements_list_every_payment_in_order(spark, output_dir):
     days = {"a": None, "b": "1/1/2025", "c": None, "d": "1/1/2025", "e": "2/1/2025"}
-    common = {"profile": "1", "ndc_2": "x", "pdi_5": "y"}
+    common = {"profile": "1", "ndc_2": "x", "pdi_5": "y", "recipient_city": 'a "}\nb}'}
     rows = [{"id": id_, "date_of_payment": day, **common} for id_, day in days.items()]
-    staging = stage(feed(spark, *rows, {"id": "f", "profile": "2"}, {"id": "unkeyed"}))
-    listed = payments(staging, product_list().alias("products"))
-    built = statements.build_statements(listed, manufacturers(staging), recipient_accounts(staging), page_size)
-    statements.export_statements(built, output_dir)
-
-    lines = [json.loads(line) for path in Path(output_dir).rglob("*.json") for line in path.read_text().splitlines()]
-    own = sorted((line for line in lines if line["recipient_id"] == "CR-1"), key=lambda line: line["page"])
-    assert ["".join(payment["record_id"] for payment in line["payments"]) for line in own] == pages
-    assert [product["product_number"] for product in own[0]["payments"][0]["products"]] == [2, 5]
+    rows += [{"id": "f", "profile": "2"}, {"id": "unkeyed"}, {"profile": "3", "amount": "-1"}]
+    statements.export_statements(stage(feed(spark, *rows)), output_dir)
+
+    own = written_statements(output_dir)["CR-1"]
+    assert "".join(payment["record_id"] for payment in own) == "bdeac"
+    assert [product["product_number"] for product in own[0]["products"]] == [2, 5]
     totals = statements.control_totals(spark, output_dir)
     assert rows_of(totals) == [("CR-1", 5, 10, 5, "b", "c"), ("CR-2", 1, 0, 1, "f", "f")]
+
+
+def test_a_large_statement_is_one_line_or_fails_loudly(spark, output_dir):
+    columns = "id AS feed_seq", "string(id) AS record_id", f"'2' AS {AMOUNT}", "'1' AS covered_recipient_profile_id"
+    staging = stage(spark.range(60_000).selectExpr(*columns))
+    statements.export_statements(staging, output_dir)
+    assert {key: len(listed) for key, listed in written_statements(output_dir).items()} == {"CR-1": 60_000}
+    assert rows_of(statements.control_totals(spark, output_dir)) == [("CR-1", 60_000, 0, 120_000, "0", "9999")]
+    with pytest.raises(SparkRuntimeException, match="statement of CR-1 exceeds"):
+        statements.export_statements(staging, output_dir, max_line_bytes=1000)
