@@ -1,18 +1,16 @@
-"""Quantiles, concentration, reach and heavy hitters from Spark's built-in sketches."""
+"""Quantiles and concentration from counts per amount, and reach and heavy hitters from Spark's built-in sketches."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.money import divide_up, ratio
-from ledgerlight.operators.joins import lookup_summary
-from ledgerlight.storage.scratch import materialize
+from ledgerlight.functions.money import ratio
+from ledgerlight.operators.ranking import tally
+from ledgerlight.reports.distribution import top_percent
 from ledgerlight.storage.tables import Table
 from ledgerlight.storage.warehouse import Warehouse
 
-# Quantiles are off by at most one part in this many, in rank.
-QUANTILE_ACCURACY = 5_000
 # HyperLogLog with 2^14 registers: 16 KB per summary, and a standard error of 0.8%.
 REACH_PRECISION = 14
 # Sketches of this many input partitions are merged before the final merge, so that no task receives them all.
@@ -20,42 +18,28 @@ _MERGE_FAN_IN = 256
 
 
 def amount_quantiles(payments: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
-    """Quantiles of the amount per nature of payment and over all payments, from one pass and no sort."""
-    fractions = [percent / 100 for percent in percents]
-    sketched = payments.rollup("nature_of_payment").agg(
-        F.when(F.grouping("nature_of_payment") == 1, "all").otherwise("nature").alias("scope"),
-        F.count("*").alias("payment_count"),
-        F.percentile_approx(F.col("payment_amount").cast("double"), fractions, QUANTILE_ACCURACY).alias("amount"),
-    )
-    quantiles = F.inline(F.arrays_zip(F.lit(list(percents)).alias("percent"), "amount"))
-    rows = sketched.select("scope", "nature_of_payment", "payment_count", quantiles)
-    return rows.select("scope", "nature_of_payment", "percent", "payment_count", "amount")
-
+    """Quantiles of the amount per nature of payment and over all payments.
 
-def concentration(payments: DataFrame, by: str) -> DataFrame:
-    """Per group with money, the percentage of it that lies in about the largest 1% of payments.
-
-    A sketch gives the amount at the cut. Everything above it is summed exactly, and payments at the cut fill the
-    places that remain, so a heavily tied amount does not distort the estimate.
+    The summary is the count of each distinct amount. Unlike a sketch it is exact, and no task has to merge a group.
     """
-    amounts = materialize(payments.select(by, "payment_amount"))
-    amount, cut = F.col("payment_amount").cast("double"), F.col("cut")
-    cuts = amounts.groupBy(by).agg(F.percentile_approx(amount, 0.99, QUANTILE_ACCURACY).alias("cut"))
-    places_left = divide_up(F.count("*"), 100) - F.count_if(amount > cut)
-    taken_at_cut = F.greatest(F.lit(0), F.least(places_left, F.count_if(amount == cut)))
-    top = F.sum(F.when(amount > cut, F.col("payment_amount")).otherwise(0)) + taken_at_cut * F.max(cut)
+    group = ["scope", "nature_of_payment"]
+    both_scopes = F.stack(F.lit(2), F.lit("nature"), "nature_of_payment", F.lit("all"), F.lit(None)).alias(*group)
+    wanted = F.col("percent") * F.col("group_size")
     return (
-        lookup_summary(amounts, cuts, [by])
-        .groupBy(by)
-        .agg(
-            F.count("*").alias("payment_count"),
-            F.sum("payment_amount").alias("total_amount"),
-            (ratio(top, F.sum("payment_amount")) * 100).alias("top_1pct_percent"),
-        )
-        .where(F.col("total_amount") > 0)
+        tally(payments.select(both_scopes, "payment_amount"), "payment_amount", group)
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where((100 * F.col("below") < wanted) & (wanted <= 100 * (F.col("below") + F.col("ties"))))
+        .selectExpr(*group, "percent", "group_size AS payment_count", "CAST(payment_amount AS DOUBLE) AS amount")
     )
 
 
+def concentration(payments: DataFrame, by: str) -> DataFrame:
+    """Per group with money, the percentage of it that lies in the largest 1% of payments, from the same summary."""
+    groups = top_percent(payments, [by], F.max("group_size").alias("payment_count")).where("total_amount > 0")
+    percent = ratio("top_1pct_amount", "total_amount") * 100
+    return groups.select(by, "payment_count", "total_amount", percent.alias("top_1pct_percent"))
+
+
 def reach_summaries(warehouse: Warehouse) -> Table:
     """A sketch of the recipients of each manufacturer and program year."""
     columns = "manufacturer_id string, program_year bigint, payment_count bigint, recipients binary"

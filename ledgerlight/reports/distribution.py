@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal, localcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import rounded_quotient
@@ -11,8 +11,8 @@ from ledgerlight.operators.ranking import equal_count_bucket, number_rows, tally
 from ledgerlight.storage.scratch import materialize
 
 
-def top_percent(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The count and sum of the largest 1% of payments, and the ``total_amount`` of all.
+def top_percent(payments: DataFrame, by: Sequence[str] = (), *measures: Column) -> DataFrame:
+    """The count and sum of the largest 1% of payments, the ``total_amount`` of all, and any aggregates of the tally.
 
     The 1% is rounded up and ties at the cut are split. Only distinct amounts are ordered, never the payments.
     """
@@ -21,6 +21,7 @@ def top_percent(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.coalesce(F.sum("taken"), F.lit(0)).alias("payments_in_top_1pct"),
         F.sum(F.col("payment_amount") * F.col("taken")).alias("top_1pct_amount"),
         F.max("group_sum").alias("total_amount"),
+        *measures,
     )
 
 
