@@ -7,6 +7,7 @@ from ledgerlight.operators.joins import lookup
 from ledgerlight.operators.ranking import number_rows
 from ledgerlight.storage.scratch import materialize
 
+_PRODUCT_TRAIT = "product_category"
 # Reason -> the trait that is judged, and the traits that define the payments it is compared with.
 FACETS = {
     "amount_for_nature": ("amount_band", ("nature_of_payment",)),
@@ -14,8 +15,8 @@ FACETS = {
     "form_for_nature": ("form_of_payment", ("nature_of_payment",)),
     "recipient_for_nature": ("recipient_type", ("nature_of_payment",)),
     "nature_for_manufacturer": ("nature_of_payment", ("manufacturer_id", "recipient_type")),
-    "product_for_manufacturer": ("product_category", ("manufacturer_id",)),
-    "product_for_field": ("product_category", ("field",)),
+    "product_for_manufacturer": (_PRODUCT_TRAIT, ("manufacturer_id",)),
+    "product_for_field": (_PRODUCT_TRAIT, ("field",)),
 }
 
 
@@ -24,23 +25,22 @@ def score_anomalies(traits: DataFrame) -> DataFrame:
 
     Each facet adds the logarithm of how many times rarer the payment's trait is than the usual one among comparable
     payments. So a payment that is usual in every way scores 0, and a small group can never give a large score.
+    Every product of a payment is judged, and the rarest counts.
     """
     names = dict.fromkeys(name for trait, peers in FACETS.values() for name in (trait, *peers))
-    rows = materialize(traits.select("record_id", "recipient_id", "payment_amount", *names))
-    cells = F.array(*(F.struct(_peers(reason).alias("peers"), _cell(reason).alias("cell")) for reason in FACETS))
-    counts = rows.select(F.inline(cells)).groupBy("peers", "cell").count()
+    per_product = traits.select("*", F.posexplode_outer("product_categories").alias("place", _PRODUCT_TRAIT))
+    rows = materialize(per_product.select("record_id", "recipient_id", "payment_amount", "place", *names))
+    counts = rows.select(F.inline(F.array(*map(_sighting, FACETS)))).dropna().groupBy("peers", "cell").count()
     usual = counts.groupBy("peers").agg(F.max("count").alias("usual"))
     rarity = materialize(counts.join(usual, "peers").select("cell", F.ln(F.col("usual") / F.col("count")).alias("by")))
 
     for reason in FACETS:
         rows = lookup(rows.withColumn("cell", _cell(reason)), rarity.toDF("cell", reason), ["cell"])
+    payment = ["record_id", "manufacturer_id", "recipient_id", "nature_of_payment", "payment_amount"]
+    rarest = rows.groupBy(*payment).agg(*(F.max(reason).alias(reason) for reason in FACETS))
     strongest = F.greatest(*(F.struct(F.col(reason).alias("rarity"), F.lit(reason).alias("name")) for reason in FACETS))
-    scored = rows.select(
-        "record_id",
-        "manufacturer_id",
-        "recipient_id",
-        "nature_of_payment",
-        "payment_amount",
+    scored = rarest.select(
+        *payment,
         F.when(strongest["rarity"] > 0, strongest["name"]).alias("main_reason"),
         sum(map(F.col, FACETS)).alias("anomaly_score"),
     )
@@ -48,6 +48,12 @@ def score_anomalies(traits: DataFrame) -> DataFrame:
     return ranked.withColumnRenamed("position", "anomaly_rank").drop("group_size")
 
 
+def _sighting(reason: str) -> Column:
+    """What a row of a payment and product adds to a facet's counts. The payment's own traits count only once."""
+    cell = F.struct(_peers(reason).alias("peers"), _cell(reason).alias("cell"))
+    return cell if FACETS[reason][0] == _PRODUCT_TRAIT else F.when(F.zeroifnull("place") == 0, cell)
+
+
 def _peers(reason: str) -> Column:
     return F.xxhash64(F.lit(reason), *FACETS[reason][1])
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.products import distinct_slot_values
 from ledgerlight.model.facts import payments
 
 
@@ -12,7 +13,10 @@ def specialty_field(specialty: str) -> Column:
 
 
 def payment_traits(staging: DataFrame) -> DataFrame:
-    """The payments with their traits. Each comes from the payment's own staged row, so nothing is joined."""
+    """The payments with their traits. Each comes from the payment's own staged row, so nothing is joined.
+
+    The product traits are sets over all five slots, so the slot in which a product stands makes no difference.
+    """
     amount = F.col("payment_amount")
     return payments(
         staging,
@@ -21,6 +25,6 @@ def payment_traits(staging: DataFrame) -> DataFrame:
         (amount % 25 == 0).alias("even_amount"),
         F.col("covered_recipient_type").alias("recipient_type"),
         specialty_field("covered_recipient_specialty_1").alias("field"),
-        F.col("product_type_1").alias("product_type"),
-        F.col("product_category_1").alias("product_category"),
+        F.sort_array(distinct_slot_values("product_type")).alias("product_types"),
+        F.sort_array(distinct_slot_values("product_category")).alias("product_categories"),
     )

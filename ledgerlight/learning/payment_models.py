@@ -5,6 +5,7 @@ the optimiser's many passes run over those examples instead of the payments. Tra
 training never saw need no special care.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.text import is_word
 from ledgerlight.storage.scratch import materialize, scratch_folder
 
+log = logging.getLogger(__name__)
+
 # A term is one trait, or several whose combination gets a coefficient of its own.
 Terms = Sequence[tuple[str, ...]]
 
 NATURE_TERMS: Terms = (
     ("form_of_payment",),
     ("recipient_type",),
-    ("product_type",),
+    ("product_types",),
     ("amount_band",),
     ("fine_amount_band", "form_of_payment"),
     ("even_amount", "form_of_payment"),
@@ -35,7 +38,7 @@ AMOUNT_TERMS: Terms = (
     ("nature_of_payment",),
     ("manufacturer_id",),
     ("field",),
-    ("product_type",),
+    ("product_types",),
     ("nature_of_payment", "form_of_payment", "recipient_type"),
 )
 DISPUTE_TERMS: Terms = (
@@ -46,7 +49,9 @@ DISPUTE_TERMS: Terms = (
     ("manufacturer_id",),
 )
 
-_ITERATIONS = 25
+# A fit ends when its loss stops falling by this share. The bound on iterations guards against one that never does.
+_TOLERANCE = 1e-6
+MAX_ITERATIONS = 5_000
 
 
 def predict_natures(traits: DataFrame, cutoff: date) -> DataFrame:
@@ -121,7 +126,11 @@ def _hashed(rows: DataFrame, terms: Terms, bits: int = 15) -> DataFrame:
 
 def _fit(learner: Estimator, examples: DataFrame) -> Model:
     """The model as loaded from storage. A fresh one drags its session into every task, which Spark may refuse."""
-    model = learner.fit(examples)
+    model = learner.setTol(_TOLERANCE).setMaxIter(MAX_ITERATIONS).fit(examples)
+    if (iterations := model.summary.totalIterations) < MAX_ITERATIONS:
+        log.info("%s converged after %d iterations", type(learner).__name__, iterations)
+    else:
+        log.warning("%s was stopped after %d iterations, before it converged", type(learner).__name__, iterations)
     path = f"{scratch_folder(examples.sparkSession, 'model')}/fitted"
     model.write().session(examples.sparkSession).save(path)
     return type(model).read().session(examples.sparkSession).load(path)
@@ -129,4 +138,4 @@ def _fit(learner: Estimator, examples: DataFrame) -> Model:
 
 def _ridge(payments: int, prior_weight: float) -> dict:
     """A penalty that is fixed in total, so it holds back rarely seen values and fades for common ones."""
-    return {"weightCol": "count", "regParam": prior_weight / payments, "standardization": False, "maxIter": _ITERATIONS}
+    return {"weightCol": "count", "regParam": prior_weight / payments, "standardization": False}

@@ -1,5 +1,7 @@
 """Segmenting recipients with k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -7,6 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerlight.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+# Only a guard: a fit ends when its centres stop moving.
+MAX_ITERATIONS = 5_000
 MEASURES = ("payment_count", "manufacturer_count", "total_amount", "largest_amount")
 
 
@@ -43,8 +49,10 @@ def segment_recipients(payments: DataFrame, segments: int = 6, seed: int = 1) ->
 def _centres(grid: DataFrame, segments: int, seed: int) -> list[list[float]]:
     if len(cells := grid.take(segments + 1)) <= segments:
         return [row["cell"] for row in cells]
-    learner = KMeans(k=segments, weightCol="count", seed=seed, maxIter=60, tol=5e-3)
+    learner = KMeans(k=segments, weightCol="count", seed=seed, maxIter=MAX_ITERATIONS, tol=5e-3)
     model = learner.fit(grid.withColumn("features", array_to_vector(F.col("cell"))))
+    if model.summary.numIter >= MAX_ITERATIONS:
+        log.warning("KMeans was stopped after %d iterations, before it converged", MAX_ITERATIONS)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import ratio
+from ledgerlight.functions.products import distinct_slot_values
+from ledgerlight.operators.joins import lookup
+from ledgerlight.schema import PRODUCT_SOURCES
 from ledgerlight.staging.records import parse_feed
+from ledgerlight.storage.scratch import materialize
 
 # The staged columns that reports group or filter by. A recoding in one of them would break trends silently.
 WATCHED_COLUMNS = (
@@ -15,32 +19,41 @@ WATCHED_COLUMNS = (
     "covered_recipient_specialty_1",
     "recipient_state",
     "manufacturer_id",
+    "manufacturer_name",
     "form_of_payment",
     "nature_of_payment",
     "dispute_status",
-    "product_category_1",
-    "product_type_1",
+    "product_name",
+    "product_category",
+    "product_type",
 )
 
 
 def value_drift(earlier: DataFrame, later: DataFrame, columns: Sequence[str] = WATCHED_COLUMNS) -> DataFrame:
     """Per staged column, how far its distribution over all rows has moved between two feeds. Null is a value.
 
-    ``shifted_share`` is the total variation distance: the share of rows that would need another value to make the
-    two alike. ``top_mover`` is the value whose share changed most.
+    ``shifted_share`` is the total variation distance: the share of values that would have to change to make the two
+    alike. ``top_mover`` is the value whose share changed most. A product field is pooled over the five slots: a row
+    gives each of its distinct values, or one null if it has none.
     """
-    values = F.create_map(*(part for name in columns for part in (F.lit(name), F.col(name).cast("string"))))
+
+    def values(name: str) -> Column:
+        return distinct_slot_values(name) if name in PRODUCT_SOURCES else F.array(F.col(name).cast("string"))
 
     def cells(feed: DataFrame, is_later: bool) -> DataFrame:
-        return parse_feed(feed).select(F.explode(values).alias("column_name", "value"), F.lit(is_later).alias("later"))
+        by_column = F.create_map(*(part for name in columns for part in (F.lit(name), values(name))))
+        listed = parse_feed(feed).select(F.explode(by_column).alias("column_name", "values"))
+        return listed.select("column_name", F.explode_outer("values").alias("value"), F.lit(is_later).alias("later"))
 
-    counts = (
+    counts = materialize(
         cells(earlier, False)
         .union(cells(later, True))
         .groupBy("column_name", "value")
         .agg(F.count_if(~F.col("later")).alias("before"), F.count_if("later").alias("after"))
     )
-    change = ratio("after", F.lit(later.count())) - ratio("before", F.lit(earlier.count()))
+    totals = counts.groupBy("column_name").agg(F.sum("before").alias("all_before"), F.sum("after").alias("all_after"))
+    counts = lookup(counts, totals, ["column_name"])
+    change = ratio("after", "all_after") - ratio("before", "all_before")
     largest_first = F.struct(-F.abs(change), F.col("value").isNull(), "value")
     return counts.groupBy("column_name").agg(
         F.count_if(F.col("before") == 0).alias("new_values"),

@@ -32,10 +32,20 @@ def current(exact):
     return exact.query("source == 'current'")
 
 
+@pytest.fixture
+def converges(caplog):
+    """Fails a test in which a model is not fitted to its tolerance."""
+    caplog.set_level("INFO", payment_models.__name__)
+    yield
+    (outcome,) = (record for record in caplog.get_records("call") if record.name == payment_models.__name__)
+    assert "converged after" in outcome.getMessage()
+
+
 def traits(spark, *rows):
     return payment_traits(stage(feed(spark, *rows)))
 
 
+@pytest.mark.usefixtures("converges")
 def test_natures_are_predicted_better_than_by_the_commonest(spark, folder, current):
     training = current.query("payment_date < '2025-10-01'")["nature_of_payment"].dropna()
     result = queries.nature_classifier(spark, folder).toPandas()
@@ -45,6 +55,7 @@ def test_natures_are_predicted_better_than_by_the_commonest(spark, folder, curre
     assert (own != predicted).sum() <= 0.6 * (own != training.mode()[0]).sum()
 
 
+@pytest.mark.usefixtures("converges")
 def test_amounts_are_predicted_better_than_by_the_mean(spark, folder, current):
     mean = np.log(current.query("payment_date < '2025-10-01' and payment_amount > 0")["payment_amount"]).mean()
     result = queries.expected_amount_model(spark, folder).toPandas()
@@ -53,6 +64,7 @@ def test_amounts_are_predicted_better_than_by_the_mean(spark, folder, current):
     assert np.linalg.norm(result["log_ratio"]) <= 0.65 * np.linalg.norm(np.log(result["payment_amount"]) - mean)
 
 
+@pytest.mark.usefixtures("converges")
 def test_disputed_payments_outscore_the_others(spark, folder):
     result = queries.dispute_risk(spark, folder).toPandas()
     disputed, undisputed = result["disputed"].sum(), (~result["disputed"]).sum()
@@ -170,6 +182,25 @@ def test_planted_anomalies_rank_first_with_their_reasons(spark):
     assert [(row[0], *row[2:]) for row in ranked[2:]] == [(rank, None, 0) for rank in range(3, 54)]
 
 
+def test_products_count_in_whatever_slot_they_stand(spark):
+    def holding(**slots):
+        return {f"product_{field}{slot}": name for slot, name in slots.items() for field in ("category", "type")}
+
+    rows = [*[holding(_1="Usual")] * 50, {"id": "moved", **holding(_2="Usual")}]
+    found = traits(spark, *rows, {"id": "odd", **holding(_1="Usual", _5="Odd")})
+    ranked = rows_of(anomalies.score_anomalies(found), "anomaly_rank", "record_id", "anomaly_score")
+    assert ranked[0] == (1, "odd", pytest.approx(2 * math.log(52)))
+    assert {score for _, _, score in ranked[1:]} == {0}
+    assert rows_of(found.groupBy("product_types").count()) == [(["Odd", "Usual"], 1), (["Usual"], 51)]
+
+
+def test_a_fit_that_reaches_its_guard_says_so(spark, caplog, monkeypatch):
+    monkeypatch.setattr(payment_models, "MAX_ITERATIONS", 1)
+    rows = ({**EARLY, "amount": str(3**n), "manufacturer_id": str(n % 3)} for n in range(7))
+    payment_models.expected_amounts(traits(spark, *rows), CUTOFF)
+    assert "before it converged" in caplog.text
+
+
 def test_every_payment_of_the_feed_gets_an_anomaly_rank(spark):
     ranked = rows_of(queries.payment_anomaly_scores(spark, data_folder("sf0.01")), "anomaly_rank", "anomaly_score")
     ranks, scores = zip(*ranked)
