@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.storage.scratch import materialize, persisted
+from ledgerlight.storage.scratch import materialize, persisted, release
 
 _OTHER_SIDE = {"manufacturer": "recipient", "recipient": "manufacturer"}
 
@@ -36,8 +36,10 @@ def page_rank(payments: DataFrame, iterations: int = 20, damping: float = 0.85)
         recipients = edges.groupBy("recipient").agg(F.sum("weight").alias("strength"))
         recipients = recipients.withColumns({"previous": F.lit(start), "score": F.lit(start)})
         side, scores = "manufacturer", hand_over(recipients, "recipient").withColumn("previous", F.lit(start))
+        older = recipients
         for _ in range(iterations - 1):
-            side, scores = _OTHER_SIDE[side], hand_over(scores, side)
+            spent, older, side, scores = older, scores, _OTHER_SIDE[side], hand_over(scores, side)
+            release(spent)
         opposite = _nodes(hand_over(scores, side), _OTHER_SIDE[side], "previous")
         return materialize(_nodes(scores, side, "score").union(opposite))
 

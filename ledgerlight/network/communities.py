@@ -7,22 +7,25 @@ large royalty does not outweigh a year of regular contact.
 """
 
 import logging
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import ratio
 from ledgerlight.operators.joins import lookup
-from ledgerlight.storage.scratch import materialize
+from ledgerlight.storage.scratch import materialize, release
 
 log = logging.getLogger(__name__)
 
+_ROUNDING_NOISE = 1e-9
 
-def find_communities(payments: DataFrame, min_gain: float = 0.01, max_sweeps: int = 12) -> DataFrame:
+
+def find_communities(payments: DataFrame) -> DataFrame:
     """One row per party with its community, which is named after its lowest manufacturer id.
 
-    ``inside_share`` is the part of the party's payments that stays within the community. Sweeps end when one adds
-    less than ``min_gain`` to the modularity.
+    ``inside_share`` is the part of the party's payments that stays within the community. Sweeps go on for as long
+    as they raise the modularity, and the best one is returned.
     """
     pairs = payments.dropna(subset=["recipient_id"]).groupBy("manufacturer_id", "recipient_id")
     edges = materialize(pairs.agg(F.count("*").alias("weight")))
@@ -44,28 +47,35 @@ def find_communities(payments: DataFrame, min_gain: float = 0.01, max_sweeps: in
         best = F.max(F.struct(gain.alias("gain"), "community", "weight", "strength"))
         return materialize(scored.groupBy(side).agg(best.alias("best")).select(side, "best.*"))
 
-    modularity = float("-inf")
-    for sweep in range(1, max_sweeps + 1):
+    best, best_tables = float("-inf"), ()
+    for sweep in count(1):
         paying = makers.groupBy("community").agg(F.sum("strength").alias("volume"))
         recipients = choose("recipient_id", ties("recipient_id", "manufacturer_id", makers), paying)
-        maker_ties = materialize(ties("manufacturer_id", "recipient_id", recipients))
-        before, modularity = modularity, (recipients.agg(F.sum("gain")).first()[0] or 0) / total
-        log.info("Sweep %d reached modularity %.4f", sweep, modularity)
-        if modularity - before < min_gain or sweep == max_sweeps:
+        modularity = (recipients.agg(F.sum("gain")).first()[0] or 0) / total
+        log.info("Sweep %d reached modularity %.9f", sweep, modularity)
+        if modularity <= best + _ROUNDING_NOISE:
             break
+        maker_ties = materialize(ties("manufacturer_id", "recipient_id", recipients))
+        release(*best_tables)
+        best, best_tables = modularity, (makers, maker_ties, recipients)
+        wishes = _merger_wishes(maker_ties, makers, total)
+        mergers = wishes.join(wishes.select(F.col("community").alias("target")), "target", "left_anti")
         merged = (
-            lookup(maker_ties, _mergers(maker_ties, makers, total), ["community"])
+            lookup(maker_ties, mergers, ["community"])
             .groupBy("manufacturer_id", F.coalesce("target", "community").alias("community"))
             .agg(F.sum("weight").alias("weight"))
         )
         makers = choose("manufacturer_id", merged, merged.groupBy("community").agg(F.sum("weight").alias("volume")))
+        release(wishes)
+    release(edges, makers, recipients)
 
+    makers, maker_ties, recipients = best_tables
     settled = makers.select("manufacturer_id", "community", "strength")
     return _describe(settled.join(maker_ties, ["manufacturer_id", "community"], "left").fillna(0), recipients)
 
 
-def _mergers(maker_ties: DataFrame, makers: DataFrame, total: int) -> DataFrame:
-    """The communities that gain most by joining a larger ``target``, unless that one is moving itself."""
+def _merger_wishes(maker_ties: DataFrame, makers: DataFrame, total: int) -> DataFrame:
+    """The communities that gain most by joining a larger ``target``. They do so unless that one is moving itself."""
     homes = makers.select("manufacturer_id", F.col("community").alias("home"))
     nothing = F.lit(0).cast("long")
     both_ends = F.stack(F.lit(2), "home", "community", "weight", nothing, "community", "home", nothing, "weight")
@@ -90,14 +100,13 @@ def _mergers(maker_ties: DataFrame, makers: DataFrame, total: int) -> DataFrame:
     )
     sized = lookup(flows, sizes.toDF("community", "own"), ["community"])
     sized = lookup(sized, sizes.toDF("target", "other"), ["target"])
-    wishes = materialize(
+    return materialize(
         sized.where("community != target")
         .groupBy("community")
         .agg(F.max(offer).alias("best"))
         .where("best.gain > 0 AND best.is_larger")
         .select("community", "best.target")
     )
-    return wishes.join(wishes.select(F.col("community").alias("target")), "target", "left_anti")
 
 
 def _describe(makers: DataFrame, recipients: DataFrame) -> DataFrame:

@@ -1,50 +1,55 @@
 """Approximate nearest neighbours by Jaccard similarity, after the LSH forest (Bawa, Condie and Ganesan, WWW 2005).
 
 Sorting sets by their smallest hashed items puts similar sets next to each other. That is done under several hash
-functions, and each set is compared only with the few that follow it. The work does not depend on how many sets
-resemble each other, and the sort is a range sort, which has no buckets that could be hot.
+functions, and each set is compared only with those beside it. The work does not depend on how many sets resemble each
+other, and the sort is a range sort, which has no buckets that could be hot.
+
+How many orderings it takes depends on the data. So a bounded sample of the sets is searched exhaustively, and the
+orderings are doubled until the search is good enough on that sample.
 """
 
-from collections.abc import Iterator
+import logging
+import math
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.joins import lookup
-from ledgerlight.storage.scratch import materialize
+from ledgerlight.storage.scratch import materialize, release
+from ledgerlight.tasks import map_batches
+
+log = logging.getLogger(__name__)
 
-_SORTED_ITEMS = 8
-# Sets that do not even agree on this many of their smallest items are not worth comparing.
+AUDITED_SETS = 2_000
+# Only a guard. A search that reaches it says so.
+MAX_ORDERINGS = 2_000
+
+# Sets that do not even agree on this many of their smallest items are not compared.
 _AGREEING_ITEMS = 2
-# The more sets there are, the likelier others are to lie between two similar ones, so more orderings are tried.
-_MIN_ORDERINGS = 20
-_ORDERINGS_PER_DOUBLING = 1.6
+_AUDIT_ROWS = 256
 
 
-def nearest_sets(sets: DataFrame, threshold: float, reach: int = 2) -> DataFrame:
+def nearest_sets(sets: DataFrame, threshold: float, recall: float = 0.9, slack: float = 0.1) -> DataFrame:
     """For rows of ``id`` and sorted distinct ``items``, a close ``neighbor`` with its exact ``similarity``.
 
-    Rows for which none at or above ``threshold`` is found are left out. Equal sets are always found, and are
-    searched only once. ``sets`` is read twice.
+    Of the rows that have one at or above ``threshold``, a share of ``recall`` is to get one within ``slack`` of their
+    best. To allow for the sample's error, the search goes on until it misses half as many there. Rows for which none
+    is found are left out. Equal sets are always found, and are searched only once. ``sets`` is read twice.
     """
     distinct = materialize(sets.groupBy("items").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")))
+    has_twin = F.col("lowest") != F.col("highest")
     searched = distinct.select(F.col("lowest").alias("id"), "items")
-    orderings = max(_MIN_ORDERINGS, round(_ORDERINGS_PER_DOUBLING * distinct.count().bit_length()))
-    common = F.size(F.array_intersect("items_a", "items_b"))
-    close = (
-        _adjacent_pairs(searched, orderings, reach)
-        .join(searched.toDF("a", "items_a"), "a")
-        .join(searched.toDF("b", "items_b"), "b")
-        .withColumn("common", common)
-        .withColumn("similarity", F.col("common") / (F.size("items_a") + F.size("items_b") - F.col("common")))
-        .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("lowest", "found"), "similarity")
-        .groupBy("lowest")
-        .agg(F.max(F.struct("similarity", "found")).alias("best"))
-    )
+    sample = distinct.where(~has_twin).orderBy(F.xxhash64("lowest")).limit(AUDITED_SETS).toArrow()
+    exhaustive = map_batches(searched, _best_similarities, "lowest string, exact double", sample=sample)
+    audit = materialize(exhaustive.groupBy("lowest").agg(F.max("exact").alias("exact")).where(f"exact >= {threshold}"))
+    close = _search_until(searched, audit, threshold, slack, misses=(1 - recall) / 2)
+
     twin = F.when(F.col("id") == F.col("lowest"), F.col("highest")).otherwise(F.col("lowest"))
-    has_twin = F.col("lowest") != F.col("highest")
     return (
         lookup(sets, distinct.join(close, "lowest", "left"), ["items"])
         .select(
@@ -56,24 +61,72 @@ def nearest_sets(sets: DataFrame, threshold: float, reach: int = 2) -> DataFrame
     )
 
 
-def _adjacent_pairs(sets: DataFrame, orderings: int, reach: int) -> DataFrame:
-    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = []
-        for batch in batches:
-            rows = pa.concat_batches([*carried, batch])
-            for step in range(1, min(reach + 1, len(rows))):
-                earlier, later = rows[:-step], rows[step:]
-                pairs = pa.record_batch({"a": earlier["id"], "b": later["id"]})
-                yield pairs.filter(pc.equal(earlier["head"], later["head"]))
-            carried = [rows[-reach:]]
+def _search_until(sets: DataFrame, audit: DataFrame, threshold: float, slack: float, misses: float) -> DataFrame:
+    """Each set's ``best`` find. The first orderings are enough for a pair at the threshold that no others come near."""
+    meets = min(threshold**_AGREEING_ITEMS, 1 - misses)
+    orderings, close = range(math.ceil(math.log(misses) / math.log1p(-meets))), None
+    is_good = F.col("best.similarity") >= F.greatest(F.col("exact") - slack, F.lit(threshold))
+    while True:
+        finds = _finds(sets, orderings)
+        earlier = finds.limit(0) if close is None else close
+        close = materialize(finds.union(earlier).groupBy("lowest").agg(F.max("best").alias("best")))
+        release(earlier)
+        audited, good = audit.join(close, "lowest", "left").agg(F.count("*"), F.count_if(is_good)).first()
+        log.info("%d orderings give %d of %d audited sets a good neighbour", orderings.stop, good, audited)
+        if audited - good <= misses * audited:
+            return close
+        if orderings.stop >= MAX_ORDERINGS:
+            log.warning("The search was stopped after %d orderings, short of its recall", orderings.stop)
+            return close
+        orderings = range(orderings.stop, 2 * orderings.stop)
 
+
+def _finds(sets: DataFrame, orderings: range) -> DataFrame:
+    """Both ends of every pair that some of these orderings makes neighbours, with the exact similarity."""
     hashed = F.sort_array(F.transform("items", lambda item: F.hash("ordering", item)))
     keys = (
-        sets.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
-        .select("id", F.slice(hashed, 1, _SORTED_ITEMS).alias("smallest"))
-        .withColumn("head", F.xxhash64(F.slice("smallest", 1, _AGREEING_ITEMS)))
+        sets.withColumn("ordering", F.explode(F.sequence(F.lit(orderings[0]), F.lit(orderings[-1]))))
+        .select("id", hashed.alias("hashed"))
+        .withColumn("head", F.xxhash64(F.slice("hashed", 1, _AGREEING_ITEMS)))
     )
-    order = ["head", "smallest", "id"]
+    order = ["head", "hashed", "id"]
     in_order = keys.repartitionByRange(*order).sortWithinPartitions(*order).select("head", "id")
-    pairs = in_order.mapInArrow(pair_up, "a string, b string")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    adjacent = map_batches(in_order, _adjacent_pairs, "a string, b string")
+    similarity = F.col("common") / (F.size("items_a") + F.size("items_b") - F.col("common"))
+    return (
+        adjacent.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+        .join(sets.toDF("a", "items_a"), "a")
+        .join(sets.toDF("b", "items_b"), "b")
+        .withColumn("common", F.size(F.array_intersect("items_a", "items_b")))
+        .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("lowest", "found"), similarity.alias("similarity"))
+        .select("lowest", F.struct("similarity", "found").alias("best"))
+    )
+
+
+def _adjacent_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    carried = []
+    for batch in batches:
+        rows = pa.concat_batches([*carried, batch])
+        earlier, later, carried = rows[:-1], rows[1:], [rows[-1:]]
+        yield pa.record_batch({"a": earlier["id"], "b": later["id"]}).filter(pc.equal(earlier["head"], later["head"]))
+
+
+def _best_similarities(batches: Iterable[pa.RecordBatch], sample: pa.Table) -> Iterator[pa.RecordBatch]:
+    """For each sampled set, its highest similarity to any other set of a task."""
+    if not len(sample):
+        return
+    sampled = sample["items"].combine_chunks()
+    codes, items = pd.factorize(pd.Index(sampled.flatten().to_numpy()))
+    # Which sampled sets hold each item. The last row is for the items that none of them holds.
+    holders = np.zeros((len(items) + 1, len(sample)), np.uint8)
+    holders[codes, sampled.value_parent_indices().to_numpy()] = 1
+    best = np.zeros(len(sample))
+    columns = (batch["items"] for batch in batches)
+    for sets in (column.slice(low, _AUDIT_ROWS) for column in columns for low in range(0, len(column), _AUDIT_ROWS)):
+        sizes = sets.value_lengths().to_numpy()
+        places = np.split(items.get_indexer(sets.flatten().to_numpy()), np.cumsum(sizes[:-1]))
+        common = np.stack([holders[own].sum(axis=0, dtype=np.int32) for own in places])
+        similarity = common / (sizes[:, None] + sampled.value_lengths().to_numpy() - common)
+        best = np.maximum(best, similarity.max(axis=0, where=similarity < 1, initial=0))
+    yield pa.record_batch({"lowest": sample["lowest"].combine_chunks(), "exact": best})

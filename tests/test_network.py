@@ -42,13 +42,17 @@ def test_planted_communities_are_recovered(spark):
     assert found == planted | {"lonely": "lonely", "partner": "lonely"}
 
 
-def test_communities_of_the_feed_have_high_modularity(spark):
+def test_communities_of_the_feed_have_high_modularity(spark, caplog):
+    caplog.set_level("INFO", find_communities.__module__)
     nodes = queries.payment_communities(spark, data_folder("sf0.01")).toPandas().set_index("node_id")
     paid = plain_result(data_folder("sf0.01"), "feed_payments", "manufacturer_id, recipient_id").dropna()
     payer, payee = (paid[side].map(nodes["community_id"]) for side in paid)
     by_chance = (payer.value_counts(normalize=True) * payee.value_counts(normalize=True)).sum()
     assert len(nodes) == paid.nunique().sum()
     assert (payer == payee).mean() - by_chance > 0.6
+    *rising, last = (record.args[1] for record in caplog.records if record.name == find_communities.__module__)
+    assert last < rising[-1] + 1e-9
+    assert (payer == payee).mean() - by_chance == pytest.approx(max(rising))
     assert (nodes["inside_share"] * nodes["payment_count"]).sum() == pytest.approx(2 * (payer == payee).sum())
 
 

@@ -80,10 +80,12 @@ def groups_of(components) -> set[frozenset]:
     return {frozenset(node for node, own in rows if own == component) for _, component in rows}
 
 
-def test_components_follow_long_chains(spark):
+@pytest.mark.parametrize("task_edges", [0, 40, 1000])
+def test_components_follow_long_chains(spark, task_edges):
     chain = [(f"c{n:03}", f"c{n + 1:03}") for n in range(200)]
     edges = frame(spark, "a string, b string", [*chain, ("x", "y"), ("y", "x"), ("loop", "loop"), ("x", None)])
-    assert groups_of(connected_components(edges)) == {frozenset(f"c{n:03}" for n in range(201)), frozenset("xy")}
+    found = groups_of(connected_components(edges, task_edges))
+    assert found == {frozenset(f"c{n:03}" for n in range(201)), frozenset("xy")}
 
 
 def test_a_token_with_many_holders_is_one_component(spark):

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerlight.storage.scratch import materialize, shared_folder
+from ledgerlight.storage.scratch import materialize, release, shared_folder
 from ledgerlight.storage.warehouse import Warehouse
 from tests.support import frame, rows_of
 
@@ -87,6 +87,15 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(Path(shared_folder(spark)).name in path for path in rows.inputFiles())
 
 
+def test_only_scratch_tables_can_be_released(spark, warehouse):
+    table = warehouse.table("t", "id bigint")
+    table.replace(spark.range(5))
+    stored, scratch = table.read(), materialize(spark.range(5))
+    files = [Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (stored, scratch)]
+    release(stored, scratch)
+    assert [file.exists() for file in files] == [True, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
