@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerlight.storage.scratch import materialize
 
+# The most keys whose eight-byte hashes are broadcast.
+BROADCAST_KEYS = 4_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``table`` with few rows per key. Null matches null.
@@ -38,3 +41,18 @@ def without_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """
     marked = known.select(key, F.lit(True).alias("_known"))
     return rows.join(marked, key, "left").where(F.col("_known").isNull()).drop("_known")
+
+
+def rows_with_keys(table: DataFrame, keys: DataFrame, key: str, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """The rows of a large stored table that have one of a batch's keys. ``keys`` is read up to three times.
+
+    The range of the keys goes to the scan, which skips the files outside it. If the batch has at most
+    ``broadcast_keys`` rows, the hashes of its keys thin out the table where it lies, so the table is not shuffled.
+    """
+    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    distinct = keys.select(key).distinct()
+    near = table.where(F.col(key).between(lowest, highest))
+    if count <= broadcast_keys:
+        hashes = F.broadcast(distinct.select(F.xxhash64(key).alias("_hash")))
+        near = near.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")
+    return near.join(distinct, key).select(*table.columns)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlight.operators.joins import rows_with_keys
 from ledgerlight.storage.filesystem import exists, find_files, replace_output
 from ledgerlight.storage.parquet import parquet_writer
 
@@ -86,8 +87,8 @@ class KeyedTable(Table):
         return latest.where(~F.col("_removed")).selectExpr(*self.schema.names).unionByName(untouched)
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys. When the keys are few, Spark finds them without shuffling the table."""
-        return self.read().join(keys.select(self.key), self.key, "left_semi")
+        """The current rows of some keys, found without shuffling the table."""
+        return rows_with_keys(self.read(), keys, self.key)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows with keys that the table has never held. They replace nothing, so they are no change to log."""

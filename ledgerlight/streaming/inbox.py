@@ -15,9 +15,6 @@ from ledgerlight.storage.parquet import parquet_writer
 from ledgerlight.storage.scratch import scratch_folder
 from ledgerlight.storage.warehouse import Warehouse
 
-# A long backlog comes in batches of bounded size, so that a failure loses little work.
-MAX_FILES_PER_BATCH = 200
-
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a fixed schema."""
@@ -25,7 +22,7 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_b
 
 
 def each_message_once(revisions: DataFrame, max_delay: str | None = None) -> DataFrame:
-    """Drop redelivered messages from a stream.
+    """Drop redelivered messages from a stream of a few columns, which pass through Python.
 
     By default every message number stays in the state store, so that no row is ever too late. If the publisher
     guarantees a ``max_delay`` (such as "90 days"), older numbers are forgotten and the state stops growing.
@@ -52,6 +49,7 @@ def replay(rows: DataFrame, order: str, job: Callable[[DataFrame], None], batche
     """Feed a stored table to a streaming job in two sittings: the earlier half, a stop, and then the rest.
 
     This is how a new streaming job catches up on history. The second sitting is a true restart from saved progress.
+    Batches grow with the backlog and their number does not, because each may have to look through a stored table.
     """
     spark = rows.sparkSession
     inbox = scratch_folder(spark, "inbox")
@@ -62,5 +60,4 @@ def replay(rows: DataFrame, order: str, job: Callable[[DataFrame], None], batche
         parquet_writer(delivery).mode("append").option("maxRecordsPerFile", rows_per_file).save(inbox)
         new_files = len(find_files(spark, inbox, "*.parquet")) - files_seen
         files_seen += new_files
-        files_per_batch = min(MAX_FILES_PER_BATCH, ceil(new_files / batches_per_sitting))
-        job(read_inbox(spark, inbox, rows.schema, max(1, files_per_batch)))
+        job(read_inbox(spark, inbox, rows.schema, max(1, ceil(new_files / batches_per_sitting))))

@@ -23,7 +23,7 @@ def stage_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     """
     place = F.struct(*ARRIVAL)
     arriving = with_arrival(batch).groupBy(usable_id(batch).alias("record_id")).agg(F.min(place).alias("new_place"))
-    repeats = warehouse.staging.read().join(arriving, "record_id")
+    repeats = warehouse.staging.rows_of(arriving).join(arriving, "record_id")
     with persisted(repeats.select("record_id", (F.col("new_place") < place).alias("displaced"))) as known:
         write = warehouse.staging.upsert if known.where("displaced").count() else warehouse.staging.append
         write(stamped(stage(batch)).join(known, "record_id", "left").where("displaced IS NOT FALSE"))

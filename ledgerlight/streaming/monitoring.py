@@ -7,7 +7,7 @@ from ledgerlight.functions.keys import recipient_key
 from ledgerlight.functions.rules import is_usable
 from ledgerlight.functions.text import is_word
 from ledgerlight.incremental.revisions import applying_revisions
-from ledgerlight.operators.joins import lookup, without_keys
+from ledgerlight.operators.joins import lookup, rows_with_keys, without_keys
 from ledgerlight.schema import AMOUNT
 from ledgerlight.staging.records import parse_feed
 from ledgerlight.storage.tables import KeyedTable, Table
@@ -65,7 +65,8 @@ def raise_alerts(warehouse: Warehouse, revisions: DataFrame) -> None:
     table = revision_alerts(warehouse)
 
     def append_new(batch: DataFrame, _: int) -> None:
-        table.append(without_keys(_alerts(batch, warehouse.payment.read()), table.read(), "revision_seq"))
+        alerts = _alerts(batch, warehouse.payment.rows_of(applying_revisions(batch)))
+        table.append(without_keys(alerts, rows_with_keys(table.read(), batch, "revision_seq"), "revision_seq"))
 
     drain(revisions.writeStream.foreachBatch(append_new), warehouse, "revision_alerts")
 

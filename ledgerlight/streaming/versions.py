@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.incremental.revisions import applying_revisions, precedence
+from ledgerlight.incremental.revisions import PRECEDENCE, applying_revisions
+from ledgerlight.operators.dedup import keep_first
+from ledgerlight.operators.joins import rows_with_keys
 from ledgerlight.schema import STAGED_VALUES, table_schema
+from ledgerlight.storage.scratch import materialize, release
 from ledgerlight.storage.tables import KeyedTable
 from ledgerlight.storage.warehouse import Warehouse
-from ledgerlight.streaming.inbox import drain, each_message_once
+from ledgerlight.streaming.inbox import drain
 
 _VERSION = ("revision_seq", *STAGED_VALUES)
 
@@ -18,18 +21,23 @@ def latest_versions(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("latest_version", columns, key="record_id")
 
 
-def track_latest_versions(warehouse: Warehouse, revisions: DataFrame, max_delay: str | None = None) -> None:
-    """Keep ``latest_versions`` current.
+def track_latest_versions(warehouse: Warehouse, revisions: DataFrame) -> None:
+    """Keep ``latest_versions`` current. Tables do all the remembering, so the stream has no state to outgrow."""
+    drain(revisions.writeStream.foreachBatch(lambda batch, _: merge_batch(warehouse, batch)), warehouse, "versions")
 
-    The stream's state holds each record's winner, so a batch never reads the table. It writes the whole new state
-    of the records that it touched, which is the same when the batch is replayed.
+
+def merge_batch(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Upsert the winner and the number of versions of each record that the batch names.
+
+    Versions are the distinct message numbers in a log, so a redelivered row or a replayed batch changes nothing.
     """
-    winners = (
-        each_message_once(applying_revisions(revisions).selectExpr("record_id", "received_at", *_VERSION), max_delay)
-        .groupBy("record_id")
-        .agg(F.max_by(F.struct(*_VERSION), precedence()).alias("winner"), F.count("*").alias("versions"))
-        .select("record_id", "winner.*", "versions")
-    )
     table = latest_versions(warehouse)
-    writer = winners.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch))
-    drain(writer, warehouse, "latest_versions")
+    log = warehouse.table("version_log", table_schema("record_id", "revision_seq"))
+    arriving = materialize(applying_revisions(batch).selectExpr("record_id", *_VERSION))
+    log.append(arriving)
+    logged = rows_with_keys(log.read(), arriving, "record_id")
+    counts = logged.groupBy("record_id").agg(F.count_distinct("revision_seq").alias("versions"))
+    contenders = arriving.unionByName(table.rows_of(arriving).drop("versions"))
+    winners = keep_first(contenders, ["record_id"], [F.desc(name) for name in PRECEDENCE])
+    table.upsert(winners.join(counts, "record_id"))
+    release(arriving)

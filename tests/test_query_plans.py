@@ -8,11 +8,11 @@ from ledgerlight.catalog import all_queries
 from ledgerlight.functions.caching import per_run
 from ledgerlight.incremental.revisions import winning_revisions
 from ledgerlight.model.dimensions import recipients
-from ledgerlight.operators.joins import lookup_summary, without_keys
+from ledgerlight.operators.joins import lookup_summary, rows_with_keys, without_keys
 from ledgerlight.sources.dataset import read_revisions, read_table
 from ledgerlight.staging.records import staged_feed
 from ledgerlight.staging.slicing import StateSlice, take_slice
-from tests.support import data_folder, rows_of
+from tests.support import data_folder, frame, rows_of
 
 
 @pytest.fixture
@@ -91,3 +91,40 @@ def test_a_full_slice_tells_the_scan_where_to_stop(spark, plan_of):
     plan = plan_of(take_slice(feed, StateSlice(("TX", "NY"), 10)))
     assert "Exchange" not in steps(plan)
     assert re.search(r"PushedFilters: .*LessThan\(feed_seq", plan)
+
+
+def test_landed_files_take_one_python_step_and_no_shuffle(spark, plan_of):
+    order = steps(plan_of(all_queries()["csv_scan"](spark, data_folder("sf0.001"))))
+    assert [step for step in order if re.search("Python|Arrow|Exchange", step)] == ["MapInArrow"]
+
+
+def test_unmapped_columns_stay_behind_the_staging_shuffle(spark, plan_of, configure):
+    configure({"spark.sql.debug.maxToStringFields": "1000"})
+    plan = plan_of(staged_feed(spark, data_folder("sf0.001")).drop("change_type"))
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", plan)
+    assert "raw_payload" in shuffled and "recipient_city" in shuffled
+    assert "contextual_information" not in shuffled
+
+
+@pytest.mark.parametrize("name", ["top_manufacturers", "top_specialties"])
+def test_party_reports_sum_the_rows_in_a_hash_table(spark, plan_of, name):
+    order = steps(plan_of(all_queries()[name](spark, data_folder("sf0.001"))))
+    assert order.index("HashAggregate") < order.index("SortAggregate")
+
+
+@pytest.mark.parametrize("name", ["approx_amount_quantiles", "approx_concentration"])
+def test_no_task_merges_the_summaries_of_a_whole_group(spark, plan_of, name):
+    assert "ObjectHashAggregate" not in steps(plan_of(all_queries()[name](spark, data_folder("sf0.001"))))
+
+
+@pytest.mark.parametrize(("broadcast_keys", "thinned"), [(100, True), (1, False)])
+def test_a_stored_table_is_thinned_to_a_batch_before_any_shuffle(spark, plan_of, configure, broadcast_keys, thinned):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = read_table(spark, data_folder("sf0.001"), "archive_payment").select("record_id", "payment_amount")
+    wanted = [row[:1] for row in rows_of(stored)[5:8]]
+    found = rows_with_keys(stored, frame(spark, "record_id string", wanted * 2), "record_id", broadcast_keys)
+    plan = plan_of(found)
+    until_shuffled = re.split(r"\) Exchange\nInput .*payment_amount", plan)[0]
+    assert ("BroadcastHashJoin" in steps(until_shuffled)) == thinned
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(record_id", plan)
+    assert rows_of(found) == [row for row in rows_of(stored) if row[:1] in wanted]
