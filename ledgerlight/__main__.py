@@ -8,14 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.catalog import all_queries
-from ledgerlight.plans.full_run import landed_source, revise, run
+from ledgerlight.plans.full_run import revise, run
 from ledgerlight.quality.checks import QualityGateError
 from ledgerlight.reports.export import REPORT_SCHEMAS, read_report
 from ledgerlight.session import build_session
 from ledgerlight.sources.csv_feed import read_csv_feed
 from ledgerlight.sources.dataset import as_revision_feed
-from ledgerlight.sources.landed_files import read_landing_folder
-from ledgerlight.staging.slicing import DEFAULT_SLICE, WHOLE_FEED, StateSlice
+from ledgerlight.staging.slicing import StateSlice
 from ledgerlight.storage.warehouse import Warehouse
 
 log = logging.getLogger("ledgerlight")
@@ -33,19 +32,16 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     job = commands.add_parser("run", parents=[reported], help="load, check, model and report")
     job.set_defaults(command=_run_job)
     start = job.add_mutually_exclusive_group(required=True)
-    start.add_argument("--source", help="CSV file, folder or glob with one layout")
-    start.add_argument("--landing-folder", help="folder of CSV files whose headers may differ")
+    start.add_argument("--source", help="CSV file, folder or glob, plain or compressed; headers may differ")
     start.add_argument("--reuse-staging", action="store_true", help="start from the warehouse's staging table")
-    job.add_argument("--states", nargs="+", default=DEFAULT_SLICE.states, help="default: %(default)s")
-    job.add_argument("--max-records", type=int, default=DEFAULT_SLICE.max_records, help="default: %(default)s")
-    job.add_argument("--whole-feed", action="store_true", help="load every row, whatever --states and --max-records")
+    job.add_argument("--states", nargs="+", help="load only these states")
+    job.add_argument("--max-records", type=int, help="load only so many first rows, split evenly over the states")
     job.add_argument("--quarantine", action="store_true", help="set bad rows aside instead of stopping")
-    job.add_argument("--single-line", action="store_true", help="read faster: no record of --source spans lines")
 
     update = commands.add_parser("revise", parents=[reported], help="merge revisions, then model and report again")
     update.set_defaults(command=_run_revision)
     update.add_argument("revisions", help="Parquet file or folder of revised records, numbered by revision_seq")
-    update.add_argument("--keep-going", action="store_true", help="record failed checks instead of stopping")
+    update.add_argument("--strict", action="store_true", help="stop at bad rows instead of setting them aside")
 
     sql = commands.add_parser("sql", parents=[stored], help="run Spark SQL on staging and the model tables")
     sql.set_defaults(command=_run_sql)
@@ -60,24 +56,17 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     return parser.parse_args(arguments)
 
 
-def _source(spark: SparkSession, options: argparse.Namespace, state_slice: StateSlice) -> DataFrame | None:
-    if options.source:
-        return read_csv_feed(spark, options.source, multiline=not options.single_line)
-    if options.landing_folder:
-        return landed_source(read_landing_folder(spark, options.landing_folder), state_slice)
-    return None
-
-
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    state_slice = WHOLE_FEED if options.whole_feed else StateSlice(tuple(options.states), options.max_records)
-    source, warehouse = _source(spark, options, state_slice), Warehouse(spark, options.warehouse)
+    state_slice = StateSlice(options.states and tuple(options.states), options.max_records)
+    source = read_csv_feed(spark, options.source, keep=state_slice.has_state()) if options.source else None
+    warehouse = Warehouse(spark, options.warehouse)
     run(source, warehouse, options.output, state_slice, options.reuse_staging, options.quarantine)
     _show_reports(spark, options.output)
 
 
 def _run_revision(spark: SparkSession, options: argparse.Namespace) -> None:
     revisions = as_revision_feed(spark.read.parquet(options.revisions))
-    revise(revisions, Warehouse(spark, options.warehouse), options.output, enforce_gates=not options.keep_going)
+    revise(revisions, Warehouse(spark, options.warehouse), options.output, options.strict)
     _show_reports(spark, options.output)
 
 

@@ -10,7 +10,7 @@ from ledgerlight.model import dimensions
 from ledgerlight.model.facts import feed_payments, payments
 from ledgerlight.sources.dataset import read_table
 from ledgerlight.staging.records import stage, staged_feed, with_arrival
-from ledgerlight.staging.slicing import DEFAULT_SLICE, slice_condition
+from ledgerlight.staging.slicing import PILOT_SLICE, slice_condition
 
 CURRENT_YEAR = 2025
 
@@ -42,9 +42,9 @@ def recipient_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the default state slice distorts manufacturer shares and ranks, compared with the whole feed."""
+    """How far the pilot slice distorts manufacturer shares and ranks, compared with the whole feed."""
     feed = with_arrival(read_table(spark, data_dir, "payment_feed"))
-    staging = stage(feed.withColumn("in_slice", slice_condition(feed, DEFAULT_SLICE)))
+    staging = stage(feed.withColumn("in_slice", slice_condition(feed, PILOT_SLICE)))
     return money_as_double(manufacturers.slice_bias(staging))
 
 

@@ -11,7 +11,7 @@ from ledgerlight.schema import AMOUNT
 from ledgerlight.sources.dataset import read_revisions, read_table
 from ledgerlight.staging.queries import staged_warehouse
 from ledgerlight.staging.records import stage, staged_feed
-from ledgerlight.staging.slicing import DEFAULT_SLICE
+from ledgerlight.staging.slicing import PILOT_SLICE
 from ledgerlight.storage.scratch import materialize
 from ledgerlight.storage.warehouse import Warehouse
 
@@ -93,11 +93,11 @@ def multi_year_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widen 2024 from the default states to all states in the payment archive, and summarise each stored year."""
+    """Widen 2024 from the pilot states to all states in the payment archive, and summarise each stored year."""
     warehouse = Warehouse.temporary(spark)
     archive = years.payment_archive(warehouse)
     prior = materialize(payments(stage(read_table(spark, data_dir, "prior_feed")), "recipient_state"))
-    sliced = prior.where(F.col("recipient_state").isin(DEFAULT_SLICE.wanted)).drop("recipient_state")
+    sliced = prior.where(F.col("recipient_state").isin(PILOT_SLICE.wanted)).drop("recipient_state")
     archive.replace(read_table(spark, data_dir, "archive_payment").distinct().unionByName(sliced))
     for _ in range(2):
         years.backfill_year(warehouse, BACKFILLED_YEAR, prior)

@@ -48,10 +48,15 @@ def newer_than_stored(winners: DataFrame, table: KeyedTable) -> DataFrame:
     return winners.join(stored, "record_id", "left").where(beats_stored)
 
 
-def merge_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
-    """Upsert the winning revisions into staging. An updated record keeps its place in the order of arrival."""
+def merge_revisions(warehouse: Warehouse, revisions: DataFrame, admits: Column | None = None) -> None:
+    """Upsert the winning revisions into staging. An updated record keeps its place in the order of arrival.
+
+    With ``admits``, a record that is not staged yet is added only if its winner meets that condition.
+    """
     winners = winning_revisions(revisions).withColumn("load_number", per_run(next_load_number(warehouse)))
     changes = newer_than_stored(winners, warehouse.staging)
+    if admits is not None:
+        changes = changes.where(F.col("stored").isNotNull() | admits)
     placed = changes.withColumns({name: F.coalesce(f"stored.{name}", name) for name in ARRIVAL})
     warehouse.staging.upsert(stamped(placed))
 

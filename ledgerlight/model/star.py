@@ -44,6 +44,25 @@ def rebuild_model(warehouse: Warehouse) -> StarModel:
     return StarModel.read(warehouse)
 
 
+def update_model(warehouse: Warehouse, changed: DataFrame) -> StarModel:
+    """Bring the stored model up to staging, given the staged rows that have ``changed`` since, and return it.
+
+    Only those records' payments and products are written. The small dimensions are made anew from a few columns of
+    staging, because a change can hand a key's first row to any other record.
+    """
+    last_id = warehouse.payment_product.read().agg(F.max("payment_product_id")).first()[0] or 0
+    products = payment_products(changed).withColumn("payment_product_id", F.col("payment_product_id") + last_id + 1)
+    staging = warehouse.staging.read()
+    writes = (
+        partial(warehouse.payment.upsert, payments(changed), remove=changed),
+        partial(warehouse.payment_product.upsert, products, remove=changed),
+        partial(warehouse.manufacturer.replace, manufacturers(staging)),
+        partial(warehouse.recipient.replace, recipients(staging)),
+    )
+    run_together(warehouse.spark, writes)
+    return StarModel.read(warehouse)
+
+
 def described_payments(model: StarModel) -> DataFrame:
     """Each payment with the attributes of its manufacturer and recipient, and its ``product_count``."""
     counts = model.payment_product.groupBy("record_id").agg(F.count("*").cast("int").alias("product_count"))

@@ -1,117 +1,110 @@
 """The whole job: feed to staging to model to report files, with a check suite after each layer."""
 
-from dataclasses import dataclass, field
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.incremental.revisions import merge_revisions
-from ledgerlight.model.star import StarModel, rebuild_model
-from ledgerlight.plans.quarantine import verify_accounting, write_quarantine
-from ledgerlight.quality.checks import QualityGateError, enforce, log_results
-from ledgerlight.quality.suites import check_model, check_outputs, check_staging
+from ledgerlight.incremental.revisions import applying_revisions, merge_revisions
+from ledgerlight.model.facts import rejects
+from ledgerlight.model.star import StarModel, rebuild_model, update_model
+from ledgerlight.plans.history import Journal, last_write, slice_of
+from ledgerlight.plans.quarantine import rejected_revisions, stage_with_quarantine, verify_accounting
+from ledgerlight.quality import suites
+from ledgerlight.quality.checks import QualityGateError
 from ledgerlight.reports.export import export_reports
 from ledgerlight.reports.standard import StandardReports
 from ledgerlight.session import run_together
 from ledgerlight.sources.landed_files import scan_files
 from ledgerlight.staging.load import refresh_staging
-from ledgerlight.staging.slicing import DEFAULT_SLICE, StateSlice, take_slice
-from ledgerlight.storage.scratch import materialize
-from ledgerlight.storage.tables import Table
+from ledgerlight.staging.slicing import WHOLE_FEED, StateSlice, take_slice
+from ledgerlight.storage.scratch import materialize, release
 from ledgerlight.storage.warehouse import Warehouse
 
+# The checks that the source's own values can fail, as opposed to a fault in the job or its tables.
+SOURCE_CHECKS = (
+    suites.AMOUNT_SOUND,
+    suites.STATE_SELECTED,
+    suites.ALL_STAGED_MODELLED,
+    suites.TOTAL_POSITIVE,
+    suites.CONCENTRATION_IN_RANGE,
+)
 
-def check_log(warehouse: Warehouse) -> Table:
-    """The check results of all runs on this warehouse."""
-    return warehouse.table(
-        "check_log",
-        "run_id string, layer string, check_number int, check_name string, severity string, observed double, "
-        "passed boolean, checked_at timestamp",
-    )
 
-
-@dataclass(frozen=True)
-class _Gates:
-    """The quality gates of one run. Unless they are ``enforced``, they only record what they find."""
-
-    warehouse: Warehouse
-    enforced: bool
-    run_id: str = field(default_factory=lambda: uuid4().hex)
-
-    def check(self, layer: str, suite: DataFrame) -> None:
-        labels = {"run_id": F.lit(self.run_id), "layer": F.lit(layer), "checked_at": F.current_timestamp()}
-        log = check_log(self.warehouse)
-        log.append(suite.withColumns(labels))
-        results = log.read().where((F.col("run_id") == self.run_id) & (F.col("layer") == layer)).collect()
-        log_results(sorted(results, key=lambda result: result["check_number"]))
-        if self.enforced:
-            enforce(results)
-
-
-def landed_source(files: DataFrame, state_slice: StateSlice = DEFAULT_SLICE) -> DataFrame:
+def landed_source(files: DataFrame, state_slice: StateSlice = WHOLE_FEED) -> DataFrame:
     """A source for ``run`` from landed files. A run reads its source more than once, so they are parsed up front."""
-    return materialize(take_slice(scan_files(files), StateSlice(state_slice.states)))
+    return materialize(scan_files(files).where(state_slice.has_state()))
 
 
 def run(
     source: DataFrame | None,
     warehouse: Warehouse,
     output_dir: str,
-    state_slice: StateSlice = DEFAULT_SLICE,
+    state_slice: StateSlice = WHOLE_FEED,
     reuse_staging: bool = False,
     quarantine: bool = False,
 ) -> None:
-    """Replace staging, the model and the reports from a slice of the source feed.
+    """Replace staging, the model and the reports from the source feed, or from a slice of it.
 
     A failed critical check raises ``QualityGateError``. The layers before it stay written and no later one is
-    touched; all results are in ``check_log`` either way.
+    touched. All results are in ``check_log`` either way, and the slice and the row counts are in ``run_log``.
 
     With ``reuse_staging`` the run starts from stored staging, and needs neither a source nor a slice. With
-    ``quarantine`` rows that cannot be loaded are set aside, and checks are recorded without stopping the run.
+    ``quarantine`` rows that cannot be loaded are set aside, and the ``SOURCE_CHECKS`` do not stop the run.
     """
-    gates = _Gates(warehouse, enforced=not quarantine)
+    held = slice_of(last_write(warehouse)) if reuse_staging else state_slice
+    journal = Journal(warehouse, held, SOURCE_CHECKS if quarantine else ())
     if reuse_staging:
-        _require_staging(warehouse)
-    else:
-        feed = take_slice(source, state_slice)
-        refresh_staging(warehouse, feed)
-        gates.check("staging", check_staging(warehouse.staging.read(), state_slice.states))
-
-    if quarantine and not reuse_staging:
-        steps = [partial(_build_model, warehouse, gates), partial(write_quarantine, warehouse, feed)]
-        run_together(warehouse.spark, steps)
-        verify_accounting(warehouse, feed)
+        if warehouse.staging.read().isEmpty():
+            raise QualityGateError(0, "staging is empty", observed=0)
+        _accept_model(journal, rebuild_model(warehouse))
     else:
-        _build_model(warehouse, gates)
-    _write_reports(warehouse, gates, output_dir)
-
-
-def revise(revisions: DataFrame, warehouse: Warehouse, output_dir: str, enforce_gates: bool = True) -> None:
-    """Merge revisions into a warehouse that holds a whole feed, and bring its model and reports up to date.
-
-    The gates are those of ``run``. Merging is idempotent, so a run that stopped can simply be started again.
+        load = stage_with_quarantine if quarantine else refresh_staging
+        rows_read = load(warehouse, take_slice(source, state_slice))
+        _accept_staging(journal, rows_read, state_slice.states)
+        _accept_model(journal, rebuild_model(warehouse))
+        if quarantine:
+            verify_accounting(warehouse, rows_read)
+    _write_reports(journal, output_dir)
+
+
+def revise(revisions: DataFrame, warehouse: Warehouse, output_dir: str, strict: bool = False) -> None:
+    """Merge revisions into a warehouse, and bring its model and reports up to date.
+
+    A warehouse that holds a slice takes new records only of its states, and none if the slice has a budget. Revised
+    records that break the payment table's constraints go to ``rejected_revisions``; with ``strict`` they stop the run.
+    The model is updated by the changed records if it was current, and rebuilt if not. So a run that stopped can simply
+    be started again.
     """
-    gates = _Gates(warehouse, enforce_gates)
-    if enforce_gates:
-        _require_staging(warehouse)
-    merge_revisions(warehouse, revisions)
-    gates.check("staging", check_staging(warehouse.staging.read()))
-    _build_model(warehouse, gates)
-    _write_reports(warehouse, gates, output_dir)
+    before = last_write(warehouse)
+    if before is None and warehouse.staging.read().isEmpty():
+        raise QualityGateError(0, "staging is empty", observed=0)
+    was_current = before and (before["layer"], before["staging_version"]) == ("model", warehouse.staging.version())
+    held = slice_of(before)
+    journal = Journal(warehouse, held, () if strict else SOURCE_CHECKS)
+    merge_revisions(warehouse, revisions, admits=held.has_state() & F.lit(held.max_records is None))
+    _accept_staging(journal, revisions.count())
 
+    changed = materialize(warehouse.staging.rows_of(applying_revisions(revisions)))
+    rejected_revisions(warehouse).upsert(rejects(changed), remove=changed)
+    _accept_model(journal, update_model(warehouse, changed) if was_current else rebuild_model(warehouse))
+    release(changed)
+    _write_reports(journal, output_dir)
 
-def _require_staging(warehouse: Warehouse) -> None:
-    if warehouse.staging.read().isEmpty():
-        raise QualityGateError(0, "staging is empty", observed=0)
+
+def _accept_staging(journal: Journal, rows_read: int, states: tuple[str, ...] | None = None) -> None:
+    staging = journal.warehouse.staging
+    check = partial(journal.check, "staging", suites.check_staging(staging.read(), states))
+    run_together(staging.spark, [partial(journal.wrote, "staging", staging, rows_read), check])
 
 
-def _build_model(warehouse: Warehouse, gates: _Gates) -> None:
-    gates.check("model", check_model(rebuild_model(warehouse), warehouse.staging.read()))
+def _accept_model(journal: Journal, model: StarModel) -> None:
+    warehouse = journal.warehouse
+    check = partial(journal.check, "model", suites.check_model(model, warehouse.staging.read()))
+    run_together(warehouse.spark, [partial(journal.wrote, "model", warehouse.payment), check])
 
 
-def _write_reports(warehouse: Warehouse, gates: _Gates, output_dir: str) -> None:
-    model = StarModel.read(warehouse)
-    export_reports(StandardReports.from_model(model, warehouse.staging.read()), output_dir)
-    gates.check("reports", check_outputs(model.payment, output_dir))
+def _write_reports(journal: Journal, output_dir: str) -> None:
+    model = StarModel.read(journal.warehouse)
+    export_reports(StandardReports.from_model(model, journal.warehouse.staging.read()), output_dir)
+    journal.check("reports", suites.check_outputs(model.payment, output_dir))

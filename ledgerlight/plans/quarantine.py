@@ -1,13 +1,19 @@
 """Setting aside the feed rows that do not reach the payment table, so that every input row is accounted for."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.rules import is_rejected
+from ledgerlight.model.facts import rejects
+from ledgerlight.operators.joins import lookup_summary
 from ledgerlight.schema import AMOUNT, ARRIVAL, KNOWN_SOURCES, UNKNOWN_FIELDS, table_schema
-from ledgerlight.staging.records import parse_feed, with_arrival
-from ledgerlight.storage.scratch import materialize
-from ledgerlight.storage.tables import Table
+from ledgerlight.session import run_together
+from ledgerlight.staging.load import stamped
+from ledgerlight.staging.records import parse_feed, usable_id, with_arrival
+from ledgerlight.storage.scratch import materialize, release
+from ledgerlight.storage.tables import KeyedTable, Table
 from ledgerlight.storage.warehouse import Warehouse
 
 
@@ -23,28 +29,41 @@ def quarantine_table(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantine", f"{schema.toDDL()}, {UNKNOWN_FIELDS} map<string, string>")
 
 
-def write_quarantine(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Replace the quarantine table, given that staging holds this feed.
+def rejected_revisions(warehouse: Warehouse) -> KeyedTable:
+    """The revised records whose current version the payment table turns away, with the reasons."""
+    return warehouse.keyed_table("rejected_revision", rejects(warehouse.staging.empty()).schema, key="record_id")
+
 
-    Outcomes are settled on a few columns. Only the small share that is set aside is then joined to the raw rows.
+def stage_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> int:
+    """Replace staging, as ``refresh_staging`` would, and the quarantine table. Returns the number of feed rows.
+
+    Repeats are found on a few columns. The wide rows are read once, and are joined only to the few ids that repeat.
     """
-    stored = warehouse.staging.read().select(*ARRIVAL, is_rejected().alias("rejected"))
+    feed, place = with_arrival(feed), F.struct(*ARRIVAL)
+    keyed = feed.withColumn("_record", usable_id(feed))
+    records = keyed.groupBy("_record").agg(F.min(place).alias("_first"), F.count("*").alias("_rows"))
+    joined = lookup_summary(keyed, records.where("_record IS NOT NULL AND _rows > 1"), ["_record"])
+    marked = materialize(joined.select(*feed.columns, (place > F.col("_first")).eqNullSafe(True).alias("_is_repeat")))
+
+    parsed = parse_feed(marked.withColumn("_raw", F.struct("*")))
     outcome = (
         F.when(F.col("record_id").isNull(), "no_record_id")
         .when(F.col(AMOUNT).isNull(), "no_amount")
-        .when(F.col("rejected").isNull(), "repeat")
-        .when(F.col("rejected"), "rejected")
+        .when(F.col("_is_repeat"), "repeat")
     )
-    outcomes = parse_feed(feed).join(stored, list(ARRIVAL), "left").select(*ARRIVAL, outcome.alias("outcome"))
-    set_aside = materialize(outcomes.where(F.col("outcome").isNotNull()))
+    staged = stamped(parsed.where(outcome.isNull()))
     quarantine = quarantine_table(warehouse)
-    quarantine.replace(with_arrival(feed).join(set_aside, list(ARRIVAL)).to(quarantine.schema))
+    judged = parsed.select("_raw.*", outcome.when(is_rejected(), "rejected").alias("outcome"))
+    set_aside = judged.dropna(subset="outcome").to(quarantine.schema)
+    run_together(warehouse.spark, [partial(warehouse.staging.replace, staged), partial(quarantine.replace, set_aside)])
+    release(marked)
+    return feed.count()
 
 
-def verify_accounting(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Raise unless the written tables hold as many rows as the feed."""
+def verify_accounting(warehouse: Warehouse, rows_read: int) -> None:
+    """Raise unless the written tables hold as many rows as were read."""
     loaded, set_aside = warehouse.payment.read().count(), quarantine_table(warehouse).read().count()
-    if loaded + set_aside != (rows_read := feed.count()):
+    if loaded + set_aside != rows_read:
         raise UnaccountedRowsError(f"Read {rows_read} rows, but loaded {loaded} and quarantined {set_aside}")
 
 

@@ -7,29 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlight.functions.money import money_as_double
-from ledgerlight.plans.full_run import check_log, landed_source, revise, run
+from ledgerlight.plans.full_run import landed_source, revise, run
+from ledgerlight.plans.history import check_log
 from ledgerlight.plans.quarantine import outcomes_by_state
 from ledgerlight.quality.checks import QualityGateError
 from ledgerlight.reports.export import REPORT_ROWS, read_reports
 from ledgerlight.session import run_together
 from ledgerlight.sources.dataset import read_revisions, read_table
 from ledgerlight.staging.load import refresh_staging
-from ledgerlight.staging.queries import NAMED_SLICES, staged_warehouse
-from ledgerlight.staging.slicing import DEFAULT_SLICE, WHOLE_FEED, StateSlice, take_slice
+from ledgerlight.staging.queries import NAMED_SLICES
+from ledgerlight.staging.slicing import PILOT_SLICE, StateSlice, take_slice
 from ledgerlight.storage.scratch import scratch_folder
 from ledgerlight.storage.warehouse import Warehouse
 
 
 def csv_to_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default job, from landed CSV files to report files. Returns the reports, or the check that stopped it."""
-    return _reports_or_failure(landed_source(read_table(spark, data_dir, "feed_files")), Warehouse.temporary(spark))
+    """The job for the pilot slice, from landed CSV files on. Returns the reports, or the check that stopped it."""
+    source = landed_source(read_table(spark, data_dir, "feed_files"), PILOT_SLICE)
+    return _reports_or_failure(source, Warehouse.temporary(spark))
 
 
 def reuse_staging_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the default states and stop; then finish the job from stored staging alone, and return its reports."""
+    """Stage the pilot states and stop; then finish the job from stored staging alone, and return its reports."""
     warehouse = Warehouse.temporary(spark)
     feed = read_table(spark, data_dir, "payment_feed")
-    refresh_staging(warehouse, take_slice(feed, StateSlice(DEFAULT_SLICE.states)))
+    refresh_staging(warehouse, take_slice(feed, StateSlice(PILOT_SLICE.states)))
     return _reports_or_failure(None, warehouse, reuse_staging=True)
 
 
@@ -55,14 +57,15 @@ def national_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job on the whole feed with bad rows set aside, and account for every row by state and outcome."""
     warehouse = Warehouse.temporary(spark)
     feed = read_table(spark, data_dir, "payment_feed")
-    run(feed, warehouse, scratch_folder(spark, "reports"), WHOLE_FEED, quarantine=True)
+    run(feed, warehouse, scratch_folder(spark, "reports"), quarantine=True)
     return money_as_double(outcomes_by_state(warehouse))
 
 
 def revised_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the revisions into the staged feed, rebuild the model, and return the reports as they then stand."""
-    output_dir = scratch_folder(spark, "reports")
-    revise(read_revisions(spark, data_dir), staged_warehouse(spark, data_dir), output_dir, enforce_gates=False)
+    """Run the job on the whole feed, merge the revisions into it, and return the reports as they then stand."""
+    warehouse, output_dir = Warehouse.temporary(spark), scratch_folder(spark, "reports")
+    run(read_table(spark, data_dir, "payment_feed"), warehouse, output_dir, quarantine=True)
+    revise(read_revisions(spark, data_dir), warehouse, output_dir)
     return read_reports(spark, output_dir)
 
 
@@ -70,7 +73,7 @@ def _reports_or_failure(source: DataFrame | None, warehouse: Warehouse, reuse_st
     spark = warehouse.spark
     output_dir = scratch_folder(spark, "reports")
     try:
-        run(source, warehouse, output_dir, reuse_staging=reuse_staging)
+        run(source, warehouse, output_dir, PILOT_SLICE, reuse_staging)
     except QualityGateError as failure:
         row = {"report": "failed", "position": failure.check_number, "label": failure.check_name}
         failed = spark.range(1).select(*(F.lit(value).alias(name) for name, value in row.items()))

@@ -12,14 +12,14 @@ from ledgerlight.reports.standard import StandardReports
 from ledgerlight.sources.dataset import read_revisions, read_table
 from ledgerlight.staging.queries import staged_warehouse
 from ledgerlight.staging.records import staged_feed
-from ledgerlight.staging.slicing import DEFAULT_SLICE
+from ledgerlight.staging.slicing import PILOT_SLICE
 from ledgerlight.storage.scratch import scratch_folder
 from ledgerlight.storage.warehouse import Warehouse
 
 
 def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging suite on the whole feed, with the default states as the selected ones."""
-    return suites.check_staging(staged_feed(spark, data_dir, parse_first=True), DEFAULT_SLICE.states)
+    """The staging suite on the whole feed, with the pilot states as the selected ones."""
+    return suites.check_staging(staged_feed(spark, data_dir, parse_first=True), PILOT_SLICE.states)
 
 
 def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:

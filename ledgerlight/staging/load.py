@@ -30,8 +30,8 @@ def next_load_number(warehouse: Warehouse) -> int:
     return (warehouse.staging.read().agg(F.max("load_number")).first()[0] or 1) + 1
 
 
-def refresh_staging(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Replace staging with the records of this feed, and log how many rows were usable.
+def refresh_staging(warehouse: Warehouse, feed: DataFrame) -> int:
+    """Replace staging with the records of this feed, log how many rows were usable, and return how many it has.
 
     The counts come from a scan of two columns beside the load, so they stay exact when tasks are run again.
     """
@@ -39,12 +39,13 @@ def refresh_staging(warehouse: Warehouse, feed: DataFrame) -> None:
     write = partial(warehouse.staging.replace, stamped(stage(feed)))
     _, (rows_read, staged) = run_together(warehouse.spark, [write, counts.first])
     log.info("Staged %d rows, repeats included, and skipped %d without an id or amount", staged, rows_read - staged)
+    return rows_read
 
 
 def append_staging(warehouse: Warehouse, feed: DataFrame) -> None:
     """Stage the feed's records whose ids are not stored yet. Stored rows stay as they are, so a rerun is harmless."""
     staged = stage(feed).withColumn("load_number", per_run(next_load_number(warehouse)))
-    stored = warehouse.staging.rows_of(feed.select(usable_id(feed).alias("record_id")).distinct())
+    stored = warehouse.staging.rows_of(feed.select(usable_id(feed).alias("record_id")))
     warehouse.staging.append(stamped(without_keys(staged, stored, "record_id")))
 
 

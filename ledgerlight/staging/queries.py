@@ -9,11 +9,11 @@ from ledgerlight.schema import AMOUNT, STAGED_VALUES
 from ledgerlight.sources.dataset import read_revisions, read_table
 from ledgerlight.staging import load, profiling
 from ledgerlight.staging.records import PARSED_COLUMNS, parse_feed, staged_feed
-from ledgerlight.staging.slicing import DEFAULT_SLICE, StateSlice, slice_positions, take_slice
+from ledgerlight.staging.slicing import PILOT_SLICE, StateSlice, slice_positions, take_slice
 from ledgerlight.storage.warehouse import Warehouse
 
 NAMED_SLICES = {
-    "default": DEFAULT_SLICE,
+    "default": PILOT_SLICE,
     "three_states": StateSlice(("TX", "NY", "CA"), 100_000),
     "smoke": StateSlice(("TX",), 2_000),
     "uneven": StateSlice(("CA", "ca", "NY"), 201),

@@ -1,5 +1,6 @@
 """State slices of a feed: the first rows of each wanted state, up to an even share of a record budget."""
 
+import logging
 from dataclasses import dataclass
 from math import ulp
 
@@ -10,6 +11,8 @@ from ledgerlight.operators.ranking import number_rows
 from ledgerlight.schema import ARRIVAL
 from ledgerlight.staging.records import with_arrival
 
+log = logging.getLogger(__name__)
+
 # A sketched quantile is off by at most one part in this many, in rank.
 _SKETCH_ACCURACY = 10_000
 # If a quota takes more than this share of a state, sorting all its rows is cheaper than narrowing them down first.
@@ -45,9 +48,14 @@ class StateSlice:
         """The rows allowed per state, at least 1. What one state does not use goes to no other."""
         return None if self.max_records is None else max(1, self.max_records // self.state_count)
 
+    def has_state(self) -> Column:
+        """Whether a row's ``recipient_state`` is one of the slice's, whatever the quota."""
+        return F.upper("recipient_state").isin(self.wanted) if self.wanted else F.lit(True)
+
 
 WHOLE_FEED = StateSlice()
-DEFAULT_SLICE = StateSlice(("TX", "NY"), 250_000)
+# The slice that the ready-made queries study. No job takes it unless it is asked to.
+PILOT_SLICE = StateSlice(("TX", "NY"), 250_000)
 
 
 def take_slice(feed: DataFrame, state_slice: StateSlice) -> DataFrame:
@@ -70,6 +78,8 @@ def slice_condition(feed: DataFrame, state_slice: StateSlice) -> Column:
     too_large = {name: size for name, size in _state_sizes(places).items() if size > state_slice.quota}
     if not too_large:
         return inside
+    for name, size in sorted(too_large.items()):
+        log.warning("The slice keeps only the first %d of the %d rows of %s", state_slice.quota, size, name)
     contenders = _opening_rows(places.where(F.col("state").isin(*too_large)), too_large, state_slice.quota)
     numbered = number_rows(contenders, ARRIVAL, ["state"])
     last_rows = numbered.where(F.col("position") == state_slice.quota).select("state", *ARRIVAL).collect()

@@ -17,8 +17,8 @@ class Warehouse:
         self.staging = self.keyed_table("staging", schema.STAGING, key="record_id")
         self.manufacturer = self.table("manufacturer", schema.MANUFACTURER)
         self.recipient = self.table("recipient", schema.RECIPIENT)
-        self.payment = self.table("payment", schema.PAYMENT)
-        self.payment_product = self.table("payment_product", schema.PAYMENT_PRODUCT)
+        self.payment = self.keyed_table("payment", schema.PAYMENT, key="record_id")
+        self.payment_product = self.keyed_table("payment_product", schema.PAYMENT_PRODUCT, key="record_id")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":

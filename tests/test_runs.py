@@ -5,12 +5,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerlight.__main__ import main
+from ledgerlight.model.star import StarModel
 from ledgerlight.plain_sql import plain_sql
-from ledgerlight.plans import queries
-from ledgerlight.plans.full_run import check_log, run
-from ledgerlight.plans.quarantine import UnaccountedRowsError, quarantine_table, verify_accounting
+from ledgerlight.plans import full_run, queries
+from ledgerlight.plans.full_run import landed_source, revise, run
+from ledgerlight.plans.history import check_log, run_log
+from ledgerlight.plans.quarantine import UnaccountedRowsError, quarantine_table, rejected_revisions, verify_accounting
 from ledgerlight.schema import AMOUNT
-from ledgerlight.staging.slicing import WHOLE_FEED
+from ledgerlight.sources.dataset import read_table
+from ledgerlight.staging.slicing import PILOT_SLICE, StateSlice
 from tests.support import assert_matches_sql, data_folder, feed, landed_records, plain_result, revision, rows_of
 
 
@@ -78,7 +81,7 @@ def test_check_logs_end_at_the_first_critical_failure(spark, tmp_path, published
 )
 def test_a_failed_gate_writes_no_later_layer(spark, warehouse, output_dir, row, check, written):
     with pytest.raises(ValueError, match=check):
-        run(feed(spark, row), warehouse, output_dir)
+        run(feed(spark, row), warehouse, output_dir, PILOT_SLICE)
     assert {name for name in ("staging", "payment") if Path(warehouse.path, name).exists()} == written
     assert not Path(output_dir).exists()
 
@@ -86,7 +89,7 @@ def test_a_failed_gate_writes_no_later_layer(spark, warehouse, output_dir, row,
 def test_quarantine_accounts_for_every_row(spark, warehouse, output_dir):
     rows = [{"id": " ", "amount": "x"}, {"id": "a", "amount": "x"}, {"id": "a"}, {"id": " a"}]
     source = feed(spark, *rows, {"id": "b", "amount": "-1"}, {"id": "b"})
-    run(source, warehouse, output_dir, WHOLE_FEED, quarantine=True)
+    run(source, warehouse, output_dir, quarantine=True)
     assert rows_of(quarantine_table(warehouse).read(), "feed_seq", "record_id", "outcome") == [
         (1, " ", "no_record_id"),
         (2, "a", "no_amount"),
@@ -96,20 +99,56 @@ def test_quarantine_accounts_for_every_row(spark, warehouse, output_dir):
     ]
     assert check_log(warehouse).read().count() == 16
     with pytest.raises(UnaccountedRowsError):
-        verify_accounting(warehouse, source.limit(3))
+        verify_accounting(warehouse, rows_read=3)
 
 
-def test_the_command_line(spark, tmp_path, capsys):
+def test_quarantine_does_not_excuse_missing_reports(spark, warehouse, output_dir, monkeypatch):
+    monkeypatch.setattr(full_run, "export_reports", lambda *_: None)
+    with pytest.raises(ValueError, match="outputs present"):
+        run(feed(spark, {}), warehouse, output_dir, quarantine=True)
+
+
+def test_without_a_slice_every_landed_record_is_accounted_for(spark, warehouse, output_dir):
+    folder = data_folder("sf0.01")
+    run(landed_source(read_table(spark, folder, "feed_files")), warehouse, output_dir, quarantine=True)
+    records = sum(len(rows) - 1 for rows in landed_records(folder).values())
+    assert warehouse.payment.read().count() + quarantine_table(warehouse).read().count() == records
+    staged = run_log(warehouse).read().where("layer = 'staging'")
+    assert rows_of(staged, "states", "max_records", "rows_read") == [(None, None, records)]
+
+
+def test_revising_keeps_to_the_slice_and_writes_only_the_changed_payments(spark, warehouse, output_dir):
+    texas = {"recipient_state": "TX", "ndc_1": "x"}
+    rows = ({"id": name, "profile": name, **texas} for name in "abc")
+    run(feed(spark, *rows), warehouse, output_dir, StateSlice(("TX",)))
+    files = set(warehouse.payment.read().inputFiles())
+    changes = [revision(1, "a", "5", ndc_2="y"), revision(2, "b", "-1"), revision(3, "d", "7", **texas)]
+    revise(feed(spark, *changes, revision(4, "e", "9", recipient_state="CA")), warehouse, output_dir)
+
+    assert files < set(warehouse.payment.read().inputFiles())
+    assert rows_of(warehouse.payment.read(), "record_id", "payment_amount") == [("a", 5), ("c", 1), ("d", 7)]
+    assert rows_of(rejected_revisions(warehouse).read(), "record_id") == [("b",)]
+    stored, rebuilt = vars(StarModel.read(warehouse)), vars(StarModel.from_staging(warehouse.staging.read()))
+    for name in stored:
+        assert rows_of(stored[name].drop("payment_product_id")) == rows_of(rebuilt[name].drop("payment_product_id"))
+    assert len(set(rows_of(stored["payment_product"], "payment_product_id"))) == 3
+
+
+def test_the_command_line(spark, tmp_path, capsys, caplog):
     source = tmp_path / "payments.csv"
     source.write_text(f"Record_ID,Recipient_State,{AMOUNT.title()}\n1,TX,11\n2,NY,25\n3,TX,32\n4,CA,47\n5,TX,50\n")
     folders = ["--warehouse", str(tmp_path / "warehouse"), "--output", str(tmp_path / "reports")]
     assert main(["run", "--reuse-staging", *folders]) == 1
     assert main(["run", "--source", str(source), "--states", "tx", "--max-records", "2", *folders]) == 0
     assert "21.50" in capsys.readouterr().out
+    assert "first 2 of the 3 rows of TX" in caplog.text
     feed(spark, revision(1, "3", "-7")).drop("feed_seq").write.parquet(str(tmp_path / "revisions"))
-    assert main(["revise", str(tmp_path / "revisions"), *folders]) == 1
+    assert main(["revise", str(tmp_path / "revisions"), "--strict", *folders]) == 1
     totals = f"SELECT concat((SELECT sum({AMOUNT}) FROM staging), ' and ', sum(payment_amount)) AS both FROM payment"
     assert main(["sql", totals, *folders[:2]]) == 0
     assert "4.00 and 43.00" in capsys.readouterr().out
+    assert main(["revise", str(tmp_path / "revisions"), *folders]) == 0
+    assert main(["sql", totals, *folders[:2]]) == 0
+    assert "4.00 and 11.00" in capsys.readouterr().out
     assert main(["query", "load_counts", data_folder("sf0.001"), "--output", str(tmp_path / "counts")]) == 0
     assert pq.read_table(tmp_path / "counts").num_rows == 1
