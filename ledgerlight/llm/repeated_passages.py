@@ -136,18 +136,18 @@ def _repeated_stretches(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """The stretches of some pieces whose suffixes share ``length`` bytes with one of a smaller id."""
     ids, variants, positions, parts, sizes = _places(pieces)
     text, offsets = flat_bytes(pieces["text"])
-    sorter = SuffixSorter(text)
-    repeated = np.zeros(len(text), bool)
-    for bucket in sorter.sorted_buckets(ranges(offsets[:-1], sizes - length + 1).astype(np.int32)):
+    wanted = ranges(offsets[:-1], sizes - length + 1).astype(np.int32)
+    repeated, piece_at = np.zeros(len(text), bool), np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
+    for bucket, matching in SuffixSorter(text).sorted_buckets(wanted, length):
         continues = np.zeros(len(bucket) + 1, bool)
-        continues[sorter.matching_neighbours(bucket, length) + 1] = True
+        continues[matching] = True
         in_run = np.flatnonzero(continues[:-1] | continues[1:])
         suffixes, opens_run = bucket[in_run], ~continues[in_run]
-        holders = ids[np.searchsorted(offsets, suffixes, "right") - 1]
+        holders = ids.take(piece_at.take(suffixes))
         earliest = np.minimum.reduceat(holders, np.flatnonzero(opens_run))[np.cumsum(opens_run) - 1]
         repeated[suffixes[holders > earliest]] = True
     starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    rows = np.searchsorted(offsets, starts, "right") - 1
+    rows = piece_at[starts]
     moved = positions[rows] + starts - offsets[rows]
     return _as_batch(np.stack((ids[rows], variants[rows], moved, parts[rows], stops - starts + length - 1)))
 

@@ -11,35 +11,43 @@ import numpy as np
 
 from ledgerlight.llm.arrays import eight_byte_windows
 
-PERIOD = 32
+_PERIOD_BITS = 5
+PERIOD = 1 << _PERIOD_BITS
 # Every remainder modulo PERIOD is the difference of two of these.
 COVER = (0, 1, 2, 3, 7, 11, 19)
 BUCKET_SUFFIXES = 1 << 15
 
-_covered_after = np.isin(np.add.outer(np.arange(PERIOD), np.arange(PERIOD)) % PERIOD, COVER)
-_SHIFT_TO_COVER = (_covered_after[:, None] & _covered_after[None, :]).argmax(axis=2)
-_PLACE_IN_COVER = np.searchsorted(COVER, np.arange(PERIOD))
+_TWO_PERIODS_OF_COVER = np.add.outer([0, PERIOD], COVER).ravel()
+_PLACE_IN_COVER = np.searchsorted(_TWO_PERIODS_OF_COVER, np.arange(2 * PERIOD))
+_IS_COVERED_AFTER = np.isin(np.add.outer(np.arange(PERIOD), np.arange(PERIOD)), _TWO_PERIODS_OF_COVER)
+_COMMON_SHIFT = (_IS_COVERED_AFTER[:, None] & _IS_COVERED_AFTER[None, :]).argmax(axis=2)
+# For each pair of remainders, the place in the cover that the first one reaches by their common shift.
+_MEETING_PLACE = _PLACE_IN_COVER[np.arange(PERIOD)[:, None] + _COMMON_SHIFT].ravel()
+# The stable sorts are the faster ones for short keys, and for the nearly sorted keys of groups this small on average.
+_SMALL_GROUPS = 32
 
 
 class _PartialOrder:
-    """Items that are sorted but for ties. ``first`` marks where groups start; ``tied`` are the places still open."""
+    """Items that are sorted but for ties. ``first`` marks where groups start.
+
+    ``tied`` are the places that are still open, ``rivals`` the items there, and ``groups`` numbers their groups.
+    """
 
     def __init__(self, items: np.ndarray, first: np.ndarray):
         self.items, self.first = items, first
-        self.tied = np.flatnonzero(~(first & np.append(first[1:], True)))
-
-    def groups(self) -> np.ndarray:
-        """For each tied place, the number of its group."""
-        return np.cumsum(self.first[self.tied]) - 1
+        self._narrow(np.arange(len(items)), items, np.append(first, True))
 
     def refine(self, keys: np.ndarray) -> None:
-        """Sort the tied items by keys that rise from one group to the next."""
-        order = np.argsort(keys)
-        keys = keys[order]
-        self.items[self.tied] = self.items[self.tied[order]]
+        """Sort the rivals by keys that rise from one group to the next."""
+        order = np.argsort(keys, stable=keys.itemsize <= 2 or int(self.groups[-1]) * _SMALL_GROUPS > len(keys))
+        keys, rivals = keys.take(order), self.rivals.take(order)
         differs = np.concatenate(([True], keys[1:] != keys[:-1], [True]))
-        self.first[self.tied] = differs[:-1]
-        self.tied = np.compress(~(differs[:-1] & differs[1:]), self.tied)
+        self.items[self.tied], self.first[self.tied] = rivals, differs[:-1]
+        self._narrow(self.tied, rivals, differs)
+
+    def _narrow(self, places: np.ndarray, items: np.ndarray, differs: np.ndarray) -> None:
+        still = np.flatnonzero(~(differs[:-1] & differs[1:]))
+        self.tied, self.rivals, self.groups = places.take(still), items.take(still), np.cumsum(differs.take(still)) - 1
 
 
 class SuffixSorter:
@@ -53,37 +61,37 @@ class SuffixSorter:
         self._bucket_suffixes = bucket_suffixes
         self._ranks = self._rank_sample(np.add.outer(np.arange(periods) * PERIOD, COVER).astype(np.int32).ravel())
 
-    def sorted_buckets(self, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """The suffixes at ``starts`` in order, bucket by bucket. Suffixes that share two bytes share a bucket."""
+    def sorted_buckets(self, starts: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The suffixes at ``starts`` in order, bucket by bucket.
+
+        Beside each bucket come the places whose suffix shares ``length`` bytes, at least 8, with the one before it.
+        """
         for bucket in self._buckets(starts):
             order = self._sort_by_prefix(bucket)
+            known = PERIOD if length >= PERIOD else 0
+            places = np.flatnonzero(~order.first) if known else np.arange(1, len(bucket))
             while len(order.tied):
                 self._split_at_pivots(order)
-            yield order.items
-
-    def matching_neighbours(self, bucket: np.ndarray, length: int) -> np.ndarray:
-        """The places whose suffix shares ``length`` bytes with the next. All must have that many, and at least 8."""
-        last = self._windows[bucket + (length - 8)]
-        places = np.flatnonzero(last[1:] == last[:-1])
-        for depth in range(0, length - 8, 8):
-            places = places[self._windows[bucket[places] + depth] == self._windows[bucket[places + 1] + depth]]
-        return places
+            for depth in range(known, length, 8):
+                windows = self._windows[min(depth, length - 8) :]
+                places = places[windows[order.items[places]] == windows[order.items[places - 1]]]
+            yield order.items, places
 
     def _buckets(self, starts: np.ndarray) -> Iterator[np.ndarray]:
-        prefixes = self._text[starts].astype(np.uint16) << 8 | self._text[1:][starts]
+        prefixes = self._text.take(starts).astype(np.uint16) << 8 | self._text[1:].take(starts)
         counts = np.bincount(prefixes)
         before = np.cumsum(counts) - counts
         _, openers, bucket_of = np.unique(before // self._bucket_suffixes, return_index=True, return_inverse=True)
-        dealt = np.argsort(bucket_of.astype(np.uint16)[prefixes], kind="stable")
-        return (starts[places].astype(np.int64) for places in np.split(dealt, before[openers[1:]]) if len(places))
+        dealt = np.argsort(bucket_of.astype(np.uint16).take(prefixes), kind="stable")
+        return (starts.take(places).astype(np.int64) for places in np.split(dealt, before[openers[1:]]) if len(places))
 
     def _sort_by_prefix(self, bucket: np.ndarray) -> _PartialOrder:
-        """Order by at least ``PERIOD`` bytes, taking as many at a time as fit in a key beside the group number."""
+        """Order by ``PERIOD`` bytes, taking as many at a time as fit in a key beside the group number."""
         order, depth = _PartialOrder(bucket, np.arange(len(bucket)) == 0), 0
         while len(order.tied) and depth < PERIOD:
-            groups = order.groups().view(np.uint64)
-            width = (64 - int(groups[-1]).bit_length()) // 8
-            following = self._windows[depth:][order.items[order.tied]].byteswap(inplace=True)
+            groups = order.groups.view(np.uint64)
+            width = min(PERIOD - depth, (64 - int(groups[-1]).bit_length()) // 8)
+            following = self._windows[depth:][order.rivals].byteswap(inplace=True)
             order.refine(groups << 8 * width | following >> 64 - 8 * width)
             depth += width
         return order
@@ -100,21 +108,24 @@ class SuffixSorter:
             ranks[order.items[changed]] = np.maximum.accumulate(changed * order.first[changed])
             if not len(changed := order.tied):
                 return ranks
-            tied = order.items[changed].astype(np.int64)
+            tied = order.rivals.astype(np.int64)
             ahead = np.where(tied + step < size, ranks.take(tied + step, mode="clip"), -1 - tied)
             order.refine(ranks[tied].astype(np.int64) * 2 * size + ahead)
             step *= 2
 
     def _split_at_pivots(self, order: _PartialOrder) -> None:
         """One step of quicksort in every group at once, comparing by the ranks of the sample."""
-        suffixes, groups = order.items[order.tied], order.groups()
-        bounds = np.append(np.flatnonzero(order.first[order.tied]), len(suffixes))
-        pivots = suffixes[(bounds[:-1] + bounds[1:]) // 2][groups]
-        shift = _SHIFT_TO_COVER[suffixes % PERIOD, pivots % PERIOD]
-        side = np.sign(self._ranks[_sample_index(suffixes + shift)] - self._ranks[_sample_index(pivots + shift)])
-        order.refine(3 * groups + side)
+        suffixes, groups = order.rivals, order.groups
+        sizes = np.bincount(groups)
+        pivots = suffixes.take(np.cumsum(sizes) - 1 - (sizes >> 1)).take(groups)
+        side = np.sign(self._rank_against(suffixes, pivots) - self._rank_against(pivots, suffixes))
+        order.refine((3 * groups + side + 1).astype(np.min_scalar_type(3 * len(sizes))))
+
+    def _rank_against(self, suffixes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The rank of each suffix after the shift that takes both it and the other one into the cover."""
+        places = _MEETING_PLACE.take((suffixes & PERIOD - 1) << _PERIOD_BITS | others & PERIOD - 1)
+        return self._ranks.take((suffixes >> _PERIOD_BITS) * len(COVER) + places)
 
 
 def _sample_index(positions: np.ndarray) -> np.ndarray:
-    periods = positions // PERIOD
-    return periods * len(COVER) + _PLACE_IN_COVER[positions - periods * PERIOD]
+    return (positions >> _PERIOD_BITS) * len(COVER) + _PLACE_IN_COVER.take(positions & PERIOD - 1)

@@ -1,7 +1,7 @@
 import hashlib
 import random
 import re
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +45,12 @@ def test_the_cover_has_every_difference():
 )
 def test_suffixes_come_out_in_order_however_long_they_tie(text):
     sorter = SuffixSorter(np.frombuffer(text, np.uint8), bucket_suffixes=50)
-    order = np.concatenate(list(sorter.sorted_buckets(np.arange(len(text)))))
-    assert order.tolist() == sorted(range(len(text)), key=lambda start: text[start:])
+    buckets = list(sorter.sorted_buckets(np.arange(len(text)), 45))
+    order = sorted(range(len(text)), key=lambda start: text[start:])
+    assert [start for bucket, _ in buckets for start in bucket] == order
+    matches = [(bucket[place - 1], bucket[place]) for bucket, places in buckets for place in places]
+    expected = [(a, b) for a, b in pairwise(order) if text[a : a + 45] == text[b : b + 45]]
+    assert [pair for pair in matches if max(pair) + 45 <= len(text)] == expected
 
 
 def test_every_suffix_is_dealt_once_and_equal_strings_meet(monkeypatch):
