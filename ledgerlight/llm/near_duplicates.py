@@ -4,9 +4,9 @@ Equal texts are one node. Nodes that agree in a band of their sketches share a b
 into all its pairs:
 
 1. Each member is compared with the bucket's hub only, which settles a group of near copies in linear work.
-2. Where that leaves members in different components, two exact bounds rule out nearly all further links: how many of
-   a node's shingles any other component holds at all, and how far two parity bitmaps of the shingles differ. The
-   pairs that remain are verified too, so no link within a bucket is lost.
+2. Where that leaves members in different components, an exact filter finds the pairs that could still be linked: by
+   the rarest shingle that they share, and how many commoner ones each has (Xiao et al., WWW 2008). Those pairs are
+   verified too, so no link within a bucket is lost.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,10 +16,10 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.arrays import bounded_batches, list_array, mix, owners
+from ledgerlight.llm.arrays import bounded_batches, list_array
 from ledgerlight.llm.documents import fingerprint, identified_texts, ids_repeat, without_documents
 from ledgerlight.llm.similarity_sketch import BAND_ROWS, band_keys, bands_for, hashed_sets, sketch
 from ledgerlight.llm.words import shingle_set
@@ -30,7 +30,8 @@ from ledgerlight.storage.scratch import materialize, release, short_lived_shuffl
 from ledgerlight.tasks import map_batches
 
 _BATCH_BYTES = 1 << 20
-_BITMAP_WORDS = 32
+_SIZE_CLASSES_PER_LOG_UNIT = 100
+_TILE_NODES = 256
 # Two 64-bit hashes of a text, which together tell it from every other.
 _TEXT_KEY = ["fingerprint", "second_fingerprint"]
 
@@ -116,16 +117,15 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: _Similarity) ->
 
     spokes = members.where("node != hub").selectExpr("node AS a", "hub AS b")
     around_hubs = connected_components(_verified(spokes, node_texts, similarity))
-    unsettled = _unsettled(_labelled(members, around_hubs))
-    profiles = _profiles(unsettled, node_texts, similarity.width)
-    links = _verified(_open_pairs(unsettled, profiles, similarity), node_texts, similarity)
+    prefixes = _prefixes(_unsettled(_labelled(members, around_hubs)).join(node_texts, "node"), similarity)
+    links = _verified(_open_pairs(prefixes, similarity), node_texts, similarity)
     components = connected_components(links.union(around_hubs))
-    release(members, node_texts, around_hubs, unsettled, profiles)
+    release(members, node_texts, around_hubs, prefixes)
     return components
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node``, its ``size`` and the bucket's ``hub``, for all buckets of several nodes.
+    """``bucket``, ``node`` and the bucket's ``hub``, for all buckets of several nodes.
 
     The hub is the member with the most company over all its buckets: of edited copies, the one nearest the original.
     """
@@ -139,7 +139,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     members = in_company.select("node", "size", "company", F.explode("buckets").alias("bucket"))
     most_central = F.max(F.struct("company", -F.col("size"), "node"))["node"]
     hubs = members.groupBy("bucket").agg(most_central.alias("hub"))
-    with_hubs = materialize(lookup(members.drop("company"), hubs, ["bucket"], "inner"))
+    with_hubs = materialize(lookup(members.select("bucket", "node"), hubs, ["bucket"], "inner"))
     release(in_company)
     return with_hubs
 
@@ -159,74 +159,69 @@ def _confirm_links(batches: Iterable[pa.RecordBatch], similarity: _Similarity) -
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members other than the hub, for the buckets in which they lie in several components."""
-    is_spoke = F.col("node") != F.col("hub")
-    spoke_component = F.when(is_spoke, F.col("component"))
-    buckets = members.groupBy("bucket").agg(
-        (F.min(spoke_component) != F.max(spoke_component)).alias("is_split"),
-        F.min(F.when(is_spoke, F.col("size"))).alias("least_size"),
-        F.max(F.when(~is_spoke, F.col("component"))).alias("hub_component"),
-    )
-    spokes = lookup(members.where(is_spoke), buckets.where("is_split"), ["bucket"], "inner")
-    with_hub = (F.col("component") == F.col("hub_component")).alias("with_hub")
-    return materialize(spokes.select("bucket", "node", "size", "component", "least_size", with_hub))
+    """The nodes of the buckets whose members, the hub aside, lie in several components.
+
+    Each has the ``standing`` of its component, which is higher for a component with more of these nodes.
+    """
+    spokes = members.where("node != hub")
+    buckets = spokes.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_split"))
+    nodes = lookup(spokes, buckets.where("is_split"), ["bucket"], "inner").select("node", "component").distinct()
+    sized = lookup(nodes, nodes.groupBy("component").count(), ["component"], "inner")
+    return sized.select("node", F.struct("count", "component").alias("standing"))
 
 
-def _profiles(unsettled: DataFrame, node_texts: DataFrame, width: int) -> DataFrame:
-    """The hashed ``shingles`` and the parity ``bitmap`` of each unsettled ``node``, with its ``component``."""
-    chosen = node_texts.join(unsettled.groupBy("node").agg(F.min("component").alias("component")), "node")
-    schema = "node long, component long, shingles array<long>, bitmap array<long>"
-    return materialize(map_batches(chosen, _profile_texts, schema, width=width))
+def _prefixes(nodes: DataFrame, similarity: _Similarity) -> DataFrame:
+    """The shingles of each node that could be the rarest one it shares with a linked node of another component.
+
+    ``room`` is the most that the two can then share. Only shingles that several components hold count towards it, so
+    documents that merely have a passage in common end here, however many they are.
+    """
+    schema = "node long, standing struct<count: long, component: long>, shingles array<long>"
+    hashed = map_batches(nodes, _hash_shingles, schema, width=similarity.width)
+    sets = materialize(hashed.withColumn("size", F.size("shingles")))
+    holdings = sets.select("node", "standing", "size", F.explode("shingles").alias("shingle"))
+    crosses = F.min("standing.component") != F.max("standing.component")
+    spread = holdings.groupBy("shingle").agg(F.count("*").alias("holders"), crosses.alias("crosses"))
+    room = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
+    prefixes = materialize(
+        lookup(holdings, spread.where("crosses"), ["shingle"], "inner")
+        .select("shingle", "node", "standing", "size", room.cast("long").alias("room"))
+        .where(similarity.reached(F.col("room"), F.col("size") + F.col("room")))
+    )
+    release(sets)
+    return prefixes
 
 
-def _profile_texts(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    bits = 64 * _BITMAP_WORDS
+def _hash_shingles(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, _BATCH_BYTES):
         hashes, offsets = hashed_sets(batch["text"], width)
-        word, bit = np.divmod(owners(offsets) * bits + (mix(hashes) % bits).view(np.int64), 64)
-        bitmaps = np.zeros(len(batch) * _BITMAP_WORDS, np.int64)
-        np.bitwise_xor.at(bitmaps, word, 1 << bit)
-        yield pa.record_batch(
-            {
-                "node": batch["node"],
-                "component": batch["component"],
-                "shingles": list_array(hashes.view(np.int64), offsets),
-                "bitmap": list_array(bitmaps, np.arange(len(batch) + 1) * _BITMAP_WORDS),
-            }
-        )
-
-
-def _open_pairs(unsettled: DataFrame, profiles: DataFrame, similarity: _Similarity) -> DataFrame:
-    """The pairs of a bucket in different components that neither exact bound rules out.
-
-    Documents that only share a passage, however many they are, fail the first bound and never enter the join.
+        yield batch.drop_columns("text").append_column("shingles", list_array(hashes.view(np.int64), offsets))
+
+
+def _open_pairs(prefixes: DataFrame, similarity: _Similarity) -> DataFrame:
+    """The pairs in different components that have room enough at a shingle of both their prefixes.
+
+    A shingle's holders are cut into tiles of few nodes of nearly one size. A node visits only the tiles whose bounds
+    allow it a partner of higher standing, so the members of the largest component visit none.
     """
-    private = (
-        profiles.select("node", "component", F.explode("shingles").alias("shingle"))
-        .transform(_only_in_own_component)
-        .groupBy("node")
-        .agg(F.count("*").alias("private"))
+    holders = prefixes.withColumn("size_class", F.floor(F.ln("size") * _SIZE_CLASSES_PER_LOG_UNIT))
+    classes = holders.groupBy("shingle", "size_class").agg(
+        F.ceil(F.count("*") / _TILE_NODES).alias("tiles"),
+        F.min("size").alias("least_size"),
+        F.max("room").alias("most_room"),
+        F.max("standing").alias("highest_standing"),
     )
-    facts = profiles.select("node", "bitmap").join(private, "node", "left")
-    shareable = F.col("size") - F.zeroifnull("private")
-    hopeful = (
-        unsettled.join(facts, "node")
-        .where(similarity.reached(shareable, F.col("size") + F.greatest("least_size", shareable)))
-        .select("bucket", "node", "size", "component", "with_hub", "bitmap", shareable.alias("shareable"))
+    visits = (
+        lookup(prefixes, classes, ["shingle"], "inner")
+        .where("standing < highest_standing")
+        .where(similarity.reached(F.least("room", "most_room"), F.col("size") + F.col("least_size")))
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     )
-    both_sizes = F.col("a.size") + F.col("b.size")
-    differing = F.expr(" + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(_BITMAP_WORDS)))
-    most_shared = F.least("a.shareable", "b.shareable", F.shiftright(both_sizes - differing, 1))
+    tiled = lookup(holders, classes, ["shingle", "size_class"]).withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
     return (
-        hopeful.where("NOT with_hub")
-        .alias("a")
-        .join(hopeful.alias("b"), "bucket")
-        .where("a.component != b.component AND (b.with_hub OR a.node < b.node)")
-        .where(similarity.reached(most_shared, both_sizes))
+        visits.alias("a")
+        .join(tiled.alias("b"), ["shingle", "size_class", "tile"])
+        .where("a.standing < b.standing")
+        .where(similarity.reached(F.least("a.room", "b.room"), F.col("a.size") + F.col("b.size")))
         .selectExpr("a.node AS a", "b.node AS b")
     )
-
-
-def _only_in_own_component(holdings: DataFrame) -> DataFrame:
-    spread = holdings.groupBy("shingle").agg((F.min("component") == F.max("component")).alias("is_private"))
-    return lookup(holdings, spread.where("is_private"), ["shingle"], "inner")

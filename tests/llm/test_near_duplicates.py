@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from ledgerlight.llm import near_duplicates
 from ledgerlight.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from ledgerlight.llm.similarity_sketch import sketch
 from tests.llm.corpora import ODD_ROWS, documents, edited, in_order, prose
@@ -48,7 +49,8 @@ def test_odd_rows_short_texts_and_the_exact_threshold(spark):
     assert {doc_id: first for doc_id, _, first, kept in found if not kept} == {2: 1, 7: 6, 902: 10, None: 903}
 
 
-def test_crowded_buckets_lose_no_link(spark):
+def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_TILE_NODES", 8)
     dice, original, passage = random.Random(1), prose("original", 120), prose("passage", 100)
     texts = [edited(original, *dice.sample(range(120), dice.randint(1, 7))) for _ in range(150)]
     # Linked with each other only, and by little more than what the crowd shares as well.
