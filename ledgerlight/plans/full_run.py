@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlight.incremental.revisions import applying_revisions, merge_revisions
 from ledgerlight.model.facts import rejects
 from ledgerlight.model.star import StarModel, rebuild_model, update_model
-from ledgerlight.plans.history import Journal, last_write, slice_of
+from ledgerlight.plans.history import Journal, held_slice, model_is_current
 from ledgerlight.plans.quarantine import rejected_revisions, stage_with_quarantine, verify_accounting
 from ledgerlight.quality import suites
 from ledgerlight.quality.checks import QualityGateError
@@ -52,11 +52,10 @@ def run(
     With ``reuse_staging`` the run starts from stored staging, and needs neither a source nor a slice. With
     ``quarantine`` rows that cannot be loaded are set aside, and the ``SOURCE_CHECKS`` do not stop the run.
     """
-    held = slice_of(last_write(warehouse)) if reuse_staging else state_slice
+    held = (held_slice(warehouse) or WHOLE_FEED) if reuse_staging else state_slice
     journal = Journal(warehouse, held, SOURCE_CHECKS if quarantine else ())
     if reuse_staging:
-        if warehouse.staging.read().isEmpty():
-            raise QualityGateError(0, "staging is empty", observed=0)
+        _require_staging(warehouse)
         _accept_model(journal, rebuild_model(warehouse))
     else:
         load = stage_with_quarantine if quarantine else refresh_staging
@@ -76,11 +75,10 @@ def revise(revisions: DataFrame, warehouse: Warehouse, output_dir: str, strict:
     The model is updated by the changed records if it was current, and rebuilt if not. So a run that stopped can simply
     be started again.
     """
-    before = last_write(warehouse)
-    if before is None and warehouse.staging.read().isEmpty():
-        raise QualityGateError(0, "staging is empty", observed=0)
-    was_current = before and (before["layer"], before["staging_version"]) == ("model", warehouse.staging.version())
-    held = slice_of(before)
+    held, was_current = held_slice(warehouse), model_is_current(warehouse)
+    if held is None:
+        _require_staging(warehouse)
+        held = WHOLE_FEED
     journal = Journal(warehouse, held, () if strict else SOURCE_CHECKS)
     merge_revisions(warehouse, revisions, admits=held.has_state() & F.lit(held.max_records is None))
     _accept_staging(journal, revisions.count())
@@ -92,6 +90,11 @@ def revise(revisions: DataFrame, warehouse: Warehouse, output_dir: str, strict:
     _write_reports(journal, output_dir)
 
 
+def _require_staging(warehouse: Warehouse) -> None:
+    if warehouse.staging.read().isEmpty():
+        raise QualityGateError(0, "staging is empty", observed=0)
+
+
 def _accept_staging(journal: Journal, rows_read: int, states: tuple[str, ...] | None = None) -> None:
     staging = journal.warehouse.staging
     check = partial(journal.check, "staging", suites.check_staging(staging.read(), states))

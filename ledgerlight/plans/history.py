@@ -31,14 +31,24 @@ def run_log(warehouse: Warehouse) -> Table:
     )
 
 
-def last_write(warehouse: Warehouse) -> Row | None:
-    """The latest row of the ``run_log``, if there is one."""
-    return run_log(warehouse).read().orderBy(F.desc("written_at")).first()
+def _last_writes(warehouse: Warehouse) -> list[Row]:
+    """The two latest rows of the ``run_log``, the latest first."""
+    return run_log(warehouse).read().orderBy(F.desc("written_at")).take(2)
 
 
-def slice_of(write: Row | None) -> StateSlice:
-    """The slice that the warehouse held after a write. One that no run has written is taken to hold a whole feed."""
-    return StateSlice(write["states"] and tuple(write["states"]), write["max_records"]) if write else StateSlice()
+def held_slice(warehouse: Warehouse) -> StateSlice | None:
+    """The slice that the warehouse holds; ``None`` if no run has written it."""
+    if not (writes := _last_writes(warehouse)):
+        return None
+    return StateSlice(writes[0]["states"] and tuple(writes[0]["states"]), writes[0]["max_records"])
+
+
+def model_is_current(warehouse: Warehouse) -> bool:
+    """Whether staging and then the model were the last to be written, and nothing has touched staging since."""
+    writes, staging = _last_writes(warehouse), warehouse.staging
+    if [write["layer"] for write in writes] != ["model", "staging"]:
+        return False
+    return (writes[1]["staging_version"], writes[1]["rows_stored"]) == (staging.version(), staging.read().count())
 
 
 @dataclass(frozen=True)

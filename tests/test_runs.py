@@ -9,10 +9,11 @@ from ledgerlight.model.star import StarModel
 from ledgerlight.plain_sql import plain_sql
 from ledgerlight.plans import full_run, queries
 from ledgerlight.plans.full_run import landed_source, revise, run
-from ledgerlight.plans.history import check_log, run_log
+from ledgerlight.plans.history import check_log, model_is_current, run_log
 from ledgerlight.plans.quarantine import UnaccountedRowsError, quarantine_table, rejected_revisions, verify_accounting
 from ledgerlight.schema import AMOUNT
 from ledgerlight.sources.dataset import read_table
+from ledgerlight.staging.load import append_staging
 from ledgerlight.staging.slicing import PILOT_SLICE, StateSlice
 from tests.support import assert_matches_sql, data_folder, feed, landed_records, plain_result, revision, rows_of
 
@@ -133,6 +134,10 @@ def test_revising_keeps_to_the_slice_and_writes_only_the_changed_payments(spark,
         assert rows_of(stored[name].drop("payment_product_id")) == rows_of(rebuilt[name].drop("payment_product_id"))
     assert len(set(rows_of(stored["payment_product"], "payment_product_id"))) == 3
 
+    assert model_is_current(warehouse)
+    append_staging(warehouse, feed(spark, {"id": "outside any run"}))
+    assert not model_is_current(warehouse)
+
 
 def test_the_command_line(spark, tmp_path, capsys, caplog):
     source = tmp_path / "payments.csv"
