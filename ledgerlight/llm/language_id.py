@@ -42,7 +42,7 @@ _LEAST_LOG_LIKELIHOOD = -14
 _TOLERANCE = 1e-3
 _STEPS_BETWEEN_TESTS = 4
 _BATCH_BYTES = 8 << 20
-_VERDICT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
+_PREDICTION = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
 
 @dataclass(frozen=True)
@@ -86,8 +86,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = P
     score 0, and so is every text if the model knows no language. Only the text counts, whole at any length, so rows
     with a null or repeated id are like any other. Other columns are ignored, and no rows give no rows.
     """
-    verdict = _verdict(docs.sparkSession, model, penalty)
-    return identified_texts(docs).select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    prediction = _prediction(docs.sparkSession, model, penalty)
+    return identified_texts(docs).select("doc_id", prediction.alias("prediction")).select("doc_id", "prediction.*")
 
 
 def keep_languages(
@@ -97,18 +97,18 @@ def keep_languages(
 
     By default every language of the model is wanted. Nothing is shuffled.
     """
-    verdict = _verdict(docs.sparkSession, model, PENALTY)
-    judged = docs.select(F.struct("*").alias("document"), verdict.alias("verdict"))
-    is_wanted = F.col("verdict.lang_pred").isin(list(model.languages if wanted is None else wanted))
-    return judged.where(is_wanted & (F.col("verdict.score") >= min_score)).select("document.*")
+    prediction = _prediction(docs.sparkSession, model, PENALTY)
+    judged = docs.select(F.struct("*").alias("document"), prediction.alias("prediction"))
+    is_wanted = F.col("prediction.lang_pred").isin(list(model.languages if wanted is None else wanted))
+    return judged.where(is_wanted & (F.col("prediction.score") >= min_score)).select("document.*")
 
 
-def _verdict(spark: SparkSession, model: LanguageModel, penalty: float) -> Column:
+def _prediction(spark: SparkSession, model: LanguageModel, penalty: float) -> Column:
     ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
     batch_bytes = _BATCH_BYTES // max(len(model.languages), _ORDERS)
 
-    @F.arrow_udf(_VERDICT)
+    @F.arrow_udf(_PREDICTION)
     def judge(texts: pa.Array) -> pa.Array:
         slices = bounded_slices(texts, batch_bytes)
         return pa.concat_arrays([_judge(texts[rows], shared.value, penalty) for rows in slices])

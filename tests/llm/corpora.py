@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import data_folder, frame
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING_NAMES = ("fingerprint", "variant", "document", "lines", "kept", "verdict", "score", "count", "ids", "a.b")
+CLASHING_NAMES = ("fingerprint", "variant", "document", "lines", "kept", "prediction", "score", "count", "ids", "a.b")
 
 
 def prose(seed: object, words: int, letters: str = string.ascii_lowercase) -> str:
