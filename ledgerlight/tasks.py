@@ -6,6 +6,7 @@ import zipfile
 from collections.abc import Callable, Iterable
 from functools import partial
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -29,7 +30,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in _PACKAGE.rglob("*.py"):
                 archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        path = f"{scratch_folder(spark, 'code')}/ledgerlight-tasks.zip"
+        path = f"{scratch_folder(spark, 'code')}/ledgerlight-{uuid4().hex}.zip"
         write_new_file(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _supplied.add(spark.sparkContext)
