@@ -6,7 +6,7 @@ without the blanks, tabs and carriage returns at their ends, by a 64-bit hash.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.documents import fingerprint
@@ -18,6 +18,7 @@ MIN_SITES = 10
 INLINE_LINES = 20_000
 
 _TRIMMED = r"btrim(line, ' \t\r')"
+_LINE_HASH = f"xxhash64({_TRIMMED})"
 _DOUBT_IN_STANDARD_ERRORS = 6
 
 
@@ -28,21 +29,23 @@ def cross_site_lines(
 
     Each task keeps a HyperLogLog sketch of ``2 ** precision`` registers per line, and the aggregation merges them, so
     a line of a third of all documents costs one sketch per task. Lines whose estimate leaves doubt are counted
-    exactly. Blank lines are never boilerplate, and all rows without a site count as one site.
+    exactly. Blank lines are never boilerplate, and all rows without a site count as one site. ``first_doc`` is the
+    smallest ``doc_id`` that holds the line.
     """
-    lines = docs.select(F.xxhash64(site).alias("site"), F.explode(_lines(F.col("text"))).alias("line"))
-    sightings = materialize(lines.where(f"{_TRIMMED} != ''").selectExpr(f"xxhash64({_TRIMMED}) AS line_hash", "site"))
+    lines = docs.select("doc_id", F.xxhash64(site).alias("site"), F.explode(_lines(F.col("text"))).alias("line"))
+    sightings = materialize(lines.where(f"{_TRIMMED} != ''").selectExpr(f"{_LINE_HASH} AS line_hash", "site", "doc_id"))
     doubt = max(2, math.ceil(_DOUBT_IN_STANDARD_ERRORS * 1.04 / math.sqrt(2**precision) * min_sites))
+    first_doc = F.min("doc_id").alias("first_doc")
     estimates = materialize(
         sightings.groupBy("line_hash")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", precision)).alias("sites"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", precision)).alias("sites"), first_doc)
         .where(F.col("sites") >= min_sites - doubt)
     )
     certain = F.col("sites") > min_sites + doubt
     counted = (
         sightings.join(estimates.where(~certain), "line_hash", "left_semi")
         .groupBy("line_hash")
-        .agg(F.count_distinct("site").alias("sites"), F.lit(True).alias("exact"))
+        .agg(F.count_distinct("site").alias("sites"), first_doc, F.lit(True).alias("exact"))
         .where(F.col("sites") >= min_sites)
     )
     found = materialize(counted.unionByName(estimates.where(certain).withColumn("exact", F.lit(False))))
@@ -51,18 +54,26 @@ def cross_site_lines(
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", inline_lines: int = INLINE_LINES
+    docs: DataFrame,
+    min_sites: int = MIN_SITES,
+    site: str = "source",
+    spare_first: bool = False,
+    inline_lines: int = INLINE_LINES,
 ) -> DataFrame:
     """Take every occurrence of the ``cross_site_lines`` out of the texts, and keep the other lines as they are.
 
+    An article that many sites reprint consists of such lines, and would vanish from the corpus. With ``spare_first``
+    each line stays in the rows with the smallest id that holds it. A row without an id is never spared.
+
     Returns, for each input row, the struct ``document`` with all its columns and the cleaned text, beside ``n_lines``
     and ``n_removed``, so no column name can clash. A null text stays null and has no lines. A text of nothing but
     boilerplate becomes empty. Repeated rows add no sites, rows with a null or repeated id are each cleaned on their
     own, texts of any length are read whole, and no rows give no rows.
     """
-    boilerplate = cross_site_lines(docs, min_sites, site).select("line_hash")
+    spared_in = F.when(F.lit(spare_first), F.col("first_doc")).alias("spared_in")
+    boilerplate = cross_site_lines(docs, min_sites, site).select("line_hash", spared_in)
     rows = docs.select(F.struct("*").alias("document"), _lines(F.col("text")).alias("lines"))
-    few = [row.line_hash for row in boilerplate.take(inline_lines + 1)]
+    few = boilerplate.withColumn("spared_hash", F.xxhash64("line_hash", "spared_in")).take(inline_lines + 1)
     rows = _without_listed(rows, few) if len(few) <= inline_lines else _without_joined(rows, boilerplate)
     return rows.select(
         F.col("document").withField("text", F.array_join("kept", "\n")).alias("document"),
@@ -75,10 +86,15 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _without_listed(rows: DataFrame, hashes: list[int]) -> DataFrame:
-    listed = ", ".join(f"{value}L" for value in hashes)
-    kept = f"filter(lines, line -> xxhash64({_TRIMMED}) NOT IN ({listed}))" if hashes else "lines"
-    return rows.withColumn("kept", F.expr(kept))
+def _without_listed(rows: DataFrame, boilerplate: list[Row]) -> DataFrame:
+    def among(value: str, hashes: list[int]) -> str:
+        listed = ", ".join(f"{number}L" for number in hashes)
+        return f"{value} IN ({listed})" if hashes else "false"
+
+    spared_hashes = [line.spared_hash for line in boilerplate if line.spared_in is not None]
+    is_shared = among(_LINE_HASH, [line.line_hash for line in boilerplate])
+    is_spared = among(f"xxhash64({_LINE_HASH}, document.doc_id)", spared_hashes)
+    return rows.withColumn("kept", F.expr(f"filter(lines, line -> NOT ({is_shared}) OR {is_spared})"))
 
 
 def _without_joined(rows: DataFrame, boilerplate: DataFrame) -> DataFrame:
@@ -86,8 +102,9 @@ def _without_joined(rows: DataFrame, boilerplate: DataFrame) -> DataFrame:
     keyed = rows.withColumns({"doc_id": F.col("document.doc_id"), "fingerprint": fingerprint(F.col("document.text"))})
     unwanted = (
         keyed.select(*key, F.posexplode("lines").alias("place", "line"))
-        .selectExpr(*key, "place", f"xxhash64({_TRIMMED}) AS line_hash")
+        .selectExpr(*key, "place", f"{_LINE_HASH} AS line_hash")
         .join(boilerplate, "line_hash")
+        .where("(doc_id = spared_in) IS NOT TRUE")
         .groupBy(*key)
         .agg(F.collect_set("place").alias("unwanted"))
     )

@@ -22,6 +22,22 @@ def test_only_lines_of_enough_sites_go(spark, inline_lines):
     assert in_order((tuple(row.document), row.n_lines, row.n_removed) for row in found.collect()) == in_order(expected)
 
 
+@pytest.mark.parametrize("inline_lines", [0, 100], ids=["joined", "listed"])
+def test_the_earliest_holder_of_a_line_can_be_spared(spark, inline_lines):
+    cleaned = {
+        (-1, "menu\nown words", "a"): "menu\nown words",
+        (4, "menu\nreprint\nin two lines", "a"): "reprint\nin two lines",
+        (5, "reprint\nin two lines\nwith a remark", "b"): "with a remark",
+        (None, "menu\nreprint\nnobody's line", "c"): "",
+        (None, "nobody's line", "d"): "",
+        (6, None, None): None,
+    }
+    docs = documents(spark, [*cleaned] * 2, COLUMNS)
+    found = remove_boilerplate(docs, 2, spare_first=True, inline_lines=inline_lines)
+    expected = [(doc_id, text) for (doc_id, _, _), text in cleaned.items()] * 2
+    assert in_order(found.select("document.doc_id", "document.text").collect()) == in_order(expected)
+
+
 def test_coarse_sketches_still_decide_exactly_at_the_threshold(spark):
     spreads = [1, 20, *range(95, 106), 900]
     rows = [(site, "\n".join(f"line {n}" for n in spreads if site < n), f"site {site}") for site in range(900)]
