@@ -30,13 +30,14 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that many sources share, and drop the documents that this leaves blank.
 
+    The earliest document with a line keeps it, so an article that many sources reprint stays in the corpus once.
     ``n_chars`` follows a changed text. Rows that lose no line, null and empty texts among them, stay as they are.
     """
     changed, text, document = F.col("n_removed") > 0, F.col("document.text"), F.col("document")
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.when(changed, F.length(text)).otherwise(document["n_chars"]))
     left = F.when(~changed | text.rlike(r"\S"), F.array(document))
-    return remove_boilerplate(docs).select(F.inline(left))
+    return remove_boilerplate(docs, spare_first=True).select(F.inline(left))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
