@@ -39,6 +39,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert decoded.replace(" ", "").replace("</w>", " ").strip() == prose(5, 80)
 
 
+def test_an_article_that_many_sources_reprint_stays_once(spark, folder):
+    article = f"{prose('opening', 40)}\n{prose('ending', 40)}"
+    docs = documents(spark, [(n, article, "en", f"site {n}", len(article)) for n in range(7, 40)], COLUMNS)
+    kept = corpus_pipeline.strip_boilerplate(spark, docs, folder)
+    assert kept.select("doc_id", "text", "n_chars").collect() == [(7, article, len(article))]
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"), [([], []), ([(None,) * 5] * 2, [(None, 0, b"", "")])], ids=["no rows", "only nulls"]
 )
