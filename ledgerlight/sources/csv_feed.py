@@ -2,9 +2,14 @@
 
 Spark splits the files into lines. Where records end is then settled on a few bits per line: whether it ends inside
 quotes if it starts outside them, and if it starts inside. Those bits are chained along each stretch of lines, and
-then from stretch to stretch. Only the text of headers and of records with several lines is ever regrouped.
+then from stretch to stretch. Only the text of headers and of records with several lines is ever regrouped, and
+only that of headers is written to scratch space.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -27,14 +32,27 @@ _STRETCH_BITS = 16
 _LEAST_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 
+class CsvSource(NamedTuple):
+    """The records of CSV files as a ``feed`` (see ``as_feed``) that is not parsed yet, and how many they are."""
+
+    feed: DataFrame
+    records: int
+
+
 def read_csv_feed(
     spark: SparkSession, path: str, keep: Column | None = None, max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
-    """The records of a file, folder or glob as a feed (see ``as_feed``), each file under its own header.
+    """The rows of ``open_csv`` that meet ``keep``, stored in scratch space so that the CSV is parsed once."""
+    with open_csv(spark, path, max_record_bytes) as source:
+        return materialize(source.feed if keep is None else source.feed.where(keep))
+
+
+@contextmanager
+def open_csv(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[CsvSource]:
+    """The records of a file, folder or glob, each file under its own header. They can be read within the block.
 
     ``file_id`` numbers the files in path order and ``feed_seq`` the records of each, both from 1. Blank lines are no
-    records. Every file that is not hidden is read, whatever its name. The rows that meet ``keep`` are stored in
-    scratch space, so that the CSV is parsed once.
+    records. Every file that is not hidden is read, whatever its name.
     """
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         "value",
@@ -46,15 +64,17 @@ def read_csv_feed(
     partitions = spark.conf.get(_LEAST_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
     with setting(spark, _LEAST_PARTITIONS, partitions):
         marks = _record_marks(lines)
-        placed = _placed(lines, marks)
-        regrouped = materialize(placed.where("spanning OR feed_seq = 0"))
-        whole = _rejoined(regrouped, max_record_bytes)
-        single = placed.where("starts AND NOT spanning").select("file_id", "feed_seq", _record(F.col("value")))
-        layouts = with_layout(whole.where("feed_seq = 0").selectExpr("file_id", "record AS header"))
-        feed = as_feed(lookup_summary(single.union(whole).where("feed_seq > 0"), layouts, ["file_id"]))
-        stored = materialize(feed if keep is None else feed.where(keep))
-    release(marks, regrouped)
-    return stored
+        irregular = _placed(lines, marks.where("spanning != 0 OR before = 0")).where("spanning OR feed_seq = 0")
+        sized = irregular.withColumn("size", F.octet_length("value") + 1)
+        outline = materialize(sized.withColumn("value", F.when(F.col("feed_seq") == 0, F.col("value"))))
+        try:
+            _require_fit(outline, max_record_bytes)
+            layouts = with_layout(_rejoined(outline.where("feed_seq = 0")).selectExpr("file_id", "record AS header"))
+            single = _placed(lines, marks).where("NOT spanning").select("file_id", "feed_seq", _record(F.col("value")))
+            records = single.union(_rejoined(irregular)).where("feed_seq > 0")
+            yield CsvSource(as_feed(lookup_summary(records, layouts, ["file_id"])), _count_records(marks))
+        finally:
+            release(marks, outline)
 
 
 def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -137,14 +157,23 @@ def _placed(lines: DataFrame, marks: DataFrame) -> DataFrame:
     ).where("starts OR spanning")
 
 
-def _rejoined(lines: DataFrame, max_bytes: int) -> DataFrame:
-    """Whole records from their lines, after a check that each of them fits in memory."""
-    records = lines.groupBy("file_id", "feed_seq")
-    if large := records.agg(F.sum(F.octet_length("value") + 1).alias("size")).where(f"size > {max_bytes}").first():
+def _count_records(marks: DataFrame) -> int:
+    """The number of records that are not a file's header."""
+    return marks.selectExpr("sum(bit_count(starts)) - count_if(before = 0 AND starts != 0)").first()[0] or 0
+
+
+def _require_fit(lines: DataFrame, max_bytes: int) -> None:
+    """Raise if the ``size`` of a record's lines adds up to more than a task should hold."""
+    sizes = lines.groupBy("file_id", "feed_seq").agg(F.sum("size").alias("size"))
+    if large := sizes.where(F.col("size") > max_bytes).first():
         place = f"Record {large['feed_seq']} of file {large['file_id']}"
         raise ValueError(f"{place} has {large['size']} bytes, so one of its quotes is probably never closed")
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Whole records from their lines."""
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
-    return records.agg(_record(F.array_join(in_order, "\n")))
+    return lines.groupBy("file_id", "feed_seq").agg(_record(F.array_join(in_order, "\n")))
 
 
 def _record(text: Column) -> Column:

@@ -30,16 +30,20 @@ def next_load_number(warehouse: Warehouse) -> int:
     return (warehouse.staging.read().agg(F.max("load_number")).first()[0] or 1) + 1
 
 
-def refresh_staging(warehouse: Warehouse, feed: DataFrame) -> int:
-    """Replace staging with the records of this feed, log how many rows were usable, and return how many it has.
+def replace_staging(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Replace staging with the records of this feed, which is read once."""
+    warehouse.staging.replace(stamped(stage(feed)))
+
+
+def refresh_staging(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Replace staging with the records of this feed, and log how many of its rows were usable.
 
     The counts come from a scan of two columns beside the load, so they stay exact when tasks are run again.
     """
     counts = feed.agg(F.count("*"), F.count(usable_id(feed)))
-    write = partial(warehouse.staging.replace, stamped(stage(feed)))
+    write = partial(replace_staging, warehouse, feed)
     _, (rows_read, staged) = run_together(warehouse.spark, [write, counts.first])
     log.info("Staged %d rows, repeats included, and skipped %d without an id or amount", staged, rows_read - staged)
-    return rows_read
 
 
 def append_staging(warehouse: Warehouse, feed: DataFrame) -> None:

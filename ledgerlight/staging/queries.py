@@ -7,8 +7,9 @@ from ledgerlight.functions.money import money_as_double
 from ledgerlight.functions.rules import is_usable
 from ledgerlight.schema import AMOUNT, STAGED_VALUES
 from ledgerlight.sources.dataset import read_revisions, read_table
+from ledgerlight.sources.landed_files import scan_files
 from ledgerlight.staging import load, profiling
-from ledgerlight.staging.records import PARSED_COLUMNS, parse_feed, staged_feed
+from ledgerlight.staging.records import PARSED_COLUMNS, parse_feed, source_fields, staged_feed
 from ledgerlight.staging.slicing import PILOT_SLICE, StateSlice, slice_positions, take_slice
 from ledgerlight.storage.warehouse import Warehouse
 
@@ -107,6 +108,13 @@ def flagged_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flagged_source_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage all landed files, and show for each flagged record its file and exactly the fields that arrived."""
+    warehouse = Warehouse.temporary(spark)
+    load.replace_staging(warehouse, scan_files(read_table(spark, data_dir, "feed_files")))
+    return source_fields(warehouse.staging.read())
+
+
 def flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of staged records per combination of quality flags."""
     return row_flags(spark, data_dir).groupBy("dq_flags").agg(F.count("*").alias("row_count"))

@@ -80,6 +80,13 @@ def staged_feed(spark: SparkSession, data_dir: str, also: Sequence[str] = (), pa
     return stage(read_table(spark, data_dir, "payment_feed"), also, parse_first=parse_first)
 
 
+def source_fields(staged: DataFrame) -> DataFrame:
+    """One row for each field in the payload of each flagged record, with the file and the place that it came from."""
+    fields = F.explode(F.from_json("raw_payload", "map<string, string>")).alias("field_name", "field_value")
+    flagged = staged.where(F.col("raw_payload").isNotNull())
+    return flagged.select("record_id", fields, "dq_flags", "file_id", F.col("feed_seq").alias("record_number"))
+
+
 def usable_id(feed: DataFrame) -> Column:
     """A raw row's cleaned record id if it also has an amount that parses, else null."""
     return _id_and_amount(_published_columns(feed))[0]
@@ -139,7 +146,7 @@ def _json(published: tuple[str, ...]) -> Column:
     names = [quoted(name) for name in published if name != UNKNOWN_FIELDS]
     if UNKNOWN_FIELDS not in published:
         return F.to_json(F.expr("struct(" + ", ".join(f"coalesce({name}, '') AS {name}" for name in names) + ")"))
-    known = F.to_json(F.expr(f"struct({', '.join(names)})"))
+    known = F.to_json(F.expr(f"struct({', '.join(names)})"), {"ignoreNullFields": "true"})
     fields = F.map_concat(F.from_json(known, "map<string, string>"), F.coalesce(UNKNOWN_FIELDS, F.create_map()))
     return F.to_json(F.map_filter(fields, lambda _, value: value.isNotNull()))
 

@@ -13,7 +13,9 @@ from ledgerlight.sources.csv_feed import read_csv_feed
 from ledgerlight.sources.csv_records import split_fields
 from ledgerlight.sources.landed_files import check_headers, read_landing_folder, read_records, scan_files
 from ledgerlight.sources.queries import csv_scan, header_contract_check
+from ledgerlight.staging.extract import extract_states
 from ledgerlight.staging.records import stage
+from ledgerlight.storage.scratch import materialize
 from tests.support import data_folder, frame, landed_records, rows_of
 
 # Made up for the test, and deliberately untidy: ragged records, an empty line and a byte that is not UTF-8.
@@ -95,6 +97,16 @@ def test_the_payload_of_a_flagged_record_is_its_own_fields(spark):
     assert json.loads(payload) == {"record_id": " 1", "extra": "e", AMOUNT: "-5", "recipient_city": ""}
 
 
+def test_a_payload_keeps_the_last_value_that_the_record_reaches_under_a_repeated_heading(spark):
+    text = f"record_id,{AMOUNT},Recipient_City,Extra,recipient_city,extra\n1,-5,a,b\n2,-5,a,b,,d,surplus\n3,-5"
+    staged = rows_of(stage(scan_files(landed(spark, ("a.csv", text.encode())))), "record_id", "raw_payload")
+    assert [json.loads(payload) for _, payload in staged] == [
+        {"record_id": "1", AMOUNT: "-5", "recipient_city": "a", "extra": "b"},
+        {"record_id": "2", AMOUNT: "-5", "recipient_city": "", "extra": "d"},
+        {"record_id": "3", AMOUNT: "-5"},
+    ]
+
+
 def test_header_check_on_odd_files(spark):
     loadable = f"zeta,record_id,Alpha,recipient_state,alpha,{AMOUNT}\n".encode()
     checked = check_headers(landed(spark, ("a.csv", UNTIDY), ("b.csv", b""), ("c.csv", loadable)), block_size=1)
@@ -171,6 +183,26 @@ def test_only_wanted_rows_are_stored_and_they_keep_their_numbers(spark, tmp_path
     assert rows_of(stored, "file_id", "feed_seq", "record_id") == [(1, 2, "2"), (2, 1, "3")]
 
 
+def test_an_extract_writes_no_record_of_another_state_anywhere(spark, tmp_path, monkeypatch, caplog):
+    scratch = []
+
+    def watched(rows):
+        stored = materialize(rows)
+        scratch.extend(stored.collect())
+        return stored
+
+    monkeypatch.setattr("ledgerlight.sources.csv_feed.materialize", watched)
+    caplog.set_level("INFO", "ledgerlight")
+    source = tmp_path / "a.csv"
+    records = ['ZZ,"unwanted\nunwanted",CA', 'ZZ,"two\nlines",tx', "TX,unwanted, TX", 'ZZ,5" needle,TX', "ZZ,,TX"]
+    source.write_text("\n".join(["Recipient_State,Recipient_City,Recipient_State", *records]))
+    stored = extract_states(spark, str(source), ("TX", "ny"), str(tmp_path / "extract"))
+    assert rows_of(stored, "feed_seq", "recipient_city") == [(2, "two\nlines"), (4, '5" needle'), (5, None)]
+    assert set(stored.columns) > set(KNOWN_SOURCES)
+    assert scratch and "unwanted" not in str(scratch)
+    assert "Read 5 records and kept 0 of NY, 3 of TX" in caplog.text
+
+
 def test_a_quote_that_swallows_too_much_fails_the_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text('record_id\n1\n"2\n' + "3\n" * 100)
     with pytest.raises(ValueError, match="Record 2 of file 1"):
