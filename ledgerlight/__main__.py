@@ -12,9 +12,11 @@ from ledgerlight.plans.full_run import revise, run
 from ledgerlight.quality.checks import QualityGateError
 from ledgerlight.reports.export import REPORT_SCHEMAS, read_report
 from ledgerlight.session import build_session
-from ledgerlight.sources.csv_feed import read_csv_feed
+from ledgerlight.sources.csv_feed import open_csv
 from ledgerlight.sources.dataset import as_revision_feed
+from ledgerlight.staging.extract import extract_states
 from ledgerlight.staging.slicing import StateSlice
+from ledgerlight.storage.scratch import materialize
 from ledgerlight.storage.warehouse import Warehouse
 
 log = logging.getLogger("ledgerlight")
@@ -43,6 +45,12 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     update.add_argument("revisions", help="Parquet file or folder of revised records, numbered by revision_seq")
     update.add_argument("--strict", action="store_true", help="stop at bad rows instead of setting them aside")
 
+    extract = commands.add_parser("extract", help="store the raw records of some states as Parquet")
+    extract.set_defaults(command=_run_extract)
+    extract.add_argument("source", help="CSV file, folder or glob")
+    extract.add_argument("--states", nargs="+", required=True, help="the states to keep")
+    extract.add_argument("--output", required=True, help="new folder for the records")
+
     sql = commands.add_parser("sql", parents=[stored], help="run Spark SQL on staging and the model tables")
     sql.set_defaults(command=_run_sql)
     sql.add_argument("statement")
@@ -58,9 +66,12 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     state_slice = StateSlice(options.states and tuple(options.states), options.max_records)
-    source = read_csv_feed(spark, options.source, keep=state_slice.has_state()) if options.source else None
+    source = rows_read = None
+    if options.source:
+        with open_csv(spark, options.source) as (feed, rows_read):
+            source = materialize(feed.where(state_slice.has_state()))
     warehouse = Warehouse(spark, options.warehouse)
-    run(source, warehouse, options.output, state_slice, options.reuse_staging, options.quarantine)
+    run(source, warehouse, options.output, state_slice, options.reuse_staging, options.quarantine, rows_read)
     _show_reports(spark, options.output)
 
 
@@ -70,6 +81,10 @@ def _run_revision(spark: SparkSession, options: argparse.Namespace) -> None:
     _show_reports(spark, options.output)
 
 
+def _run_extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    extract_states(spark, options.source, tuple(options.states), options.output)
+
+
 def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
     Warehouse(spark, options.warehouse).create_views()
     _hand_out(spark.sql(options.statement), options.output)

@@ -3,21 +3,19 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerlight.incremental.revisions import applying_revisions, merge_revisions
 from ledgerlight.model.facts import rejects
 from ledgerlight.model.star import StarModel, rebuild_model, update_model
-from ledgerlight.plans.history import Journal, held_slice, model_is_current
-from ledgerlight.plans.quarantine import rejected_revisions, stage_with_quarantine, verify_accounting
+from ledgerlight.plans.audited_loads import load_slice, revise_slice
+from ledgerlight.plans.history import Journal, model_is_current, run_log
+from ledgerlight.plans.quarantine import rejected_revisions, verify_accounting
 from ledgerlight.quality import suites
 from ledgerlight.quality.checks import QualityGateError
 from ledgerlight.reports.export import export_reports
 from ledgerlight.reports.standard import StandardReports
 from ledgerlight.session import run_together
 from ledgerlight.sources.landed_files import scan_files
-from ledgerlight.staging.load import refresh_staging
-from ledgerlight.staging.slicing import WHOLE_FEED, StateSlice, take_slice
+from ledgerlight.staging.slicing import WHOLE_FEED, StateSlice
 from ledgerlight.storage.scratch import materialize, release
 from ledgerlight.storage.warehouse import Warehouse
 
@@ -43,6 +41,7 @@ def run(
     state_slice: StateSlice = WHOLE_FEED,
     reuse_staging: bool = False,
     quarantine: bool = False,
+    rows_read: int | None = None,
 ) -> None:
     """Replace staging, the model and the reports from the source feed, or from a slice of it.
 
@@ -51,39 +50,36 @@ def run(
 
     With ``reuse_staging`` the run starts from stored staging, and needs neither a source nor a slice. With
     ``quarantine`` rows that cannot be loaded are set aside, and the ``SOURCE_CHECKS`` do not stop the run.
+    ``rows_read`` is the size of the source before its reader dropped other states, if it did.
     """
-    held = (held_slice(warehouse) or WHOLE_FEED) if reuse_staging else state_slice
-    journal = Journal(warehouse, held, SOURCE_CHECKS if quarantine else ())
+    journal = Journal(warehouse, SOURCE_CHECKS if quarantine else ())
     if reuse_staging:
         _require_staging(warehouse)
         _accept_model(journal, rebuild_model(warehouse))
     else:
-        load = stage_with_quarantine if quarantine else refresh_staging
-        rows_read = load(warehouse, take_slice(source, state_slice))
-        _accept_staging(journal, rows_read, state_slice.states)
+        counts = load_slice(journal, source, state_slice, quarantine, rows_read)
+        journal.check("staging", suites.check_staging(warehouse.staging.read(), state_slice.states))
         _accept_model(journal, rebuild_model(warehouse))
         if quarantine:
-            verify_accounting(warehouse, rows_read)
+            verify_accounting(warehouse, counts.in_slice)
     _write_reports(journal, output_dir)
 
 
 def revise(revisions: DataFrame, warehouse: Warehouse, output_dir: str, strict: bool = False) -> None:
     """Merge revisions into a warehouse, and bring its model and reports up to date.
 
-    A warehouse that holds a slice takes new records only of its states, and none if the slice has a budget. Revised
+    A warehouse that holds a slice takes only the revisions that name one of its states, whatever its budget. Revised
     records that break the payment table's constraints go to ``rejected_revisions``; with ``strict`` they stop the run.
     The model is updated by the changed records if it was current, and rebuilt if not. So a run that stopped can simply
     be started again.
     """
-    held, was_current = held_slice(warehouse), model_is_current(warehouse)
-    if held is None:
+    if run_log(warehouse).read().isEmpty():
         _require_staging(warehouse)
-        held = WHOLE_FEED
-    journal = Journal(warehouse, held, () if strict else SOURCE_CHECKS)
-    merge_revisions(warehouse, revisions, admits=held.has_state() & F.lit(held.max_records is None))
-    _accept_staging(journal, revisions.count())
+    journal, was_current = Journal(warehouse, () if strict else SOURCE_CHECKS), model_is_current(warehouse)
+    applying = revise_slice(journal, revisions)
+    journal.check("staging", suites.check_staging(warehouse.staging.read(), None))
 
-    changed = materialize(warehouse.staging.rows_of(applying_revisions(revisions)))
+    changed = materialize(warehouse.staging.rows_of(applying))
     rejected_revisions(warehouse).upsert(rejects(changed), remove=changed)
     _accept_model(journal, update_model(warehouse, changed) if was_current else rebuild_model(warehouse))
     release(changed)
@@ -95,16 +91,10 @@ def _require_staging(warehouse: Warehouse) -> None:
         raise QualityGateError(0, "staging is empty", observed=0)
 
 
-def _accept_staging(journal: Journal, rows_read: int, states: tuple[str, ...] | None = None) -> None:
-    staging = journal.warehouse.staging
-    check = partial(journal.check, "staging", suites.check_staging(staging.read(), states))
-    run_together(staging.spark, [partial(journal.wrote, "staging", staging, rows_read), check])
-
-
 def _accept_model(journal: Journal, model: StarModel) -> None:
     warehouse = journal.warehouse
     check = partial(journal.check, "model", suites.check_model(model, warehouse.staging.read()))
-    run_together(warehouse.spark, [partial(journal.wrote, "model", warehouse.payment), check])
+    run_together(warehouse.spark, [journal.wrote_model, check])
 
 
 def _write_reports(journal: Journal, output_dir: str) -> None:

@@ -2,12 +2,14 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlight.quality.checks import Check, enforce, log_results
+from ledgerlight.schema import AMOUNT
 from ledgerlight.staging.slicing import StateSlice
 from ledgerlight.storage.tables import Table
 from ledgerlight.storage.warehouse import Warehouse
@@ -22,33 +24,56 @@ def check_log(warehouse: Warehouse) -> Table:
     )
 
 
+class RowCounts(NamedTuple):
+    """What became of a run's input. Each row counts once, under the first of these that applies to it."""
+
+    rows_outside: int
+    rows_over_quota: int
+    rows_skipped: int
+    rows_stored: int
+    rows_ignored: int
+
+    @property
+    def in_slice(self) -> int:
+        """The rows that were of the slice's states and within its quota."""
+        return self.rows_skipped + self.rows_stored + self.rows_ignored
+
+
 def run_log(warehouse: Warehouse) -> Table:
-    """A row for each time that a run wrote staging or the model. Null states or budget mean all rows."""
+    """A row for each run that loaded or revised staging, with its size afterwards. Null states or budget mean all."""
+    counts = ", ".join(f"{name} bigint" for name in ("rows_read", *RowCounts._fields, "staging_rows"))
     return warehouse.table(
         "run_log",
-        "run_id string, layer string, states array<string>, max_records bigint, rows_read bigint, rows_stored bigint, "
-        "staging_version bigint, written_at timestamp",
+        f"run_number int, mode string, states array<string>, max_records bigint, {counts}, "
+        "staging_amount decimal(38, 2), staging_version bigint, run_id string, written_at timestamp",
     )
 
 
-def _last_writes(warehouse: Warehouse) -> list[Row]:
-    """The two latest rows of the ``run_log``, the latest first."""
-    return run_log(warehouse).read().orderBy(F.desc("written_at")).take(2)
+def _model_log(warehouse: Warehouse) -> Table:
+    """A row for each time that the model was completed, with the number of the run whose staging it shows."""
+    return warehouse.table("model_log", "run_number int, run_id string, written_at timestamp")
+
+
+def _last_run(log: Table) -> Row | None:
+    return log.read().orderBy(F.desc("run_number")).first()
+
+
+def _last_number(log: Table) -> int:
+    return last["run_number"] if (last := _last_run(log)) else 0
 
 
-def held_slice(warehouse: Warehouse) -> StateSlice | None:
-    """The slice that the warehouse holds; ``None`` if no run has written it."""
-    if not (writes := _last_writes(warehouse)):
-        return None
-    return StateSlice(writes[0]["states"] and tuple(writes[0]["states"]), writes[0]["max_records"])
+def held_states(warehouse: Warehouse) -> tuple[str, ...] | None:
+    """The states of the warehouse's last load; ``None`` if it took all, or if no run has written the warehouse."""
+    last = _last_run(run_log(warehouse))
+    return tuple(last["states"]) if last and last["states"] else None
 
 
 def model_is_current(warehouse: Warehouse) -> bool:
-    """Whether staging and then the model were the last to be written, and nothing has touched staging since."""
-    writes, staging = _last_writes(warehouse), warehouse.staging
-    if [write["layer"] for write in writes] != ["model", "staging"]:
+    """Whether the model was completed after the last run wrote staging, and nothing has touched staging since."""
+    last, staging = _last_run(run_log(warehouse)), warehouse.staging
+    if last is None or last["run_number"] != _last_number(_model_log(warehouse)):
         return False
-    return (writes[1]["staging_version"], writes[1]["rows_stored"]) == (staging.version(), staging.read().count())
+    return (last["staging_version"], last["staging_rows"]) == (staging.version(), staging.read().count())
 
 
 @dataclass(frozen=True)
@@ -56,7 +81,6 @@ class Journal:
     """The records of one run. A failed critical check stops the run, unless it is one of the ``tolerated``."""
 
     warehouse: Warehouse
-    state_slice: StateSlice
     tolerated: Collection[Check] = ()
     run_id: str = field(default_factory=lambda: uuid4().hex)
 
@@ -70,16 +94,27 @@ class Journal:
         tolerated = {check.number for check in self.tolerated}
         enforce(result for result in results if result["check_number"] not in tolerated)
 
-    def wrote(self, layer: str, table: Table, rows_read: int | None = None) -> None:
-        """Note that a layer is complete, with the size of its main table."""
-        facts = {
-            "run_id": self.run_id,
-            "layer": layer,
-            "states": self.state_slice.wanted,
-            "max_records": self.state_slice.max_records,
-            "rows_read": rows_read,
-            "staging_version": self.warehouse.staging.version(),
-            "written_at": F.current_timestamp(),
-        }
-        counted = table.read().agg(F.count("*").alias("rows_stored"))
-        run_log(self.warehouse).append(counted.withColumns({name: F.lit(value) for name, value in facts.items()}))
+    def wrote_staging(self, mode: str, state_slice: StateSlice, counts: RowCounts) -> None:
+        """Add the run's row to the ``run_log``."""
+        log, staging = run_log(self.warehouse), self.warehouse.staging
+        totals = staging.read().selectExpr("count(*) AS staging_rows", f"coalesce(sum({AMOUNT}), 0) AS staging_amount")
+        self._append(
+            log,
+            totals,
+            run_number=_last_number(log) + 1,
+            mode=mode,
+            states=state_slice.wanted,
+            max_records=state_slice.max_records,
+            rows_read=sum(counts),
+            staging_version=staging.version(),
+            **counts._asdict(),
+        )
+
+    def wrote_model(self) -> None:
+        """Note that the model is complete."""
+        one_row = self.warehouse.spark.range(1, numPartitions=1)
+        self._append(_model_log(self.warehouse), one_row, run_number=_last_number(run_log(self.warehouse)))
+
+    def _append(self, log: Table, row: DataFrame, **facts: object) -> None:
+        facts |= {"run_id": self.run_id, "written_at": F.current_timestamp()}
+        log.append(row.withColumns({name: F.lit(value) for name, value in facts.items()}))

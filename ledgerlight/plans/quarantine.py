@@ -34,8 +34,8 @@ def rejected_revisions(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("rejected_revision", rejects(warehouse.staging.empty()).schema, key="record_id")
 
 
-def stage_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> int:
-    """Replace staging, as ``refresh_staging`` would, and the quarantine table. Returns the number of feed rows.
+def stage_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Replace staging, as ``replace_staging`` would, and the quarantine table.
 
     Repeats are found on a few columns. The wide rows are read once, and are joined only to the few ids that repeat.
     """
@@ -57,7 +57,6 @@ def stage_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> int:
     set_aside = judged.dropna(subset="outcome").to(quarantine.schema)
     run_together(warehouse.spark, [partial(warehouse.staging.replace, staged), partial(quarantine.replace, set_aside)])
     release(marked)
-    return feed.count()
 
 
 def verify_accounting(warehouse: Warehouse, rows_read: int) -> None:

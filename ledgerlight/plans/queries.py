@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlight.functions.money import money_as_double
+from ledgerlight.plans.audited_loads import load_slice, revise_slice
 from ledgerlight.plans.full_run import landed_source, revise, run
-from ledgerlight.plans.history import check_log
+from ledgerlight.plans.history import Journal, check_log, run_log
 from ledgerlight.plans.quarantine import outcomes_by_state
 from ledgerlight.quality.checks import QualityGateError
 from ledgerlight.reports.export import REPORT_ROWS, read_reports
@@ -69,6 +70,17 @@ def revised_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_reports(spark, output_dir)
 
 
+def run_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log of a warehouse after a smoke load, a whole load, a pilot load and a run of revisions."""
+    warehouse, feed = Warehouse.temporary(spark), read_table(spark, data_dir, "payment_feed")
+    load_slice(Journal(warehouse), feed, NAMED_SLICES["smoke"])
+    load_slice(Journal(warehouse), feed)
+    load_slice(Journal(warehouse), feed, PILOT_SLICE)
+    revise_slice(Journal(warehouse), read_revisions(spark, data_dir))
+    runs = run_log(warehouse).read().drop("staging_version", "run_id", "written_at")
+    return money_as_double(runs.withColumn("states", F.array_join("states", ",")))
+
+
 def _reports_or_failure(source: DataFrame | None, warehouse: Warehouse, reuse_staging: bool = False) -> DataFrame:
     spark = warehouse.spark
     output_dir = scratch_folder(spark, "reports")

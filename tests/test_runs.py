@@ -8,12 +8,14 @@ from ledgerlight.__main__ import main
 from ledgerlight.model.star import StarModel
 from ledgerlight.plain_sql import plain_sql
 from ledgerlight.plans import full_run, queries
+from ledgerlight.plans.audited_loads import load_slice, revise_slice
 from ledgerlight.plans.full_run import landed_source, revise, run
-from ledgerlight.plans.history import check_log, model_is_current, run_log
+from ledgerlight.plans.history import Journal, check_log, model_is_current, run_log
 from ledgerlight.plans.quarantine import UnaccountedRowsError, quarantine_table, rejected_revisions, verify_accounting
 from ledgerlight.schema import AMOUNT
 from ledgerlight.sources.dataset import read_table
 from ledgerlight.staging.load import append_staging
+from ledgerlight.staging.queries import flagged_source_trace
 from ledgerlight.staging.slicing import PILOT_SLICE, StateSlice
 from tests.support import assert_matches_sql, data_folder, feed, landed_records, plain_result, revision, rows_of
 
@@ -41,6 +43,23 @@ def test_the_default_run_reports_on_its_slice_of_the_landed_files(spark, tmp_pat
     assert_matches_sql(queries.csv_to_reports_run(spark, data_folder("sf0.01")), sliced, plain_sql("report_export"))
 
 
+def test_flagged_records_are_traced_to_the_fields_of_their_landed_files(spark, tmp_path):
+    arrived = [
+        (file_id, number, dict(zip(header, record)))
+        for file_id, (header, *records) in landed_records(data_folder("sf0.1")).items()
+        for number, record in enumerate(records, 1)
+    ]
+    rows = [{**fields, "feed_seq": place} for place, (_, _, fields) in enumerate(arrived)]
+    flagged = plain_result(folder_with_feed(tmp_path / "landed", rows), "row_flags", "record_id, feed_seq, dq_flags")
+    expected = [
+        (record_id, name, value, flags, *arrived[place][:2])
+        for record_id, place, flags in flagged.to_numpy()
+        for name, value in arrived[place][2].items()
+    ]
+    assert expected
+    assert rows_of(flagged_source_trace(spark, data_folder("sf0.1"))) == sorted(expected)
+
+
 def test_a_run_from_stored_staging_reports_on_that_staging(spark, tmp_path, published):
     sliced = folder_with_feed(tmp_path / "slice", published, {"TX", "NY"})
     assert_matches_sql(queries.reuse_staging_run(spark, data_folder("sf0.01")), sliced, plain_sql("report_export"))
@@ -114,8 +133,25 @@ def test_without_a_slice_every_landed_record_is_accounted_for(spark, warehouse,
     run(landed_source(read_table(spark, folder, "feed_files")), warehouse, output_dir, quarantine=True)
     records = sum(len(rows) - 1 for rows in landed_records(folder).values())
     assert warehouse.payment.read().count() + quarantine_table(warehouse).read().count() == records
-    staged = run_log(warehouse).read().where("layer = 'staging'")
-    assert rows_of(staged, "states", "max_records", "rows_read") == [(None, None, records)]
+    assert rows_of(run_log(warehouse).read(), "states", "max_records", "rows_read") == [(None, None, records)]
+
+
+def test_the_run_log_accounts_for_every_row_and_revisions_keep_to_its_states(spark, warehouse):
+    texas, ohio = {"recipient_state": "tx"}, {"recipient_state": "OH"}
+    rows = [{"id": "a", "amount": amount, **texas} for amount in ("x", "2", "3")]
+    source = feed(spark, *rows, texas, ohio, {"recipient_state": " TX"}, {})
+    load_slice(Journal(warehouse), source)
+    load_slice(Journal(warehouse), source, StateSlice(("TX", "NY"), 6))
+    changes = [revision(1, "a", "5", day=2, **texas)] * 2 + [revision(2, "a", "90", day=3, **ohio)]
+    changes += [revision(3, "b", "7", **texas), revision(4, None, "1", **texas)]
+    revise_slice(Journal(warehouse), feed(spark, *changes))
+    revise_slice(Journal(warehouse), feed(spark, revision(5, "a", "60", day=1, **texas)))
+    assert rows_of(run_log(warehouse).read().drop("staging_version", "run_id", "written_at")) == [
+        (1, "load", None, None, 7, 0, 0, 1, 5, 1, 5, 6),
+        (2, "load", ["NY", "TX"], 6, 7, 3, 1, 1, 1, 1, 1, 2),
+        (3, "revise", ["NY", "TX"], None, 5, 1, 0, 1, 2, 1, 2, 12),
+        (4, "revise", ["NY", "TX"], None, 1, 0, 0, 0, 0, 1, 2, 12),
+    ]
 
 
 def test_revising_keeps_to_the_slice_and_writes_only_the_changed_payments(spark, warehouse, output_dir):
@@ -123,7 +159,8 @@ def test_revising_keeps_to_the_slice_and_writes_only_the_changed_payments(spark,
     rows = ({"id": name, "profile": name, **texas} for name in "abc")
     run(feed(spark, *rows), warehouse, output_dir, StateSlice(("TX",)))
     files = set(warehouse.payment.read().inputFiles())
-    changes = [revision(1, "a", "5", ndc_2="y"), revision(2, "b", "-1"), revision(3, "d", "7", **texas)]
+    changes = [revision(1, "a", "5", ndc_2="y"), revision(2, "b", "-1"), revision(3, "d", "7", ndc_1="x")]
+    changes = [change | {"recipient_state": "TX"} for change in changes]
     revise(feed(spark, *changes, revision(4, "e", "9", recipient_state="CA")), warehouse, output_dir)
 
     assert files < set(warehouse.payment.read().inputFiles())
@@ -147,7 +184,9 @@ def test_the_command_line(spark, tmp_path, capsys, caplog):
     assert main(["run", "--source", str(source), "--states", "tx", "--max-records", "2", *folders]) == 0
     assert "21.50" in capsys.readouterr().out
     assert "first 2 of the 3 rows of TX" in caplog.text
-    feed(spark, revision(1, "3", "-7")).drop("feed_seq").write.parquet(str(tmp_path / "revisions"))
+    assert "Read 5 rows: 2 outside, 1 over quota, 0 unusable, 2 stored" in caplog.text
+    revisions = feed(spark, revision(1, "3", "-7", recipient_state="TX"))
+    revisions.drop("feed_seq").write.parquet(str(tmp_path / "revisions"))
     assert main(["revise", str(tmp_path / "revisions"), "--strict", *folders]) == 1
     totals = f"SELECT concat((SELECT sum({AMOUNT}) FROM staging), ' and ', sum(payment_amount)) AS both FROM payment"
     assert main(["sql", totals, *folders[:2]]) == 0
@@ -155,5 +194,7 @@ def test_the_command_line(spark, tmp_path, capsys, caplog):
     assert main(["revise", str(tmp_path / "revisions"), *folders]) == 0
     assert main(["sql", totals, *folders[:2]]) == 0
     assert "4.00 and 11.00" in capsys.readouterr().out
+    assert main(["extract", str(source), "--states", "ny", "CA", "--output", str(tmp_path / "extract")]) == 0
+    assert sorted(pq.read_table(tmp_path / "extract")["record_id"].to_pylist()) == ["2", "4"]
     assert main(["query", "load_counts", data_folder("sf0.001"), "--output", str(tmp_path / "counts")]) == 0
     assert pq.read_table(tmp_path / "counts").num_rows == 1
