@@ -34,8 +34,8 @@ def rejected_revisions(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("rejected_revision", rejects(warehouse.staging.empty()).schema, key="record_id")
 
 
-def stage_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Replace staging, as ``replace_staging`` would, and the quarantine table.
+def mark_repeats(feed: DataFrame) -> DataFrame:
+    """The feed with ``_is_repeat``, which says that a usable row follows another of its id.
 
     Repeats are found on a few columns. The wide rows are read once, and are joined only to the few ids that repeat.
     """
@@ -43,8 +43,12 @@ def stage_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> None:
     keyed = feed.withColumn("_record", usable_id(feed))
     records = keyed.groupBy("_record").agg(F.min(place).alias("_first"), F.count("*").alias("_rows"))
     joined = lookup_summary(keyed, records.where("_record IS NOT NULL AND _rows > 1"), ["_record"])
-    marked = materialize(joined.select(*feed.columns, (place > F.col("_first")).eqNullSafe(True).alias("_is_repeat")))
+    return joined.select(*feed.columns, (place > F.col("_first")).eqNullSafe(True).alias("_is_repeat"))
+
 
+def stage_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Replace staging, as ``replace_staging`` would, and the quarantine table."""
+    marked = materialize(mark_repeats(feed))
     parsed = parse_feed(marked.withColumn("_raw", F.struct("*")))
     outcome = (
         F.when(F.col("record_id").isNull(), "no_record_id")

@@ -9,6 +9,7 @@ from ledgerlight.functions.caching import per_run
 from ledgerlight.incremental.revisions import winning_revisions
 from ledgerlight.model.dimensions import recipients
 from ledgerlight.operators.joins import lookup_summary, rows_with_keys, without_keys
+from ledgerlight.plans.quarantine import mark_repeats
 from ledgerlight.sources.dataset import read_revisions, read_table
 from ledgerlight.staging.records import staged_feed
 from ledgerlight.staging.slicing import StateSlice, take_slice
@@ -80,6 +81,14 @@ def test_a_summary_is_broadcast_only_if_its_true_size_allows(spark, plan_of, con
     assert join in steps(plan_of(lookup_summary(rows, rows.groupBy("key").count(), ["key"])))
 
 
+@pytest.mark.parametrize(("threshold", "wide_shuffles"), [("10m", 0), ("-1", 1)])
+def test_quarantine_shuffles_the_wide_feed_at_most_once(spark, plan_of, configure, threshold, wide_shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    plan = plan_of(mark_repeats(read_table(spark, data_folder("sf0.001"), "payment_feed")))
+    widths = map(int, re.findall(r"\) Exchange\nInput \[(\d+)\]", plan))
+    assert sum(width > 10 for width in widths) == wide_shuffles
+
+
 def test_a_constant_of_one_run_stays_out_of_the_plan_as_a_plain_literal(spark, plan_of):
     rows = spark.range(2).select(per_run(12345).alias("number"))
     assert rows_of(rows) == [(12345,), (12345,)]
