@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.text import quoted
 from ledgerlight.storage.scratch import materialize
 
-# The most keys whose eight-byte hashes are broadcast.
-BROADCAST_KEYS = 4_000_000
+# The most 64-bit words of a broadcast key filter. With eight keys to a word it still stops over 95% of other keys.
+FILTER_WORDS = 1 << 22
+
+_BITS_PER_KEY = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -43,16 +46,36 @@ def without_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     return rows.join(marked, key, "left").where(F.col("_known").isNull()).drop("_known")
 
 
-def rows_with_keys(table: DataFrame, keys: DataFrame, key: str, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
-    """The rows of a large stored table that have one of a batch's keys. ``keys`` is read up to three times.
+def rows_with_keys(table: DataFrame, keys: DataFrame, key: str, filter_words: int = FILTER_WORDS) -> DataFrame:
+    """The rows of a large stored table that have one of a batch's keys. ``keys`` is read three times.
+
+    The range of the keys goes to the scan, which skips the files outside it. A filter of the keys then thins out the
+    table where it lies, and only the rows that pass it go on to the exact join.
+    """
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    near = _sift(table.where(F.col(key).between(lowest, highest)), keys, key, filter_words, "left_semi")
+    return near.join(keys.select(key).distinct(), key).select(*table.columns)
+
+
+def rows_without_keys(table: DataFrame, keys: DataFrame, key: str, filter_words: int = FILTER_WORDS) -> DataFrame:
+    """The rows of a large stored table that have none of these keys, for keys that are too many to broadcast.
+
+    The table is scanned twice instead of being shuffled: only the rows that a filter of the keys lets pass are joined.
+    """
+    clear, doubtful = (_sift(table, keys, key, filter_words, how) for how in ("left_anti", "left_semi"))
+    return clear.unionByName(doubtful.join(keys.select(key), key, "left_anti"))
+
+
+def _sift(table: DataFrame, keys: DataFrame, key: str, words: int, how: str) -> DataFrame:
+    """Join a table to a blocked Bloom filter of some keys (Putze, Sanders and Singler, WEA 2007).
 
-    The range of the keys goes to the scan, which skips the files outside it. If the batch has at most
-    ``broadcast_keys`` rows, the hashes of its keys thin out the table where it lies, so the table is not shuffled.
+    A key's hash picks a word and a few of its bits. The filter has a row per word in use, so ``words`` bounds the
+    broadcast however many keys there are. More keys only let more other rows pass.
     """
-    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
-    distinct = keys.select(key).distinct()
-    near = table.where(F.col(key).between(lowest, highest))
-    if count <= broadcast_keys:
-        hashes = F.broadcast(distinct.select(F.xxhash64(key).alias("_hash")))
-        near = near.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")
-    return near.join(distinct, key).select(*table.columns)
+    hashed = f"xxhash64({quoted(key)})"
+    word = F.expr(f"pmod(shiftright({hashed}, {6 * _BITS_PER_KEY}), {words})")
+    bits = (f"shiftleft(1L, int(shiftright({hashed}, {6 * number}) & 63))" for number in range(_BITS_PER_KEY))
+    mask = F.expr(" | ".join(bits))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return table.join(F.broadcast(bloom), passes, how)

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlight.operators.joins import rows_with_keys
+from ledgerlight.operators.joins import rows_with_keys, rows_without_keys
 from ledgerlight.storage.filesystem import exists, find_files, replace_output
 from ledgerlight.storage.parquet import parquet_writer
 
+# Spark broadcasts the keys of a change log of this size unasked.
+SMALL_LOG_BYTES = 10 << 20
+
 _SNAPSHOT = ".snapshot"
 
 
@@ -71,24 +74,27 @@ class KeyedTable(Table):
         return int(PurePosixPath(completed[-1]).stem) if completed else 0
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows. Those that no upsert has touched are not shuffled."""
         base, changes = self._layers()
         rows = Table(self.spark, base, self.schema).read()
         if not changes:
             return rows
-        log = self.spark.read.schema(StructType(list(self.schema)).add("_removed", "boolean")).parquet(*changes)
-        newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"))
-        latest = (
-            log.withColumn("_version", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).cast("long"))
-            .withColumn("_age", F.rank().over(newest_first))
-            .where(F.col("_age") == 1)
-        )
-        untouched = rows.join(log.select(self.key), self.key, "left_anti")
-        return latest.where(~F.col("_removed")).selectExpr(*self.schema.names).unionByName(untouched)
+        log = self._log(changes)
+        log_bytes = sum(sum(find_files(self.spark, folder, "part-*").values()) for folder in changes)
+        if log_bytes <= SMALL_LOG_BYTES:
+            untouched = rows.join(log.select(self.key), self.key, "left_anti")
+        else:
+            untouched = rows_without_keys(rows, log, self.key)
+        return self._latest(log).unionByName(untouched)
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys, found without shuffling the table."""
-        return rows_with_keys(self.read(), keys, self.key)
+        """The current rows of some keys. Table and changes are thinned to those keys before they are merged."""
+        base, changes = self._layers()
+        rows = Table(self.spark, base, self.schema).read()
+        if not changes:
+            return rows_with_keys(rows, keys, self.key)
+        history = self._log(changes).unionByName(rows.selectExpr("*", "false AS _removed", "0L AS _version"))
+        return self._latest(rows_with_keys(history, keys, self.key))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows with keys that the table has never held. They replace nothing, so they are no change to log."""
@@ -105,6 +111,16 @@ class KeyedTable(Table):
         if len(self._layers()[1]) >= self.max_changes:
             self._commit(self.read(), f"{self.version():09d}{_SNAPSHOT}")
 
+    def _log(self, changes: list[str]) -> DataFrame:
+        """The rows and removal markers of some change folders, each with the ``_version`` that wrote it."""
+        log = self.spark.read.schema(StructType(list(self.schema)).add("_removed", "boolean")).parquet(*changes)
+        return log.withColumn("_version", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).cast("long"))
+
+    def _latest(self, history: DataFrame) -> DataFrame:
+        """What the last version that names each key has left of it."""
+        age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
+        return history.withColumn("_age", age).where("_age = 1 AND NOT _removed").selectExpr(*self.schema.names)
+
     def _commit(self, rows: DataFrame, name: str) -> None:
         writer = parquet_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         replace_output(self.spark, writer, f"{self.path}/_changes/{name}")

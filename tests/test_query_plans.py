@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -8,7 +9,7 @@ from ledgerlight.catalog import all_queries
 from ledgerlight.functions.caching import per_run
 from ledgerlight.incremental.revisions import winning_revisions
 from ledgerlight.model.dimensions import recipients
-from ledgerlight.operators.joins import lookup_summary, rows_with_keys, without_keys
+from ledgerlight.operators.joins import lookup_summary, rows_with_keys, rows_without_keys, without_keys
 from ledgerlight.plans.quarantine import mark_repeats
 from ledgerlight.sources.dataset import read_revisions, read_table
 from ledgerlight.staging.records import staged_feed
@@ -126,14 +127,68 @@ def test_no_task_merges_the_summaries_of_a_whole_group(spark, plan_of, name):
     assert "ObjectHashAggregate" not in steps(plan_of(all_queries()[name](spark, data_folder("sf0.001"))))
 
 
-@pytest.mark.parametrize(("broadcast_keys", "thinned"), [(100, True), (1, False)])
-def test_a_stored_table_is_thinned_to_a_batch_before_any_shuffle(spark, plan_of, configure, broadcast_keys, thinned):
+def until_shuffled(plan: str, column: str) -> list[str]:
+    """The operators of a plan that come before the first shuffle of a column."""
+    return steps(re.split(rf"\) Exchange\nInput .*{column}", plan)[0])
+
+
+@pytest.mark.parametrize(("batch_size", "filter_words"), [(3, 1 << 22), (200, 1)], ids=["roomy filter", "full filter"])
+def test_a_stored_table_is_thinned_to_a_batch_before_any_shuffle(spark, plan_of, configure, batch_size, filter_words):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     stored = read_table(spark, data_folder("sf0.001"), "archive_payment").select("record_id", "payment_amount")
-    wanted = [row[:1] for row in rows_of(stored)[5:8]]
-    found = rows_with_keys(stored, frame(spark, "record_id string", wanted * 2), "record_id", broadcast_keys)
+    wanted = [row[:1] for row in rows_of(stored.dropna(subset="record_id"))[5 : 5 + batch_size]]
+    found = rows_with_keys(stored, frame(spark, "record_id string", wanted * 2), "record_id", filter_words)
     plan = plan_of(found)
-    until_shuffled = re.split(r"\) Exchange\nInput .*payment_amount", plan)[0]
-    assert ("BroadcastHashJoin" in steps(until_shuffled)) == thinned
+    assert "BroadcastHashJoin" in until_shuffled(plan, "payment_amount")
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(record_id", plan)
     assert rows_of(found) == [row for row in rows_of(stored) if row[:1] in wanted]
+
+
+def shuffled_rows(rows) -> int:
+    """How many rows the largest shuffle of a collected DataFrame moved."""
+    pending, most = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            most = max(most, node.metrics().apply("shuffleRecordsWritten").value())
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return most
+
+
+@pytest.fixture
+def upserted(spark, warehouse, configure):
+    """A table of 100,000 ids, of which every hundredth was changed, in a session that broadcasts nothing unasked."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = warehouse.keyed_table("t", "id bigint, changed boolean", key="id")
+    table.replace(spark.range(100_000).selectExpr("id", "false AS changed"))
+    table.upsert(spark.range(0, 100_000, 100).selectExpr("id", "true AS changed"), remove=spark.range(250, 251))
+    return table
+
+
+def test_a_batch_shuffles_only_its_own_rows_of_an_upserted_table(spark, upserted):
+    found = upserted.rows_of(spark.range(0, 100_000, 250))
+    assert sorted(found.collect()) == [(id_, id_ % 100 == 0) for id_ in range(0, 100_000, 250) if id_ != 250]
+    assert 0 < shuffled_rows(found) <= 1_100
+
+
+def test_reading_past_a_large_change_log_shuffles_only_the_changed_rows(upserted, monkeypatch):
+    monkeypatch.setattr("ledgerlight.storage.tables.SMALL_LOG_BYTES", 0)
+    found = upserted.read()
+    assert sorted(found.collect()) == [(id_, id_ % 100 == 0) for id_ in range(100_000) if id_ != 250]
+    assert 0 < shuffled_rows(found) <= 1_100
+
+
+def test_a_filter_with_eight_keys_to_a_word_stops_most_other_rows(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = rows_with_keys(spark.range(100_000), spark.range(0, 100_000, 100), "id", filter_words=125)
+    assert len(found.collect()) == 1_000
+    assert 1_000 <= shuffled_rows(found) < 5_000
+
+
+@pytest.mark.parametrize("filter_words", [1 << 22, 1], ids=["roomy filter", "full filter"])
+def test_rows_without_some_keys_keep_nulls_and_repeats(spark, filter_words):
+    stored = [(None,), *((number,) for number in range(300))] * 2
+    keys = frame(spark, "id long", [(None,), *((number,) for number in range(100, 500))] * 2)
+    found = rows_without_keys(frame(spark, "id long", stored), keys, "id", filter_words)
+    assert Counter(row.id for row in found.collect()) == dict.fromkeys([None, *range(100)], 2)
