@@ -141,6 +141,7 @@ def _ngram_features(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes += points[extra:]
         hashes *= GOLDEN
         row[: len(hashes)] = hashes >> 64 - _FEATURE_BITS
+    for extra in range(_ORDERS - 1):
         features[extra + 1 :, np.maximum(offsets[1:] - 1 - extra, offsets[:-1])] = _FEATURES
     return features, offsets
 
