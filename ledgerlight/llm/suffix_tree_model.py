@@ -5,95 +5,121 @@ count ``c`` the probability ``(c + 1) / (N + V + 1)``, for ``N`` training tokens
 if it is frequent and what follows it diverges from what its longest proper suffix predicts. A token is scored by the
 longest such suffix of the text before it.
 
-Each frequent word is a symbol of the tree, and all other words are one more symbol, whose probability they share as
-at the root. Their counts grow with the corpus, so they stay in a table and are joined.
+Frequent means seen three times, in a corpus of any size. Each frequent word is a symbol of the tree, and all other
+words are one more symbol, whose probability they share as at the root. Words and runs of symbols grow with the corpus,
+so they are counted and fitted as tables. The commonest are also broadcast and the rest are joined, to the same effect.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.arrays import binary_array, bounded_batches, flat_bytes, list_array, offsets_of, segment_sums
+from ledgerlight.llm.arrays import (
+    binary_array,
+    bounded_batches,
+    flat_bytes,
+    list_array,
+    mix,
+    offsets_of,
+    ranges,
+    segment_sums,
+)
 from ledgerlight.llm.documents import identified_texts, whole_text
-from ledgerlight.llm.words import Words, places_in, split_words
+from ledgerlight.llm.words import places_in, split_words
 from ledgerlight.storage.scratch import materialize, release, short_lived_shuffles
 from ledgerlight.tasks import map_batches
 
-# No word is empty, so this spelling is free for the end token. It is symbol 0, and also the context of a first word.
+# The most words and runs that go to every task. They only spare joins, and change no score.
+BROADCAST_WORDS = 1_000_000
+BROADCAST_RUNS = 400_000
+
+# No word is empty, so this spelling is free for the end token. Its symbol is also the context of a first word.
 _END = ""
+_NO_SYMBOL, _END_SYMBOL, _RARE_SYMBOL, _FIRST_WORD_SYMBOL = -1, 0, 1, 2
 _LEAST_SUPPORT = 3
 # How many observations the prediction of a context's suffix is worth beside the context's own counts.
 _PRIOR_WEIGHT = 20.0
 _BATCH_BYTES = 4 << 20
+_FILTER_CELLS = 1 << 21
 
 
 class Lexicon(NamedTuple):
-    """The end token and the commonest words, with their counts. The first ``frequent`` of them are symbols."""
+    """The end token and then the commonest words, with their counts and symbols."""
 
     words: pa.Array
     counts: np.ndarray
-    frequent: int
-
+    symbols: np.ndarray
 
-class Depth(NamedTuple):
-    """The contexts of one length, which are the frequent runs of the depth before, or single symbols at the first.
 
-    ``runs`` are the frequent runs of a context and a next symbol, each as ``context * symbols + symbol``. ``lift`` is
-    the log10 of how much likelier the context makes that symbol than its suffix does, and ``rest_lift`` is the same
-    for all other symbols after a context. Both are 0 for a context that failed the divergence test.
-    """
+class CommonRuns(NamedTuple):
+    """The commonest weighted runs, as rows of ``symbols`` that are found by their ``hashes``."""
 
-    runs: pd.Index
-    lift: np.ndarray
-    rest_lift: np.ndarray
+    hashes: pd.Index
+    symbols: np.ndarray
+    weights: np.ndarray
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained tree. ``rare_words`` holds the ``word`` and ``count`` of all training words beyond the lexicon."""
+    """A trained tree. ``rare_words`` holds the ``word``, ``count`` and ``symbol`` of all words beyond the lexicon.
+
+    ``nodes`` counts the contexts of each length that passed the divergence test. A token's lift is the log10 of how
+    much likelier the tree makes it than the root does, and a text's lifts add up to the same as the weights of its
+    runs of symbols. These are in ``common_runs`` or else in the table ``rare_runs``, keyed by ``s0``, ``s1`` and so
+    on. ``run_filter`` is a Bloom filter of both.
+    """
 
     train_tokens: int
     distinct_tokens: int
     lexicon: Lexicon
-    depths: tuple[Depth, ...]
     rare_words: DataFrame
+    nodes: tuple[int, ...]
+    common_runs: CommonRuns
+    rare_runs: DataFrame
+    run_filter: np.ndarray
 
 
-def train_suffix_tree(docs: DataFrame, max_depth: int = 4, min_frequency: float = 1e-6) -> SuffixTreeModel:
+def train_suffix_tree(
+    docs: DataFrame, max_depth: int = 4, broadcast_words: int = BROADCAST_WORDS, broadcast_runs: int = BROADCAST_RUNS
+) -> SuffixTreeModel:
     """Learn from every whole text, with exact counts. A null text is empty, and repeated rows count each time.
 
-    A run of symbols is frequent if it makes up ``min_frequency`` of the tokens and occurs at least three times. So
-    the lexicon and each depth have at most ``1 / min_frequency`` entries at any size of corpus, which is what lets
-    them be broadcast. A longer run is counted only where both of its shorter parts are frequent.
+    Every run of up to ``max_depth + 1`` symbols that occurs at least three times takes part in the divergence test.
     """
-    spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
-    with short_lived_shuffles(spark):
+    texts = docs.select(F.lit(None).cast("long").alias("doc_id"), whole_text().alias("text"))
+    is_end, count = F.col("word") == _END, F.col("count")
+    symbol = (
+        F.when(is_end, _END_SYMBOL)
+        .when(count < _LEAST_SUPPORT, _RARE_SYMBOL)
+        .otherwise(F.monotonically_increasing_id() + _FIRST_WORD_SYMBOL)
+    )
+    with short_lived_shuffles(docs.sparkSession):
         counted = map_batches(texts, _count_words, "word string, count long")
-        vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-        histogram = vocabulary.groupBy("count").agg(F.count("*")).toArrow().sort_by([("count", "descending")])
-        counts, words = (column.to_numpy() for column in histogram.columns)
+        vocabulary = materialize(counted.groupBy("word").agg(F.sum(count).alias("count")).withColumn("symbol", symbol))
+        counts, words = _histogram(vocabulary)
         tokens, distinct = int(counts @ words), int(words.sum())
-        support = max(_LEAST_SUPPORT, math.ceil(tokens * min_frequency))
-        most_if_rare = int(counts[np.cumsum(words) > 1 / min_frequency].max(initial=0))
-        is_rare = (F.col("count") <= most_if_rare) & (F.col("word") != _END)
-        lexicon = _lexicon(vocabulary.where(~is_rare), support)
+        is_common = _is_among_commonest(counts, words, broadcast_words) | is_end
+        lexicon, rare_words = _lexicon(vocabulary.where(is_common)), vocabulary.where(~is_common)
 
-        shared = spark.sparkContext.broadcast(lexicon.words.take(np.arange(lexicon.frequent)))
-        sequences = materialize(map_batches(texts, _to_symbols, "symbols binary", words=shared), compression="zstd")
-        seen = lexicon.counts[: lexicon.frequent]
-        root = (seen + 1) / (tokens + distinct + 1)
-        run_counts, probabilities = np.append(seen, tokens - seen.sum()), np.append(root, 1 - root.sum())
-        depths = tuple(_grow(sequences, run_counts, probabilities, support, max_depth))
-    release(sequences)
-    return SuffixTreeModel(tokens, distinct, lexicon, depths, vocabulary.where(is_rare))
+        spelt = _spelt(texts, lexicon)
+        sequences = materialize(_with_rare_words(spelt, rare_words).select("symbols", "patches"), compression="zstd")
+        release(spelt)
+        root = _root(vocabulary, tokens, distinct)
+        depths, nodes = _grow(sequences, root, tokens, max_depth)
+        release(sequences)
+        weights, node_counts = _weights(root, depths, nodes), tuple(table.count() for table in nodes)
+        release(root, *depths, *nodes)
+        runs = _split_runs(weights, _key(len(depths) + 1), broadcast_runs)
+    return SuffixTreeModel(tokens, distinct, lexicon, rare_words, node_counts, *runs)
 
 
 def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -103,27 +129,46 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     text is its end token alone, and a model that saw no text scores everything 0. Rows with a null or repeated id are
     each scored. Other columns are ignored, and no rows give no rows.
     """
-    tree = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.depths))
-    schema = "doc_id long, n_tokens long, common long, log_counts double, lift double, others array<string>"
-    walked = map_batches(identified_texts(docs), _score_texts, schema, tree=tree)
-    rows = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
+    key = _key(len(model.nodes) + 1)
+    tree = docs.sparkSession.sparkContext.broadcast((model.common_runs, model.run_filter))
+    schema = "row long, doc_id long, n_tokens long, n_known long, log_counts double, lift double"
+    schema += f", others array<struct<{_as_longs(key)}>>"
+    with short_lived_shuffles(docs.sparkSession):
+        spelt = _spelt(identified_texts(docs), model.lexicon)
+        walked = map_batches(_with_rare_words(spelt, model.rare_words), _score_runs, schema, tree=tree)
+        rows = materialize(walked, compression="zstd")
+    release(spelt)
     rare = (
-        rows.select("row", F.explode("others").alias("word"))
-        .join(model.rare_words, "word")
+        rows.select("row", F.inline("others"))
+        .join(model.rare_runs, key)
         .groupBy("row")
-        .agg(F.count("*").alias("rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
+        .agg(F.sum("weight").alias("rare_lift"))
     )
-    scale = math.log10(model.train_tokens + model.distinct_tokens + 1)
-    base_score = F.col("log_counts") + F.zeroifnull("rare_log_counts") - F.col("n_tokens") * scale
+    base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(model.train_tokens + model.distinct_tokens + 1)
+    score = base_score + F.col("lift") + F.zeroifnull("rare_lift")
     return rows.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("common") + F.zeroifnull("rare")).alias("n_known"),
-        base_score.alias("base_score"),
-        (base_score + F.col("lift")).alias("score"),
+        "doc_id", "n_tokens", "n_known", base_score.alias("base_score"), score.alias("score")
     )
 
 
+def _key(length: int) -> list[str]:
+    return [f"s{place}" for place in range(length)]
+
+
+def _as_longs(names: list[str]) -> str:
+    return ", ".join(f"{name} long" for name in names)
+
+
+def _histogram(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Each value of ``count``, from the largest down, and how many rows have it."""
+    histogram = table.groupBy("count").agg(F.count("*")).toArrow().sort_by([("count", "descending")])
+    return tuple(column.to_numpy() for column in histogram.columns)
+
+
+def _is_among_commonest(counts: np.ndarray, rows: np.ndarray, most: int) -> Column:
+    return F.col("count") > int(counts[np.cumsum(rows) > most].max(initial=0))
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, 2 * _BATCH_BYTES):
         words = split_words(batch["text"])
@@ -131,132 +176,266 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": spellings, "count": np.append(np.bincount(words.codes), len(batch))})
 
 
-def _lexicon(common: DataFrame, support: int) -> Lexicon:
-    table = common.withColumn("is_word", F.col("word") != _END).toArrow()
+def _lexicon(common: DataFrame) -> Lexicon:
+    table = common.toArrow().sort_by("symbol")
     if not len(table):
-        return Lexicon(pa.array([_END]), np.zeros(1, np.int64), 1)
-    table = table.sort_by([("is_word", "ascending"), ("count", "descending")])
-    counts = table["count"].to_numpy()
-    return Lexicon(table["word"].combine_chunks(), counts, 1 + int((counts[1:] >= support).sum()))
+        return Lexicon(pa.array([_END]), np.zeros(1, np.int64), np.full(1, _END_SYMBOL, np.int64))
+    return Lexicon(table["word"].combine_chunks(), table["count"].to_numpy(), table["symbol"].to_numpy())
 
 
-def _framed_symbols(words: Words, places: np.ndarray, frequent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of each text between two end symbols, and their offsets. ``places`` are those in the lexicon."""
-    symbols = np.where((places >= 0) & (places < frequent), places, frequent).astype(np.int32)[words.codes]
-    framed = np.insert(symbols, np.repeat(words.offsets, 2)[1:-1], 0)
-    return framed, words.offsets + 2 * np.arange(len(words.offsets))
+def _spelt(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """All that the lexicon says of each text, stored under a ``row`` number."""
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+    schema = "doc_id long, n_tokens long, n_known long, log_counts double, symbols binary"
+    spelt = map_batches(texts, _to_symbols, f"{schema}, others array<struct<place long, word string>>", lexicon=shared)
+    return materialize(spelt.withColumn("row", F.monotonically_increasing_id()), compression="zstd")
 
 
-def _to_symbols(batches: Iterable[pa.RecordBatch], words: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, _BATCH_BYTES):
-        split = split_words(batch["text"])
-        framed = _framed_symbols(split, places_in(words.value, split.spellings), len(words.value))
-        yield pa.record_batch({"symbols": binary_array(*framed)})
-
-
-def _walk(
-    symbols: np.ndarray, offsets: np.ndarray, alphabet: int, known: Sequence[pd.Index]
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Depth by depth: the places that follow a frequent context, that context, and the place of the run or -1."""
-    is_predicted = np.ones(len(symbols) + 1, bool)
-    is_predicted[offsets] = False
-    places = np.flatnonzero(is_predicted)
-    contexts = symbols[places - 1].astype(np.int64)
-    for runs in known:
-        found = runs.get_indexer(contexts * alphabet + symbols[places])
-        yield places, contexts, found
-        goes_on = np.flatnonzero((found >= 0) & is_predicted[places + 1])
-        places, contexts = places[goes_on] + 1, found[goes_on]
-
-
-def _count_runs(batches: Iterable[pa.RecordBatch], alphabet: int, known: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, _BATCH_BYTES, "symbols"):
-        data, bounds = flat_bytes(batch["symbols"])
-        symbols, ends_frequent_run = data.view(np.int32), np.ones(len(data) // 4, bool)
-        for places, contexts, found in _walk(symbols, bounds // 4, alphabet, [*known.value, pd.Index([-1])]):
-            hopeful = ends_frequent_run[places]
-            ends_frequent_run[places] = found >= 0
-        runs, counts = np.unique((contexts * alphabet + symbols[places])[hopeful], return_counts=True)
-        yield pa.record_batch({"run": runs, "count": counts})
-
-
-def _grow(
-    sequences: DataFrame, run_counts: np.ndarray, probabilities: np.ndarray, support: int, max_depth: int
-) -> Iterator[Depth]:
-    """The depths of the tree, from the counts and probabilities of single symbols. Each takes one pass."""
-    alphabet, tokens = len(run_counts), int(run_counts.sum())
-    known, suffixes, shares = [], np.zeros(alphabet, np.int64), run_counts / max(tokens, 1)
-    while len(known) < max_depth:
-        shared = sequences.sparkSession.sparkContext.broadcast(known)
-        counted = map_batches(sequences, _count_runs, "run long, count long", alphabet=alphabet, known=shared)
-        frequent = counted.groupBy("run").agg(F.sum("count").alias("count")).where(F.col("count") >= support)
-        runs, counts = (column.to_numpy() for column in frequent.toArrow().sort_by("run").columns)
-        if not len(runs):
-            return
-        contexts, symbols = np.divmod(runs, alphabet)
-        suffixes = known[-1].get_indexer(suffixes[contexts] * alphabet + symbols) if known else symbols
-        outcomes = _Outcomes(contexts, counts, run_counts)
-        is_kept = outcomes.diverge_from(shares[suffixes], tokens)
-        lifts = np.where(is_kept, outcomes.smoothed_lifts(probabilities[suffixes]), 0)
-        lift, rest_lift = np.split(lifts, [len(runs)])
-        known.append(pd.Index(runs))
-        yield Depth(known[-1], lift, rest_lift)
-        shares = np.where(is_kept[: len(runs)], counts / run_counts[contexts], shares[suffixes])
-        run_counts, probabilities = counts, probabilities[suffixes] * 10**lift
-
-
-class _Outcomes:
-    """What follows the contexts of one depth: first the frequent runs, then for each context all the rest."""
-
-    def __init__(self, contexts: np.ndarray, counts: np.ndarray, context_counts: np.ndarray):
-        self._contexts, self._size = contexts, len(context_counts)
-        self._owners = np.append(contexts, np.arange(self._size))
-        self._observed = np.append(counts, context_counts - np.bincount(contexts, counts, self._size))
-        self._trials = np.maximum(context_counts, 1)[self._owners]
-
-    def diverge_from(self, shares: np.ndarray, tokens: int) -> np.ndarray:
-        """For each outcome, whether its context departs from the runs' ``shares`` after its longest kept suffix.
-
-        It does if its count times the Kullback-Leibler divergence pays for its parameters by the Bayesian information
-        criterion. The shares are not smoothed, or a context would be kept for merely undoing the smoothing.
-        """
-        expected = self._trials * self._with_rest(shares)
-        divergence = np.bincount(self._owners, self._observed * np.log(np.maximum(self._observed, 1) / expected))
-        parameters = np.maximum(np.bincount(self._owners) - 1, 1)
-        return (divergence > parameters * math.log(tokens) / 2)[self._owners]
-
-    def smoothed_lifts(self, probabilities: np.ndarray) -> np.ndarray:
-        """Each outcome's lift, with the runs' ``probabilities`` after the suffix as a Dirichlet prior."""
-        prior = self._with_rest(probabilities)
-        return np.log10((self._observed / prior + _PRIOR_WEIGHT) / (self._trials + _PRIOR_WEIGHT))
-
-    def _with_rest(self, probabilities: np.ndarray) -> np.ndarray:
-        rest = 1 - np.bincount(self._contexts, probabilities, self._size)
-        return np.append(probabilities, np.maximum(rest, np.finfo(float).eps))
-
-
-def _score_texts(batches: Iterable[pa.RecordBatch], tree: Broadcast) -> Iterator[pa.RecordBatch]:
-    """All that the broadcast part of the model says. The lifts of a token's suffixes add up to that of the longest."""
-    lexicon, depths = tree.value
+def _to_symbols(batches: Iterable[pa.RecordBatch], lexicon: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The symbols of each text between two end symbols. Words beyond the lexicon are listed with their places."""
+    known: Lexicon = lexicon.value
     for batch in bounded_batches(batches, _BATCH_BYTES):
         words = split_words(batch["text"])
-        places = places_in(lexicon.words, words.spellings)
-        symbols, offsets = _framed_symbols(words, places, lexicon.frequent)
-        lifts = np.zeros(len(symbols))
-        walk = _walk(symbols, offsets, lexicon.frequent + 1, [depth.runs for depth in depths])
-        for depth, (reached, contexts, found) in zip(depths, walk):
-            lifts[reached] += np.where(found >= 0, depth.lift[found], depth.rest_lift[contexts])
-
-        log_counts = np.where(places >= 0, np.log10(lexicon.counts[places] + 1), 0)[words.codes]
-        is_other, ends = (places < 0)[words.codes], lexicon.counts[0]
+        places = places_in(known.words, words.spellings)
+        symbols = np.where(places >= 0, known.symbols[places], _RARE_SYMBOL)[words.codes]
+        framed = np.insert(symbols, np.repeat(words.offsets, 2)[1:-1], _END_SYMBOL)
+
+        log_counts = np.where(places >= 0, np.log10(known.counts[places] + 1), 0)[words.codes]
+        is_other, ends = (places < 0)[words.codes], known.counts[0]
         lengths, others = np.diff(words.offsets), segment_sums(is_other, words.offsets)
+        listed = [pa.array(ranges(1, lengths)[is_other]), words.spellings.take(words.codes[is_other])]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": lengths + 1,
-                "common": lengths - others + (ends > 0),
+                "n_known": lengths - others + (ends > 0),
                 "log_counts": segment_sums(log_counts, words.offsets) + math.log10(ends + 1),
+                "symbols": binary_array(framed, offsets_of(lengths + 2)),
+                "others": list_array(pa.StructArray.from_arrays(listed, ["place", "word"]), offsets_of(others)),
+            }
+        )
+
+
+def _with_rare_words(spelt: DataFrame, rare_words: DataFrame) -> DataFrame:
+    """Count in the words beyond the lexicon. ``patches`` has the places of those with a symbol of their own."""
+    patch = F.when(F.col("symbol") != _RARE_SYMBOL, F.struct("place", "symbol"))
+    rare = (
+        spelt.select("row", F.inline("others"))
+        .join(rare_words, "word")
+        .groupBy("row")
+        .agg(
+            F.count("*").alias("rare"),
+            F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
+            F.collect_list(patch).alias("patches"),
+        )
+    )
+    return spelt.join(rare, "row", "left").select(
+        "row",
+        "doc_id",
+        "n_tokens",
+        (F.col("n_known") + F.zeroifnull("rare")).alias("n_known"),
+        (F.col("log_counts") + F.zeroifnull("rare_log_counts")).alias("log_counts"),
+        "symbols",
+        "patches",
+    )
+
+
+def _patched_symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = flat_bytes(batch["symbols"])
+    symbols, offsets = data.view(np.int64).copy(), bounds // 8
+    places, values = (field.to_numpy() for field in batch["patches"].flatten().flatten())
+    symbols[np.repeat(offsets[:-1], batch["patches"].value_lengths().fill_null(0).to_numpy()) + places] = values
+    return symbols, offsets
+
+
+def _windows(symbols: np.ndarray, offsets: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Length by length from 1: the hash of the run that starts at each place, and whether it lies within one text.
+
+    A single symbol counts as a context only, so the end symbol that closes a text is left out.
+    """
+    hashes, within = mix(symbols), np.ones(len(symbols), bool)
+    within[offsets[1:] - 1] = False
+    goes_on = within
+    yield hashes, within
+    for step in range(1, longest):
+        hashes, within = mix(hashes[:-1] ^ symbols[step:].view(np.uint64)), within[:-1] & goes_on[step - 1 : -1]
+        yield hashes, within
+
+
+def _run_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """The hashes that ``_windows`` gives to runs with these columns of symbols."""
+    hashes = np.uint64(0)
+    for symbols in columns:
+        hashes = np.where(symbols == _NO_SYMBOL, hashes, mix(hashes ^ symbols.astype(np.uint64)))
+    return hashes
+
+
+def _filter_bits(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    one = np.uint64(1)
+    bits = one << (hashes >> 58) | one << (hashes >> 52 & 63) | one << (hashes >> 46 & 63)
+    return hashes.view(np.int64) & cells - 1, bits
+
+
+def _mark_runs(batches: Iterable[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
+    marks = np.zeros(cells, np.uint64)
+    for batch in batches:
+        np.bitwise_or.at(marks, *_filter_bits(_run_hashes(column.to_numpy() for column in batch.columns), cells))
+    yield pa.record_batch({"cell": np.flatnonzero(marks), "bits": marks[marks != 0].view(np.int64)})
+
+
+def _bloom_filter(runs: DataFrame, size: int) -> np.ndarray:
+    """A filter of bounded size that all these runs pass. The fuller it is, the more others are shuffled in vain."""
+    cells = min(1 << (size // 4).bit_length(), _FILTER_CELLS)
+    marked = map_batches(runs, _mark_runs, "cell long, bits long", cells=cells)
+    filled, bits = (column.to_numpy() for column in marked.groupBy("cell").agg(F.bit_or("bits")).toArrow().columns)
+    marks = np.zeros(cells, np.int64)
+    marks[filled] = bits
+    return marks.view(np.uint64)
+
+
+def _may_hold(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    cells, bits = _filter_bits(hashes, len(marks))
+    return marks[cells] & bits == bits
+
+
+def _count_runs(batches: Iterable[pa.RecordBatch], key: list[str], shorter: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Count the runs whose two shorter parts may both be frequent, since no other run can be."""
+    for batch in bounded_batches(batches, _BATCH_BYTES, "symbols"):
+        symbols, offsets = _patched_symbols(batch)
+        *_, (parts, _), (_, within) = _windows(symbols, offsets, len(key))
+        hopeful = _may_hold(shorter.value, parts)
+        starts = np.flatnonzero(within & hopeful[:-1] & hopeful[1:])
+        runs = pa.table({name: symbols[starts + step] for step, name in enumerate(key)})
+        counted = runs.group_by(key, use_threads=False).aggregate([([], "count_all")])
+        yield from counted.select([*key, "count_all"]).rename_columns([*key, "count"]).to_batches(1 << 16)
+
+
+def _root(vocabulary: DataFrame, tokens: int, distinct: int) -> DataFrame:
+    """The single symbols. That of the rare words also has the probability of an unknown word."""
+    symbols = vocabulary.groupBy(F.col("symbol").alias("s0"))
+    counted = symbols.agg(F.sum("count").alias("count"), F.count("*").alias("words"))
+    smoothed = F.col("count") + F.col("words") + (F.col("s0") == _RARE_SYMBOL).cast("long")
+    share, probability = F.col("count") / max(tokens, 1), smoothed / (tokens + distinct + 1)
+    return materialize(counted.select("s0", "count", share.alias("share"), probability.alias("probability")))
+
+
+def _grow(sequences: DataFrame, root: DataFrame, tokens: int, max_depth: int) -> tuple[list, list]:
+    """For each depth, the tables of its frequent runs and of its nodes. Each depth takes one pass."""
+    depths, nodes, shorter = [], [], root
+    while len(depths) < max_depth and (size := shorter.count()):
+        key = _key(len(depths) + 2)
+        shared = sequences.sparkSession.sparkContext.broadcast(_bloom_filter(shorter.select(key[:-1]), size))
+        counted = map_batches(sequences, _count_runs, _as_longs([*key, "count"]), key=key, shorter=shared)
+        frequent = counted.groupBy(key).agg(F.sum("count").alias("count")).where(F.col("count") >= _LEAST_SUPPORT)
+        suffixes = shorter.select(*key[:-1], "share", "probability").toDF(*key[1:], "suffix_share", "prior")
+        outcomes = materialize(frequent.join(suffixes, key[1:]))
+        nodes.append(materialize(_diverging_contexts(outcomes, shorter, key[:-1], tokens)))
+        depths.append(shorter := materialize(_smoothed(outcomes, nodes[-1], key)))
+        release(outcomes)
+        shared.unpersist()
+    return depths, nodes
+
+
+def _diverging_contexts(outcomes: DataFrame, shorter: DataFrame, context: list[str], tokens: int) -> DataFrame:
+    """The contexts that depart from their longest kept suffix, with the ``rest_lift`` of their infrequent outcomes.
+
+    One does if its count times the Kullback-Leibler divergence pays for its parameters by the Bayesian information
+    criterion. The shares are not smoothed, or a context would be kept for merely undoing the smoothing.
+    """
+
+    def rest_of(name: str) -> Column:
+        return F.greatest(1 - F.sum(name), F.lit(math.ulp(1.0)))
+
+    count, trials, rest = F.col("count"), F.col("trials"), F.col("trials") - F.col("seen")
+    summed = outcomes.groupBy(context).agg(
+        F.count("*").alias("parameters"),
+        F.sum(count).alias("seen"),
+        F.sum(count * F.log(count / F.col("suffix_share"))).alias("surprise"),
+        rest_of("suffix_share").alias("rest_share"),
+        rest_of("prior").alias("rest_prior"),
+    )
+    rest_surprise = rest * F.log(F.greatest(rest, F.lit(1)) / F.col("rest_share"))
+    divergence = F.col("surprise") + rest_surprise - trials * F.log(trials)
+    return (
+        summed.join(shorter.select(*context, count.alias("trials")), context)
+        .where(divergence > F.col("parameters") * math.log(tokens) / 2)
+        .select(*context, "trials", _lift(rest, F.col("rest_prior")).alias("rest_lift"))
+    )
+
+
+def _lift(observed: Column, prior: Column) -> Column:
+    """An outcome's lift, with its probability after the suffix as a Dirichlet prior."""
+    return F.log10((observed / prior + _PRIOR_WEIGHT) / (F.col("trials") + _PRIOR_WEIGHT))
+
+
+def _smoothed(outcomes: DataFrame, nodes: DataFrame, key: list[str]) -> DataFrame:
+    """The runs with what their context predicts, which is what its suffix predicts unless it is a node."""
+    lift = F.zeroifnull(_lift(F.col("count"), F.col("prior")))
+    return outcomes.join(nodes, key[:-1], "left").select(
+        *key,
+        "count",
+        F.coalesce(F.col("count") / F.col("trials"), "suffix_share").alias("share"),
+        (F.col("prior") * F.pow(10.0, lift)).alias("probability"),
+        lift.alias("lift"),
+        "rest_lift",
+    )
+
+
+def _weights(root: DataFrame, depths: list[DataFrame], nodes: list[DataFrame]) -> DataFrame:
+    """What each occurrence of a run adds to a score, for the runs of all lengths that add anything.
+
+    A node adds its rest lift for whatever follows it, and a frequent run from a node puts its own lift in that place.
+    """
+    parts = [root.select("s0", "count", F.lit(0.0).alias("weight")).limit(0)]
+    parts += [table.withColumnsRenamed({"trials": "count", "rest_lift": "weight"}) for table in nodes]
+    parts += [table.withColumn("weight", F.col("lift") - F.col("rest_lift")) for table in depths]
+    key = _key(len(depths) + 1)
+    runs = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    padded = runs.where("weight != 0").fillna(_NO_SYMBOL, key)
+    return materialize(padded.groupBy(key).agg(F.max("count").alias("count"), F.sum("weight").alias("weight")))
+
+
+def _split_runs(weights: DataFrame, key: list[str], most: int) -> tuple[CommonRuns, DataFrame, np.ndarray]:
+    """The runs to broadcast, the table to join for the others, and a filter of them all."""
+    counts, runs = _histogram(weights)
+    is_common = _is_among_commonest(counts, runs, most)
+    common = weights.where(is_common).drop("count").toArrow()
+    symbols = np.column_stack([common[name].to_numpy() for name in key])
+    hashes, firsts = np.unique(_run_hashes(symbols.T), return_index=True)
+    common_runs = CommonRuns(pd.Index(hashes), symbols[firsts], common["weight"].to_numpy()[firsts])
+    # A common run whose hash another one took is left to the join.
+    joined = weights.where(~is_common) if len(hashes) == len(common) else weights
+    return common_runs, joined, _bloom_filter(weights.select(key), int(runs.sum()))
+
+
+def _score_runs(batches: Iterable[pa.RecordBatch], tree: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Each text's lift from the broadcast runs, and its other runs that may have a weight."""
+    common, marks = tree.value
+    key = _key(common.symbols.shape[1])
+    for batch in bounded_batches(batches, _BATCH_BYTES // 4, "symbols"):
+        symbols, offsets = _patched_symbols(batch)
+        lifts, is_other = np.zeros(len(symbols)), np.zeros((len(symbols), len(key)), bool)
+        for last, (hashes, within) in enumerate(_windows(symbols, offsets, len(key))):
+            starts = np.flatnonzero(within & _may_hold(marks, hashes))
+            is_other[starts, last] = True
+            found = common.hashes.get_indexer(hashes[starts])
+            starts, found = starts[found >= 0], found[found >= 0]
+            columns = zip(common.symbols.take(found, axis=0).T, _padded_runs(symbols, starts, last, len(key)))
+            is_same = np.logical_and.reduce([known == seen for known, seen in columns])
+            lifts[starts[is_same]] += common.weights[found[is_same]]
+            is_other[starts[is_same], last] = False
+
+        starts, lasts = np.nonzero(is_other)
+        others = pa.StructArray.from_arrays(_padded_runs(symbols, starts, lasts, len(key)), key)
+        yield pa.record_batch(
+            {
+                **{name: batch[name] for name in ("row", "doc_id", "n_tokens", "n_known", "log_counts")},
                 "lift": segment_sums(lifts, offsets),
-                "others": list_array(words.spellings.take(words.codes[is_other]), offsets_of(others)),
+                "others": list_array(others, np.searchsorted(starts, offsets)),
             }
         )
+
+
+def _padded_runs(symbols: np.ndarray, starts: np.ndarray, lasts: np.ndarray | int, width: int) -> list[np.ndarray]:
+    """The columns of the runs from ``starts`` to ``starts + lasts``."""
+    return [np.where(step <= lasts, symbols.take(starts + step, mode="clip"), _NO_SYMBOL) for step in range(width)]

@@ -1,7 +1,7 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
@@ -32,11 +32,11 @@ def scores(spark, model, texts):
     return [row.score for row in score_documents(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()]
 
 
-@pytest.mark.parametrize("min_frequency", [1e-6, 0.02], ids=["all words broadcast", "rare words joined"])
-def test_the_root_matches_brute_force_on_odd_rows(spark, min_frequency):
+@pytest.mark.parametrize("broadcast_words", [1_000_000, 50], ids=["all words broadcast", "rare words joined"])
+def test_the_root_matches_brute_force_on_odd_rows(spark, broadcast_words):
     rows = [*ODD_ROWS, (1, "NEVER seen, it's")]
-    model = train_suffix_tree(documents(spark, ODD_ROWS), min_frequency=min_frequency)
-    assert len(model.lexicon.words) <= 1 / min_frequency + 1
+    model = train_suffix_tree(documents(spark, ODD_ROWS), broadcast_words=broadcast_words)
+    assert len(model.lexicon.words) <= broadcast_words + 1
     assert_root_scores(score_documents(documents(spark, rows), model).collect(), ODD_ROWS, rows)
 
 
@@ -44,7 +44,58 @@ def test_the_longest_telling_suffix_predicts_and_others_are_pruned(spark):
     model = train_suffix_tree(documents(spark, [(1, "a x y b"), (2, "c x y d")] * 2000))
     right, wrong = scores(spark, model, ["a x y b", "a x y d"])
     assert 10**right == pytest.approx(0.5, abs=0.03) and 10**wrong < 0.01
-    assert [bool(depth.lift.any()) for depth in model.depths] == [True, False, True, False]
+    assert [bool(contexts) for contexts in model.nodes] == [True, False, True, False]
+
+
+def test_a_pair_seen_three_times_counts_among_millions_of_tokens(spark):
+    training = [(1, "filler " * 100_000)] * 32 + [(2, "hong kong")] * 3
+    model = train_suffix_tree(documents(spark, training), max_depth=1)
+    right, wrong = scores(spark, model, ["hong kong", "kong hong"])
+    assert model.train_tokens > 3_000_000 and right > wrong + 5
+
+
+def tree_scores(training, texts):
+    """The tree's scores, context by context in plain Python."""
+    words = Counter(word for text in training for word in [*text.split(), ""])
+    tokens, scale = words.total(), words.total() + len(words) + 1
+
+    def runs(text):
+        framed = ["", *(word if words[word] >= 3 else None for word in text.split()), ""]
+        return [tuple(framed[max(end - 5, 0) : end]) for end in range(2, len(framed) + 1)]
+
+    counts = Counter(run[start:] for text in training for run in runs(text) for start in range(len(run)))
+    frequent = defaultdict(dict)
+    for run, count in counts.items():
+        if len(run) > 1 and count >= 3:
+            frequent[run[:-1]][run[-1]] = count
+    root = {word: (count + 1) / scale for word, count in words.items() if count >= 3}
+    root[None] = 1 - sum(root.values())
+    tree = {(): ({symbol: counts[symbol,] / tokens for symbol in root}, root)}
+
+    def node(context):
+        return tree.get(context) or node(context[1:])
+
+    for context in sorted(frequent, key=len):
+        (shares, priors), seen, trials = node(context), frequent[context], counts[context]
+        rest = trials - sum(seen.values())
+        rest_share, rest_prior = (max(1 - sum(map(table.get, seen)), 1e-16) for table in (shares, priors))
+        outcomes = [(rest, rest_share), *((count, shares[symbol]) for symbol, count in seen.items())]
+        if sum(n * math.log(n / trials / share) for n, share in outcomes if n) > len(seen) * math.log(tokens) / 2:
+            smoothed = {s: (seen.get(s, rest * p / rest_prior) + 20 * p) / (trials + 20) for s, p in priors.items()}
+            tree[context] = {symbol: count / trials for symbol, count in seen.items()}, smoothed
+    for text in texts:
+        base = sum(math.log10((words[word] + 1) / scale) for word in [*text.split(), ""])
+        yield base + sum(math.log10(node(run[:-1])[1][run[-1]] / root[run[-1]]) for run in runs(text))
+
+
+@pytest.mark.parametrize("most", [0, 40, 100_000], ids=["all joined", "some joined", "all broadcast"])
+def test_the_tree_matches_brute_force_whatever_is_broadcast(spark, most):
+    dice = random.Random(2)
+    phrases = [" ".join(f"w{dice.randrange(size)}" for _ in range(6)) for size in (4, 100) * 15]
+    texts = [" ".join(dice.choices([*phrases, f"rare{n // 20}"], k=dice.randrange(5))) for n in range(900)]
+    model = train_suffix_tree(documents(spark, enumerate(texts[:800])), broadcast_words=most, broadcast_runs=most)
+    assert len(model.lexicon.words) <= most + 1 and len(model.common_runs.hashes) <= most
+    assert scores(spark, model, texts) == pytest.approx(list(tree_scores(texts[:800], texts)), rel=1e-9)
 
 
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
