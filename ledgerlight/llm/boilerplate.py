@@ -13,7 +13,7 @@ from ledgerlight.llm.documents import fingerprint
 from ledgerlight.operators.joins import lookup
 from ledgerlight.storage.scratch import materialize, release
 
-MIN_SITES = 10
+MIN_SITES = 5
 # The most boilerplate lines that go to every task with the plan. With more, documents are joined to their lines.
 INLINE_LINES = 20_000
 

@@ -50,7 +50,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources share."""
+    """Each document's text without the lines that five or more sources share."""
     cleaned = remove_boilerplate(read_table(spark, data_dir, "documents"))
     return cleaned.select("document.doc_id", "n_lines", "n_removed", "document.text")
 

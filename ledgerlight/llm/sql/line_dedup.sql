@@ -4,7 +4,7 @@ WITH lines AS (
 ), trimmed AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS core FROM lines
 ), judged AS (
-    SELECT *, core IN (SELECT core FROM trimmed WHERE core <> '' GROUP BY core HAVING count(DISTINCT [source]) >= 10)
+    SELECT *, core IN (SELECT core FROM trimmed WHERE core <> '' GROUP BY core HAVING count(DISTINCT [source]) >= 5)
         AS goes
     FROM trimmed
 ), cleaned AS (

@@ -38,6 +38,13 @@ def test_the_earliest_holder_of_a_line_can_be_spared(spark, inline_lines):
     assert in_order(found.select("document.doc_id", "document.text").collect()) == in_order(expected)
 
 
+def test_by_default_a_line_goes_from_five_sites_on(spark):
+    kept = [f"story {site}" + "\non four sites" * (site < 4) for site in range(5)]
+    rows = [(site, f"{text}\nlicence footer", f"site {site}") for site, text in enumerate(kept)]
+    found = remove_boilerplate(documents(spark, rows, COLUMNS))
+    assert sorted(row.document.text for row in found.collect()) == kept
+
+
 def test_coarse_sketches_still_decide_exactly_at_the_threshold(spark):
     spreads = [1, 20, *range(95, 106), 900]
     rows = [(site, "\n".join(f"line {n}" for n in spreads if site < n), f"site {site}") for site in range(900)]
