@@ -5,12 +5,14 @@ by their number of shingles, and for the partition of ``n`` to ``2n - 1`` a docu
 Under any one permutation an item's least shingle lies in the document with a probability of its containment, and is
 then the least of its block with a probability of at least a third. That holds however long the document is and
 wherever the shingles lie in it. Items that win enough permutations are verified on the spelt-out shingles.
+
+An item with fewer words than a shingle is one shingle of its own width, and documents are shingled at that width too.
 """
 
 import math
 import string
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import cache, partial, reduce
 from itertools import count
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.llm.arrays import binary_array, bounded_batches, flat_bytes, mix, ranges
 from ledgerlight.llm.documents import fingerprint, identified_texts, whole_text, without_documents
-from ledgerlight.llm.words import shingle_hashes, shingle_set
+from ledgerlight.llm.words import shingle_hashes, shingle_set, split_words
 from ledgerlight.storage.scratch import materialize
 from ledgerlight.tasks import map_batches
 
@@ -45,9 +47,9 @@ def find_benchmark_items(
     ``containment``. Shingles are ``width`` words, without case and ASCII punctuation. Every reported pair is exact,
     and a pair at the threshold is missed with a probability under ``MISS_PROBABILITY``.
 
-    A text or item that is null or has no words matches nothing. One with fewer words than a shingle matches only its
-    equal. Texts of any length are read whole. Repeated items count once, rows with a null or repeated id are each
-    reported, other columns are ignored, and an empty table on either side gives no rows.
+    A text or item that is null or has no words matches nothing. An item with fewer words than a shingle matches the
+    texts that hold all its words in a row. Texts of any length are read whole. Repeated items count once, rows with a
+    null or repeated id are each reported, other columns are ignored, and an empty table on either side gives no rows.
     """
     permutations = permutations_for(threshold)
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
@@ -120,33 +122,39 @@ class _Partition:
 
 
 class _Index:
-    """Some benchmark items with their MinHash signatures, partitioned by powers of two of their size."""
+    """Some benchmark items with their MinHash signatures, partitioned by shingle width and powers of two of size."""
 
     def __init__(self, items: pa.Table, width: int, permutations: int):
-        self.width = width
         self.ids, self.texts = items["item_id"].combine_chunks(), _normalised(items["text"].combine_chunks())
+        self.widths = np.minimum(np.diff(split_words(self.texts).offsets), width)
         self._factors = mix(np.arange(permutations)).astype(np.uint32) | 1
-        hashes, offsets = _shingles(self.texts, width)
-        sizes = np.array([len(shingle_set(text, width)) for text in self.texts.to_pylist()])
-        filled = np.flatnonzero(sizes)
-        signatures = np.stack([np.minimum.reduceat(hashes * factor, offsets[filled]) for factor in self._factors])
-        least_sizes = 1 << np.log2(sizes[filled]).astype(int)
-        self._partitions = [
-            _Partition(least, filled[least_sizes == least], signatures[:, least_sizes == least])
+        self._partitions = {own: self._partitioned(own) for own in np.unique(self.widths).tolist() if own}
+
+    def _partitioned(self, width: int) -> list[_Partition]:
+        items = np.flatnonzero(self.widths == width)
+        texts = self.texts.take(items)
+        hashes, offsets = _shingles(texts, width)
+        sizes = np.array([len(shingle_set(text, width)) for text in texts.to_pylist()])
+        signatures = np.stack([np.minimum.reduceat(hashes * factor, offsets[:-1]) for factor in self._factors])
+        least_sizes = 1 << np.log2(sizes).astype(int)
+        return [
+            _Partition(least, items[least_sizes == least], signatures[:, least_sizes == least])
             for least in np.unique(least_sizes)
         ]
 
     def candidates(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a text and an item with enough votes, in order of text."""
-        hashes, offsets = _shingles(texts, self.width)
         votes = [np.empty(0, np.int64)]
-        for partition in self._partitions:
-            blocks = -(-np.diff(offsets) // partition.block)
-            documents = np.repeat(np.arange(len(texts)), blocks)
-            places = np.add.outer(np.arange(partition.block), offsets[documents] + ranges(0, blocks) * partition.block)
-            columns = hashes[np.minimum(places, offsets[documents + 1] - 1)]
-            signatures = np.stack([(columns * factor).min(axis=0) for factor in self._factors])
-            votes.append(partition.votes(signatures, documents))
+        for width, partitions in self._partitions.items():
+            hashes, offsets = _shingles(texts, width)
+            for partition in partitions:
+                blocks = -(-np.diff(offsets) // partition.block)
+                documents = np.repeat(np.arange(len(texts)), blocks)
+                starts = offsets[documents] + ranges(0, blocks) * partition.block
+                places = np.add.outer(np.arange(partition.block), starts)
+                columns = hashes[np.minimum(places, offsets[documents + 1] - 1)]
+                signatures = np.stack([(columns * factor).min(axis=0) for factor in self._factors])
+                votes.append(partition.votes(signatures, documents))
         pairs, won = np.unique(np.concatenate(votes), return_counts=True)
         return np.divmod(pairs[won >= _VOTES], 1 << 32)
 
@@ -159,9 +167,10 @@ def _verified_candidates(batches: Iterable[pa.RecordBatch], index: Broadcast) ->
         sizes, shared = np.zeros((2, len(rows)), np.int64)
         for pair, (row, item) in enumerate(zip(rows, items)):
             if pair == 0 or row != rows[pair - 1]:
-                in_document = shingle_set(texts[row].as_py(), known.width)
-            in_item = shingle_set(known.texts[item].as_py(), known.width)
-            sizes[pair], shared[pair] = len(in_item), len(in_item & in_document)
+                in_document = cache(partial(shingle_set, texts[row].as_py()))
+            width = int(known.widths[item])
+            in_item = shingle_set(known.texts[item].as_py(), width)
+            sizes[pair], shared[pair] = len(in_item), len(in_item & in_document(width))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),

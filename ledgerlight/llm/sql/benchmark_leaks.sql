@@ -4,10 +4,12 @@ WITH texts AS (
     SELECT true, item_id, text FROM benchmark
 ), words AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[^[:space:][:punct:]]+') AS words FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM words WHERE is_item AND len(words) > 0
 ), shingles AS (
-    SELECT DISTINCT is_item, id, array_to_string(words[start:start + 4], ' ') AS shingle
-    FROM words, generate_series(1, greatest(len(words) - 4, 1)) AS starts(start)
-    WHERE len(words) > 0
+    SELECT DISTINCT is_item, id, array_to_string(words[start:start + width - 1], ' ') AS shingle
+    FROM words, widths, generate_series(1, len(words) - width + 1) AS starts(start)
+    WHERE NOT is_item OR width = least(len(words), 5)
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS item_shingles FROM shingles WHERE is_item
 )

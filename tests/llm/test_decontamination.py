@@ -1,6 +1,8 @@
+import duckdb
 import pytest
 
 from ledgerlight.llm.decontamination import drop_contaminated, find_benchmark_items
+from ledgerlight.plain_sql import plain_sql
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 
 
@@ -34,15 +36,33 @@ def test_scattered_recased_and_repunctuated_items_are_found(spark):
     assert leaks(spark, rows, [(7, " ".join(words))]) == [(1, 7, 20, 20), (2, 7, 20, 20)]
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    benchmark = [(words, prose(words, words)) for words in range(1, 6)]
+    filler, expected = prose("filler", 301), []
+    rows = [(0, " apart ".join(prose(3, 3).split())), (1, prose(4, 3)), (2, f"{filler} x{prose(1, 1)}")]
+    for item, text in benchmark:
+        for holder in (text, f"{text} {filler}", f"{filler} {text.upper()}!", f"{filler} {text} {filler}"):
+            expected.append((len(rows), item, 1, 1))
+            rows.append((len(rows), holder))
+    assert leaks(spark, rows, benchmark) == in_order(expected)
+
+    with duckdb.connect() as database:
+        database.register("documents", documents(spark, rows).select("doc_id", "text").toArrow())
+        database.register("benchmark", items(spark, benchmark).select("item_id", "text").toArrow())
+        assert in_order(row[:4] for row in database.sql(plain_sql("benchmark_leaks")).fetchall()) == in_order(expected)
+
+
 def test_odd_rows_and_odd_items(spark):
     end_of_long_text = " ".join(prose("long", 40_000).split()[-14:])
     benchmark = [(1, None), (2, ""), (3, "Two words"), (4, end_of_long_text), *[(None, prose("twice", 14))] * 2]
     benchmark.append((5, prose("second", 14)))
     rows = [*ODD_ROWS, (1, "two words."), (2, "more than these two words here")]
     found = [(1, 3, 1, 1), (902, 4, 10, 10), *[(903, None, 10, 10)] * 2, (None, None, 10, 10), (904, 5, 10, 10)]
+    found.append((2, 3, 1, 1))
     assert leaks(spark, rows, benchmark) == in_order(found)
 
-    clean = [row for row in rows if row[0] not in (1, 902) and row[1] not in (prose("twice", 40), prose("second", 30))]
+    leaking = (prose("twice", 40), prose("second", 30))
+    clean = [row for row in rows if row[0] not in (1, 2, 902) and row[1] not in leaking]
     kept = drop_contaminated(documents(spark, rows), items(spark, benchmark))
     assert in_order(kept.collect()) == in_order(documents(spark, clean).collect())
 
