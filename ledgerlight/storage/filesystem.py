@@ -1,7 +1,7 @@
 """The few folder operations that jobs need, through Hadoop, so that they work on every URI that Spark can read."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import closing
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -49,6 +49,16 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def concatenate_files(spark: SparkSession, parts: Iterable[str], path: str) -> None:
+    """Stream the bytes of some files, in their order, into a file where there is none yet."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as whole:
+        for part in parts:
+            part_filesystem, part_location = _resolve(spark, part)
+            with closing(part_filesystem.open(part_location)) as stream:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, whole, 1 << 20)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
     """Make a folder that did not exist before and that goes away when the application ends.
 
