@@ -11,6 +11,7 @@ from ledgerlight.operators.joins import lookup
 from ledgerlight.storage.scratch import materialize, release
 from ledgerlight.tasks import map_batches
 
+# The most edges that a task holds in memory at once.
 TASK_EDGES = 500_000
 
 
@@ -19,24 +20,29 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
     In each step every node moves to the first of itself and its neighbours, in an order that is hashed anew, and
     the graph is contracted accordingly. It shrinks by a constant factor on average, so even one long chain takes a
-    logarithmic number of steps. Every step is written to shared storage. Once at most ``task_edges`` edges are
-    left, one task does all remaining steps.
+    logarithmic number of steps. Every step is written to shared storage. Before a step shuffles the edges, each task
+    thins its own to stars, ``task_edges`` at a time.
     """
     edges = materialize(edges.select("a", "b").where("a != b"))
+    kind = edges.schema["a"].dataType.simpleString()
     steps: list[DataFrame] = []
-    while edges.count() > task_edges:
-        both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
+    while not edges.isEmpty():
+        ranked = edges.select("a", "b", *(_ranked(side, len(steps))["rank"].alias(f"rank_{side}") for side in "ab"))
+        stars = materialize(map_batches(ranked, _thin, f"a {kind}, b {kind}", most=max(task_edges, 1)))
+        release(edges)
+        both_ways = stars.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
         first = F.min(F.least(_ranked("a", len(steps)), _ranked("b", len(steps))))
         moves = materialize(both_ways.groupBy(F.col("a").alias("node")).agg(first["node"].alias("target")))
         steps.append(moves)
-        moved = edges.join(moves.toDF("a", "new_a"), "a").join(moves.toDF("b", "new_b"), "b")
+        moved = stars.join(moves.toDF("a", "new_a"), "a").join(moves.toDF("b", "new_b"), "b")
         contracted = moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        spent, edges = edges, materialize(contracted.where("a != b").distinct())
-        release(spent)
+        edges = materialize(contracted.where("a != b").distinct())
+        release(stars)
+    if not steps:
+        return edges.toDF("node", "component")
 
-    kind = edges.schema["a"].dataType.simpleString()
-    components = materialize(map_batches(edges.coalesce(1), _contract_fully, f"node {kind}, component {kind}"))
-    release(edges)
+    components = materialize(steps[-1].toDF("node", "component"))
+    release(edges, steps.pop())
     for moves in reversed(steps):
         followed = lookup(moves, components.toDF("target", "component"), ["target"])
         named = materialize(followed.select("node", F.coalesce("component", "target").alias("component")))
@@ -45,19 +51,37 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     return components
 
 
-def _contract_fully(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each tree under its smallest neighbouring tree and flatten the trees, until no edge joins two of them."""
-    if not (batches := list(batches)):
-        return
-    ends = pa.concat_arrays([batch[side] for side in ("a", "b") for batch in batches]).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
+def _thin(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for piece in (batch.slice(start, most) for batch in batches for start in range(0, len(batch), most)):
+        if size + len(piece) > most:
+            yield _stars(held)
+            held, size = [], 0
+        held.append(piece)
+        size += len(piece)
+    if held:
+        yield _stars(held)
+
+
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Edges that connect the same nodes, each to the first in rank that it reaches, so one step contracts them.
+
+    Each tree is hooked under its smallest neighbouring tree and flattened, until no edge joins two of them.
+    """
+    ends = pa.concat_arrays([batch[side] for side in "ab" for batch in batches]).dictionary_encode()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[ends.indices.to_numpy()] = np.concatenate([batch[f"rank_{side}"] for side in "ab" for batch in batches])
+    order = np.argsort(ranks)
+    nodes = ends.dictionary.take(order)
+    a, b = np.argsort(order)[ends.indices.to_numpy()].reshape(2, -1)
+    root = np.arange(len(nodes))
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
+    leaves = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch({"a": nodes.take(leaves), "b": nodes.take(root[leaves])})
 
 
 def _ranked(node: str, step: int) -> Column:

@@ -15,6 +15,7 @@ from ledgerlight.operators.joins import lookup
 from ledgerlight.operators.overlap import shared_member_counts
 from ledgerlight.operators.ranking import equal_count_bucket, number_rows, tally, with_rank
 from ledgerlight.operators.similar_sets import nearest_sets
+from ledgerlight.storage.scratch import materialize
 from tests.support import frame, rows_of
 
 
@@ -88,6 +89,20 @@ def test_components_follow_long_chains(spark, task_edges):
     assert found == {frozenset(f"c{n:03}" for n in range(201)), frozenset("xy")}
 
 
+def test_a_small_graph_is_contracted_without_being_gathered_in_one_task(spark, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr("ledgerlight.operators.components.materialize", recording)
+    edges = spark.range(300).selectExpr("id AS a", "id + 2 AS b").repartition(4)
+    assert groups_of(connected_components(edges)) == {frozenset(range(start, 302, 2)) for start in (0, 1)}
+    assert any("Aggregate" in plan for plan in plans) and not any("Coalesce 1" in plan for plan in plans)
+    assert connected_components(edges.limit(0)).collect() == []
+
+
 def test_a_token_with_many_holders_is_one_component(spark):
     holdings = [(f"n{n}", "placeholder") for n in range(500)] + [("n1", "t"), ("far", "t"), ("solo", "u")]
     found = groups_of(components_of_shared_tokens(frame(spark, "node string, token string", holdings)))
