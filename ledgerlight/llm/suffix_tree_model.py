@@ -8,10 +8,12 @@ longest such suffix of the text before it.
 Frequent means seen three times, in a corpus of any size. Each frequent word is a symbol of the tree, and all other
 words are one more symbol, whose probability they share as at the root. Words and runs of symbols grow with the corpus,
 so they are counted and fitted as tables. The commonest are also broadcast and the rest are joined, to the same effect.
+Runs are stored and shuffled in parcels, one length at a time, so that a token takes only a few bytes of disk.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -19,11 +21,13 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.arrays import (
+    GOLDEN,
     binary_array,
     bounded_batches,
     flat_bytes,
@@ -31,10 +35,13 @@ from ledgerlight.llm.arrays import (
     mix,
     offsets_of,
     ranges,
+    run_starts,
     segment_sums,
 )
 from ledgerlight.llm.documents import identified_texts, whole_text
+from ledgerlight.llm.parcels import PARCELS, delivered, each_bucket, each_parcel, pack, unpack
 from ledgerlight.llm.words import places_in, split_words
+from ledgerlight.operators.ranking import number_rows
 from ledgerlight.storage.scratch import materialize, release, short_lived_shuffles
 from ledgerlight.tasks import map_batches
 
@@ -49,7 +56,16 @@ _LEAST_SUPPORT = 3
 # How many observations the prediction of a context's suffix is worth beside the context's own counts.
 _PRIOR_WEIGHT = 20.0
 _BATCH_BYTES = 4 << 20
+_BUCKET_TOKENS = 1 << 21
+_PIECE_ROWS = 1 << 19
 _FILTER_CELLS = 1 << 21
+_FILTER_PARTS = 8
+_BIT_PATTERNS = reduce(np.bitwise_or, (np.uint64(1) << (mix(np.arange(1 << 12)) >> n & 63) for n in (0, 6, 12)))
+# Symbols are numbered from the commonest on. Most fit in 16 bits, and this value stands for one that is listed apart.
+_WIDE = 0xFFFF
+_SLICES = 4
+# Fitting a depth gives the final weights of its contexts, and the draft weights and the predictions of its runs.
+_FITTED = f"{PARCELS}, content string, nodes long"
 
 
 class Lexicon(NamedTuple):
@@ -74,8 +90,8 @@ class SuffixTreeModel:
 
     ``nodes`` counts the contexts of each length that passed the divergence test. A token's lift is the log10 of how
     much likelier the tree makes it than the root does, and a text's lifts add up to the same as the weights of its
-    runs of symbols. These are in ``common_runs`` or else in the table ``rare_runs``, keyed by ``s0``, ``s1`` and so
-    on. ``run_filter`` is a Bloom filter of both.
+    runs of symbols. Some are in ``common_runs`` and all in ``runs``, which has a table of parcels for
+    each length, with every run's symbols, count and weight. ``run_filters`` has a Bloom filter of each such table.
     """
 
     train_tokens: int
@@ -84,8 +100,8 @@ class SuffixTreeModel:
     rare_words: DataFrame
     nodes: tuple[int, ...]
     common_runs: CommonRuns
-    rare_runs: DataFrame
-    run_filter: np.ndarray
+    runs: tuple[DataFrame, ...]
+    run_filters: tuple[np.ndarray, ...]
 
 
 def train_suffix_tree(
@@ -96,30 +112,21 @@ def train_suffix_tree(
     Every run of up to ``max_depth + 1`` symbols that occurs at least three times takes part in the divergence test.
     """
     texts = docs.select(F.lit(None).cast("long").alias("doc_id"), whole_text().alias("text"))
-    is_end, count = F.col("word") == _END, F.col("count")
-    symbol = (
-        F.when(is_end, _END_SYMBOL)
-        .when(count < _LEAST_SUPPORT, _RARE_SYMBOL)
-        .otherwise(F.monotonically_increasing_id() + _FIRST_WORD_SYMBOL)
-    )
     with short_lived_shuffles(docs.sparkSession):
-        counted = map_batches(texts, _count_words, "word string, count long")
-        vocabulary = materialize(counted.groupBy("word").agg(F.sum(count).alias("count")).withColumn("symbol", symbol))
-        counts, words = _histogram(vocabulary)
+        vocabulary = _vocabulary(texts)
+        counts, words = _histogram(vocabulary.withColumn("rows", F.lit(1)))
         tokens, distinct = int(counts @ words), int(words.sum())
-        is_common = _is_among_commonest(counts, words, broadcast_words) | is_end
+        is_common = (F.col("count") > _common_above(counts, words, broadcast_words)) | (F.col("word") == _END)
         lexicon, rare_words = _lexicon(vocabulary.where(is_common)), vocabulary.where(~is_common)
 
         spelt = _spelt(texts, lexicon)
-        sequences = materialize(_with_rare_words(spelt, rare_words).select("symbols", "patches"), compression="zstd")
-        release(spelt)
-        root = _root(vocabulary, tokens, distinct)
-        depths, nodes = _grow(sequences, root, tokens, max_depth)
-        release(sequences)
-        weights, node_counts = _weights(root, depths, nodes), tuple(table.count() for table in nodes)
-        release(root, *depths, *nodes)
-        runs = _split_runs(weights, _key(len(depths) + 1), broadcast_runs)
-    return SuffixTreeModel(tokens, distinct, lexicon, rare_words, node_counts, *runs)
+        rare = _rare_words_by_row(spelt, rare_words)
+        slices = [_stored(part.select("symbols", "wide", "patches")) for part in _in_slices(spelt, rare, tokens)]
+        release(spelt, rare)
+        weights, nodes = _grow(reduce(DataFrame.union, slices), _root(vocabulary, tokens, distinct), tokens, max_depth)
+        release(*slices)
+        runs = _split_runs(weights, broadcast_runs)
+    return SuffixTreeModel(tokens, distinct, lexicon, rare_words, nodes, *runs)
 
 
 def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -129,21 +136,22 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     text is its end token alone, and a model that saw no text scores everything 0. Rows with a null or repeated id are
     each scored. Other columns are ignored, and no rows give no rows.
     """
-    key = _key(len(model.nodes) + 1)
-    tree = docs.sparkSession.sparkContext.broadcast((model.common_runs, model.run_filter))
+    tree = docs.sparkSession.sparkContext.broadcast((model.common_runs, model.run_filters))
     schema = "row long, doc_id long, n_tokens long, n_known long, log_counts double, lift double"
-    schema += f", others array<struct<{_as_longs(key)}>>"
+    schema += ", symbols binary, wide binary, pending binary"
     with short_lived_shuffles(docs.sparkSession):
         spelt = _spelt(identified_texts(docs), model.lexicon)
-        walked = map_batches(_with_rare_words(spelt, model.rare_words), _score_runs, schema, tree=tree)
-        rows = materialize(walked, compression="zstd")
-    release(spelt)
-    rare = (
-        rows.select("row", F.inline("others"))
-        .join(model.rare_runs, key)
-        .groupBy("row")
-        .agg(F.sum("weight").alias("rare_lift"))
-    )
+        tokens = spelt.agg(F.sum("n_tokens")).first()[0] or 0
+        rare = _rare_words_by_row(spelt, model.rare_words)
+        parts = _in_slices(spelt, rare, tokens)
+        slices = [_stored(map_batches(part, _score_runs, schema, tree=tree)) for part in parts]
+        release(spelt, rare)
+        walked, buckets = reduce(DataFrame.union, slices), _buckets(max(tokens, model.train_tokens))
+        lifts = [_rare_lifts(walked, runs, length, buckets) for length, runs in enumerate(model.runs, 1)]
+        rows = _stored(walked.drop("symbols", "wide", "pending"))
+    release(*slices)
+    tree.unpersist()
+    rare = reduce(DataFrame.union, lifts).groupBy("row").agg(F.sum("lift").alias("rare_lift"))
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(model.train_tokens + model.distinct_tokens + 1)
     score = base_score + F.col("lift") + F.zeroifnull("rare_lift")
     return rows.join(rare, "row", "left").select(
@@ -155,18 +163,36 @@ def _key(length: int) -> list[str]:
     return [f"s{place}" for place in range(length)]
 
 
-def _as_longs(names: list[str]) -> str:
-    return ", ".join(f"{name} long" for name in names)
+def _buckets(tokens: int) -> int:
+    return tokens // _BUCKET_TOKENS + 1
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    return materialize(rows, compression="zstd")
+
+
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """Each ``word`` with its ``count`` and ``symbol``."""
+    counted = map_batches(texts, _count_words, "word string, count long")
+    words = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    is_end = F.col("word") == _END
+    is_frequent = (F.col("count") >= _LEAST_SUPPORT) & ~is_end
+    ranked = number_rows(words.where(is_frequent), [F.desc("count"), "word"])
+    own_symbol = (F.col("position") - 1 + _FIRST_WORD_SYMBOL).cast("int").alias("symbol")
+    others = words.where(~is_frequent).withColumn("symbol", F.when(is_end, _END_SYMBOL).otherwise(_RARE_SYMBOL))
+    vocabulary = _stored(ranked.select("word", "count", own_symbol).union(others))
+    release(words)
+    return vocabulary
 
 
 def _histogram(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Each value of ``count``, from the largest down, and how many rows have it."""
-    histogram = table.groupBy("count").agg(F.count("*")).toArrow().sort_by([("count", "descending")])
+    """Each value of ``count``, from the largest down, and how many ``rows`` have it."""
+    histogram = table.groupBy("count").agg(F.sum("rows")).toArrow().sort_by([("count", "descending")])
     return tuple(column.to_numpy() for column in histogram.columns)
 
 
-def _is_among_commonest(counts: np.ndarray, rows: np.ndarray, most: int) -> Column:
-    return F.col("count") > int(counts[np.cumsum(rows) > most].max(initial=0))
+def _common_above(counts: np.ndarray, rows: np.ndarray, most: int) -> int:
+    return int(counts[np.cumsum(rows) > most].max(initial=0))
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,16 +205,18 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _lexicon(common: DataFrame) -> Lexicon:
     table = common.toArrow().sort_by("symbol")
     if not len(table):
-        return Lexicon(pa.array([_END]), np.zeros(1, np.int64), np.full(1, _END_SYMBOL, np.int64))
+        return Lexicon(pa.array([_END]), np.zeros(1, np.int64), np.full(1, _END_SYMBOL, np.int32))
     return Lexicon(table["word"].combine_chunks(), table["count"].to_numpy(), table["symbol"].to_numpy())
 
 
 def _spelt(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """All that the lexicon says of each text, stored under a ``row`` number."""
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
-    schema = "doc_id long, n_tokens long, n_known long, log_counts double, symbols binary"
+    schema = "doc_id long, n_tokens long, n_known long, log_counts double, symbols binary, wide binary"
     spelt = map_batches(texts, _to_symbols, f"{schema}, others array<struct<place long, word string>>", lexicon=shared)
-    return materialize(spelt.withColumn("row", F.monotonically_increasing_id()), compression="zstd")
+    stored = _stored(spelt.withColumn("row", F.monotonically_increasing_id()))
+    shared.unpersist()
+    return stored
 
 
 def _to_symbols(batches: Iterable[pa.RecordBatch], lexicon: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -210,18 +238,19 @@ def _to_symbols(batches: Iterable[pa.RecordBatch], lexicon: Broadcast) -> Iterat
                 "n_tokens": lengths + 1,
                 "n_known": lengths - others + (ends > 0),
                 "log_counts": segment_sums(log_counts, words.offsets) + math.log10(ends + 1),
-                "symbols": binary_array(framed, offsets_of(lengths + 2)),
+                **_symbol_columns(framed, offsets_of(lengths + 2)),
                 "others": list_array(pa.StructArray.from_arrays(listed, ["place", "word"]), offsets_of(others)),
             }
         )
 
 
-def _with_rare_words(spelt: DataFrame, rare_words: DataFrame) -> DataFrame:
-    """Count in the words beyond the lexicon. ``patches`` has the places of those with a symbol of their own."""
+def _rare_words_by_row(spelt: DataFrame, rare_words: DataFrame) -> DataFrame:
+    """What each text has of the words beyond the lexicon. ``patches`` has the places of those with their own symbol."""
     patch = F.when(F.col("symbol") != _RARE_SYMBOL, F.struct("place", "symbol"))
-    rare = (
+    return _stored(
         spelt.select("row", F.inline("others"))
-        .join(rare_words, "word")
+        .join(rare_words.hint("merge"), "word")
+        .repartition("row")
         .groupBy("row")
         .agg(
             F.count("*").alias("rare"),
@@ -229,20 +258,49 @@ def _with_rare_words(spelt: DataFrame, rare_words: DataFrame) -> DataFrame:
             F.collect_list(patch).alias("patches"),
         )
     )
-    return spelt.join(rare, "row", "left").select(
+
+
+def _in_slices(spelt: DataFrame, rare: DataFrame, tokens: int) -> Iterator[DataFrame]:
+    """All texts with their rare words, in a few slices, so that the corpus is never in a shuffle all at once."""
+    slices = min(_buckets(tokens), _SLICES)
+    for number in range(slices):
+        inside = F.pmod(F.xxhash64("row"), slices) == number
+        yield _with_rare_words(spelt.where(inside), rare.where(inside), _buckets(tokens // slices))
+
+
+def _with_rare_words(spelt: DataFrame, rare: DataFrame, tasks: int) -> DataFrame:
+    """Count in the words beyond the lexicon."""
+    tasks = max(tasks, spelt.sparkSession.sparkContext.defaultParallelism)
+    joined = spelt.repartition(tasks, "row").join(rare.repartition(tasks, "row").hint("shuffle_hash"), "row", "left")
+    return joined.select(
         "row",
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("rare")).alias("n_known"),
         (F.col("log_counts") + F.zeroifnull("rare_log_counts")).alias("log_counts"),
         "symbols",
+        "wide",
         "patches",
     )
 
 
-def _patched_symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _symbol_columns(symbols: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    wide = np.flatnonzero(symbols >= _WIDE)
+    return {
+        "symbols": binary_array(np.minimum(symbols, _WIDE).astype(np.uint16), offsets),
+        "wide": binary_array(symbols[wide], np.searchsorted(wide, offsets)),
+    }
+
+
+def _symbols_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flat_bytes(batch["symbols"])
-    symbols, offsets = data.view(np.int64).copy(), bounds // 8
+    symbols = data.view(np.uint16).astype(np.int32)
+    symbols[np.flatnonzero(symbols == _WIDE)] = flat_bytes(batch["wide"])[0].view(np.int32)
+    return symbols, bounds // 2
+
+
+def _patched_symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    symbols, offsets = _symbols_of(batch)
     places, values = (field.to_numpy() for field in batch["patches"].flatten().flatten())
     symbols[np.repeat(offsets[:-1], batch["patches"].value_lengths().fill_null(0).to_numpy()) + places] = values
     return symbols, offsets
@@ -253,44 +311,87 @@ def _windows(symbols: np.ndarray, offsets: np.ndarray, longest: int) -> Iterator
 
     A single symbol counts as a context only, so the end symbol that closes a text is left out.
     """
-    hashes, within = mix(symbols), np.ones(len(symbols), bool)
+    hashes, within = _extended(np.uint64(0), symbols), np.ones(len(symbols), bool)
     within[offsets[1:] - 1] = False
     goes_on = within
     yield hashes, within
     for step in range(1, longest):
-        hashes, within = mix(hashes[:-1] ^ symbols[step:].view(np.uint64)), within[:-1] & goes_on[step - 1 : -1]
+        hashes, within = _extended(hashes[:-1], symbols[step:]), within[:-1] & goes_on[step - 1 : -1]
         yield hashes, within
 
 
+def _extended(hashes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The hashes of runs with one more symbol each."""
+    longer = (symbols + 1).astype(np.uint64)
+    longer ^= hashes
+    longer *= GOLDEN
+    longer ^= longer >> 32
+    return longer
+
+
 def _run_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
     """The hashes that ``_windows`` gives to runs with these columns of symbols."""
-    hashes = np.uint64(0)
-    for symbols in columns:
-        hashes = np.where(symbols == _NO_SYMBOL, hashes, mix(hashes ^ symbols.astype(np.uint64)))
-    return hashes
+    return reduce(_extended, columns, np.uint64(0))
+
+
+def _runs_at(symbols: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
+    return [symbols[step:][starts] for step in range(length)]
+
+
+def _as_values(columns: list[np.ndarray]) -> pa.Array:
+    """Each run as one value, which is equal only for the same symbols."""
+    runs = np.column_stack(columns)
+    return pa.Array.from_buffers(pa.binary(runs.itemsize * len(columns)), len(runs), [None, pa.py_buffer(runs)])
+
+
+def _places(known: list[np.ndarray], wanted: list[np.ndarray]) -> np.ndarray:
+    """Where each wanted run lies among the known ones, or -1."""
+    return pc.index_in(_as_values(wanted), value_set=_as_values(known)).fill_null(-1).to_numpy()
+
+
+def _unpack_runs(parcels: Iterable[dict], length: int, *kinds: type, rows: float = np.inf) -> Iterator[list]:
+    """The columns of symbols, followed by columns of these types."""
+    return unpack(parcels, [*[np.int32] * length, *kinds], rows)
+
+
+def _weighted_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[list]:
+    """The symbols, counts and weights in a task's parcels, piece by piece."""
+    return _unpack_runs(each_parcel(batches), length, np.int64, np.float64, rows=_PIECE_ROWS)
+
+
+def _size(parcels: DataFrame) -> int:
+    return parcels.agg(F.sum("size")).first()[0] or 0
 
 
 def _filter_bits(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    one = np.uint64(1)
-    bits = one << (hashes >> 58) | one << (hashes >> 52 & 63) | one << (hashes >> 46 & 63)
-    return hashes.view(np.int64) & cells - 1, bits
+    """The top of a hash picks its cell, so that the cells of a bucket lie together."""
+    return (hashes >> 65 - cells.bit_length()).view(np.int64), _BIT_PATTERNS[(hashes & 0xFFF).view(np.int64)]
+
+
+def _pack_hashes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for *runs, _, _ in _weighted_runs(batches, length):
+        hashes = _run_hashes(runs)
+        yield pack(hashes, _FILTER_PARTS, [hashes])
 
 
 def _mark_runs(batches: Iterable[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
     marks = np.zeros(cells, np.uint64)
-    for batch in batches:
-        np.bitwise_or.at(marks, *_filter_bits(_run_hashes(column.to_numpy() for column in batch.columns), cells))
-    yield pa.record_batch({"cell": np.flatnonzero(marks), "bits": marks[marks != 0].view(np.int64)})
+    for (hashes,) in unpack(each_parcel(batches), [np.uint64], _PIECE_ROWS):
+        np.bitwise_or.at(marks, *_filter_bits(hashes, cells))
+    for number, part in enumerate(marks.reshape(_FILTER_PARTS, -1)):
+        if part.any():
+            yield pa.record_batch({"part": [number], "marks": [part.tobytes()]})
 
 
-def _bloom_filter(runs: DataFrame, size: int) -> np.ndarray:
+def _bloom_filter(weighted: DataFrame, length: int, size: int) -> np.ndarray:
     """A filter of bounded size that all these runs pass. The fuller it is, the more others are shuffled in vain."""
-    cells = min(1 << (size // 4).bit_length(), _FILTER_CELLS)
-    marked = map_batches(runs, _mark_runs, "cell long, bits long", cells=cells)
-    filled, bits = (column.to_numpy() for column in marked.groupBy("cell").agg(F.bit_or("bits")).toArrow().columns)
-    marks = np.zeros(cells, np.int64)
-    marks[filled] = bits
-    return marks.view(np.uint64)
+    cells = min(max(1 << (size // 4).bit_length(), _FILTER_PARTS), _FILTER_CELLS)
+    hashes = map_batches(weighted, _pack_hashes, PARCELS, length=length)
+    parts = delivered(hashes, min(_buckets(size), _FILTER_PARTS))
+    marks = np.zeros((_FILTER_PARTS, cells // _FILTER_PARTS), np.uint64)
+    for part, data in map_batches(parts, _mark_runs, "part long, marks binary", cells=cells).collect():
+        marks[part] = np.frombuffer(data, np.uint64)
+    return marks.ravel()
 
 
 def _may_hold(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -298,144 +399,244 @@ def _may_hold(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return marks[cells] & bits == bits
 
 
-def _count_runs(batches: Iterable[pa.RecordBatch], key: list[str], shorter: Broadcast) -> Iterator[pa.RecordBatch]:
+def _count_runs(
+    batches: Iterable[pa.RecordBatch], length: int, shorter: Broadcast, buckets: int
+) -> Iterator[pa.RecordBatch]:
     """Count the runs whose two shorter parts may both be frequent, since no other run can be."""
-    for batch in bounded_batches(batches, _BATCH_BYTES, "symbols"):
+    for batch in bounded_batches(batches, _BATCH_BYTES // 2, "symbols"):
         symbols, offsets = _patched_symbols(batch)
-        *_, (parts, _), (_, within) = _windows(symbols, offsets, len(key))
+        (parts, _), (hashes, within) = deque(_windows(symbols, offsets, length), 2)
         hopeful = _may_hold(shorter.value, parts)
         starts = np.flatnonzero(within & hopeful[:-1] & hopeful[1:])
-        runs = pa.table({name: symbols[starts + step] for step, name in enumerate(key)})
-        counted = runs.group_by(key, use_threads=False).aggregate([([], "count_all")])
-        yield from counted.select([*key, "count_all"]).rename_columns([*key, "count"]).to_batches(1 << 16)
+        # Equal runs meet when sorted by half their hash. Where another comes between, their count is sent in parts.
+        starts = (np.sort(hashes[starts] >> 32 << 32 | starts.view(np.uint64)) & 0xFFFFFFFF).view(np.int64)
+        runs = _runs_at(symbols, starts, length)
+        firsts = np.flatnonzero(reduce(np.logical_or, map(run_starts, runs)))
+        counts = np.diff(firsts, append=len(starts)).astype(np.int32)
+        yield pack(hashes[starts[firsts]], buckets, [*(column[firsts] for column in runs), counts])
+
+
+def _frequent_runs(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of each bucket, which has all sightings of its runs. Frequent ones go on to their suffix."""
+    key = _key(length)
+    for _, parcels in each_bucket(batches):
+        for columns in _unpack_runs(parcels, length, np.int32):
+            sums = pa.table(columns, [*key, "count"]).group_by(key, use_threads=False).aggregate([("count", "sum")])
+            frequent = sums.filter(sums["count_sum"].to_numpy() >= _LEAST_SUPPORT)
+            *runs, counts = (frequent[name].to_numpy() for name in [*key, "count_sum"])
+            yield pack(_run_hashes(runs[1:]), buckets, [*runs, counts])
+
+
+def _with_priors(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Give each frequent run the share and probability of its suffix, and send it on to its context."""
+    for table, parcels in each_bucket(batches):
+        for *suffixes, shares, probabilities in _unpack_runs(table, length - 1, np.float64, np.float64):
+            for *runs, counts in _unpack_runs(parcels, length, np.int64, rows=_PIECE_ROWS):
+                places = _places(suffixes, runs[1:])
+                yield pack(_run_hashes(runs[:-1]), buckets, [*runs, counts, shares[places], probabilities[places]])
+
+
+def _fitted(content: str, runs: list, values: list, buckets: int, nodes: int = 0) -> pa.RecordBatch:
+    """Parcels of runs with their values. The first one also tells the number of ``nodes``."""
+    parcels = pack(_run_hashes(runs), buckets, [*runs, *values])
+    labelled = parcels.append_column("content", pa.repeat(content, len(parcels)))
+    return labelled.append_column("nodes", pa.array((np.arange(len(parcels)) == 0) * nodes))
 
 
 def _root(vocabulary: DataFrame, tokens: int, distinct: int) -> DataFrame:
     """The single symbols. That of the rare words also has the probability of an unknown word."""
-    symbols = vocabulary.groupBy(F.col("symbol").alias("s0"))
-    counted = symbols.agg(F.sum("count").alias("count"), F.count("*").alias("words"))
-    smoothed = F.col("count") + F.col("words") + (F.col("s0") == _RARE_SYMBOL).cast("long")
+    counted = vocabulary.groupBy("symbol").agg(F.sum("count").alias("count"), F.count("*").alias("words"))
+    smoothed = F.col("count") + F.col("words") + (F.col("symbol") == _RARE_SYMBOL).cast("long")
     share, probability = F.col("count") / max(tokens, 1), smoothed / (tokens + distinct + 1)
-    return materialize(counted.select("s0", "count", share.alias("share"), probability.alias("probability")))
-
-
-def _grow(sequences: DataFrame, root: DataFrame, tokens: int, max_depth: int) -> tuple[list, list]:
-    """For each depth, the tables of its frequent runs and of its nodes. Each depth takes one pass."""
-    depths, nodes, shorter = [], [], root
-    while len(depths) < max_depth and (size := shorter.count()):
-        key = _key(len(depths) + 2)
-        shared = sequences.sparkSession.sparkContext.broadcast(_bloom_filter(shorter.select(key[:-1]), size))
-        counted = map_batches(sequences, _count_runs, _as_longs([*key, "count"]), key=key, shorter=shared)
-        frequent = counted.groupBy(key).agg(F.sum("count").alias("count")).where(F.col("count") >= _LEAST_SUPPORT)
-        suffixes = shorter.select(*key[:-1], "share", "probability").toDF(*key[1:], "suffix_share", "prior")
-        outcomes = materialize(frequent.join(suffixes, key[1:]))
-        nodes.append(materialize(_diverging_contexts(outcomes, shorter, key[:-1], tokens)))
-        depths.append(shorter := materialize(_smoothed(outcomes, nodes[-1], key)))
-        release(outcomes)
-        shared.unpersist()
-    return depths, nodes
+    symbols = counted.select("symbol", "count", share.alias("share"), probability.alias("probability"))
+    return materialize(map_batches(symbols, _pack_root, _FITTED, buckets=_buckets(tokens)))
 
 
-def _diverging_contexts(outcomes: DataFrame, shorter: DataFrame, context: list[str], tokens: int) -> DataFrame:
-    """The contexts that depart from their longest kept suffix, with the ``rest_lift`` of their infrequent outcomes.
+def _pack_root(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        symbols, counts, *predictions = (column.to_numpy() for column in batch.columns)
+        yield _fitted("drafts", [symbols], [counts, np.zeros(len(counts))], buckets)
+        yield _fitted("predictions", [symbols], predictions, buckets)
+
+
+def _grow(sequences: DataFrame, root: DataFrame, tokens: int, max_depth: int) -> tuple[list, tuple[int, ...]]:
+    """The weighted runs of each length, and the number of nodes at each depth. Each depth takes one pass."""
+    weights, nodes, shorter, buckets = [], [], root, _buckets(tokens)
+    drafts = shorter.where("content = 'drafts'")
+    while len(weights) < max_depth and (size := _size(drafts)):
+        sizes = {"length": len(weights) + 2, "buckets": buckets}
+        shared = sequences.sparkSession.sparkContext.broadcast(_bloom_filter(drafts, len(weights) + 1, size))
+        counted = map_batches(sequences, _count_runs, PARCELS, shorter=shared, **sizes)
+        frequent = materialize(map_batches(delivered(counted, buckets), _frequent_runs, PARCELS, **sizes))
+        shared.unpersist()
+        by_suffix = delivered(frequent, buckets, shorter.where("content = 'predictions'"))
+        by_context = delivered(map_batches(by_suffix, _with_priors, PARCELS, **sizes), buckets, drafts)
+        fitted = materialize(map_batches(by_context, _fit_contexts, _FITTED, tokens=tokens, **sizes))
+        release(frequent, shorter)
+        weights.append(materialize(fitted.where("content = 'weights'")))
+        nodes.append(fitted.agg(F.sum("nodes")).first()[0] or 0)
+        shorter, drafts = fitted, fitted.where("content = 'drafts'")
+    weights.append(materialize(map_batches(drafts, _repack_weights, PARCELS, length=len(weights) + 1, buckets=buckets)))
+    release(shorter)
+    return weights, tuple(nodes)
+
+
+def _fit_contexts(
+    batches: Iterable[pa.RecordBatch], length: int, buckets: int, tokens: int
+) -> Iterator[pa.RecordBatch]:
+    """Test and smooth the contexts of each bucket, which has all their frequent outcomes.
+
+    A node adds its rest lift for whatever follows it, and a frequent run from a node puts its own lift in that place.
+    Any other context predicts what its suffix predicts.
+    """
+    for table, parcels in each_bucket(batches):
+        for *contexts, trials, weights in _unpack_runs(table, length - 1, np.int64, np.float64):
+            for *runs, counts, shares, priors in _unpack_runs(parcels, length, np.int64, np.float64, np.float64):
+                context = _places(contexts, runs[:-1])
+                is_node, rest_lifts = _diverging_contexts(trials, context, counts, shares, priors, tokens)
+                weights += rest_lifts
+                lifts = np.where(is_node[context], _lift(counts, priors, trials[context]), 0)
+                shares = np.where(is_node[context], counts / trials[context], shares)
+                yield _fitted("drafts", runs, [counts, lifts - rest_lifts[context]], buckets, int(is_node.sum()))
+                yield _fitted("predictions", runs, [shares, priors * 10**lifts], buckets)
+            kept = weights != 0
+            yield _fitted("weights", [column[kept] for column in contexts], [trials[kept], weights[kept]], buckets)
+
+
+def _diverging_contexts(
+    trials: np.ndarray, context: np.ndarray, counts: np.ndarray, shares: np.ndarray, priors: np.ndarray, tokens: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which contexts depart from their longest kept suffix, and the lift that those give their infrequent outcomes.
 
     One does if its count times the Kullback-Leibler divergence pays for its parameters by the Bayesian information
     criterion. The shares are not smoothed, or a context would be kept for merely undoing the smoothing.
     """
 
-    def rest_of(name: str) -> Column:
-        return F.greatest(1 - F.sum(name), F.lit(math.ulp(1.0)))
+    def summed(values: np.ndarray | None) -> np.ndarray:
+        return np.bincount(context, values, len(trials))
 
-    count, trials, rest = F.col("count"), F.col("trials"), F.col("trials") - F.col("seen")
-    summed = outcomes.groupBy(context).agg(
-        F.count("*").alias("parameters"),
-        F.sum(count).alias("seen"),
-        F.sum(count * F.log(count / F.col("suffix_share"))).alias("surprise"),
-        rest_of("suffix_share").alias("rest_share"),
-        rest_of("prior").alias("rest_prior"),
-    )
-    rest_surprise = rest * F.log(F.greatest(rest, F.lit(1)) / F.col("rest_share"))
-    divergence = F.col("surprise") + rest_surprise - trials * F.log(trials)
-    return (
-        summed.join(shorter.select(*context, count.alias("trials")), context)
-        .where(divergence > F.col("parameters") * math.log(tokens) / 2)
-        .select(*context, "trials", _lift(rest, F.col("rest_prior")).alias("rest_lift"))
-    )
+    def rest_of(values: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - summed(values), math.ulp(1.0))
+
+    parameters, rest = summed(None), trials - summed(counts)
+    surprise = summed(counts * np.log(counts / shares)) + rest * np.log(np.maximum(rest, 1) / rest_of(shares))
+    is_node = (parameters > 0) & (surprise - trials * np.log(trials) > parameters * math.log(tokens) / 2)
+    return is_node, np.where(is_node, _lift(rest, rest_of(priors), trials), 0)
 
 
-def _lift(observed: Column, prior: Column) -> Column:
+def _lift(observed: np.ndarray, prior: np.ndarray, trials: np.ndarray) -> np.ndarray:
     """An outcome's lift, with its probability after the suffix as a Dirichlet prior."""
-    return F.log10((observed / prior + _PRIOR_WEIGHT) / (F.col("trials") + _PRIOR_WEIGHT))
-
-
-def _smoothed(outcomes: DataFrame, nodes: DataFrame, key: list[str]) -> DataFrame:
-    """The runs with what their context predicts, which is what its suffix predicts unless it is a node."""
-    lift = F.zeroifnull(_lift(F.col("count"), F.col("prior")))
-    return outcomes.join(nodes, key[:-1], "left").select(
-        *key,
-        "count",
-        F.coalesce(F.col("count") / F.col("trials"), "suffix_share").alias("share"),
-        (F.col("prior") * F.pow(10.0, lift)).alias("probability"),
-        lift.alias("lift"),
-        "rest_lift",
-    )
+    return np.log10((observed / prior + _PRIOR_WEIGHT) / (trials + _PRIOR_WEIGHT))
 
 
-def _weights(root: DataFrame, depths: list[DataFrame], nodes: list[DataFrame]) -> DataFrame:
-    """What each occurrence of a run adds to a score, for the runs of all lengths that add anything.
+def _repack_weights(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The runs that add anything to a score, in this many buckets."""
+    for columns in _weighted_runs(batches, length):
+        kept = [column[columns[-1] != 0] for column in columns]
+        yield pack(_run_hashes(kept[:length]), buckets, kept)
 
-    A node adds its rest lift for whatever follows it, and a frequent run from a node puts its own lift in that place.
-    """
-    parts = [root.select("s0", "count", F.lit(0.0).alias("weight")).limit(0)]
-    parts += [table.withColumnsRenamed({"trials": "count", "rest_lift": "weight"}) for table in nodes]
-    parts += [table.withColumn("weight", F.col("lift") - F.col("rest_lift")) for table in depths]
-    key = _key(len(depths) + 1)
-    runs = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    padded = runs.where("weight != 0").fillna(_NO_SYMBOL, key)
-    return materialize(padded.groupBy(key).agg(F.max("count").alias("count"), F.sum("weight").alias("weight")))
-
-
-def _split_runs(weights: DataFrame, key: list[str], most: int) -> tuple[CommonRuns, DataFrame, np.ndarray]:
-    """The runs to broadcast, the table to join for the others, and a filter of them all."""
-    counts, runs = _histogram(weights)
-    is_common = _is_among_commonest(counts, runs, most)
-    common = weights.where(is_common).drop("count").toArrow()
-    symbols = np.column_stack([common[name].to_numpy() for name in key])
-    hashes, firsts = np.unique(_run_hashes(symbols.T), return_index=True)
-    common_runs = CommonRuns(pd.Index(hashes), symbols[firsts], common["weight"].to_numpy()[firsts])
+
+def _tally_counts(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for *_, counts, _ in _weighted_runs(batches, length):
+        yield pa.record_batch(list(np.unique(counts, return_counts=True)), ["count", "rows"])
+
+
+def _common_runs(batches: Iterable[pa.RecordBatch], length: int, width: int, above: int) -> Iterator[pa.RecordBatch]:
+    for *runs, counts, weights in _weighted_runs(batches, length):
+        padding = [np.full(len(counts), _NO_SYMBOL, np.int32)] * (width - length)
+        yield pa.record_batch([*runs, *padding, weights], [*_key(width), "weight"]).filter(counts > above)
+
+
+def _split_runs(weights: list[DataFrame], most: int) -> tuple[CommonRuns, tuple, tuple]:
+    """The runs to broadcast, and for each length the table to join for the others and a filter of them all."""
+
+    def of_all_lengths(function: Callable, schema: str, **arguments) -> DataFrame:
+        parts = (map_batches(table, function, schema, length=n, **arguments) for n, table in enumerate(weights, 1))
+        return reduce(DataFrame.union, parts)
+
+    key = _key(len(weights))
+    above = _common_above(*_histogram(of_all_lengths(_tally_counts, "count long, rows long")), most)
+    schema = ", ".join([*(f"{name} int" for name in key), "weight double"])
+    common = of_all_lengths(_common_runs, schema, width=len(key), above=above).toArrow()
+    symbols, hashes = np.column_stack([common[name].to_numpy() for name in key]), np.uint64(0)
+    for column in symbols.T:
+        hashes = np.where(column == _NO_SYMBOL, hashes, _extended(hashes, column))
     # A common run whose hash another one took is left to the join.
-    joined = weights.where(~is_common) if len(hashes) == len(common) else weights
-    return common_runs, joined, _bloom_filter(weights.select(key), int(runs.sum()))
+    hashes, firsts = np.unique(hashes, return_index=True)
+    common_runs = CommonRuns(pd.Index(hashes), symbols[firsts], common["weight"].to_numpy()[firsts])
+    filters = (_bloom_filter(table, length, _size(table)) for length, table in enumerate(weights, 1))
+    return common_runs, tuple(weights), tuple(filters)
 
 
 def _score_runs(batches: Iterable[pa.RecordBatch], tree: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Each text's lift from the broadcast runs, and its other runs that may have a weight."""
-    common, marks = tree.value
-    key = _key(common.symbols.shape[1])
-    for batch in bounded_batches(batches, _BATCH_BYTES // 4, "symbols"):
+    """Each text's lift from the broadcast runs. ``pending`` has a bit for each other run that may have a weight."""
+    common, filters = tree.value
+    for batch in bounded_batches(batches, _BATCH_BYTES // 16, "symbols"):
         symbols, offsets = _patched_symbols(batch)
-        lifts, is_other = np.zeros(len(symbols)), np.zeros((len(symbols), len(key)), bool)
-        for last, (hashes, within) in enumerate(_windows(symbols, offsets, len(key))):
-            starts = np.flatnonzero(within & _may_hold(marks, hashes))
-            is_other[starts, last] = True
+        lifts, pending = np.zeros(len(symbols)), np.zeros((len(symbols), (len(filters) + 7) // 8), np.uint8)
+        for last, (hashes, within) in enumerate(_windows(symbols, offsets, len(filters))):
+            is_other = within & _may_hold(filters[last], hashes)
+            starts = np.flatnonzero(is_other)
             found = common.hashes.get_indexer(hashes[starts])
-            starts, found = starts[found >= 0], found[found >= 0]
-            columns = zip(common.symbols.take(found, axis=0).T, _padded_runs(symbols, starts, last, len(key)))
+            hits = np.flatnonzero(found >= 0)
+            starts, found = starts[hits], found[hits]
+            runs = _runs_at(symbols, starts, last + 1)
+            columns = zip(common.symbols.take(found, axis=0).T, [*runs, _NO_SYMBOL])
             is_same = np.logical_and.reduce([known == seen for known, seen in columns])
-            lifts[starts[is_same]] += common.weights[found[is_same]]
-            is_other[starts[is_same], last] = False
-
-        starts, lasts = np.nonzero(is_other)
-        others = pa.StructArray.from_arrays(_padded_runs(symbols, starts, lasts, len(key)), key)
+            starts, found = starts[is_same], found[is_same]
+            lifts[starts] += common.weights[found]
+            is_other[starts] = False
+            pending[: len(is_other), last // 8] |= is_other.view(np.uint8) << last % 8
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in ("row", "doc_id", "n_tokens", "n_known", "log_counts")},
                 "lift": segment_sums(lifts, offsets),
-                "others": list_array(others, np.searchsorted(starts, offsets)),
+                **_symbol_columns(symbols, offsets),
+                "pending": binary_array(pending.ravel(), offsets * pending.shape[1]),
             }
         )
 
 
-def _padded_runs(symbols: np.ndarray, starts: np.ndarray, lasts: np.ndarray | int, width: int) -> list[np.ndarray]:
-    """The columns of the runs from ``starts`` to ``starts + lasts``."""
-    return [np.where(step <= lasts, symbols.take(starts + step, mode="clip"), _NO_SYMBOL) for step in range(width)]
+def _rare_lifts(walked: DataFrame, runs: DataFrame, length: int, buckets: int) -> DataFrame:
+    """Each ``row`` with the ``lift`` of its pending runs of one length, which meet their weights bucket by bucket."""
+    sizes = {"length": length, "buckets": buckets}
+    pending = map_batches(walked.select("row", "symbols", "wide", "pending"), _pack_pending, PARCELS, **sizes)
+    by_run = delivered(pending, buckets, map_batches(runs, _repack_weights, PARCELS, **sizes))
+    # The lifts are added up as they stream past, so they need fewer buckets.
+    fewer = buckets // 8 + 1
+    by_row = delivered(map_batches(by_run, _weigh_runs, PARCELS, length=length, buckets=fewer), fewer)
+    return materialize(map_batches(by_row, _sum_lifts, "row long, lift double"))
+
+
+def _pack_pending(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    byte, bit = divmod(length - 1, 8)
+    for batch in bounded_batches(batches, _BATCH_BYTES, "symbols"):
+        symbols, offsets = _symbols_of(batch)
+        pending = flat_bytes(batch["pending"])[0].reshape(len(symbols), -1)
+        starts = np.flatnonzero(pending[:, byte] & 1 << bit != 0)
+        runs = _runs_at(symbols, starts, length)
+        rows = np.repeat(batch["row"].to_numpy(), np.diff(np.searchsorted(starts, offsets)))
+        yield pack(_run_hashes(runs), buckets, [*runs, rows])
+
+
+def _weigh_runs(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Hold the weights of a bucket, which come first, while its pending runs stream past."""
+    for table, parcels in each_bucket(batches):
+        for *known, _, weights in _unpack_runs(table, length, np.int64, np.float64):
+            for *runs, rows in _unpack_runs(parcels, length, np.int64, rows=_PIECE_ROWS):
+                places = _places(known, runs)
+                rows, lifts = _sums_by_row(rows[places >= 0], weights[places[places >= 0]])
+                yield pack(mix(rows), buckets, [rows, lifts])
+
+
+def _sum_lifts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, parcels in each_bucket(batches):
+        for rows, lifts in unpack(parcels, [np.int64, np.float64], _BUCKET_TOKENS):
+            codes, distinct = pd.factorize(rows)
+            yield pa.record_batch({"row": distinct, "lift": np.bincount(codes, lifts)})
+
+
+def _sums_by_row(rows: np.ndarray, lifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the lifts of neighbours that belong to the same text."""
+    firsts = np.flatnonzero(run_starts(rows))
+    return rows[firsts], np.add.reduceat(lifts, firsts)

@@ -6,10 +6,10 @@ from itertools import product
 
 import pytest
 
-from ledgerlight.llm import queries
+from ledgerlight.llm import queries, suffix_tree_model
 from ledgerlight.llm.suffix_tree_model import score_documents, train_suffix_tree
 from tests.llm.corpora import ODD_ROWS, documents, in_order, stored_texts
-from tests.support import data_folder
+from tests.support import data_folder, task_figures
 
 
 def root_scores(training, rows):
@@ -98,6 +98,25 @@ def test_the_tree_matches_brute_force_whatever_is_broadcast(spark, most):
     assert scores(spark, model, texts) == pytest.approx(list(tree_scores(texts[:800], texts)), rel=1e-9)
 
 
+def test_the_tree_matches_brute_force_over_many_buckets_and_slices(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree_model, "_BUCKET_TOKENS", 1000)
+    dice = random.Random(3)
+    phrases = [" ".join(f"w{dice.randrange(40)}" for _ in range(6)) for _ in range(20)]
+    texts = [" ".join(dice.choices(phrases, k=dice.randrange(5))) for _ in range(400)]
+    model = train_suffix_tree(documents(spark, enumerate(texts[:350])), broadcast_words=10, broadcast_runs=10)
+    assert scores(spark, model, texts) == pytest.approx(list(tree_scores(texts[:350], texts)), rel=1e-9)
+
+
+def test_a_joined_run_takes_few_bytes_of_shuffle(spark):
+    dice = random.Random(4)
+    phrases = [" ".join(f"w{dice.randrange(3000)}" for _ in range(8)) for _ in range(500)]
+    docs = documents(spark, [(number, " ".join(dice.choices(phrases, k=100))) for number in range(1000)])
+    model = train_suffix_tree(docs, max_depth=1, broadcast_runs=0)
+    with task_figures(spark) as figures:
+        tokens = sum(row.n_tokens for row in score_documents(docs, model).collect())
+    assert 0 < figures["shuffleWriteBytes"] < 14 * tokens
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     dice = random.Random(1)
     texts = dice.choices(["", "a", "a b", "b a a", "b b", "a rare{}"], k=6000)

@@ -5,7 +5,9 @@ import gzip
 import io
 import math
 import os
-from contextlib import AbstractContextManager
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -81,6 +83,20 @@ def stopping_at(write: str, table_name: str) -> AbstractContextManager:
     return patch.object(owner, write, stop_or_write)
 
 
+@contextmanager
+def task_figures(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, what the tasks of its stages have shuffled, written and sent back, in all."""
+    context, figures = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield figures
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if context.statusTracker().getStageInfo(number).isDefined():
+            stage = context.statusStore().lastStageAttempt(number)
+            for name in ("shuffleWriteBytes", "outputBytes", "outputRecords", "resultSize", "numCompleteTasks"):
+                figures[name] += getattr(stage, name)()
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls last."""
     return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_order)
