@@ -32,15 +32,24 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those that stand alone, and ``spans`` with the linked parts."""
+    """Each document's secrets: counts and a digest of those that stand alone, and ``spans`` with the linked parts.
+
+    The span of a secret that stands alone is its whole match, so that of an assignment begins with its label.
+    """
+    base = [rule.kind for rule in RULES if rule.weight >= CONVINCING]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
+    def span(finding: Column) -> Column:
+        start = F.when(finding["kind"].isin(base), finding["match_start"]).otherwise(finding["start"])
+        place = F.array_position(F.lit([rule.kind for rule in RULES]), finding["kind"])
+        written = F.concat_ws(":", finding["kind"], start, finding["end"])
+        return F.struct(start.alias("start"), place.alias("rule"), written.alias("written"))
+
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(findings, span))["written"], ",")
 
-    base = [rule.kind for rule in RULES if rule.weight >= CONVINCING]
     return find_credentials(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
