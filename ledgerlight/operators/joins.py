@@ -12,6 +12,8 @@ from ledgerlight.storage.scratch import materialize
 FILTER_WORDS = 1 << 22
 
 _BITS_PER_KEY = 4
+_KEYS_PER_WORD = 8
+_LEAST_WORDS = 1 << 12
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -52,9 +54,10 @@ def rows_with_keys(table: DataFrame, keys: DataFrame, key: str, filter_words: in
     The range of the keys goes to the scan, which skips the files outside it. A filter of the keys then thins out the
     table where it lies, and only the rows that pass it go on to the exact join.
     """
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    near = _sift(table.where(F.col(key).between(lowest, highest)), keys, key, filter_words, "left_semi")
-    return near.join(keys.select(key).distinct(), key).select(*table.columns)
+    lowest, highest, distinct = keys.agg(F.min(key), F.max(key), F.approx_count_distinct(key)).first()
+    words = _words_for(distinct, filter_words)
+    near = _sift(table.where(F.col(key).between(lowest, highest)), keys, key, words, "left_semi")
+    return near.join(keys.select(key).distinct().hint("merge"), key).select(*table.columns)
 
 
 def rows_without_keys(table: DataFrame, keys: DataFrame, key: str, filter_words: int = FILTER_WORDS) -> DataFrame:
@@ -62,8 +65,22 @@ def rows_without_keys(table: DataFrame, keys: DataFrame, key: str, filter_words:
 
     The table is scanned twice instead of being shuffled: only the rows that a filter of the keys lets pass are joined.
     """
-    clear, doubtful = (_sift(table, keys, key, filter_words, how) for how in ("left_anti", "left_semi"))
-    return clear.unionByName(doubtful.join(keys.select(key), key, "left_anti"))
+    clear, doubtful = split_by_keys(table, keys, key, filter_words)
+    # Spark takes one column of a wide table to be far smaller than it is, and would broadcast millions of keys.
+    return clear.unionByName(doubtful.join(keys.select(key).hint("merge"), key, "left_anti"))
+
+
+def split_by_keys(
+    table: DataFrame, keys: DataFrame, key: str, filter_words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have none of some stored keys, and those that may have one. Neither part is shuffled."""
+    words = _words_for(keys.agg(F.approx_count_distinct(key)).first()[0], filter_words)
+    return _sift(table, keys, key, words, "left_anti"), _sift(table, keys, key, words, "left_semi")
+
+
+def _words_for(keys: int, most: int) -> int:
+    """A filter is no larger than its keys need. Sizes are powers of two, so that Spark can reuse its compiled code."""
+    return min(max(1 << (keys // _KEYS_PER_WORD).bit_length(), _LEAST_WORDS), most)
 
 
 def _sift(table: DataFrame, keys: DataFrame, key: str, words: int, how: str) -> DataFrame:
