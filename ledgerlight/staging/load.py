@@ -10,7 +10,7 @@ from ledgerlight.functions.caching import per_run
 from ledgerlight.operators.joins import without_keys
 from ledgerlight.session import run_together
 from ledgerlight.sources.landed_files import scan_files
-from ledgerlight.staging.records import stage, usable_id
+from ledgerlight.staging.records import stage, stage_wide, usable_id
 from ledgerlight.storage.scratch import materialize
 from ledgerlight.storage.tables import Table
 from ledgerlight.storage.warehouse import Warehouse
@@ -31,8 +31,8 @@ def next_load_number(warehouse: Warehouse) -> int:
 
 
 def replace_staging(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Replace staging with the records of this feed, which is read once."""
-    warehouse.staging.replace(stamped(stage(feed)))
+    """Replace staging with the records of this feed. Hardly any rows but those of repeated ids are shuffled."""
+    warehouse.staging.replace(stamped(stage_wide(feed)))
 
 
 def refresh_staging(warehouse: Warehouse, feed: DataFrame) -> None:

@@ -56,6 +56,14 @@ def feed(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, columns, [[row.get(name) for name in names] for row in published])
 
 
+def bulky_feed(spark: SparkSession, folder: Path) -> DataFrame:
+    """A stored feed of 2,002 rows with made-up cities of 512 characters. The last two repeat the first two ids."""
+    city = " || ".join(f"sha2(string(id * 4 + {number}), 512)" for number in range(4))
+    columns = "id AS feed_seq", "string(id % 2000) AS record_id", f"'1' AS {AMOUNT}", f"{city} AS recipient_city"
+    spark.range(2002, numPartitions=2).selectExpr(*columns).write.parquet(path := str(folder / "feed"))
+    return spark.read.parquet(path)
+
+
 def revision(number: int, record_id: str | None, amount: str | None, day: int | None = 1, **values) -> dict:
     """A row for ``feed``: a change to a record, published on a day of August 2026."""
     return {
