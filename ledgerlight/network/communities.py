@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import ratio
 from ledgerlight.operators.joins import lookup
-from ledgerlight.storage.scratch import materialize, release
+from ledgerlight.session import setting
+from ledgerlight.storage.scratch import materialize, release, short_lived_shuffles
 
 log = logging.getLogger(__name__)
 
 _ROUNDING_NOISE = 1e-9
+# The tables of a sweep grow with the parties, and would be collected anew for each join of each sweep.
+_SWEEP_BROADCAST = "128k"
 
 
 def find_communities(payments: DataFrame) -> DataFrame:
@@ -29,6 +32,12 @@ def find_communities(payments: DataFrame) -> DataFrame:
     """
     pairs = payments.dropna(subset=["recipient_id"]).groupBy("manufacturer_id", "recipient_id")
     edges = materialize(pairs.agg(F.count("*").alias("weight")))
+    spark = edges.sparkSession
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", _SWEEP_BROADCAST), short_lived_shuffles(spark):
+        return _sweep_until_flat(edges)
+
+
+def _sweep_until_flat(edges: DataFrame) -> DataFrame:
     strengths = {
         side: materialize(edges.groupBy(side).agg(F.sum("weight").alias("strength")))
         for side in ("manufacturer_id", "recipient_id")
