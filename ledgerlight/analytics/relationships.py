@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import ratio
 from ledgerlight.model.facts import spend
+from ledgerlight.storage.scratch import materialize
 
 PAIR = ("manufacturer_id", "recipient_id")
 
+_DAYS_PER_TASK = 100_000
+
 
 def retention(payments: DataFrame) -> DataFrame:
     """For the relationships that began in each program year, how many are active in it and in each later one."""
@@ -38,16 +41,19 @@ def double_reports(payments: DataFrame) -> DataFrame:
 def episodes(payments: DataFrame, max_gap_days: int = 3) -> DataFrame:
     """Runs of a relationship's payments with no gap longer than ``max_gap_days``: a fee with its trip and meals.
 
-    The windows run over one row per day and nature, not over the payments.
+    The windows run over one row per day and nature, not over the payments. Those rows are counted first and dealt
+    over as many tasks as they need, because a task sorts and groups its share several times over.
     """
-    daily = (
+    daily = materialize(
         payments.dropna(subset=["recipient_id", "payment_date"])
         .groupBy(*PAIR, "payment_date", "nature_of_payment")
         .agg(F.count("*").alias("count"), F.sum("payment_amount").alias("sum"), F.max("payment_amount").alias("max"))
     )
+    tasks = max(daily.count() // _DAYS_PER_TASK + 1, daily.sparkSession.sparkContext.defaultParallelism)
     by_day = Window.partitionBy(*PAIR).orderBy("payment_date")
     return (
-        daily.withColumn("gap", F.datediff("payment_date", F.lag("payment_date").over(by_day)))
+        daily.repartition(tasks, *PAIR)
+        .withColumn("gap", F.datediff("payment_date", F.lag("payment_date").over(by_day)))
         .withColumn("episode", F.count_if(F.col("gap") > max_gap_days).over(by_day))
         .groupBy(*PAIR, "episode")
         .agg(
