@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.rules import is_rejected
 from ledgerlight.model.facts import rejects
-from ledgerlight.operators.joins import lookup_summary
+from ledgerlight.operators.joins import lookup
 from ledgerlight.schema import AMOUNT, ARRIVAL, KNOWN_SOURCES, UNKNOWN_FIELDS, table_schema
 from ledgerlight.session import run_together
 from ledgerlight.staging.load import stamped
-from ledgerlight.staging.records import parse_feed, usable_id, with_arrival
-from ledgerlight.storage.scratch import materialize, release
+from ledgerlight.staging.records import parse_feed, split_by_ids, usable_id, with_arrival
+from ledgerlight.storage.scratch import materialize
 from ledgerlight.storage.tables import KeyedTable, Table
 from ledgerlight.storage.warehouse import Warehouse
 
@@ -37,19 +37,21 @@ def rejected_revisions(warehouse: Warehouse) -> KeyedTable:
 def mark_repeats(feed: DataFrame) -> DataFrame:
     """The feed with ``_is_repeat``, which says that a usable row follows another of its id.
 
-    Repeats are found on a few columns. The wide rows are read once, and are joined only to the few ids that repeat.
+    Repeats are found on a few columns. Only the wide rows that pass a filter of those ids are joined to them.
     """
     feed, place = with_arrival(feed), F.struct(*ARRIVAL)
-    keyed = feed.withColumn("_record", usable_id(feed))
-    records = keyed.groupBy("_record").agg(F.min(place).alias("_first"), F.count("*").alias("_rows"))
-    joined = lookup_summary(keyed, records.where("_record IS NOT NULL AND _rows > 1"), ["_record"])
-    return joined.select(*feed.columns, (place > F.col("_first")).eqNullSafe(True).alias("_is_repeat"))
+    records = feed.groupBy(usable_id(feed).alias("_record"))
+    counted = records.agg(F.min(place).alias("_first"), F.count("*").alias("_rows"))
+    repeated = materialize(counted.where("_record IS NOT NULL AND _rows > 1"))
+    single, doubtful = split_by_ids(feed, repeated.selectExpr("_record AS record_id"))
+    joined = lookup(doubtful.withColumn("_record", usable_id(feed)), repeated, ["_record"])
+    marked = joined.select(*feed.columns, (place > F.col("_first")).eqNullSafe(True).alias("_is_repeat"))
+    return single.withColumn("_is_repeat", F.lit(False)).unionByName(marked)
 
 
 def stage_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> None:
     """Replace staging, as ``replace_staging`` would, and the quarantine table."""
-    marked = materialize(mark_repeats(feed))
-    parsed = parse_feed(marked.withColumn("_raw", F.struct("*")))
+    parsed = parse_feed(mark_repeats(feed).withColumn("_raw", F.struct("*")))
     outcome = (
         F.when(F.col("record_id").isNull(), "no_record_id")
         .when(F.col(AMOUNT).isNull(), "no_amount")
@@ -60,7 +62,6 @@ def stage_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> None:
     judged = parsed.select("_raw.*", outcome.when(is_rejected(), "rejected").alias("outcome"))
     set_aside = judged.dropna(subset="outcome").to(quarantine.schema)
     run_together(warehouse.spark, [partial(warehouse.staging.replace, staged), partial(quarantine.replace, set_aside)])
-    release(marked)
 
 
 def verify_accounting(warehouse: Warehouse, rows_read: int) -> None:
