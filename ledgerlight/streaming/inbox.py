@@ -15,6 +15,8 @@ from ledgerlight.storage.parquet import parquet_writer
 from ledgerlight.storage.scratch import scratch_folder
 from ledgerlight.storage.warehouse import Warehouse
 
+_LEAST_ROWS_PER_FILE = 10_000
+
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a fixed schema."""
@@ -54,7 +56,10 @@ def replay(rows: DataFrame, order: str, job: Callable[[DataFrame], None], batche
     spark = rows.sparkSession
     inbox = scratch_folder(spark, "inbox")
     count, halfway = rows.agg(F.count("*"), F.percentile_approx(order, 0.5)).first()
-    rows_per_file = ceil(count / (2 * batches_per_sitting))
+    rows_per_batch = ceil(count / (2 * batches_per_sitting))
+    # A file is mostly read by one task, so a large batch needs a file for each core.
+    files_per_batch = max(1, min(rows_per_batch // _LEAST_ROWS_PER_FILE, spark.sparkContext.defaultParallelism))
+    rows_per_file = ceil(rows_per_batch / files_per_batch)
     files_seen = 0
     for delivery in (rows.where(F.col(order) <= halfway), rows.where(F.col(order) > halfway)):
         parquet_writer(delivery).mode("append").option("maxRecordsPerFile", rows_per_file).save(inbox)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerlight.schema import ARRIVAL
 from ledgerlight.staging.load import stamped
-from ledgerlight.staging.records import stage, usable_id, with_arrival
-from ledgerlight.storage.scratch import persisted
+from ledgerlight.staging.records import split_by_ids, stage, stage_unique, usable_id, with_arrival
+from ledgerlight.storage.scratch import materialize, release
 from ledgerlight.storage.warehouse import Warehouse
 from ledgerlight.streaming.inbox import drain
 
@@ -19,11 +19,18 @@ def ingest_feed(warehouse: Warehouse, feed: DataFrame) -> None:
 def stage_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     """Append the batch's new records, and replace stored ones of which the batch has an earlier row.
 
-    A row is not earlier than itself, so replaying a batch changes nothing that is already right.
+    A row is not earlier than itself, so replaying a batch changes nothing that is already right. Every scan of a batch
+    reads all its columns, so its ids are written down once. Only rows whose id may not be new and single are shuffled.
     """
     place = F.struct(*ARRIVAL)
-    arriving = with_arrival(batch).groupBy(usable_id(batch).alias("record_id")).agg(F.min(place).alias("new_place"))
-    repeats = warehouse.staging.rows_of(arriving).join(arriving, "record_id")
-    with persisted(repeats.select("record_id", (F.col("new_place") < place).alias("displaced"))) as known:
-        write = warehouse.staging.upsert if known.where("displaced").count() else warehouse.staging.append
-        write(stamped(stage(batch)).join(known, "record_id", "left").where("displaced IS NOT FALSE"))
+    ids = materialize(with_arrival(batch).select(usable_id(batch).alias("record_id")))
+    known = materialize(warehouse.staging.rows_of(ids).select("record_id", place.alias("stored_place")))
+    repeated = ids.groupBy("record_id").count().where("count > 1").select("record_id")
+    contested = materialize(repeated.union(known.select("record_id")))
+    single, doubtful = split_by_ids(batch, contested)
+    judged = materialize(stage(doubtful).join(known, "record_id", "left"))
+    new, earlier = judged.where("stored_place IS NULL"), judged.where(place < F.col("stored_place"))
+    warehouse.staging.append(stamped(stage_unique(single).unionByName(new.drop("stored_place"))))
+    if not earlier.isEmpty():
+        warehouse.staging.upsert(stamped(earlier))
+    release(ids, known, contested, judged)
