@@ -11,13 +11,14 @@ from datetime import date
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.text import is_word
+from ledgerlight.learning.softmax import fit_softmax, likeliest_class
 from ledgerlight.storage.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -49,6 +50,8 @@ DISPUTE_TERMS: Terms = (
     ("manufacturer_id",),
 )
 
+_NATURE_BUCKETS = 1 << 11
+
 # A fit ends when its loss stops falling by this share. The bound on iterations guards against one that never does.
 _TOLERANCE = 1e-6
 MAX_ITERATIONS = 5_000
@@ -63,11 +66,12 @@ def predict_natures(traits: DataFrame, cutoff: date) -> DataFrame:
     if not size:
         return rows.select("record_id", "nature_of_payment", F.lit("").alias("predicted_nature")).limit(0)
     labels = StringIndexer(inputCol="nature_of_payment", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    learner = LogisticRegression(family="multinomial", **_ridge(size, prior_weight=1))
-    model = _fit(learner, _hashed(labels.transform(examples), NATURE_TERMS, bits=11))
-    predicted = model.transform(_hashed(rows.where("NOT trains"), NATURE_TERMS, bits=11))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_nature", labels=labels.labels)
-    return naming.transform(predicted).select("record_id", "nature_of_payment", "predicted_nature")
+    buckets = _buckets(NATURE_TERMS, _NATURE_BUCKETS)
+    labelled = labels.transform(examples).select(buckets, F.col("label").cast("long"), "count")
+    fit = fit_softmax(labelled, _NATURE_BUCKETS, prior_weight=1, tolerance=_TOLERANCE, max_iterations=MAX_ITERATIONS)
+    _log_outcome("Multinomial regression", fit.iterations)
+    others = rows.where("NOT trains").select("record_id", "nature_of_payment", buckets)
+    return likeliest_class(others, fit.weights, labels.labels, "predicted_nature")
 
 
 def expected_amounts(traits: DataFrame, cutoff: date) -> DataFrame:
@@ -118,24 +122,36 @@ def _examples(counted: DataFrame) -> tuple[DataFrame, int]:
     return examples, examples.agg(F.sum("count")).first()[0] or 0
 
 
+def _tokens(terms: Terms) -> list[Column]:
+    return [F.xxhash64(F.lit(place), *term) for place, term in enumerate(terms)]
+
+
+def _buckets(terms: Terms, width: int) -> Column:
+    """For each term, the place that ``_hashed`` gives its value among so many features."""
+    return F.array(*(F.pmod(F.hash(token), F.lit(width)) for token in _tokens(terms))).alias("buckets")
+
+
 def _hashed(rows: DataFrame, terms: Terms, bits: int = 15) -> DataFrame:
-    tokens = F.array(*(F.xxhash64(F.lit(place), *term) for place, term in enumerate(terms)))
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << bits)
-    return hasher.transform(rows.withColumn("tokens", tokens))
+    return hasher.transform(rows.withColumn("tokens", F.array(*_tokens(terms))))
 
 
 def _fit(learner: Estimator, examples: DataFrame) -> Model:
     """The model as loaded from storage. A fresh one drags its session into every task, which Spark may refuse."""
     model = learner.setTol(_TOLERANCE).setMaxIter(MAX_ITERATIONS).fit(examples)
-    if (iterations := model.summary.totalIterations) < MAX_ITERATIONS:
-        log.info("%s converged after %d iterations", type(learner).__name__, iterations)
-    else:
-        log.warning("%s was stopped after %d iterations, before it converged", type(learner).__name__, iterations)
+    _log_outcome(type(learner).__name__, model.summary.totalIterations)
     path = f"{scratch_folder(examples.sparkSession, 'model')}/fitted"
     model.write().session(examples.sparkSession).save(path)
     return type(model).read().session(examples.sparkSession).load(path)
 
 
+def _log_outcome(learner: str, iterations: int) -> None:
+    if iterations < MAX_ITERATIONS:
+        log.info("%s converged after %d iterations", learner, iterations)
+    else:
+        log.warning("%s was stopped after %d iterations, before it converged", learner, iterations)
+
+
 def _ridge(payments: int, prior_weight: float) -> dict:
     """A penalty that is fixed in total, so it holds back rarely seen values and fades for common ones."""
     return {"weightCol": "count", "regParam": prior_weight / payments, "standardization": False}
