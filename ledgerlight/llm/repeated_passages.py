@@ -107,7 +107,11 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
 
 
 def _search_shards(batches: Iterable[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The repeats of each shard. Whenever a shard outgrows its room, its equal pieces are folded."""
+    """The repeats of each shard.
+
+    Equal pieces are folded whenever a shard outgrows its room, and always before it is sorted: their suffixes tie to
+    the end of the piece, which makes them the costliest ones to put in order.
+    """
     for shard, packets in groupby(_unpack(batches), itemgetter(0)):
         if shard < 0:
             yield from (_as_batch(places) for _, places, _ in packets)
@@ -117,17 +121,23 @@ def _search_shards(batches: Iterable[pa.RecordBatch], length: int, shard_bytes:
             held.append(places)
             text += more
             if len(text) > room:
-                pieces = _as_pieces(np.hstack(held), text)
-                copies = later_copies(pieces)
-                yield _as_batch(_places(pieces.filter(copies)))
-                pieces = pieces.filter(~copies)
+                pieces, copies = _folded(np.hstack(held), text)
+                yield copies
                 held, text = [_places(pieces)], bytearray(flat_bytes(pieces["text"])[0])
                 room = max(room, 2 * len(text))
-        pieces = _as_pieces(np.hstack(held), text)
+        pieces, copies = _folded(np.hstack(held), text)
+        yield copies
         for part in pieces["part"].unique():
             yield _repeated_stretches(pieces.filter(pc.equal(pieces["part"], part)), length)
 
 
+def _folded(places: np.ndarray, text: bytearray) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The pieces that equal none with a smaller id, and the places of the others, which are repeated whole."""
+    pieces = _as_pieces(places, text)
+    copies = later_copies(pieces)
+    return pieces.filter(~copies), _as_batch(places[:, copies])
+
+
 def _as_pieces(places: np.ndarray, text: bytearray) -> pa.RecordBatch:
     return _as_batch(places).append_column("text", binary_array(np.frombuffer(text, np.uint8), offsets_of(places[-1])))
 

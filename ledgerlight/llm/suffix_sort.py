@@ -40,14 +40,16 @@ class _PartialOrder:
     def refine(self, keys: np.ndarray) -> None:
         """Sort the rivals by keys that rise from one group to the next."""
         order = np.argsort(keys, stable=keys.itemsize <= 2 or int(self.groups[-1]) * _SMALL_GROUPS > len(keys))
-        keys, rivals = keys.take(order), self.rivals.take(order)
+        keys, rivals = keys[order], self.rivals[order]
         differs = np.concatenate(([True], keys[1:] != keys[:-1], [True]))
         self.items[self.tied], self.first[self.tied] = rivals, differs[:-1]
         self._narrow(self.tied, rivals, differs)
 
     def _narrow(self, places: np.ndarray, items: np.ndarray, differs: np.ndarray) -> None:
         still = np.flatnonzero(~(differs[:-1] & differs[1:]))
-        self.tied, self.rivals, self.groups = places.take(still), items.take(still), np.cumsum(differs.take(still)) - 1
+        self.tied, self.rivals, opens = places[still], items[still], differs[still].astype(np.int64)
+        opens[:1] = 0
+        self.groups = opens.cumsum()
 
 
 class SuffixSorter:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerlight.llm import queries, suffix_shards
+from ledgerlight.llm import queries, repeated_passages, suffix_shards
 from ledgerlight.llm.repeated_passages import remove_repeated_passages
 from ledgerlight.llm.suffix_shards import Level, deal, plan_levels
 from ledgerlight.llm.suffix_sort import COVER, PERIOD, SuffixSorter
@@ -99,3 +99,23 @@ def test_the_query_matches_brute_force(spark):
         for doc_id, size, spans, kept in brute_force(stored_texts("sf0.001"))
     ]
     assert in_order(queries.passage_dedup(spark, data_folder("sf0.001")).collect()) == in_order(expected)
+
+
+def test_copies_from_different_batches_are_cut_without_being_sorted(monkeypatch):
+    text, sorted_bytes = prose(1, 200), []
+
+    def counting_sorter(data):
+        sorted_bytes.append(len(data))
+        return SuffixSorter(data)
+
+    def search(ids):
+        sorted_bytes.clear()
+        batches = [pa.record_batch({"doc_id": [doc_id], "variant": [0], "text": [text]}) for doc_id in ids]
+        packets = repeated_passages._pack(batches, [Level(14, range(1))], 50)
+        found = pa.Table.from_batches(repeated_passages._search_shards(packets, 50, 1 << 20)).to_pylist()
+        removed = {(row["doc_id"], row["position"] + byte) for row in found for byte in range(row["size"])}
+        return removed, sum(sorted_bytes)
+
+    monkeypatch.setattr(repeated_passages, "SuffixSorter", counting_sorter)
+    _, alone = search([1])
+    assert search([3, 1, 2]) == ({(doc_id, byte) for doc_id in (2, 3) for byte in range(len(text))}, alone)
