@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.schema import KNOWN_SOURCES, UNKNOWN_FIELDS
-from ledgerlight.sources.csv_feed import open_csv
+from ledgerlight.sources.csv_feed import FieldFilter, open_csv
 from ledgerlight.staging.slicing import StateSlice
 from ledgerlight.storage.parquet import parquet_writer
 
@@ -21,9 +21,9 @@ def extract_states(spark: SparkSession, path: str, states: tuple[str, ...], outp
     another state. The number of records read and of those kept for each state are logged.
     """
     state_slice = StateSlice(states)
-    with open_csv(spark, path) as source:
+    with open_csv(spark, path, only=FieldFilter("recipient_state", state_slice.has_state)) as source:
         values = (f"nullif({name}, '') AS {name}" for name in KNOWN_SOURCES)
-        wanted = source.feed.where(state_slice.has_state()).selectExpr("file_id", "feed_seq", *values, UNKNOWN_FIELDS)
+        wanted = source.feed.selectExpr("file_id", "feed_seq", *values, UNKNOWN_FIELDS)
         parquet_writer(wanted).save(output_dir)
     stored = spark.read.schema(wanted.schema).parquet(output_dir)
     matched = dict(stored.groupBy(F.upper("recipient_state")).count().collect())

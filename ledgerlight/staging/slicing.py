@@ -48,9 +48,9 @@ class StateSlice:
         """The rows allowed per state, at least 1. What one state does not use goes to no other."""
         return None if self.max_records is None else max(1, self.max_records // self.state_count)
 
-    def has_state(self) -> Column:
-        """Whether a row's ``recipient_state`` is one of the slice's, whatever the quota."""
-        return F.upper("recipient_state").isin(self.wanted) if self.wanted else F.lit(True)
+    def has_state(self, state: Column | str = "recipient_state") -> Column:
+        """Whether a row's state is one of the slice's, whatever the quota."""
+        return F.upper(state).isin(self.wanted) if self.wanted else F.lit(True)
 
 
 WHOLE_FEED = StateSlice()
